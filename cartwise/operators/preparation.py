@@ -29,10 +29,11 @@ def dated(log: DataFrame) -> DataFrame:
     return log.withColumn("day_no", day_number("day_id")).where(F.isnotnull("day_no"))
 
 
-def product_events(log: DataFrame) -> DataFrame:
-    """Each log row once per distinct ``product_id`` in its list."""
+def product_events(log: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Each log row once per distinct ``product_id`` in its list, or with null if ``keep_empty``."""
+    unfold = F.explode_outer if keep_empty else F.explode
     listed = F.array_distinct(tokens("products", ","))
-    return log.withColumn("product_id", F.explode(listed)).drop("products")
+    return log.withColumn("product_id", unfold(listed)).drop("products")
 
 
 def classified_events(log: DataFrame, classes: DataFrame) -> DataFrame:

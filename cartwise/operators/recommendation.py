@@ -22,7 +22,7 @@ from cartwise.operators.groups import (
     union_all,
     with_position,
 )
-from cartwise.operators.joins import lookup, sized
+from cartwise.operators.joins import lookup
 from cartwise.sources.scratch import materialize_counted
 
 
@@ -89,20 +89,24 @@ def top_offers(fired: DataFrame, limit: int) -> DataFrame:
     return top_per_group(rated, ["user_id"], order, limit)
 
 
-def popular_unowned(histories: Baskets, users: DataFrame, at_least: int) -> DataFrame:
-    """For each of ``users``, ``at_least`` of the most owned families they lack, by ``position``.
+def popularity_ranking(histories: Baskets) -> DataFrame:
+    """Every owned ``item`` with its ``position`` by number of owners; ties go to the smaller."""
+    return with_position(histories.supports, [F.desc("support"), "item"])
+
+
+def popular_unowned(
+    histories: Baskets, ranking: DataFrame, at_least: int, newcomers: DataFrame | None = None
+) -> DataFrame:
+    """For each user, ``at_least`` of the most popular families they lack, with their ``position``.
 
     Someone who owns n families finds them within the first n + ``at_least`` positions, so the work
-    grows with the histories and not with users times families.
+    grows with the histories and not with users times families. ``newcomers`` names further users,
+    who may own nothing.
     """
-    ranking = with_position(histories.supports, [F.desc("support"), "item"]).drop("support")
-    holdings = union_all([histories.items, users.select("user_id", F.lit(True).alias("wanted"))])
-    depths = holdings.groupBy("user_id").agg(
-        (F.count("item") + at_least).alias("depth"), F.bool_or("wanted").alias("wanted")
-    )
-    probes = repeated(depths.where("wanted").drop("wanted"), "depth")
-    popular = lookup(probes, sized(ranking), ["position"])
-    unowned = lookup(popular, histories.items, ["user_id", "item"], "left_anti")
+    holdings = histories.items if newcomers is None else union_all([histories.items, newcomers])
+    depths = holdings.groupBy("user_id").agg((F.count("item") + at_least).alias("depth"))
+    popular = lookup(repeated(depths, "depth"), ranking.select("position", "item"), ["position"])
+    unowned = popular.join(histories.items, ["user_id", "item"], "left_anti")
     return unowned.withColumnRenamed("item", "family_no")
 
 
@@ -111,8 +115,9 @@ def offers_with_fallback(
 ) -> DataFrame:
     """``limit`` families per user: offers by confidence, then popular ones (see ``origin``)."""
     offered = offers(match_rules(histories, rules)).select("user_id", "family_no", "confidence")
+    fillers = popular_unowned(histories, popularity_ranking(histories), limit, users)
     options = (
-        union_all([offered, popular_unowned(histories, users, limit)])
+        union_all([offered, fillers])
         .groupBy("user_id", "family_no")
         .agg(F.max("confidence").alias("confidence"), F.max("position").alias("position"))
     )

@@ -11,11 +11,15 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent / "sql"
 
 
-def _expanded(file: Path) -> str:
-    text = file.read_text(encoding="utf-8").strip()
-    return re.sub(r"\$(\w+)", lambda used: _expanded(_FOLDER / "shared" / f"{used[1]}.sql"), text)
+def expand(statement: str) -> str:
+    """The statement with the shared expressions that it names written out."""
+    return re.sub(r"\$(\w+)", lambda used: _read(_FOLDER / "shared" / f"{used[1]}.sql"), statement)
+
+
+def _read(file: Path) -> str:
+    return expand(file.read_text(encoding="utf-8").strip())
 
 
 def sql_definitions() -> dict[str, str]:
     """The statement of every analysis whose result SQL can state, by name."""
-    return {file.stem: _expanded(file) for file in sorted(_FOLDER.glob("*.sql"))}
+    return {file.stem: _read(file) for file in sorted(_FOLDER.glob("*.sql"))}

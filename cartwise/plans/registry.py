@@ -10,6 +10,7 @@ from cartwise.plans import (
     estimates,
     ingestion,
     itemsets,
+    learning,
     maintenance,
     preparation,
     quality,
@@ -31,6 +32,7 @@ TOPICS = (
     recommendations,
     validation,
     estimates,
+    learning,
     maintenance,
     streams,
 )

@@ -1,11 +1,13 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from cartwise.plans.definitions import expand
 from cartwise.sources.tables import SCHEMAS, table_path
 
 DUCKDB_TYPES = {
@@ -29,6 +31,18 @@ def connect(data_dir: str):
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    return connect(data_dir).execute(expand(statement)).fetchall()
+
+
+def grouped(pairs: Iterable[tuple]) -> defaultdict:
+    """The set of second values for each first value."""
+    groups = defaultdict(set)
+    for key, value in pairs:
+        groups[key].add(value)
+    return groups
+
+
 def _ordered(rows: Iterable) -> list[tuple]:
     """Sorted by the exact values first, so that rounding noise cannot change the order."""
 
