@@ -51,7 +51,7 @@ class ItemsetStore:
 
         is_added = (F.col("batch") == batch_id).alias("detail")
         merged = self.items.versions(batch_id).unionByName(self.items.changes([batch_id]))
-        baskets = Baskets.measure(merged.select("session_id", "item", is_added), ["session_id"])
+        baskets = Baskets.pack(merged.select("session_id", "item", is_added), ["session_id"])
         minimum = self.min_support.among(baskets.count)
         lowest = self._lowest(minimum)
         if previous is None:

@@ -108,7 +108,7 @@ def mine_to_convergence(
     stages = Stages(spark, output_path, parameters)
 
     items = stages.table("baskets", BASKET_SCHEMA, partial(session_items, log, catalog))
-    baskets = Baskets.measure(items, ["session_id"])
+    baskets = Baskets.pack(items, ["session_id"])
     minimum = min_support.per_scope(baskets)
     level, levels = Level.first(baskets, minimum), []
     while True:

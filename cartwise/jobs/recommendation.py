@@ -78,7 +78,7 @@ def recommend_from_log(
 
     def mine() -> DataFrame:
         items = stages.table("baskets", BASKET_SCHEMA, partial(session_items, log, catalog))
-        baskets = Baskets.measure(items, ["session_id"])
+        baskets = Baskets.pack(items, ["session_id"])
         return association_rules(frequent_itemsets(baskets, min_support, max_k))
 
     def fire() -> DataFrame:
@@ -87,7 +87,7 @@ def recommend_from_log(
             partial(stages.table, "rules", f"{RULE_SCHEMA}, k int", mine, ["k"]),
             partial(stages.table, "histories", HISTORY_SCHEMA, partial(bought_items, log, catalog)),
         )
-        return match_rules(Baskets.measure(owned, ["user_id"]), rules)
+        return match_rules(Baskets.pack(owned, ["user_id"]), rules)
 
     def recommend() -> DataFrame:
         return recommendation_lists(stages.table("fired_rules", FIRED_SCHEMA, fire))

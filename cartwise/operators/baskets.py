@@ -1,11 +1,12 @@
 """Baskets: sets of items, one per session, user, order or whatever else identifies them.
 
-A basket can be arbitrarily large (a guest account, a crawler's session), so baskets are held as
-one row per item. Only those measured to be short are ever packed into arrays.
+A basket can be arbitrarily large (a guest account, a crawler's session). Baskets are therefore
+measured before they are gathered, and only the short ones become arrays.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,48 +15,29 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.session import together
-from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.sources.scratch import materialize, materialize_measured
 
 SHORT_BASKET = 1_000
 MAX_SCOPES = 2_000
 
 
 @dataclass(frozen=True)
-class PackedBaskets:
-    """Baskets divided by length.
+class Baskets:
+    """Stored baskets, each identified by the columns ``keys``.
+
+    ``short`` has one row per basket of at most `SHORT_BASKET` items, with ``items`` ascending.
+    ``long`` has one row per ``item`` of all other baskets, and is None if there are none. An item
+    may carry a ``detail``, such as when it was added; short baskets list these in ``details``.
 
-    ``short`` has one row per basket of at most `SHORT_BASKET` items: the keys, ``items`` ascending
-    and, if items have a detail, ``details`` in the same order. ``long`` keeps one row per item of
-    all other baskets, and is None if there are none.
+    ``scope`` names at most one of the keys, a label with few values such as a week or an event
+    type. Baskets of different scopes are counted apart, and ``counts`` has their number per scope.
     """
 
     keys: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None
-    longest: int
-
-    def stored(self) -> "PackedBaskets":
-        """The same baskets, packed once for several uses."""
-        return replace(self, short=materialize(self.short))
-
-
-@dataclass(frozen=True)
-class Baskets:
-    """Stored baskets with their measurements.
-
-    ``items`` has the ``keys`` that identify a basket, one distinct ``item`` per row and optionally
-    a ``detail`` about it. ``scope`` names at most one of the keys, a label with few values such as
-    a week or an event type; baskets of different scopes are counted apart. ``supports`` gives the
-    baskets per scope and item, ``counts`` the baskets per scope, and no basket has more than
-    ``longest`` items.
-    """
-
-    items: DataFrame
-    keys: tuple[str, ...]
     scope: tuple[str, ...]
-    supports: DataFrame
     counts: dict[Any, int]
-    longest: int
 
     @classmethod
     def of(
@@ -64,82 +46,93 @@ class Baskets:
         key: str,
         item: str = "family_no",
         scope: str | None = None,
-        detail: Column | None = None,
+        detail: str | None = None,
     ) -> "Baskets":
-        """Gather ``rows``, which may repeat. ``detail`` aggregates an item's rows in a basket."""
+        """Gather ``rows``, which may repeat; a repeated item keeps its smallest ``detail``."""
         keys = [scope, key] if scope else [key]
-        columns = [*keys, F.col(item).alias("item")]
-        if detail is None:
-            items = rows.select(*columns).distinct()
-        else:
-            items = rows.groupBy(*columns).agg(detail.alias("detail"))
-        return cls.measure(materialize(items), keys, scope)
+        details = [f"{detail} AS detail"] if detail else []
+        return cls.pack(materialize(rows.selectExpr(*keys, f"{item} AS item", *details)), keys, scope)
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, items: Column, carry: Sequence[str] = ()) -> "Baskets":
-        """Make a basket of every row, equal rows included, from its array of ``items``."""
-        numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
-        keys = [*carry, "row_no"]
-        unfolded = numbered.select(*keys, F.explode(F.array_distinct(items)).alias("item"))
-        return cls.measure(materialize(unfolded), keys)
+    def pack(cls, items: DataFrame, keys: Sequence[str], scope: str | None = None) -> "Baskets":
+        """Like `of`, for rows of keys, ``item`` and any ``detail`` that are cheap to read again."""
+        keys, scopes = tuple(keys), (scope,) if scope else ()
+        sizes = items.groupBy(*keys).count()
+        summary = sizes.groupBy(*scopes).agg(F.count("*"), F.max("count").alias("longest"))
+        measured = (summary.limit(MAX_SCOPES + 1) if scope else summary).collect()
+        if len(measured) > MAX_SCOPES:
+            raise ValueError(f"{scope} has over {MAX_SCOPES} values, too many for a scope")
+        counts = {row[scope] if scope else None: row[-2] for row in measured}
 
-    @classmethod
-    def measure(cls, items: DataFrame, keys: Sequence[str], scope: str | None = None) -> "Baskets":
-        """Adopt a stored table that already has one row per basket and item."""
-        scopes = (scope,) if scope else ()
-        supports = items.groupBy(*scopes, "item").agg(F.count("*").alias("support"))
-        sizes = basket_sizes(items, keys).groupBy(*scopes)
-        summary = sizes.agg(F.count("*").alias("baskets"), F.max("size").alias("longest"))
-        supports, measured = together(
+        if all((row.longest or 0) <= SHORT_BASKET for row in measured):
+            return cls(keys, materialize(as_arrays(items, keys)), None, scopes, counts)
+        oversized = materialize(sizes.where(F.col("count") > SHORT_BASKET))
+        short, long = together(
             items.sparkSession,
-            lambda: materialize(supports),
-            summary.limit(MAX_SCOPES + 1).collect,
+            lambda: materialize(as_arrays(lookup(items, oversized, keys, "left_anti"), keys)),
+            lambda: materialize(_each_item_once(lookup(items, oversized, keys, "left_semi"), keys)),
         )
-        if len(measured) > MAX_SCOPES:
-            raise ValueError(f"{scope} has over {MAX_SCOPES} values, too many for a scope")
-        counts = {row[scope] if scope else None: row.baskets for row in measured}
-        longest = max((row.longest or 0 for row in measured), default=0)
-        return cls(items, tuple(keys), scopes, supports, counts, longest)
+        return cls(keys, short, long, scopes, counts)
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, items: Column, carry: Sequence[str] = ()) -> "Baskets":
+        """Make a basket of every row, equal rows included, from its array of ``items``."""
+        keys = (*carry, "row_no")
+        arrays = rows.select(
+            *carry,
+            F.monotonically_increasing_id().alias("row_no"),
+            F.sort_array(F.array_distinct(items)).alias("items"),
+        )
+        arrays, (count, longest) = materialize_measured(
+            arrays.where("size(items) > 0"), "count(*)", "nvl(max(size(items)), 0)"
+        )
+        is_short = F.size("items") <= SHORT_BASKET
+        long = arrays.where(~is_short).select(*keys, F.explode("items").alias("item"))
+        long = materialize(long) if longest > SHORT_BASKET else None
+        return cls(keys, arrays.where(is_short), long, (), {None: count})
 
     @property
     def count(self) -> int:
         return sum(self.counts.values())
 
-    def sizes(self) -> DataFrame:
-        return basket_sizes(self.items, self.keys)
+    @cached_property
+    def items(self) -> DataFrame:
+        """One row per basket and ``item``, with its ``detail`` if it has one."""
+        if "details" in self.short.columns:
+            unfolded = self.short.selectExpr("*", "posexplode(items) AS (i, item)")
+            unfolded = unfolded.selectExpr(*self.keys, "item", "details[i] AS detail")
+        else:
+            unfolded = self.short.selectExpr(*self.keys, "explode(items) AS item")
+        return unfolded if self.long is None else unfolded.unionByName(self.long)
 
-    def packed(self, only: DataFrame | None = None) -> PackedBaskets:
-        """The baskets divided by length, after removing the items that ``only`` does not list."""
-        items = self.items if only is None else lookup(self.items, only, only.columns, "left_semi")
-        return pack(items, self.keys, self.longest)
+    @cached_property
+    def supports(self) -> DataFrame:
+        """How many baskets (``support``) hold each ``item``, per scope."""
+        counts = self.items.groupBy(*self.scope, "item").agg(F.count("*").alias("support"))
+        return materialize(counts)
 
     def common_items(self, min_support: Column | int) -> DataFrame:
         return self.supports.where(F.col("support") >= min_support).drop("support")
 
-
-def basket_sizes(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return items.groupBy(*keys).agg(F.count("*").alias("size"))
+    def sizes(self) -> DataFrame:
+        """The ``size`` of each basket."""
+        sizes = self.short.selectExpr(*self.keys, "bigint(size(items)) AS size")
+        return sizes if self.long is None else sizes.union(self.long.groupBy(*self.keys).count())
 
 
-def pack(items: DataFrame, keys: Sequence[str], longest: int) -> PackedBaskets:
-    """Divide baskets by length. They are measured only if the bound ``longest`` leaves doubt."""
-    keys = tuple(keys)
-    if longest <= SHORT_BASKET:
-        return PackedBaskets(keys, as_arrays(items, keys), None, longest)
-    oversized = basket_sizes(items, keys).where(F.col("size") > SHORT_BASKET).drop("size")
-    oversized, found = materialize_counted(oversized)
-    if not found:
-        return PackedBaskets(keys, as_arrays(items, keys), None, SHORT_BASKET)
-    short = as_arrays(lookup(items, oversized, keys, "left_anti"), keys)
-    long = materialize(lookup(items, oversized, keys, "left_semi"))
-    return PackedBaskets(keys, short, long, longest)
+def _each_item_once(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if "detail" not in items.columns:
+        return items.select(*keys, "item").distinct()
+    return items.groupBy(*keys, "item").agg(F.min("detail").alias("detail"))
 
 
-def as_arrays(items: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def as_arrays(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collect groups of items that are known to be small."""
     groups = items.groupBy(*keys)
     if "detail" not in items.columns:
-        return groups.agg(sorted_list("item").alias("items"))
-    members = groups.agg(sorted_list(F.struct("item", "detail")).alias("members"))
-    arrays = {"items": F.col("members.item"), "details": F.col("members.detail")}
-    return members.withColumns(arrays).drop("members")
+        return groups.agg(F.sort_array(F.collect_set("item")).alias("items"))
+    entries = groups.agg(sorted_list(F.struct("item", "detail")).alias("entries"))
+    firsts = "filter(entries, (entry, i) -> NOT entry.item <=> get(entries, i - 1).item) AS firsts"
+    return entries.selectExpr(*keys, firsts).selectExpr(
+        *keys, "firsts.item AS items", "firsts.detail AS details"
+    )

@@ -22,11 +22,6 @@ def interactions(events: DataFrame) -> DataFrame:
     )
 
 
-def _baskets(touched: DataFrame, detail: str) -> Baskets:
-    items = touched.selectExpr("session_id", "family_no AS item", f"{detail} AS detail")
-    return Baskets.measure(materialize(items), ["session_id"])
-
-
 def conversion(touched: DataFrame) -> DataFrame:
     """Per family, the sessions that viewed it, bought it and did both."""
     counts = touched.groupBy("family_no").agg(
@@ -39,7 +34,7 @@ def conversion(touched: DataFrame) -> DataFrame:
 
 def view_to_sale_rules(touched: DataFrame, min_support: MinSupport) -> DataFrame:
     """How often viewing one family goes with buying another."""
-    baskets = _baskets(touched, "struct(viewed, bought)")
+    baskets = Baskets.of(touched, "session_id", detail="struct(viewed, bought)")
     views = baskets.items.where("detail.viewed")
     per_family = views.groupBy(F.col("item").alias("viewed_family"))
     viewing_sessions, viewers = together(
@@ -61,7 +56,7 @@ def view_to_sale_rules(touched: DataFrame, min_support: MinSupport) -> DataFrame
 
 def substitutes(touched: DataFrame, min_support: MinSupport, dominance: int = 4) -> DataFrame:
     """Pairs often viewed together where buying one is over ``dominance`` times as usual as both."""
-    baskets = _baskets(touched.where("viewed"), "bought")
+    baskets = Baskets.of(touched.where("viewed"), "session_id", detail="bought")
     needed = min_support.among(baskets.count)
     pairs = frequent_pairs(baskets, needed).occurrences
     counts = pairs.groupBy(F.col("left").alias("family_a"), F.col("right").alias("family_b")).agg(

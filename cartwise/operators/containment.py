@@ -1,8 +1,8 @@
 """Which baskets contain which rules' antecedents, found with equi-joins only.
 
-Each rule is filed under its anchor, the rarest member of its antecedent, and meets only the
-baskets that hold that item. A short basket then checks the other members against its own array;
-a long basket looks them up row by row.
+Each rule is filed under one member of its antecedent, its anchor, and meets only the baskets that
+hold that item. A short basket then checks the other members against its own array; a long basket
+looks them up row by row.
 """
 
 from collections.abc import Sequence
@@ -10,43 +10,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.baskets import Baskets, PackedBaskets
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
-from cartwise.session import together
 from cartwise.sources.scratch import materialize
 
 
-def anchor_rules(rules: DataFrame, baskets: Baskets) -> DataFrame:
-    """Store the distinct ``rules`` with a ``rule_id`` and an ``anchor`` that suits ``baskets``."""
-    popularity = baskets.supports
-    if baskets.scope:
-        popularity = popularity.groupBy("item").agg(F.sum("support").alias("support"))
+def anchor_rules(rules: DataFrame) -> DataFrame:
+    """Store distinct ``rules``, ready for matching, with a ``rule_id`` and an ``anchor``.
+
+    The anchor is the member found in the fewest antecedents. A staple that is in many baskets and
+    many rules thus never brings all of the one together with all of the other.
+    """
     members = rules.withColumn("item", F.explode("antecedent"))
-    rated = lookup(members, popularity.withColumnRenamed("support", "holders"), ["item"], "left")
-    rarest = F.min_by("item", F.coalesce("holders", F.lit(0)))
-    anchored = rated.groupBy(*rules.columns).agg(rarest.alias("anchor"))
+    rated = lookup(members, members.groupBy("item").agg(F.count("*").alias("uses")), ["item"])
+    anchored = rated.groupBy(*rules.columns).agg(F.min_by("item", "uses").alias("anchor"))
     return materialize(anchored.withColumn("rule_id", F.monotonically_increasing_id()))
 
 
-def prepare_matching(baskets: Baskets, rules: DataFrame) -> tuple[PackedBaskets, DataFrame]:
-    """The two arguments of `match_packed`."""
-    spark = rules.sparkSession
-    packed, anchored = together(spark, baskets.packed, lambda: anchor_rules(rules, baskets))
-    return packed, anchored
-
-
 def match_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
     """One row per basket and rule whose ``antecedent`` it contains, with the columns of both.
 
     ``missing`` lists the members of the rule's ``superset`` that the basket lacks. If items have a
     detail, such as the time they entered the basket, ``antecedent_detail`` is the largest over the
     antecedent and ``rule_detail`` the largest over all members of the rule that the basket holds.
+    To match the same rules several times, pass them through `anchor_rules` first.
     """
-    return match_packed(*prepare_matching(baskets, rules))
-
-
-def match_packed(baskets: PackedBaskets, anchored: DataFrame) -> DataFrame:
+    anchored = rules if "anchor" in rules.columns else anchor_rules(rules)
     matches = _match_arrays(baskets.short, anchored)
     if baskets.long is None:
         return matches

@@ -58,8 +58,7 @@ def fold_stability(baskets: Baskets, folds: int, min_support: MinSupport) -> Dat
 
     items = baskets.supports.groupBy("item").agg(*by_fold(F.col("support"), "given"))
     items = materialize(items.where(F.col("given") >= min(needed)))
-    packed = baskets.packed(only=items.select("item"))
-    occurrences = count_pairs(packed, [], min(needed)).occurrences
+    occurrences = count_pairs(baskets, [], min(needed), items.select("item")).occurrences
     pairs = occurrences.groupBy("left", "right").agg(*by_fold(F.lit(1), "both"))
     rules = both_ways(pairs.where(F.col("both") >= min(needed)), "item", "consequent")
 
@@ -86,7 +85,7 @@ def backtest(rules: DataFrame, bought: DataFrame, is_training: Column) -> DataFr
     users = materialize(users.where("has_both").drop("has_both"))
     judged = lookup(families, users, ["user_id"], "left_semi")
 
-    histories = Baskets.measure(materialize(_as_items(judged.where("owned"))), ["user_id"])
+    histories = Baskets.of(judged.where("owned"), "user_id")
     offered = offers(match_rules(histories, rules.select(*RULE_KEY))).select(*key).distinct()
     targets = judged.where("NOT owned").select(*key, F.lit(True).alias("target"))
     outcomes = offered.withColumn("offer", F.lit(True)).join(targets, key, "full")
@@ -102,7 +101,3 @@ def backtest(rules: DataFrame, bought: DataFrame, is_training: Column) -> DataFr
             "hit_recall": F.try_divide("hits", "targets"),
         }
     )
-
-
-def _as_items(families: DataFrame) -> DataFrame:
-    return families.select("user_id", F.col("family_no").alias("item"))

@@ -1,12 +1,12 @@
 """The co-occurrence graph. Its undirected links are rows of ``left`` and ``right``."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.groups import union_all
-from cartwise.operators.joins import fits_broadcast, lookup
+from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import both_ways
-from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.sources.scratch import materialize, materialize_counted, materialize_measured
 
 STEPS_PER_JOB = 7
 LINKS_PER_SLICE = 100_000
@@ -24,7 +24,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while remaining:
         ends = links.selectExpr("stack(4, left, right, right, left, left, left, right, right)")
         first = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
-        merge = materialize(ends.toDF("old", "near").groupBy("old").agg(first.alias("new")))
+        merge = sized(ends.toDF("old", "near").groupBy("old").agg(first.alias("new")))
         merges.append(merge)
         merged = _renamed(_renamed(links, "left", merge), "right", merge).where("left != right")
         ordered = merged.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
@@ -60,23 +60,17 @@ def page_rank(
     outgoing = arcs.groupBy("node").agg(
         F.sum(weight).alias("total"), F.ceil(F.count("*") / LINKS_PER_SLICE).alias("slices")
     )
-    nodes, node_count = materialize_counted(outgoing)
+    nodes, (node_count, most_slices) = materialize_measured(outgoing, "count(*)", "max(slices)")
     flows = _flows(arcs, nodes, weight)
 
     even = 1 / max(1, node_count)
-    scores = nodes.select("node", "slices", F.lit(even).alias("score"), F.lit(even).alias("before"))
-    # A step keeps one row per node, so what is measured here holds for every step.
-    small = fits_broadcast(scores)
-    step, stride, movement = 0, 1.0, 1.0
+    start = [f"{even!r}D AS score", f"{even!r}D AS before", "1D AS stride"]
+    scores, movement = nodes.selectExpr("node", "slices", *start), 1.0
     while node_count and movement > tolerance:
         for _ in range(STEPS_PER_JOB):
-            scores = _step(scores, flows, small, damping, (1 - damping) * even, stride)
-            step += 1
-            stride = 1 / (1 - damping**2 * (2 if step == 1 else stride) / 4)
-        moved = Observation()
-        largest = F.expr("max(try_divide(abs(score - before), abs(score))) AS largest")
-        scores = materialize(scores.observe(moved, largest))
-        movement = moved.get["largest"]
+            scores = _step(scores, flows, most_slices > 1, damping, (1 - damping) * even)
+        largest_move = "max(try_divide(abs(score - before), abs(score)))"
+        scores, (movement,) = materialize_measured(scores, largest_move)
     return scores.select("node", "score")
 
 
@@ -94,14 +88,20 @@ def _flows(arcs: DataFrame, nodes: DataFrame, weight: str) -> DataFrame:
 
 
 def _step(
-    scores: DataFrame, flows: DataFrame, small: bool, damping: float, base: float, stride: float
+    scores: DataFrame, flows: DataFrame, has_hubs: bool, damping: float, base: float
 ) -> DataFrame:
-    sliced = scores.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice")
-    senders = F.broadcast(sliced) if small else sliced.hint("merge")
-    received = flows.join(senders, ["node", "slice"]).groupBy("target")
-    gathered = received.agg(
-        F.expr("sum(share * score) AS inflow"),
-        *(F.expr(f"max(if(share IS NULL, {c}, NULL)) AS {c}") for c in ("slices", "score", "before")),
+    """Without hubs, scores are still partitioned by node from the last step: one shuffle does."""
+    if has_hubs:
+        senders = scores.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice")
+        received = flows.join(senders.hint("merge"), ["node", "slice"])
+    else:
+        received = flows.join(scores.hint("merge"), "node")
+    own_state = [F.expr(f"max(if(share IS NULL, {c}, NULL)) AS {c}") for c in scores.columns[1:]]
+    gathered = received.groupBy("target").agg(F.expr("sum(share * score) AS inflow"), *own_state)
+    return gathered.selectExpr(
+        "target AS node",
+        "slices",
+        f"before + stride * ({base!r}D + {damping!r}D * inflow - before) AS score",
+        "score AS before",
+        f"1 / (1 - {damping**2!r}D * if(stride = 1, 2, stride) / 4) AS stride",
     )
-    advanced = f"before + {stride!r}D * ({base!r}D + {damping!r}D * inflow - before)"
-    return gathered.selectExpr("target AS node", "slices", f"{advanced} AS score", "score AS before")

@@ -5,15 +5,16 @@ counted, in the baskets that changed. Any other set was below the old threshold,
 in enough changed baskets to close the gap; only those few are counted in all baskets.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.baskets import Baskets, PackedBaskets
-from cartwise.operators.containment import anchor_rules, match_packed
+from cartwise.operators.baskets import Baskets
+from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import Level
-from cartwise.session import together
 from cartwise.sources.scratch import materialize
 
 
@@ -25,16 +26,8 @@ def update_itemsets(
     ``known`` must hold every set of up to ``max_k`` items that reached ``old_threshold``. The
     ``detail`` of an item in ``baskets`` says whether it has been added since.
     """
-    keys = baskets.keys
-    grown = baskets.items.where("detail").select(*keys).distinct()
-    changed_items = lookup(baskets.items, grown, keys, "left_semi")
-    changed, everything = together(
-        known.sparkSession,
-        lambda: Baskets.measure(materialize(changed_items), keys),
-        lambda: baskets.packed(only=baskets.common_items(new_threshold)).stored(),
-    )
-
-    gains = _count(known, changed, changed.packed()).selectExpr("itemset", "support - old_support")
+    changed = _with_additions(baskets)
+    gains = _count(known, changed).selectExpr("itemset", "support - old_support")
     carried = known.join(gains.toDF("itemset", "gain"), "itemset", "left").selectExpr(
         "k", "itemset", "support AS old_support", "support + nvl(gain, 0) AS support"
     )
@@ -43,19 +36,28 @@ def update_itemsets(
     gap = max(1, new_threshold - old_threshold + 1)
     level = Level.first(changed, gap)
     while True:
-        unknown = lookup(level.candidates, known.select("itemset"), ["itemset"], "left_anti")
+        unknown = materialize(lookup(level.candidates, known, ["itemset"], "left_anti"))
         is_frequent = (F.col("k") == level.k) & (F.col("support") >= new_threshold)
-        counted.append(materialize(_count(unknown, baskets, everything).where(is_frequent)))
+        counted.append(materialize(_count(unknown, baskets).where(is_frequent)))
         frequent = union_all([counted[0], counted[-1]]).where(is_frequent)
         if level.k == max_k or frequent.isEmpty():
             return union_all(counted)
-        level = level.extend(frequent, gap, last=level.k + 1 == max_k)
+        level = level.extend(frequent, gap)
+
+
+def _with_additions(baskets: Baskets) -> Baskets:
+    """The baskets that have an added item. Their ``counts`` are not needed, and left empty."""
+    long = baskets.long
+    if long is not None:
+        grown = long.where("detail").select(*baskets.keys).distinct()
+        long = lookup(long, grown, baskets.keys, "left_semi")
+    return replace(baskets, short=baskets.short.where("array_max(details)"), long=long, counts={})
 
 
-def _count(itemsets: DataFrame, baskets: Baskets, packed: PackedBaskets) -> DataFrame:
+def _count(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
     """The baskets that hold each set now, and those that held it before items were added."""
     as_rules = itemsets.selectExpr("k", "itemset AS antecedent", "itemset AS superset")
-    matches = match_packed(packed, anchor_rules(as_rules, baskets))
+    matches = match_rules(baskets, as_rules)
     return matches.groupBy("k", F.col("antecedent").alias("itemset")).agg(
         F.count_if(~F.col("antecedent_detail")).alias("old_support"), F.count("*").alias("support")
     )

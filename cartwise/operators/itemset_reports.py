@@ -64,8 +64,8 @@ def _levels_with_enough(
     """The sets of 2 to ``max_k`` items at ``threshold``, or None once a size has too few."""
     level = Level.first(baskets, threshold)
     frequent, levels = level.candidates, []
-    for k in range(2, max_k + 1):
-        level = level.extend(frequent, threshold, last=k == max_k)
+    for _ in range(2, max_k + 1):
+        level = level.extend(frequent, threshold)
         frequent, found = materialize_counted(level.candidates)
         if found < enough and threshold > 1:
             return None

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.session import shuffle_partitions
-from cartwise.sources.scratch import materialize
+from cartwise.sources.scratch import materialize, materialize_measured
+from cartwise.sources.tables import input_bytes
 
 HOT_KEY_SAMPLE = 0.02
 
@@ -14,10 +15,8 @@ HOT_KEY_SAMPLE = 0.02
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, and the files it is made from, are within the broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = table._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    scanned = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    return max(plan.stats().sizeInBytes(), scanned) <= limit
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(estimate, input_bytes(table)) <= limit
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -49,10 +48,9 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     There are fewer such keys than partitions, whatever the data.
     """
-    sampled = Observation()
     counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    counts = materialize(counts.observe(sampled, F.sum("count").alias("rows")))
-    fair_share = max(1, (sampled.get["rows"] or 0) / shuffle_partitions(rows.sparkSession))
+    counts, (sampled,) = materialize_measured(counts, "nvl(sum(count), 0)")
+    fair_share = max(1, sampled / shuffle_partitions(rows.sparkSession))
     salts = F.ceil(F.col("count") / fair_share).cast("int")
     return counts.select(*on, salts.alias("_salts")).where("_salts > 1")
 

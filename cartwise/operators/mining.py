@@ -1,21 +1,23 @@
 """Frequent itemsets, found level by level.
 
-The search keeps which frequent k-sets each basket holds (AprioriTid; Agrawal and Srikant, 1994).
-Two of them that differ only in their last member form a (k+1)-set, so every level is a pair count
-within the groups that share a basket and a prefix, and inherits its handling of long baskets.
+The search follows which frequent k-sets each basket holds (AprioriTid; Agrawal and Srikant, 1994)
+and grows them in one of two ways. While the frequent sets are few enough to broadcast, a short
+basket extends each of its sets by its later items, and only counts are ever shuffled. Otherwise,
+and always for long baskets, the sets of a basket that share a prefix are regrouped; their last
+members form a smaller basket, whose pairs are the next level.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.baskets import Baskets, pack
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import union_all
-from cartwise.operators.joins import lookup, sized
-from cartwise.operators.pairs import count_pairs
+from cartwise.operators.joins import fits_broadcast, lookup, sized
+from cartwise.operators.pairs import add_long_baskets
 from cartwise.sources.scratch import materialize, materialize_counted
 
 MAX_K = 4
@@ -65,50 +67,77 @@ def _as_itemsets(counts: DataFrame, scope: tuple[str, ...], k: int) -> DataFrame
     return counts.select(*scope, F.lit(k).alias("k"), itemset, "support")
 
 
+def _start_walks(short: DataFrame, member: str) -> DataFrame:
+    return short.drop("details").selectExpr("*", f"posexplode(items) AS (position, {member})")
+
+
+def _walk_on(walks: DataFrame, member: str) -> DataFrame:
+    """Extend each set by every item that follows its last member in the basket."""
+    kept = [name for name in walks.columns if name != "position"]
+    later = f"posexplode(slice(items, position + 2, size(items))) AS (skipped, {member})"
+    return walks.selectExpr("*", later).selectExpr(*kept, member, "position + skipped + 1 AS position")
+
+
 @dataclass(frozen=True)
 class Level:
     """One step of the search, for callers that decide for themselves which sets go on.
 
     ``candidates`` has the scope, ``k``, ``itemset`` and ``support`` of the k-sets that reach the
-    level's threshold and whose subsets all went on from the level before.
+    level's threshold and whose subsets all went on from the level before. Their occurrences are in
+    ``walks``, which still have the basket's array at hand, and in ``loose``, which do not.
     """
 
     baskets: Baskets
     k: int
     candidates: DataFrame
-    occurrences: DataFrame
-    longest_group: int
+    walks: DataFrame
+    loose: DataFrame | None
 
     @classmethod
     def first(cls, baskets: Baskets, threshold: Column | int) -> "Level":
+        (member,) = _members(1)
         counts = baskets.supports.where(F.col("support") >= threshold)
-        candidates = _as_itemsets(counts.withColumnRenamed("item", "member_1"), baskets.scope, 1)
-        occurrences = baskets.items.select(*baskets.keys, F.col("item").alias("member_1"))
-        return cls(baskets, 1, candidates, occurrences, baskets.longest)
-
-    def extend(self, frequent: DataFrame, threshold: Column | int, last: bool = False) -> "Level":
-        """The next level, grown from this one's ``frequent`` sets; ``last`` if none follows it."""
-        scope, members = self.baskets.scope, _members(self.k)
-        *prefix, tip = members
-        columns = [F.col("itemset")[i].alias(member) for i, member in enumerate(members)]
-        known = sized(frequent.select(*scope, *columns))
-
-        held = lookup(self.occurrences, known, known.columns, "left_semi")
-        group_keys = [*self.baskets.keys, *prefix]
-        groups = pack(held.withColumnRenamed(tip, "item"), group_keys, self.longest_group)
-        groups = replace(groups, short=groups.short.where(F.size("items") > 1))
-        pairs = count_pairs(groups if last else groups.stored(), [*scope, *prefix], threshold)
-
-        grown = _members(self.k + 1)
-        names = {"left": tip, "right": grown[-1]}
-        counts = pairs.supports.withColumnsRenamed(names)
-        # The two subsets that keep the whole prefix are frequent by construction.
-        for omitted in prefix:
-            subset = [*scope, *(member for member in grown if member != omitted)]
-            counts = lookup(counts, known.toDF(*subset), subset, "left_semi")
-        candidates = _as_itemsets(counts, scope, self.k + 1)
-        occurrences = pairs.occurrences.withColumnsRenamed(names)
-        return Level(self.baskets, self.k + 1, candidates, occurrences, groups.longest)
+        candidates = _as_itemsets(counts.withColumnRenamed("item", member), baskets.scope, 1)
+        loose = baskets.long and baskets.long.selectExpr(*baskets.keys, f"item AS {member}")
+        return cls(baskets, 1, candidates, _start_walks(baskets.short, member), loose)
+
+    def extend(self, frequent: DataFrame, threshold: Column | int) -> "Level":
+        """The next level, grown from those of this one's sets that are ``frequent``."""
+        scope, grown = self.baskets.scope, _members(self.k + 1)
+        *prefix, tip, added = grown
+        members = [f"itemset[{i}] AS {member}" for i, member in enumerate(grown[:-1])]
+        known = sized(frequent.selectExpr(*scope, *members))
+        is_small = fits_broadcast(known)
+
+        def keep_known(rows: DataFrame, *omitted: str) -> DataFrame:
+            for member in omitted:
+                subset = [*scope, *(other for other in grown if other != member)]
+                rows = lookup(rows, known.toDF(*subset), subset, "left_semi")
+            return rows
+
+        walks, loose, long = [], self.loose, None
+        if is_small:
+            walks.append(keep_known(self.walks, added))
+        else:
+            detached = self.walks.drop("items", "position")
+            loose = detached if loose is None else detached.unionByName(loose)
+        if loose is not None:
+            tips = materialize(keep_known(loose, added).withColumnRenamed(tip, "item"))
+            groups = Baskets.pack(tips, [*self.baskets.keys, *prefix])
+            walks.append(_start_walks(groups.short, tip))
+            long = groups.long
+
+        walked = _walk_on(union_all(walks), added)
+        counted = keep_known(walked, tip, *prefix) if is_small else walked
+        counts, loose = counted.groupBy(*scope, *grown).agg(F.count("*").alias("support")), None
+        if long is not None:
+            counts = counts.withColumnsRenamed({tip: "left", added: "right"})
+            pairs = add_long_baskets(counts, long, groups.keys, [*scope, *prefix], threshold)
+            counts, loose = (part.withColumnsRenamed({"left": tip, "right": added}) for part in pairs)
+        counts = counts.where(F.col("support") >= threshold)
+        if long is not None or not is_small:
+            counts = keep_known(counts, *prefix)
+        return Level(self.baskets, self.k + 1, _as_itemsets(counts, scope, self.k + 1), walked, loose)
 
 
 def frequent_itemsets(
@@ -136,7 +165,7 @@ def _frequent_levels(
     yield frequent
     while found and level.k != max_k:
         k = level.k + 1
-        level = level.extend(frequent, level_threshold(minimum, k, falling), last=k == max_k)
+        level = level.extend(frequent, level_threshold(minimum, k, falling))
         frequent, found = materialize_counted(level.candidates)
         yield frequent
 
@@ -155,7 +184,7 @@ def candidate_itemsets(
     level = level.extend(level.candidates, level_threshold(minimum, 2))
     frequent, levels = materialize(level.candidates), []
     for k in range(3, max_k + 1):
-        level = level.extend(frequent, threshold=1, last=k == max_k)
+        level = level.extend(frequent, threshold=1)
         shortfall = F.greatest(F.lit(0), level_threshold(minimum, k) - F.col("support"))
         levels.append(materialize(level.candidates.withColumn("shortfall", shortfall)))
         frequent = levels[-1].where("shortfall = 0")

@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.baskets import Baskets, PackedBaskets, as_arrays, basket_sizes
-from cartwise.operators.joins import lookup
+from cartwise.operators.baskets import Baskets, as_arrays
+from cartwise.operators.joins import fits_broadcast, lookup, sized
 from cartwise.session import shuffle_partitions
-from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.sources.scratch import materialize, materialize_measured
 
 TILE_ITEMS = 500
 
@@ -33,14 +33,25 @@ class Pairs(NamedTuple):
 
 
 def frequent_pairs(baskets: Baskets, min_support: Column | int) -> Pairs:
-    """Pairs in at least ``min_support`` baskets. Rarer items are removed before pairing."""
-    packed = baskets.packed(only=baskets.common_items(min_support))
-    return count_pairs(packed, baskets.scope, min_support)
+    """Pairs in at least ``min_support`` baskets of their scope."""
+    return count_pairs(baskets, baskets.scope, min_support, baskets.common_items(min_support))
 
 
-def count_pairs(baskets: PackedBaskets, scope: Sequence[str], min_support: Column | int) -> Pairs:
-    """Count pairs apart for each value of ``scope``, which is part of the basket keys."""
+def count_pairs(
+    baskets: Baskets,
+    scope: Sequence[str],
+    min_support: Column | int,
+    relevant: DataFrame | None = None,
+) -> Pairs:
+    """Count pairs apart for each value of ``scope``, which is any part of the basket keys.
+
+    If the list of ``relevant`` items is small enough to broadcast, others are skipped in pairing.
+    """
     occurrences = pairs_within(baskets.short, baskets.keys)
+    if relevant is not None and fits_broadcast(relevant := sized(relevant)):
+        for side in ("left", "right"):
+            wanted = F.broadcast(relevant.withColumnRenamed("item", side))
+            occurrences = occurrences.join(wanted, [*scope, side], "left_semi")
     counts = occurrences.groupBy(*scope, "left", "right").agg(F.count("*").alias("support"))
     if baskets.long is None:
         return Pairs(counts.where(F.col("support") >= min_support), occurrences)
@@ -74,9 +85,12 @@ def add_long_baskets(
 ) -> Pairs:
     """Complete the pair counts of short baskets; the occurrences are those in ``long`` ones."""
     item_key, pair_key = [*scope, "item"], [*scope, "left", "right"]
-    holders = materialize(long.groupBy(*item_key).agg(F.count("*").alias("holders")))
+    holders = long.groupBy(*item_key).agg(F.count("*").alias("holders"))
+    holders, (core_size,) = materialize_measured(
+        holders.withColumn("is_core", F.col("holders") >= min_support), "count_if(is_core)"
+    )
     for side in ("left", "right"):
-        named = holders.withColumnsRenamed({"item": side, "holders": f"{side}_holders"})
+        named = holders.selectExpr(*scope, f"item AS {side}", f"holders AS {side}_holders")
         short_counts = lookup(short_counts, named, [*scope, side], "left")
     bounded = short_counts.fillna(0, ["left_holders", "right_holders"])
     headroom = F.least("left_holders", "right_holders")
@@ -84,9 +98,8 @@ def add_long_baskets(
 
     doubtful = promising.where((headroom > 0) & (headroom < min_support))
     occurrences = _find_pairs(doubtful, long, keys, scope)
-    core, core_size = materialize_counted(holders.where(F.col("holders") >= min_support))
     if core_size > 1:
-        core_items = lookup(long, core, item_key, "left_semi")
+        core_items = lookup(long, holders.where("is_core"), item_key, "left_semi")
         occurrences = occurrences.unionByName(tiled_pairs(core_items, keys))
 
     parts = occurrences.select(*pair_key, F.lit(1).alias("support"))
@@ -123,7 +136,7 @@ def _find_pairs(
 
 def tiled_pairs(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pairs of baskets cut into blocks of about `TILE_ITEMS`; each two blocks are one tile."""
-    widths = basket_sizes(items, keys).select(*keys, F.ceil(F.col("size") / TILE_ITEMS).alias("n"))
+    widths = items.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ITEMS).alias("n"))
     cut = lookup(items, widths, keys).withColumn("block", F.pmod(F.xxhash64("item"), "n"))
     blocks = materialize(as_arrays(cut, [*keys, "n", "block"]))
 

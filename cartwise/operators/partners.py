@@ -32,11 +32,10 @@ def similar_pairs(baskets: Baskets, min_support: int, min_similarity: float) ->
 
 def top_partners(baskets: Baskets, limit: int) -> DataFrame:
     """For each ``item``, the ``limit`` partners it shares the most baskets with, however few."""
-    packed = baskets.packed()
-    pairs = pairs_within(packed.short, []).groupBy("left", "right")
+    pairs = pairs_within(baskets.short, []).groupBy("left", "right")
     partners = both_ways(pairs.agg(F.count("*").alias("shared_baskets")), "item", "partner")
-    if packed.long is not None:
-        partners = _add_long_baskets(partners, packed.long, packed.keys, limit)
+    if baskets.long is not None:
+        partners = _add_long_baskets(partners, baskets.long, baskets.keys, limit)
     best = top_per_group(partners, ["item"], [F.desc("shared_baskets"), "partner"], limit)
     rated = lookup(best, baskets.supports, ["item"])
     return rated.withColumn("confidence", percent("shared_baskets", "support"))

@@ -30,10 +30,9 @@ def dated(log: DataFrame) -> DataFrame:
 
 
 def product_events(log: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Each log row once per distinct ``product_id`` in its list, or with null if ``keep_empty``."""
+    """Each log row once per ``product_id`` in its list, or once with null if ``keep_empty``."""
     unfold = F.explode_outer if keep_empty else F.explode
-    listed = F.array_distinct(tokens("products", ","))
-    return log.withColumn("product_id", unfold(listed)).drop("products")
+    return log.withColumn("product_id", unfold(tokens("products", ","))).drop("products")
 
 
 def classified_events(log: DataFrame, classes: DataFrame) -> DataFrame:

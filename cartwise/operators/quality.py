@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ids import is_sale
 from cartwise.functions.itemsets import choose
-from cartwise.functions.text import is_present, without
+from cartwise.functions.text import is_present, tokens, without
 from cartwise.operators.catalog import family_ids
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
@@ -17,7 +17,8 @@ def unmatched_products(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Logged products without a family: ``unlisted``, or listed with ``no_family``."""
     has_family = F.coalesce(is_present(without("family_id", " ")), F.lit(False))
     listings = catalog.groupBy("product_id").agg(F.bool_or(has_family).alias("has_family"))
-    logged = lookup(product_events(log), listings, ["product_id"], "left")
+    once_per_row = F.explode(F.array_distinct(tokens("products", ",")))
+    logged = lookup(log.withColumn("product_id", once_per_row), listings, ["product_id"], "left")
     reason = F.when(F.isnull("has_family"), "unlisted").otherwise("no_family")
     return (
         logged.where("has_family IS NOT TRUE")

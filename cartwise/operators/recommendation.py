@@ -3,8 +3,6 @@
 A rule fires for a user who owns its whole antecedent, and offers the rest of its superset.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ from cartwise.operators.groups import (
     with_position,
 )
 from cartwise.operators.joins import lookup
-from cartwise.sources.scratch import materialize_counted
+from cartwise.session import together
+from cartwise.sources.scratch import materialize, materialize_measured
 
 
 def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -> DataFrame:
@@ -36,12 +35,15 @@ def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -
         members = written_members(name)
         return F.transform(members, lambda no: F.concat(F.lit(FAMILY_PREFIX), no)).alias(name)
 
-    # Matching treats equal rules as one, so each copy of a rule gets its own position.
     copies = written_rules.groupBy("antecedent", "superset").agg(F.count("*").alias("copies"))
     rules = copies.select(family_ids("antecedent"), family_ids("superset"), "copies").dropna()
     known_users = written_histories.where(is_present("user_id"))
-    histories = Baskets.of_rows(known_users, tokens("item_list", " "), carry=["user_id"])
-    return match_rules(histories, repeated(rules, "copies")).select(
+    histories, anchored = together(
+        rules.sparkSession,
+        lambda: Baskets.of_rows(known_users, tokens("item_list", " "), carry=["user_id"]),
+        lambda: anchor_rules(rules),
+    )
+    return match_rules(histories, repeated(anchored, "copies")).select(
         "user_id", *(F.array_join(name, " ").alias(name) for name in ("antecedent", "superset"))
     )
 
@@ -127,24 +129,27 @@ def offers_with_fallback(
     return chosen.withColumn("origin", F.when(is_filler, "popular").otherwise("rule"))
 
 
-def chained_offers(histories: Baskets, rules: DataFrame) -> DataFrame:
-    """Treat offered families as owned and fire again, until nothing new follows.
+def chained_offers(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """Treat offered families as ``owned`` and fire again, until nothing new follows.
 
     ``round_no`` is the pass that added the family. Only users who gained something in one pass
     take part in the next.
     """
-    anchored = anchor_rules(rules, histories)
-    active, gains = histories.items, []
-    for round_no in count(1):
-        offered = offers(match_rows(active, ["user_id"], anchored))
-        fresh = offered.select("user_id", F.col("family_no").alias("item")).distinct()
-        gained, found = materialize_counted(fresh.withColumn("round_no", F.lit(round_no)))
-        gains.append(gained)
-        if not found:
-            break
-        owned = union_all([histories.items, *gains]).drop("round_no")
-        active = lookup(owned, gained.select("user_id").distinct(), ["user_id"], "left_semi")
-    return union_all(gains).withColumnRenamed("item", "family_no")
+    key = ["user_id", "item"]
+    initial = owned.selectExpr("user_id", "family_no AS item", "true AS is_new").distinct()
+    holdings, anchored = together(
+        owned.sparkSession, lambda: materialize(initial), lambda: anchor_rules(rules)
+    )
+    gains, found = [], True
+    while found:
+        gainers = holdings.where("is_new").select("user_id")
+        active = lookup(holdings.select(*key), gainers, ["user_id"], "left_semi")
+        offered = match_rows(active, ["user_id"], anchored).selectExpr("user_id", "explode(missing)")
+        grown = active.selectExpr("*", "false AS is_new").union(offered.distinct().selectExpr("*", "true"))
+        holdings, (found,) = materialize_measured(grown, "count_if(is_new)")
+        gained = holdings.where("is_new")
+        gains.append(gained.selectExpr("user_id", "item AS family_no", f"{len(gains) + 1} AS round_no"))
+    return union_all(gains)
 
 
 def rule_uptake(fired: DataFrame, bought: DataFrame) -> DataFrame:

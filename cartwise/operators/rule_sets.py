@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ratios import percent
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.containment import match_packed, prepare_matching
+from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import running_totals, union_all
 
 RULE_KEY = ["antecedent", "superset"]
@@ -70,11 +70,10 @@ def rule_set_diff(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
     return before.join(after, RULE_KEY, "full").withColumns({"shift": new - old, "status": status})
 
 
-def count_matches(baskets: Baskets, rules: DataFrame) -> DataFrame:
+def count_matches(baskets: Baskets, anchored: DataFrame) -> DataFrame:
     """Every rule with the baskets that hold its antecedent, and those that hold all of it."""
-    packed, anchored = prepare_matching(baskets, rules)
     counts = (
-        match_packed(packed, anchored)
+        match_rules(baskets, anchored)
         .groupBy("rule_id")
         .agg(
             F.count("*").alias("antecedent_baskets"),
@@ -85,7 +84,7 @@ def count_matches(baskets: Baskets, rules: DataFrame) -> DataFrame:
     return counted.fillna(0, ["antecedent_baskets", "rule_baskets"])
 
 
-def recount_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
+def recount_rules(baskets: Baskets, anchored: DataFrame) -> DataFrame:
     """`count_matches`, with the ``stored_confidence`` next to the ``current_confidence``."""
-    counted = count_matches(baskets, rules.withColumnRenamed("confidence", "stored_confidence"))
+    counted = count_matches(baskets, anchored).withColumnRenamed("confidence", "stored_confidence")
     return counted.withColumn("current_confidence", percent("rule_baskets", "antecedent_baskets"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.baskets import Baskets, pack
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import MAX_K, MinSupport
@@ -20,23 +20,23 @@ def frequent_sequences(bought: DataFrame, min_support: MinSupport, max_k: int =
     """
     if max_k < 2:
         raise ValueError("max_k must be at least 2")
-    buyers = Baskets.of(bought, "user_id", detail=F.sort_array(F.collect_set("day_no")))
-    needed = min_support.among(buyers.count)
-    followers = lookup(buyers.items, buyers.common_items(needed), ["item"], "left_semi")
-    followers = followers.withColumn("prefix", F.slice(F.array("item"), 1, 0))
-
-    longest, levels = buyers.longest, []
+    days = F.sort_array(F.collect_set("day_no")).alias("detail")
+    owned = materialize(bought.groupBy("user_id", F.col("family_no").alias("item")).agg(days))
+    needed = min_support.among(owned.select("user_id").distinct().count())
+    common = owned.groupBy("item").count().where(F.col("count") >= needed)
+    followers = lookup(owned, common, ["item"], "left_semi")
+    followers, levels = followers.withColumn("prefix", F.slice(F.array("item"), 1, 0)), []
     for k in range(2, max_k + 1):
-        groups = pack(followers, ["user_id", "prefix"], longest)
-        longest = groups.longest
+        followers = materialize(followers)
+        groups = Baskets.pack(followers, ["user_id", "prefix"])
         extended = _extend(followers, count_pairs(groups, ["prefix"], needed).occurrences)
         counts = extended.groupBy("prefix", "item").agg(F.count("*").alias("support"))
         frequent, found = materialize_counted(counts.where(F.col("support") >= needed))
         sequence = F.array_append("prefix", F.col("item")).alias("family_sequence")
         levels.append(frequent.select(F.lit(k).alias("k"), sequence, "support"))
-        if not found or k == max_k:
+        if not found:
             break
-        followers = materialize(lookup(extended, frequent, ["prefix", "item"], "left_semi"))
+        followers = lookup(extended, frequent, ["prefix", "item"], "left_semi")
     return union_all(levels)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import MinSupport, frequent_itemsets
-from cartwise.operators.pairs import count_pairs
+from cartwise.operators.pairs import frequent_pairs
 from cartwise.session import together
 from cartwise.sources.scratch import materialize
 
@@ -43,9 +43,8 @@ def heavy_pairs(baskets: Baskets, one_in: int) -> DataFrame:
     """
     total = baskets.sizes().selectExpr("sum(CAST(size AS decimal(18, 0)) * (size - 1))").first()[0]
     needed = max(1, -(-int(total or 0) // (2 * one_in)))
-    packed = baskets.packed(only=baskets.common_items(needed)).stored()
     counter = F.pmod(F.xxhash64("left", "right"), F.lit(one_in * COUNTERS_PER_HEAVY_PAIR))
-    hashed = count_pairs(packed, [], needed).occurrences.withColumn("counter", counter)
+    hashed = frequent_pairs(baskets, needed).occurrences.withColumn("counter", counter)
 
     def heavy(rows: DataFrame, *key: str) -> DataFrame:
         counts = rows.groupBy(*key).agg(F.count("*").alias("support"))

@@ -1,12 +1,15 @@
 """The inputs that most analyses start from."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.containment import anchor_rules
 from cartwise.operators.preparation import family_events, in_sessions
+from cartwise.session import together
 from cartwise.sources.delimited import RULES, Layout, write_lines
 from cartwise.sources.records import owned_families, rule_records
 from cartwise.sources.scratch import scratch_path
@@ -51,8 +54,10 @@ class Shop:
     def owned(self) -> DataFrame:
         return owned_families(self.table("stored_histories"))
 
-    def histories(self) -> Baskets:
-        return Baskets.of(self.owned(), "user_id")
+    def histories_with(self, rules: DataFrame) -> tuple[Baskets, DataFrame]:
+        """The stored purchase histories and ``rules``, both made ready to be matched."""
+        histories = partial(Baskets.of, self.owned(), "user_id")
+        return tuple(together(self.spark, histories, partial(anchor_rules, rules)))
 
     def written_rules(self, rule_set: str = BASELINE) -> DataFrame:
         return self.table("stored_rules").where(F.col("rule_set") == rule_set)

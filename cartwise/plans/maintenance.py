@@ -10,7 +10,7 @@ from cartwise.jobs.catalog_table import CatalogTable
 from cartwise.jobs.history_table import HistoryTable
 from cartwise.jobs.itemset_store import ItemsetStore
 from cartwise.jobs.offer_table import OfferTable
-from cartwise.operators.containment import match_packed, prepare_matching
+from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.merging import in_slices
 from cartwise.operators.preparation import purchases, session_items
@@ -75,10 +75,10 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_rules(shop.rules(name)).withColumn("rule_set", F.lit(name))
         for name in (BASELINE, CANDIDATE)
     )
-    histories, anchored = prepare_matching(shop.histories(), rules)
+    histories, anchored = shop.histories_with(rules)
 
     def offered_by(rule_set: str) -> DataFrame:
-        return offers(match_packed(histories, anchored.where(F.col("rule_set") == rule_set)))
+        return offers(match_rules(histories, anchored.where(F.col("rule_set") == rule_set)))
 
     table = OfferTable(spark, scratch_path(spark, "offers"))
     table.publish(0, offered_by(BASELINE))

@@ -52,14 +52,14 @@ def recommend_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_unowned_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stored rules recommend to each user, less what the user has already bought."""
     shop = Shop(spark, data_dir)
-    fired = match_rules(shop.histories(), distinct_rules(shop.rules()))
+    fired = match_rules(*shop.histories_with(distinct_rules(shop.rules())))
     return save(recommendation.unowned_families(fired), scratch_path(spark, "recommendations"))
 
 
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best new families by rule confidence, with the antecedent behind each."""
     shop = Shop(spark, data_dir)
-    fired = match_rules(shop.histories(), scored_rules(shop.rules()))
+    fired = match_rules(*shop.histories_with(scored_rules(shop.rules())))
     ranked = recommendation.top_offers(fired, RANKED_OFFERS).select(
         "user_id", "slot", "family_no", "confidence", "rule_count", as_text("reason")
     )
@@ -71,7 +71,7 @@ def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFra
     shop = Shop(spark, data_dir)
     users = shop.table("stored_histories").where(is_present("user_id")).select("user_id")
     chosen = recommendation.offers_with_fallback(
-        shop.histories(), scored_rules(shop.rules()), users, GUARANTEED_OFFERS
+        *shop.histories_with(scored_rules(shop.rules())), users, GUARANTEED_OFFERS
     )
     return chosen.select("user_id", "slot", "family_no", "origin")
 
@@ -80,13 +80,13 @@ def chained_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that follows from a history when strong rules also fire on what they offer."""
     shop = Shop(spark, data_dir)
     strong = scored_rules(shop.rules()).where(F.col("confidence") >= CHAIN_CONFIDENCE)
-    return recommendation.chained_offers(shop.histories(), strong.drop("confidence"))
+    return recommendation.chained_offers(shop.owned(), strong.drop("confidence"))
 
 
 def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored rule, the users it fires for and those it has something new for."""
     shop = Shop(spark, data_dir)
-    return count_matches(shop.histories(), distinct_rules(shop.rules())).select(
+    return count_matches(*shop.histories_with(distinct_rules(shop.rules()))).select(
         as_text("antecedent"),
         as_text("superset"),
         F.col("antecedent_baskets").alias("fired_users"),
@@ -97,7 +97,7 @@ def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored rule, how many of the users it addresses went on to buy what it offers."""
     shop = Shop(spark, data_dir)
-    fired = match_rules(shop.histories(), distinct_rules(shop.rules()))
+    fired = match_rules(*shop.histories_with(distinct_rules(shop.rules())))
     uptake = recommendation.rule_uptake(fired, shop.family_events(purchases(shop.log())))
     return uptake.select(
         as_text("antecedent"), as_text("superset"), "offered_users", "buying_users", "uptake"

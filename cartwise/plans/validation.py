@@ -10,6 +10,7 @@ from cartwise.functions.itemsets import as_text
 from cartwise.jobs import validation as jobs
 from cartwise.operators import evaluation, rule_sets
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.containment import anchor_rules
 from cartwise.operators.mining import DEFAULT_SUPPORT, frequent_itemsets
 from cartwise.operators.preparation import dated, in_sessions, purchases
 from cartwise.operators.rules import association_rules
@@ -47,7 +48,8 @@ def rule_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def recount_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored rule measured on the current session baskets, to see which still hold."""
     shop = Shop(spark, data_dir)
-    counted = rule_sets.recount_rules(shop.session_baskets(), rule_sets.scored_rules(shop.rules()))
+    anchored = partial(anchor_rules, rule_sets.scored_rules(shop.rules()))
+    counted = rule_sets.recount_rules(*together(spark, shop.session_baskets, anchored))
     measures = ["antecedent_baskets", "rule_baskets", "stored_confidence", "current_confidence"]
     return _with_written_lists(counted.select(*rule_sets.RULE_KEY, *measures))
 

@@ -10,11 +10,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.sources import folders
-from cartwise.sources.tables import save, save_counted
+
+# Plain encoding is quicker to write, and keeps a file's size close to what its rows take in memory.
+WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
@@ -70,8 +77,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into an intermediate table."""
-    return save(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
+    """Like `materialize`, with the values of SQL ``aggregates``, taken during the write."""
+    taken, names = Observation(), [f"measure_{n}" for n in range(len(aggregates))]
+    measures = [F.expr(f"{aggregate} AS {name}") for aggregate, name in zip(aggregates, names)]
+    table = materialize(rows.observe(taken, *measures))
+    return table, list(map(taken.get.get, names))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    return save_counted(rows, scratch_path(rows.sparkSession))
+    table, (count,) = materialize_measured(rows, "count(*)")
+    return table, count

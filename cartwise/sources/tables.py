@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,11 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_brand string",
 }
 
+# Spark gives a scan task at least 4 MB, and a megabyte of log is some 70,000 rows of parsing.
+SMALLEST_SPLIT_BYTES = 4 << 20
+WORTH_SPREADING_BYTES = 1 << 20
+RUN_ROWS = 512
+
 
 class SchemaError(ValueError):
     """An input table lacks a column, or has it with another type."""
@@ -39,7 +44,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_if_compact(spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
 def read_checked(spark: SparkSession, path: str, name: str, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +56,21 @@ def read_checked(spark: SparkSession, path: str, name: str, columns: Sequence[st
     lacking = [declared[c].simpleString() for c in columns if found.get(c) != declared[c].dataType]
     if lacking:
         raise SchemaError(f"{path} is not a {name} table: it lacks {', '.join(lacking)}")
-    return table.select(*columns)
+    return _spread_if_compact(table).select(*columns)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files, or other sources, that ``rows`` is computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+
+
+def _spread_if_compact(table: DataFrame) -> DataFrame:
+    """Deal out runs of rows to all cores if the files are too small for the scan to occupy them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if not WORTH_SPREADING_BYTES <= input_bytes(table) <= cores * SMALLEST_SPLIT_BYTES // 2:
+        return table
+    return table.repartition(cores, F.expr(f"_metadata.row_index DIV {RUN_ROWS}"))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -70,10 +90,3 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     replacing(rows, partition_by).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table.select(*rows.columns) if partition_by else table
-
-
-def save_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Like `save`, with the number of rows, which is counted during the write."""
-    written = Observation()
-    table = save(rows.observe(written, F.count("*").alias("rows")), path)
-    return table, written.get["rows"]

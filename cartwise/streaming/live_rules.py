@@ -6,12 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwise.functions.calendar import week_start
 from cartwise.functions.ratios import percent
-from cartwise.operators.containment import match_rules
+from cartwise.operators.containment import anchor_rules, match_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.preparation import in_sessions
 from cartwise.operators.rule_sets import RULE_KEY
 from cartwise.sources.batches import combined
-from cartwise.sources.scratch import materialize
 from cartwise.streaming.job import FamilyStreamJob
 from cartwise.streaming.state import arrival_span, grow_baskets
 
@@ -28,7 +27,7 @@ class SessionOffers(FamilyStreamJob):
         self, spark: SparkSession, inbox: str, path: str, catalog: DataFrame, rules: DataFrame
     ):
         super().__init__(spark, inbox, path, catalog)
-        self.rules = materialize(rules.select(*RULE_KEY))
+        self.rules = anchor_rules(rules.select(*RULE_KEY))
         self.ledger = self.table("baskets", "session_id string, item bigint, detail timestamp_ntz")
         self.offers = self.table(
             "offers",
@@ -87,7 +86,7 @@ class RuleMonitor(FamilyStreamJob):
         min_baskets: int = 7,
     ):
         super().__init__(spark, inbox, path, catalog)
-        self.rules = materialize(rules.select(*RULE_KEY, "confidence"))
+        self.rules = anchor_rules(rules.select(*RULE_KEY, "confidence"))
         self.min_baskets = min_baskets
         self.ledger = self.table(
             "baskets",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwise.operators.baskets import Baskets, PackedBaskets, pack
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.evaluation import pair_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
@@ -73,13 +73,12 @@ class PairRules(FamilyStreamJob):
 
     def _update(self, log: DataFrame, batch_id: int) -> None:
         baskets = grow_baskets(self.ledger, batch_id, self.family_events(log), F.lit(batch_id))
-        packed = baskets.packed()
-        if packed.long is not None:
-            self.long_baskets.write(batch_id, packed.long.select("session_id").distinct())
+        if baskets.long is not None:
+            self.long_baskets.write(batch_id, baskets.long.select("session_id").distinct())
         together(
             self.spark,
             lambda: self.family_supports.write(batch_id, _family_gains(baskets, batch_id)),
-            lambda: self.pair_supports.write(batch_id, _pair_gains(packed, batch_id)),
+            lambda: self.pair_supports.write(batch_id, _pair_gains(baskets, batch_id)),
         )
 
 
@@ -89,10 +88,10 @@ def _family_gains(baskets: Baskets, batch_id: int) -> DataFrame:
     return new.groupBy("item").agg(F.count("*").alias("support"))
 
 
-def _pair_gains(packed: PackedBaskets, batch_id: int) -> DataFrame:
+def _pair_gains(baskets: Baskets, batch_id: int) -> DataFrame:
     has_new_item = F.greatest("left_detail", "right_detail") == batch_id
-    steps = pairs_within(packed.short, []).where(has_new_item).withColumn("step", F.lit(1))
-    if packed.long is not None:
-        formerly = pack(packed.long.where(F.col("detail") < batch_id), packed.keys, packed.longest)
+    steps = pairs_within(baskets.short, []).where(has_new_item).withColumn("step", F.lit(1))
+    if baskets.long is not None:
+        formerly = Baskets.pack(baskets.long.where(F.col("detail") < batch_id), baskets.keys)
         steps = steps.unionByName(pairs_within(formerly.short, []).withColumn("step", F.lit(-1)))
     return steps.groupBy("left", "right").agg(F.sum("step").alias("support"))

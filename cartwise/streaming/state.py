@@ -39,8 +39,7 @@ def grow_baskets(ledger: BatchTable, batch_id: int, events: DataFrame, since: Co
         touched = [value for (value,) in arrived.select(name).distinct().collect()]
         earlier = earlier.where(F.col(name).isin(touched))
     earlier = lookup(earlier, arrived.select(*keys).distinct(), keys, "left_semi")
-    items = earlier.unionByName(arrived).groupBy(*keys, "item").agg(F.min("detail").alias("detail"))
-    return Baskets.measure(materialize(items), keys)
+    return Baskets.pack(earlier.unionByName(arrived), keys)
 
 
 def arrival_span(batch: DataFrame, batch_id: int, folder: str) -> tuple[Column, Column] | None:
