@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.session import together
-from cartwise.sources.scratch import materialize, materialize_measured
+from cartwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from cartwise.sources.sizing import spread_if_small
 
 SHORT_BASKET = 1_000
 MAX_SCOPES = 2_000
@@ -23,21 +24,21 @@ MAX_SCOPES = 2_000
 
 @dataclass(frozen=True)
 class Baskets:
-    """Stored baskets, each identified by the columns ``keys``.
+    """``count`` stored baskets, each identified by the columns ``keys``.
 
     ``short`` has one row per basket of at most `SHORT_BASKET` items, with ``items`` ascending.
     ``long`` has one row per ``item`` of all other baskets, and is None if there are none. An item
     may carry a ``detail``, such as when it was added; short baskets list these in ``details``.
 
     ``scope`` names at most one of the keys, a label with few values such as a week or an event
-    type. Baskets of different scopes are counted apart, and ``counts`` has their number per scope.
+    type. Baskets of different scopes are counted apart.
     """
 
     keys: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None
-    scope: tuple[str, ...]
-    counts: dict[Any, int]
+    count: int
+    scope: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -58,42 +59,42 @@ class Baskets:
         """Like `of`, for rows of keys, ``item`` and any ``detail`` that are cheap to read again."""
         keys, scopes = tuple(keys), (scope,) if scope else ()
         sizes = items.groupBy(*keys).count()
-        summary = sizes.groupBy(*scopes).agg(F.count("*"), F.max("count").alias("longest"))
-        measured = (summary.limit(MAX_SCOPES + 1) if scope else summary).collect()
-        if len(measured) > MAX_SCOPES:
-            raise ValueError(f"{scope} has over {MAX_SCOPES} values, too many for a scope")
-        counts = {row[scope] if scope else None: row[-2] for row in measured}
-
-        if all((row.longest or 0) <= SHORT_BASKET for row in measured):
-            return cls(keys, materialize(as_arrays(items, keys)), None, scopes, counts)
-        oversized = materialize(sizes.where(F.col("count") > SHORT_BASKET))
-        short, long = together(
+        oversized, long_count = materialize_counted(sizes.where(f"count > {SHORT_BASKET}"))
+
+        def store_short(rows: DataFrame) -> tuple[DataFrame, int]:
+            return materialize_counted(as_arrays(spread_if_small(rows, *keys), keys))
+
+        if not long_count:
+            short, count = store_short(items)
+            return cls(keys, short, None, count, scopes)
+        (short, count), long = together(
             items.sparkSession,
-            lambda: materialize(as_arrays(lookup(items, oversized, keys, "left_anti"), keys)),
+            lambda: store_short(lookup(items, oversized, keys, "left_anti")),
             lambda: materialize(_each_item_once(lookup(items, oversized, keys, "left_semi"), keys)),
         )
-        return cls(keys, short, long, scopes, counts)
+        return cls(keys, short, long, count + long_count, scopes)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, items: Column, carry: Sequence[str] = ()) -> "Baskets":
         """Make a basket of every row, equal rows included, from its array of ``items``."""
         keys = (*carry, "row_no")
-        arrays = rows.select(
-            *carry,
-            F.monotonically_increasing_id().alias("row_no"),
-            F.sort_array(F.array_distinct(items)).alias("items"),
-        )
-        arrays, (count, longest) = materialize_measured(
-            arrays.where("size(items) > 0"), "count(*)", "nvl(max(size(items)), 0)"
-        )
+        arrays = rows.select(*carry, F.sort_array(F.array_distinct(items)).alias("items"))
+        arrays = spread_if_small(arrays, *arrays.columns).where("size(items) > 0")
+        numbered = arrays.withColumn("row_no", F.monotonically_increasing_id())
+        arrays, (count, longest) = materialize_measured(numbered, "count(*)", "max(size(items))")
+        if not count or longest <= SHORT_BASKET:
+            return cls(keys, arrays, None, count)
         is_short = F.size("items") <= SHORT_BASKET
         long = arrays.where(~is_short).select(*keys, F.explode("items").alias("item"))
-        long = materialize(long) if longest > SHORT_BASKET else None
-        return cls(keys, arrays.where(is_short), long, (), {None: count})
+        return cls(keys, arrays.where(is_short), materialize(long), count)
 
-    @property
-    def count(self) -> int:
-        return sum(self.counts.values())
+    @cached_property
+    def counts(self) -> dict[Any, int]:
+        """The number of baskets per value of the scope."""
+        counted = self.sizes().groupBy(*self.scope).count().limit(MAX_SCOPES + 1).collect()
+        if len(counted) > MAX_SCOPES:
+            raise ValueError(f"{self.scope} has over {MAX_SCOPES} values, too many for a scope")
+        return dict(counted)
 
     @cached_property
     def items(self) -> DataFrame:

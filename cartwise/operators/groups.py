@@ -70,18 +70,27 @@ def running_totals(
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in ``position``, without gathering them in one task."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), [], order, ["_one"])
-    return counted.select(*rows.columns, F.col("_one_so_far").alias("position"))
+    """Number all rows from 1 in ``position``: within sorted ranges, plus each range's offset."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"]
+    numbered = materialize(ranges.selectExpr("*", *marks))
+    ends = numbered.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect()
 
+    offsets, rows_so_far = [0] * shuffle_partitions(rows.sparkSession), 0
+    for number, size, last_serial in sorted(ends):
+        rows_so_far += size
+        offsets[number] = rows_so_far - last_serial
+    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
+    return numbered.selectExpr(*rows.columns, f"_serial + {offset} AS position")
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
+
+def repeated(rows: DataFrame, times: str, spread: bool = False) -> DataFrame:
     """Each row as often as its positive column ``times`` says, numbered from 1 in ``position``.
 
-    A large count unfolds in blocks, which go to different tasks.
+    A large count unfolds in blocks, which with ``spread`` go to different tasks.
     """
-    last = F.col(times)
-    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(REPEAT_BLOCK))))
-    blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
-    block = F.sequence("_first", F.least(F.col("_first") + (REPEAT_BLOCK - 1), last))
-    return blocks.withColumn("position", F.explode(block)).drop("_first", times)
+    blocks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {REPEAT_BLOCK})) AS _first")
+    if spread:
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    block = f"sequence(_first, least(_first + {REPEAT_BLOCK - 1}, {times}))"
+    return blocks.selectExpr("*", f"explode({block}) AS position").drop("_first", times)

@@ -46,12 +46,12 @@ def update_itemsets(
 
 
 def _with_additions(baskets: Baskets) -> Baskets:
-    """The baskets that have an added item. Their ``counts`` are not needed, and left empty."""
+    """The baskets that have an added item; ``count`` still refers to all."""
     long = baskets.long
     if long is not None:
         grown = long.where("detail").select(*baskets.keys).distinct()
         long = lookup(long, grown, baskets.keys, "left_semi")
-    return replace(baskets, short=baskets.short.where("array_max(details)"), long=long, counts={})
+    return replace(baskets, short=baskets.short.where("array_max(details)"), long=long)
 
 
 def _count(itemsets: DataFrame, baskets: Baskets) -> DataFrame:

@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 
 from cartwise.session import shuffle_partitions
 from cartwise.sources.scratch import materialize, materialize_measured
-from cartwise.sources.tables import input_bytes
+from cartwise.sources.sizing import fits_broadcast, is_stored
 
 HOT_KEY_SAMPLE = 0.02
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, and the files it is made from, are within the broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(estimate, input_bytes(table)) <= limit
-
-
 def sized(table: DataFrame) -> DataFrame:
     """The table with a size that can be trusted: known to be small, or else written down."""
-    is_stored = table._jdf.queryExecution().optimizedPlan().children().isEmpty()
-    return table if is_stored or fits_broadcast(table) else materialize(table)
+    return table if is_stored(table) or fits_broadcast(table) else materialize(table)
 
 
 def lookup(

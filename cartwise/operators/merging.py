@@ -14,10 +14,13 @@ def stored_for(table: BatchTable, changes: DataFrame, key: Sequence[str], before
     return table.fold(lookup(table.versions(before), changes, key, "left_semi"))
 
 
-def in_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
-    """Number consecutive ranges of the column ``order``, of about equal size, from 0 in ``slice``."""
-    shares = [n / slices for n in range(1, slices + 1)]
+def consecutive_slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """Cut ``rows`` into ranges of about equal size along ``order``, a column without nulls."""
+    shares = [n / count for n in range(1, count + 1)]
     quantiles = rows.select(F.percentile_approx(order, shares, 100).cast("array<string>"))
-    cuts = (quantiles.first()[0] or [])[:-1]
-    passed = [F.col(order) > F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts]
-    return rows.withColumn("slice", sum((step.cast("int") for step in passed), F.lit(0)))
+    slices, rest = [], rows
+    for cut in (quantiles.first()[0] or [])[:-1]:
+        is_within = F.col(order) <= F.lit(cut).cast(rows.schema[order].dataType)
+        slices.append(rest.where(is_within))
+        rest = rows.where(~is_within)
+    return [*slices, rest]

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import union_all
-from cartwise.operators.joins import fits_broadcast, lookup, sized
+from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import add_long_baskets
 from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.sources.sizing import fits_broadcast
 
 MAX_K = 4
 
@@ -121,18 +122,20 @@ class Level:
         else:
             detached = self.walks.drop("items", "position")
             loose = detached if loose is None else detached.unionByName(loose)
+        group_keys = [*self.baskets.keys, *prefix]
         if loose is not None:
-            tips = materialize(keep_known(loose, added).withColumnRenamed(tip, "item"))
-            groups = Baskets.pack(tips, [*self.baskets.keys, *prefix])
-            walks.append(_start_walks(groups.short, tip))
-            long = groups.long
+            long = keep_known(loose, added).withColumnRenamed(tip, "item")
+            if prefix or not is_small:
+                groups = Baskets.pack(materialize(long), group_keys)
+                walks.append(_start_walks(groups.short, tip))
+                long = groups.long
 
         walked = _walk_on(union_all(walks), added)
         counted = keep_known(walked, tip, *prefix) if is_small else walked
         counts, loose = counted.groupBy(*scope, *grown).agg(F.count("*").alias("support")), None
         if long is not None:
             counts = counts.withColumnsRenamed({tip: "left", added: "right"})
-            pairs = add_long_baskets(counts, long, groups.keys, [*scope, *prefix], threshold)
+            pairs = add_long_baskets(counts, long, group_keys, [*scope, *prefix], threshold)
             counts, loose = (part.withColumnsRenamed({"left": tip, "right": added}) for part in pairs)
         counts = counts.where(F.col("support") >= threshold)
         if long is not None or not is_small:

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets, as_arrays
-from cartwise.operators.joins import fits_broadcast, lookup, sized
+from cartwise.operators.joins import lookup, sized
 from cartwise.session import shuffle_partitions
 from cartwise.sources.scratch import materialize, materialize_measured
+from cartwise.sources.sizing import fits_broadcast
 
 TILE_ITEMS = 500
 

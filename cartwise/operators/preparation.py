@@ -63,13 +63,17 @@ def distinct_log_items(log: DataFrame) -> DataFrame:
 
 def transaction_families(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each distinct transaction that has a family, with its sorted ``families``."""
-    # Lists are translated once each, and travel through the catalog join as a short digest.
-    digest = F.unhex(F.sha2("products", 256))
-    transactions = log.select(*LOG_FIELDS).where(is_present("products")).distinct()
-    lists = transactions.select("products").distinct().withColumn("digest", digest)
-    listed = classified_events(lists, family_ids(catalog))
-    translated = sorted_sets(listed, ["digest"], "family_id", "families")
-    return lookup(transactions.withColumn("digest", digest), translated, ["digest"]).drop("digest")
+    # A long list travels with its first product only; the others carry its digest.
+    key = ["day_id", "user_id", "session_id", "event_type", "tag"]
+    tagged = log.selectExpr("*", "if(length(products) < 64, products, sha2(products, 256)) AS tag")
+    unfolded = tagged.select("*", F.posexplode(tokens("products", ",")).alias("i", "product_id"))
+    unfolded = unfolded.selectExpr(*key, "product_id", "if(i = 0, products, NULL) AS products")
+    listed = lookup(unfolded, family_ids(catalog), ["product_id"], "left")
+    transactions = listed.groupBy(*key).agg(
+        F.max("products").alias("products"),
+        F.sort_array(F.collect_set("family_id")).alias("families"),
+    )
+    return transactions.where("size(families) > 0").select(*LOG_FIELDS, "families")
 
 
 def merge_sessions(events: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -
         lambda: Baskets.of_rows(known_users, tokens("item_list", " "), carry=["user_id"]),
         lambda: anchor_rules(rules),
     )
-    return match_rules(histories, repeated(anchored, "copies")).select(
+    return repeated(match_rules(histories, anchored), "copies").select(
         "user_id", *(F.array_join(name, " ").alias(name) for name in ("antecedent", "superset"))
     )
 
@@ -107,7 +107,8 @@ def popular_unowned(
     """
     holdings = histories.items if newcomers is None else union_all([histories.items, newcomers])
     depths = holdings.groupBy("user_id").agg((F.count("item") + at_least).alias("depth"))
-    popular = lookup(repeated(depths, "depth"), ranking.select("position", "item"), ["position"])
+    probes = repeated(depths, "depth", spread=True)
+    popular = lookup(probes, ranking.select("position", "item"), ["position"])
     unowned = popular.join(histories.items, ["user_id", "item"], "left_anti")
     return unowned.withColumnRenamed("item", "family_no")
 

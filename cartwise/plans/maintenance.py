@@ -12,7 +12,7 @@ from cartwise.jobs.itemset_store import ItemsetStore
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import union_all
-from cartwise.operators.merging import in_slices
+from cartwise.operators.merging import consecutive_slices
 from cartwise.operators.preparation import purchases, session_items
 from cartwise.operators.recommendation import offers
 from cartwise.operators.rule_sets import distinct_rules
@@ -27,9 +27,9 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     table = CatalogTable(spark, scratch_path(spark, "catalog"))
     table.load(shop.catalog())
-    changes = in_slices(shop.table("catalog_changes"), "change_id", EDIT_BATCHES)
-    for number in range(EDIT_BATCHES):
-        table.merge(number + 1, changes.where(F.col("slice") == number))
+    batches = consecutive_slices(shop.table("catalog_changes"), "change_id", EDIT_BATCHES)
+    for batch_id, changes in enumerate(batches, start=1):
+        table.merge(batch_id, changes)
     return table.read()
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Level-wise jobs run more distinct stages than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates planning in iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -63,9 +63,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    records = lines.select(_on_one_line("line_text"), *partition_by)
-    replacing(records, partition_by).text(path, lineSep=LINE_END)
+def write_lines(lines: DataFrame, path: str) -> None:
+    replacing(lines.select(_on_one_line("line_text"))).text(path, lineSep=LINE_END)
 
 
 def write_bracketed(rows: DataFrame, path: str) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwise.sources.sizing import spread_if_small
+
 # The columns that the library reads from each input table.
 SCHEMAS = {
     "shop_log": (
@@ -29,9 +31,6 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_brand string",
 }
 
-# Spark gives a scan task at least 4 MB, and a megabyte of log is some 70,000 rows of parsing.
-SMALLEST_SPLIT_BYTES = 4 << 20
-WORTH_SPREADING_BYTES = 1 << 20
 RUN_ROWS = 512
 
 
@@ -45,7 +44,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
-    return _spread_if_compact(spark.read.schema(SCHEMAS[name]).parquet(path))
+    return _on_all_cores(spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
 def read_checked(spark: SparkSession, path: str, name: str, columns: Sequence[str]) -> DataFrame:
@@ -56,21 +55,13 @@ def read_checked(spark: SparkSession, path: str, name: str, columns: Sequence[st
     lacking = [declared[c].simpleString() for c in columns if found.get(c) != declared[c].dataType]
     if lacking:
         raise SchemaError(f"{path} is not a {name} table: it lacks {', '.join(lacking)}")
-    return _spread_if_compact(table).select(*columns)
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files, or other sources, that ``rows`` is computed from."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return _on_all_cores(table).select(*columns)
 
 
-def _spread_if_compact(table: DataFrame) -> DataFrame:
-    """Deal out runs of rows to all cores if the files are too small for the scan to occupy them."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if not WORTH_SPREADING_BYTES <= input_bytes(table) <= cores * SMALLEST_SPLIT_BYTES // 2:
-        return table
-    return table.repartition(cores, F.expr(f"_metadata.row_index DIV {RUN_ROWS}"))
+def _on_all_cores(table: DataFrame) -> DataFrame:
+    """Neighbouring rows stay together, since they tend to share a session."""
+    run = F.expr(f"_metadata.row_index DIV {RUN_ROWS}")
+    return spread_if_small(table, run, worth_bytes=1 << 20)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

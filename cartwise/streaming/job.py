@@ -4,6 +4,7 @@ Spark repeats an interrupted micro-batch with the same number and the same rows.
 each result under that number and read only earlier ones, so a repeat neither loses nor doubles.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import product_events
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize, scratch_scope
-from cartwise.sources.tables import SCHEMAS, replacing
+from cartwise.sources.tables import SCHEMAS
 
 # Used for a job's queries unless the session says otherwise. State can outgrow the heap, and
 # whatever state has expired is released by the next batch that has rows.
@@ -29,17 +30,21 @@ STREAM_DEFAULTS = {
 }
 TYPICAL_ROWS = 5_000_000
 
+_settings_lock = threading.Lock()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    """A query copies the session's settings when it starts, so they are needed only until then."""
+    with _settings_lock:
+        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -82,9 +87,9 @@ class StreamJob(ABC):
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     @staticmethod
-    def write_deliveries(rows: DataFrame, path: str, delivery: str) -> None:
-        """Write rows in the form that `arrivals` reads, one folder per ``delivery`` value."""
-        replacing(rows, [delivery]).parquet(path)
+    def write_delivery(rows: DataFrame, path: str) -> None:
+        """Write rows in the form that `arrivals` reads."""
+        rows.write.parquet(path)
 
     def table(self, name: str, schema: str, **layout) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/{name}", schema, **layout)

@@ -31,8 +31,8 @@ class LogIngest(StreamJob):
         return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
     @staticmethod
-    def write_deliveries(rows: DataFrame, path: str, delivery: str) -> None:
-        write_lines(rows, path, [delivery])
+    def write_delivery(rows: DataFrame, path: str) -> None:
+        write_lines(rows, path)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"load": self.each_batch(self.arrivals(), self._load)}

@@ -1,10 +1,12 @@
 """Backfilling a streaming job from a stored log."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cartwise.operators.merging import in_slices
+from cartwise.operators.merging import consecutive_slices
+from cartwise.session import together
 from cartwise.sources import folders
 from cartwise.streaming.job import StreamJob
 
@@ -14,12 +16,12 @@ def replay(job: StreamJob, log: DataFrame, order: str, deliveries: int = 3) -> D
 
     The job stops after each delivery and resumes from its saved progress for the next.
     """
-    spark, name = job.spark, uuid.uuid4().hex
-    waiting = f"{job.path}/replay/{name}"
-    job.write_deliveries(in_slices(log, order, deliveries), waiting, "slice")
-    folders.make_folder(spark, job.inbox)
-    for number in range(deliveries):
-        if folders.exists(spark, f"{waiting}/slice={number}"):
-            folders.move(spark, f"{waiting}/slice={number}", f"{job.inbox}/{name}-{number}")
-            job.catch_up()
+    slices = {uuid.uuid4().hex: rows for rows in consecutive_slices(log, order, deliveries)}
+    waiting = f"{job.path}/replay"
+    writes = (partial(job.write_delivery, rows, f"{waiting}/{name}") for name, rows in slices.items())
+    together(job.spark, *writes)
+    folders.make_folder(job.spark, job.inbox)
+    for name in slices:
+        folders.move(job.spark, f"{waiting}/{name}", f"{job.inbox}/{name}")
+        job.catch_up()
     return job.result()

@@ -1,8 +1,10 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -76,3 +78,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     described = connection.execute(f"DESCRIBE {statement}").fetchall()
     assert result.dtypes == [(name, DUCKDB_TYPES[kind]) for name, kind, *_ in described]
     assert_rows(result, connection.execute(statement).fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -11,6 +11,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -42,3 +43,10 @@ def long_baskets(monkeypatch):
     """Treat every basket of more than four items as long, and cut it into several tiles."""
     monkeypatch.setattr(baskets, "SHORT_BASKET", 4)
     monkeypatch.setattr(pairs, "TILE_ITEMS", 3)
+
+
+@pytest.fixture(params=["as_measured", "long_baskets", "no_broadcast"])
+def any_scale(request):
+    """Each of the routes that operators choose between by the size of their input."""
+    if request.param != "as_measured":
+        request.getfixturevalue(request.param)

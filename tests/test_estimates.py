@@ -75,7 +75,6 @@ def check_neighbours(result, histories: dict[str, set]) -> float:
 def test_nearly_all_similar_users_are_found(spark, sample_data):
     histories = grouped(query(sample_data, "WITH $owned FROM owned"))
     recall = check_neighbours(estimates.approx_similar_users(spark, sample_data), histories)
-    print(recall)
     assert recall >= 0.95
 
 

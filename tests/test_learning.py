@@ -51,7 +51,6 @@ def test_recommender_beats_popularity_on_later_sales(spark, sample_data):
         popular = islice((family for family in by_popularity if family not in owned[user]), 10)
         learned += not later[user].isdisjoint(listed)
         baseline += not later[user].isdisjoint(popular)
-    print(learned, baseline)
     assert learned > 1.2 * baseline
 
 
@@ -94,7 +93,6 @@ def test_segments_explain_half_of_the_spread(spark, sample_data):
         WHERE user_id <> '' AND category <> '' GROUP BY ALL""",
     )
     result = learning.learn_user_segments(spark, sample_data)
-    print(check_segments(result, counts))
     assert check_segments(result, counts) <= 0.5
     assert {row.segment for row in result.collect()} <= set(range(12))
 
@@ -130,7 +128,6 @@ def test_vectors_of_companions_lie_close(spark, sample_data):
         is_strong[places[a], places[b]] = True
     cosines = vectors @ vectors.T
     others = np.sort(cosines[np.triu(~is_strong, 1)])
-    print(np.searchsorted(others, cosines[is_strong]).mean() / len(others))
     assert np.searchsorted(others, cosines[is_strong]).mean() / len(others) > 0.85
 
 
@@ -154,7 +151,6 @@ def test_propensity_beats_the_training_share(spark, sample_data):
     assert_rows([row[:3] for row in rows], [row[:3] for row in examples if not row[3]])
     bought, predicted = np.array([(row.bought, row.probability) for row in rows]).T
     assert ((predicted >= 0) & (predicted <= 1)).all()
-    print(np.mean((predicted - bought) ** 2) / np.mean((share - bought) ** 2))
     assert np.mean((predicted - bought) ** 2) < 0.96 * np.mean((share - bought) ** 2)
 
 
@@ -196,5 +192,4 @@ def test_ranker_beats_rule_confidence_on_later_sales(spark, sample_data):
     def hits(ranking: dict[str, list]) -> int:
         return sum(len(later[user].intersection(listed[:3])) for user, listed in ranking.items())
 
-    print(hits(lists), hits(still_open))
     assert hits(lists) > 1.2 * hits(still_open)
