@@ -13,8 +13,9 @@ from cartwise.jobs import ingest, mining, preparation, recommendation, validatio
 from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport
 from cartwise.plans.registry import analyses
 from cartwise.session import build_session
+from cartwise.sources.folders import require_apart
 from cartwise.sources.scratch import scratch_scope
-from cartwise.sources.tables import save
+from cartwise.sources.tables import SCHEMAS, save, table_path
 
 
 def min_support(text: str) -> MinSupport:
@@ -23,11 +24,11 @@ def min_support(text: str) -> MinSupport:
 
 def run_analysis(spark: SparkSession, name: str, data_dir: str, output_path: str | None) -> None:
     """Run a ready-made analysis on a folder of tables; show its first rows or save them all."""
-    result = analyses()[name](spark, data_dir)
     if output_path:
-        save(result, output_path)
+        require_apart(spark, output_path, *(table_path(data_dir, table) for table in SCHEMAS))
+        save(analyses()[name](spark, data_dir), output_path)
     else:
-        result.show(truncate=60)
+        analyses()[name](spark, data_dir).show(truncate=60)
 
 
 def _summary(function: Callable) -> str:

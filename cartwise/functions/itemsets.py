@@ -13,13 +13,20 @@ ITEMSET_TEXT = rf"\[{NUMBER}(?:, {NUMBER})*+\]"
 CONFIDENCE_TEXT = "[0-9]+(?:[.][0-9]+)?(?:E-[0-9]+)?"
 
 
-def written_members(text: Column | str) -> Column:
-    """The members of a written itemset, as text and in written order; null if it is malformed."""
-    return F.when(matches(text, ITEMSET_TEXT), F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
+def is_itemset(text: Column | str) -> Column:
+    return matches(text, ITEMSET_TEXT)
 
 
 def parse_itemset(text: Column | str) -> Column:
-    return F.sort_array(F.array_distinct(written_members(text).cast("array<bigint>")))
+    """The set of numbers in a written itemset; null if it is malformed."""
+    numbers = F.split(F.btrim(text, F.lit("[]")), ",").cast("array<bigint>")
+    return F.when(is_itemset(text), F.sort_array(F.array_distinct(numbers)))
+
+
+def as_id_list(text: Column | str, prefix: str) -> Column:
+    """A written itemset as ids in the same order: ``[12, 6]`` becomes ``f-12 f-6``."""
+    separated = F.replace(F.btrim(text, F.lit("[]")), F.lit(", "), F.lit(f" {prefix}"))
+    return F.concat(F.lit(prefix), separated)
 
 
 def parse_confidence(text: Column | str) -> Column:

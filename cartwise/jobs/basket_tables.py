@@ -82,8 +82,8 @@ class RefreshableBasketTable:
         """
         edits = materialize(winning_edits(changes))
         logged = product_events(in_sessions(log))
-        affected = lookup(logged, edits, ["product_id"], "left_semi").select("session_id").distinct()
-        affected = materialize(affected)
+        affected = lookup(logged, edits, ["product_id"], "left_semi")
+        affected = materialize(affected.select("session_id").distinct())
         listings = family_numbers(apply_edits(catalog, edits))
         events = lookup(logged, affected, ["session_id"], "left_semi")
         events = lookup(events, listings, ["product_id"], "left")

@@ -38,7 +38,8 @@ class CatalogTable:
         edited = self.table.versions(batch_id).where(F.isnotnull("change_id"))
         rivals = lookup(edited, edits, ["product_id"], "left_semi").groupBy("product_id")
         contested = edits.join(rivals.agg(F.max(version).alias("stored")), "product_id", "left")
-        self.table.write(batch_id, contested.where(F.isnull("stored") | (version > F.col("stored"))))
+        is_newer = F.isnull("stored") | (version > F.col("stored"))
+        self.table.write(batch_id, contested.where(is_newer))
 
     def read(self) -> DataFrame:
         return self.table.read().where(is_present("family_id")).drop("changed_at")

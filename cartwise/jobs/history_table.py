@@ -1,7 +1,6 @@
 """Purchase histories with one row per user, into which new sales are merged."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.operators.groups import sorted_sets
 from cartwise.operators.merging import stored_for
@@ -20,7 +19,7 @@ class HistoryTable:
     def load(self, owned: DataFrame) -> None:
         """Write the initial ``user_id`` and ``family_no`` rows as batch 0."""
         histories = sorted_sets(owned, ["user_id"], "family_no", "families")
-        self.table.write(0, histories.withColumns({"added": F.lit(0), "status": F.lit("unchanged")}))
+        self.table.write(0, histories.selectExpr("*", "0 AS added", "'unchanged' AS status"))
 
     def merge(self, batch_id: int, bought: DataFrame) -> None:
         """Rewrite the users who ``bought`` a family they did not own."""

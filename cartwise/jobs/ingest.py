@@ -12,9 +12,9 @@ from cartwise.functions import ids
 from cartwise.functions.text import is_present, matches, tokens, without
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
-from cartwise.operators.rule_sets import has_itemsets
 from cartwise.session import together
 from cartwise.sources.delimited import RULES, read_lines
+from cartwise.sources.folders import require_apart
 from cartwise.sources.records import LOG_FIELDS, catalog_records, log_records, rule_records
 from cartwise.sources.scratch import materialize
 from cartwise.sources.screening import require_well_formed
@@ -73,19 +73,22 @@ def ingest_log_lines(lines: DataFrame, output_path: str, strict: bool = False) -
     others = records.join(table, "line_id", "left_anti")
     others = others.select("line_id", "file_name", "line_text", status)
     quarantine = save(others, f"{output_path}/quarantine")
-    return union_all([quarantine.select("line_id", "status"), table.withColumn("status", F.lit("ok"))])
+    loaded = table.withColumn("status", F.lit("ok"))
+    return union_all([quarantine.select("line_id", "status"), loaded])
 
 
 def ingest_log(
     spark: SparkSession, input_path: str, output_path: str, strict: bool = False
 ) -> DataFrame:
     """Load raw log files into a typed table, setting bad and repeated lines aside."""
+    require_apart(spark, output_path, input_path)
     lines = read_lines(spark, input_path).withColumn("line_id", F.monotonically_increasing_id())
     return ingest_log_lines(materialize(lines), output_path, strict)
 
 
 def ingest_catalog(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load raw catalog files into a table of product and family numbers."""
+    require_apart(spark, output_path, input_path)
     records = catalog_records(read_lines(spark, input_path)).withColumns(
         {
             "product_no": ids.product_number("product_id"),
@@ -108,11 +111,12 @@ def ingest_catalog(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 def ingest_rules(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Gather the rule files in ``rule_set=<name>/k=<k>`` folders into one checked table."""
+    require_apart(spark, output_path, input_path)
     written = RULES.read(spark, input_path, ["rule_set string", "k int"])
-    records = rule_records(written.withColumn("written", F.struct(*written.columns)))
+    records = materialize(rule_records(written.withColumn("written", F.struct(*written.columns))))
     added = F.array_except("superset", "antecedent")
     requirements = {
-        "bad_list": has_itemsets(),
+        "bad_list": F.col("has_itemsets"),
         "wrong_level": F.size("superset") == F.col("k"),
         "not_one_step": (F.size("antecedent") + 1 == F.col("k")) & (F.size(added) == 1),
         "bad_confidence": (F.col("confidence") > 0) & (F.col("confidence") <= 100),

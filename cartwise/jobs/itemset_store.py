@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.groups import union_all
 from cartwise.operators.incremental import update_itemsets
 from cartwise.operators.itemset_reports import with_highest_minimum
 from cartwise.operators.merging import stored_for
@@ -61,7 +60,7 @@ class ItemsetStore:
             known, was = self._counts(previous), self._lowest(self._minimum(previous))
             counts = update_itemsets(known, was, baskets, lowest, self.max_k)
         folders.write_note(self.spark, f"{self.path}/min_support/{batch_id}", str(minimum))
-        save(counts, f"{self.path}/itemsets/batch={batch_id}")
+        save(counts, self._counts_path(batch_id))
 
     def frequent(self, batch_id: int) -> DataFrame:
         """The frequent itemsets of a state."""
@@ -77,7 +76,8 @@ class ItemsetStore:
         before = now.limit(0) if previous is None else self.frequent(previous)
         marked = self._counts(batch_id)
         for frequent, mark in ((before, "was_frequent"), (now, "is_frequent")):
-            marked = marked.join(frequent.selectExpr("itemset", f"true AS {mark}"), "itemset", "left")
+            marks = frequent.select("itemset", F.lit(True).alias(mark))
+            marked = marked.join(marks, "itemset", "left")
         status = F.when(F.isnull("was_frequent"), "added").when(F.isnull("is_frequent"), "dropped")
         return marked.where("was_frequent OR is_frequent").select(
             "k",
@@ -93,8 +93,11 @@ class ItemsetStore:
     def _previous(self, batch_id: int) -> int | None:
         return max((state for state in self._states() if state < batch_id), default=None)
 
+    def _counts_path(self, batch_id: int) -> str:
+        return f"{self.path}/itemsets/batch={batch_id}"
+
     def _counts(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(COUNT_SCHEMA).parquet(f"{self.path}/itemsets/batch={batch_id}")
+        return self.spark.read.schema(COUNT_SCHEMA).parquet(self._counts_path(batch_id))
 
     def _minimum(self, batch_id: int) -> int:
         return int(folders.read_note(self.spark, f"{self.path}/min_support/{batch_id}"))

@@ -22,6 +22,7 @@ from cartwise.operators.preparation import session_items
 from cartwise.operators.rules import association_rules, confident
 from cartwise.session import together
 from cartwise.sources.delimited import RULES, TRANSACTIONS, read_lines
+from cartwise.sources.folders import require_apart
 from cartwise.sources.records import log_records
 from cartwise.sources.screening import Screen
 from cartwise.sources.stages import Stages
@@ -48,14 +49,20 @@ def _family_baskets(spark: SparkSession, path: str, screen: Screen, wanted: Colu
     return Baskets.of_rows(rows.where(wanted), items)
 
 
-def _product_baskets(spark: SparkSession, path: str, screen: Screen, wanted: Column) -> Baskets:
-    """All products of a user in the raw log are a basket. Any white space separates fields."""
+def _product_baskets(
+    spark: SparkSession, path: str, screen: Screen, wanted: Column, key: str
+) -> Baskets:
+    """All products of one ``key`` in the raw log are a basket. Any white space separates fields."""
     rows = log_records(read_lines(spark, path), separator=r"\s+")
     rows, items = _screened_numbers(screen, "log lines", rows, "products", PRODUCT_PREFIX, ",")
-    return Baskets.of(rows.where(wanted).withColumn("item", F.explode(items)), "user_id", "item")
+    return Baskets.of(rows.where(wanted).withColumn("item", F.explode(items)), key, "item")
 
 
-MODES = {"family": _family_baskets, "product": _product_baskets}
+MODES = {
+    "family": _family_baskets,
+    "product": partial(_product_baskets, key="user_id"),
+    "session-product": partial(_product_baskets, key="session_id"),
+}
 
 
 def write_rules(rules: DataFrame, path: str, folders: Sequence[str] = ("k",)) -> None:
@@ -76,12 +83,13 @@ def mine_rules(
 ) -> dict[str, int]:
     """Mine association rules from files, level by level with falling support.
 
-    ``mode`` is ``family`` for prepared transactions or ``product`` for raw logs. Itemset sizes stay
-    below ``iterations``. Returns how many records were malformed; a ``strict`` run fails on any.
-    A rerun replaces the output.
+    ``mode`` is ``family`` for prepared transactions; for raw logs it is ``product``, with a basket
+    per user, or ``session-product``. Itemset sizes stay below ``iterations``. Returns how many
+    records were malformed; a ``strict`` run fails on any. A rerun replaces the output.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {sorted(MODES)}")
+    require_apart(spark, output_path, input_path)
     screen = Screen(strict)
     wanted = F.col("event_type").isin(*event_types) if event_types else F.lit(True)
     baskets = MODES[mode](spark, input_path, screen, wanted)
@@ -104,8 +112,7 @@ def mine_to_convergence(
     """
     log = read_checked(spark, log_path, "shop_log", ["session_id", "products"])
     catalog = read_checked(spark, catalog_path, "product_catalog", ["product_id", "family_id"])
-    parameters = {"log": log_path, "catalog": catalog_path, "min_support": repr(min_support)}
-    stages = Stages(spark, output_path, parameters)
+    stages = Stages(spark, output_path, log=log_path, catalog=catalog_path, min_support=min_support)
 
     items = stages.table("baskets", BASKET_SCHEMA, partial(session_items, log, catalog))
     baskets = Baskets.pack(items, ["session_id"])

@@ -5,18 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.functions.itemsets import ITEMSET_TEXT
-from cartwise.functions.text import is_present, matches
+from cartwise.functions.text import is_present
 from cartwise.jobs.mining import BASKET_SCHEMA, RULE_SCHEMA
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.containment import match_rules
+from cartwise.operators.containment import anchor_rules, match_rules
 from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport, frequent_itemsets
 from cartwise.operators.preparation import bought_items, session_items
 from cartwise.operators.recommendation import consolidate, fire_written_rules, recommendation_lists
 from cartwise.operators.rules import association_rules
 from cartwise.session import together
 from cartwise.sources.delimited import HISTORIES, RULES, read_lines, write_bracketed
-from cartwise.sources.records import fired_rule_records
+from cartwise.sources.folders import require_apart
+from cartwise.sources.records import fired_rule_records, has_itemsets
 from cartwise.sources.screening import Screen
 from cartwise.sources.stages import Stages
 from cartwise.sources.tables import read_checked
@@ -36,9 +36,9 @@ def fire_rules(
 
     Returns how many rules were skipped; a ``strict`` run fails on any. A rerun replaces the output.
     """
+    require_apart(spark, output_path, rule_path, history_path)
     screen = Screen(strict)
-    readable = matches("antecedent", ITEMSET_TEXT) & matches("superset", ITEMSET_TEXT)
-    rules = screen.keep("rules", RULES.read(spark, rule_path), readable)
+    rules = screen.keep("rules", RULES.read(spark, rule_path), has_itemsets())
     write_bracketed(fire_written_rules(rules, HISTORIES.read(spark, history_path)), output_path)
     return screen.counts()
 
@@ -50,6 +50,7 @@ def consolidate_recommendations(
 
     Returns how many lines were skipped; a ``strict`` run fails on any. A rerun replaces the output.
     """
+    require_apart(spark, output_path, input_path)
     screen = Screen(strict)
     records = fired_rule_records(read_lines(spark, input_path))
     fired = screen.keep("fired rules", records, is_present("user_id") & F.isnotnull("superset"))
@@ -73,21 +74,24 @@ def recommend_from_log(
     log_columns = ["user_id", "session_id", "products", "event_type"]
     log = read_checked(spark, log_path, "shop_log", log_columns)
     catalog = read_checked(spark, catalog_path, "product_catalog", ["product_id", "family_id"])
-    inputs = {"log": log_path, "catalog": catalog_path}
-    stages = Stages(spark, output_path, {**inputs, "min_support": repr(min_support), "max_k": max_k})
+    stages = Stages(
+        spark, output_path, log=log_path, catalog=catalog_path, min_support=min_support, max_k=max_k
+    )
 
     def mine() -> DataFrame:
         items = stages.table("baskets", BASKET_SCHEMA, partial(session_items, log, catalog))
         baskets = Baskets.pack(items, ["session_id"])
         return association_rules(frequent_itemsets(baskets, min_support, max_k))
 
+    def rules() -> DataFrame:
+        return anchor_rules(stages.table("rules", f"{RULE_SCHEMA}, k int", mine, ["k"]))
+
+    def histories() -> Baskets:
+        owned = stages.table("histories", HISTORY_SCHEMA, partial(bought_items, log, catalog))
+        return Baskets.pack(owned, ["user_id"])
+
     def fire() -> DataFrame:
-        rules, owned = together(
-            spark,
-            partial(stages.table, "rules", f"{RULE_SCHEMA}, k int", mine, ["k"]),
-            partial(stages.table, "histories", HISTORY_SCHEMA, partial(bought_items, log, catalog)),
-        )
-        return match_rules(Baskets.pack(owned, ["user_id"]), rules)
+        return match_rules(*together(spark, histories, rules))
 
     def recommend() -> DataFrame:
         return recommendation_lists(stages.table("fired_rules", FIRED_SCHEMA, fire))

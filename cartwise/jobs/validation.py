@@ -10,6 +10,7 @@ from cartwise.operators.preparation import dated, family_events, in_sessions
 from cartwise.operators.rule_sets import confidence_deviation, is_scored
 from cartwise.operators.rules import association_rules
 from cartwise.sources.delimited import RULES
+from cartwise.sources.folders import require_apart
 from cartwise.sources.records import rule_records
 from cartwise.sources.screening import Screen
 from cartwise.sources.tables import save
@@ -24,6 +25,7 @@ def compare_rule_sets(
 
     Returns how many rules were skipped; a ``strict`` run fails on any. A rerun replaces the output.
     """
+    require_apart(spark, output_path, first_path, second_path)
     screen = Screen(strict)
     first, second = (
         screen.keep(label, rule_records(RULES.read(spark, path)), is_scored())

@@ -1,62 +1,77 @@
-"""Logistic regression over examples whose ``label`` is 0 or 1, or null where it is to be predicted."""
+"""Logistic regression on examples about a ``family_no``, with a ``label`` of 0 or 1."""
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.joins import lookup
-from cartwise.session import together
 from cartwise.sources import folders
 from cartwise.sources.scratch import materialize
 from cartwise.sources.tables import save
 
-# How many examples' worth of the overall rate is mixed into each group's own.
+# How many examples' worth of the overall rate is mixed into each family's own.
 SMOOTHING = 20
 
 
-def _with_group_odds(examples: DataFrame, tallies: DataFrame, group: str, prior: float) -> DataFrame:
-    """Add the log odds of the group's other examples. An example never sees its own label."""
-    hits = F.expr("nvl(hits, 0) - nvl(label, 0)") + SMOOTHING * prior
-    tries = F.expr("nvl(tries, 0) - if(label IS NULL OR tries IS NULL, 0, 1)") + SMOOTHING
-    odds = F.when(F.isnull("tries"), prior / (1 - prior)).otherwise(hits / (tries - hits))
-    rated = lookup(examples, tallies, [group], "left")
-    return rated.withColumn(f"{group}_odds", F.log(odds)).drop("hits", "tries")
+@dataclass(frozen=True)
+class Classifier:
+    """``weights`` for the given features and for ``family_odds``, the family's own log odds.
 
+    Those come from ``tallies`` of each family's examples, and from the ``prior`` where it has few.
+    """
 
-def learn_and_predict(
-    examples: DataFrame, features: dict[str, Column], groups: Sequence[str], model_path: str
-) -> DataFrame:
-    """The unlabelled examples with the ``probability`` that their label is 1.
+    tallies: DataFrame
+    prior: float
+    weights: dict[str, float]
+    intercept: float
 
-    Each of the ``groups``, such as a family or a user, adds its own rate of ones as a feature. The
-    regression and those rates are saved below ``model_path``.
-    """
-    spark, labelled = examples.sparkSession, examples.where(F.isnotnull("label"))
-    tally = [F.sum("label").alias("hits"), F.count("*").alias("tries")]
-
-    def save_tallies(group: str):
-        return lambda: save(labelled.groupBy(group).agg(*tally), f"{model_path}/{group}_tallies")
-
-    overall, *tallies = together(spark, labelled.agg(*tally).first, *map(save_tallies, groups))
-    prior = ((overall.hits or 0) + 1) / (overall.tries + 2)
-    if overall.hits in (None, 0, overall.tries):
-        return examples.where(F.isnull("label")).withColumn("probability", F.lit(prior))
-
-    for group, tallied in zip(groups, tallies):
-        examples = _with_group_odds(examples, tallied, group, prior)
-    examples = materialize(examples.withColumns(features))
-    inputs = [*features, *(f"{group}_odds" for group in groups)]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    training = assembler.transform(examples.where(F.isnotnull("label")))
-    model = LogisticRegression(maxIter=20, tol=1e-4, regParam=1e-4).fit(training)
-    model.write().overwrite().save(f"{model_path}/regression")
-    folders.write_note(spark, f"{model_path}/inputs.json", json.dumps({"names": inputs, "prior": prior}))
-
-    # As a column expression the model runs in generated code and need not be shipped to tasks.
-    terms = (F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
-    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    return examples.where(F.isnull("label")).withColumn("probability", probability)
+    @classmethod
+    def learn(cls, examples: DataFrame, features: Sequence[str], model_path: str) -> "Classifier":
+        """Fit the model and save it."""
+        tallies = examples.groupBy("family_no").agg(
+            F.sum("label").alias("hits"), F.count("*").alias("tries")
+        )
+        tallies = save(tallies, f"{model_path}/tallies")
+        hits, tries = tallies.selectExpr("nvl(sum(hits), 0)", "nvl(sum(tries), 0)").first()
+        prior = (hits + 1) / (tries + 2)
+
+        weights, intercept = {"family_odds": 1.0}, 0.0
+        if 0 < hits < tries:
+            # An example must not see its own label in its family's odds.
+            others = {"hits": F.col("hits") - F.col("label"), "tries": F.col("tries") - 1}
+            tallied = lookup(examples, tallies, ["family_no"]).withColumns(others)
+            weights, intercept = _fit(_with_odds(tallied, prior), [*features, "family_odds"])
+
+        parameters = {"prior": prior, "weights": weights, "intercept": intercept}
+        folders.write_note(examples.sparkSession, f"{model_path}/fit.json", json.dumps(parameters))
+        return cls(tallies, **parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str) -> "Classifier":
+        parameters = json.loads(folders.read_note(spark, f"{model_path}/fit.json"))
+        return cls(spark.read.parquet(f"{model_path}/tallies"), **parameters)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Add the ``probability`` that the label is 1."""
+        tallied = lookup(examples, self.tallies, ["family_no"], "left").fillna(0, ["hits", "tries"])
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return _with_odds(tallied, self.prior).withColumn("probability", probability)
+
+
+def _with_odds(tallied: DataFrame, prior: float) -> DataFrame:
+    hits, tries = F.col("hits") + SMOOTHING * prior, F.col("tries") + SMOOTHING
+    return tallied.withColumn("family_odds", F.log(hits / (tries - hits)))
+
+
+def _fit(examples: DataFrame, inputs: list[str]) -> tuple[dict[str, float], float]:
+    """Examples that look alike train as one weighted row, so the optimizer's passes stay small."""
+    alike = examples.groupBy("label", *(F.expr(f"rint({x} * 50) / 50 AS {x}") for x in inputs))
+    training = materialize(alike.count()).withColumn("features", array_to_vector(F.array(*inputs)))
+    model = LogisticRegression(maxIter=20, tol=1e-4, regParam=1e-4, weightCol="count").fit(training)
+    return dict(zip(inputs, model.coefficients.toArray().tolist())), model.intercept

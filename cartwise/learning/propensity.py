@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.ids import is_sale, is_view
-from cartwise.learning.classifier import learn_and_predict
+from cartwise.learning.classifier import Classifier
 from cartwise.operators.catalog import family_numbers
 from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import dated, in_sessions, product_events
@@ -32,13 +32,16 @@ def purchase_propensity(
         F.min("day_no").alias("first_day"), F.count_if(is_example).alias("families_viewed")
     )
     examples = lookup(touched.where(is_example), materialize(sessions), ["session_id"])
-    label = F.when(F.col("first_day") < training_days, F.col("bought").cast("int"))
     features = {
         "log_views": F.log("views"),
         "viewed_again": (F.col("views") > 1).cast("double"),
         "log_breadth": F.log("families_viewed"),
         "focus": 1 / F.col("families_viewed"),
     }
-    labelled = examples.withColumn("label", label)
-    predicted = learn_and_predict(labelled, features, ["family_no"], model_path)
+    examples = materialize(examples).withColumns(features)
+
+    is_training = F.col("first_day") < training_days
+    training = examples.where(is_training).withColumn("label", F.col("bought").cast("int"))
+    model = Classifier.learn(training, list(features), model_path)
+    predicted = model.predict(examples.where(~is_training))
     return predicted.select("session_id", "family_no", "bought", "probability")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.learning.classifier import learn_and_predict
+from cartwise.learning.classifier import Classifier
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import top_per_group
@@ -35,15 +35,15 @@ def rank_offers(
     owners = histories.supports.toDF("family_no", "owners")
     outcomes = materialize(lookup(outcomes, owners, ["family_no"], "left").fillna(0, ["owners"]))
 
-    still_open = outcomes.where("label = 0").withColumn("label", F.lit(None))
     features = {
         "strength": F.least("confidence", F.lit(100.0)) / 100,
         "log_rules": F.log("rule_count"),
         "specificity": F.col("longest_antecedent").cast("double"),
         "log_owners": F.log1p("owners"),
     }
-    examples = outcomes.unionByName(still_open)
-    scored = learn_and_predict(examples, features, ["family_no"], model_path)
+    examples = outcomes.withColumns(features)
+    model = Classifier.learn(examples, list(features), model_path)
+    scored = model.predict(examples.where("label = 0"))
     order = [F.desc("probability"), F.desc("confidence"), "family_no"]
     ranked = top_per_group(scored.select(*key, "probability", "confidence"), key[:1], order, limit)
     return ranked.selectExpr("user_id", "slot", "family_no", "probability AS score", "confidence")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import top_per_group, union_all
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import both_ways, frequent_pairs
 from cartwise.operators.recommendation import popular_unowned, popularity_ranking
 from cartwise.session import together
@@ -38,7 +38,7 @@ class Recommender:
             shared = frequent_pairs(histories, MIN_SHARED_BUYERS).supports
             pairs = both_ways(shared.withColumnRenamed("support", "shared"), "item", "family_no")
             closest = top_per_group(pairs, ["item"], [F.desc("shared"), "family_no"], NEIGHBOURS)
-            weighted = lookup(closest, histories.supports, ["item"]).selectExpr(
+            weighted = lookup(sized(closest), histories.supports, ["item"]).selectExpr(
                 "item", "family_no", f"shared / (support + {SHRINKAGE}) AS weight"
             )
             return save(weighted, f"{model_path}/neighbours")
@@ -61,10 +61,12 @@ class Recommender:
         votes = lookup(histories.items, self.neighbours, ["item"]).select(*key, "weight")
         fillers = popular_unowned(histories, self.popularity, limit).select(*key)
         owned = histories.items.toDF(*key).withColumn("owned", F.lit(True))
-        options = union_all([votes, fillers, owned]).groupBy(*key)
-        options = options.agg(F.sum("weight").alias("votes"), F.count("owned").alias("owned"))
+        ballots = union_all([votes, fillers, owned])
+        options = ballots.groupBy(*key).agg(
+            F.sum("weight").alias("votes"), F.count("owned").alias("owned")
+        )
         priors = self.popularity.selectExpr("item AS family_no", "prior")
-        scored = lookup(options.where("owned = 0"), priors, ["family_no"])
+        scored = lookup(options.where("owned = 0"), priors, ["family_no"], typical=ballots)
         scored = scored.selectExpr(*key, "nvl(votes, 0) + prior AS score")
         best = top_per_group(scored, ["user_id"], [F.desc("score"), "family_no"], limit)
         return best.select("user_id", "slot", "family_no", "score")

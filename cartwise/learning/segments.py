@@ -7,7 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.joins import lookup
+from cartwise.operators.mining import frequent_itemsets
+from cartwise.operators.rules import association_rules
 from cartwise.session import together
 from cartwise.sources import folders
 from cartwise.sources.scratch import materialize
@@ -24,7 +27,8 @@ def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFram
     its axes and the mean profiles are saved below ``model_path``.
     """
     products = events.select("user_id", "product_id", "category").distinct()
-    counts = materialize(products.groupBy("user_id", "category").agg(F.count("*").alias("products")))
+    counts = products.groupBy("user_id", "category").agg(F.count("*").alias("products"))
+    counts = materialize(counts)
     by_use = counts.groupBy("category").count().orderBy(F.desc("count"), "category")
     named = [row.category for row in by_use.limit(OWN_AXES).collect()]
     if not named:
@@ -43,14 +47,21 @@ def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFram
     return _with_distances(users, counts, f"{model_path}/mean_profiles")
 
 
+def rules_per_segment(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Mine the sessions of each segment's ``users`` on their own, all in the same passes."""
+    labelled = lookup(events, users.select("user_id", "segment"), ["user_id"])
+    baskets = Baskets.of(labelled, "session_id", scope="segment")
+    return association_rules(frequent_itemsets(baskets), baskets.scope)
+
+
 def _profiles(counts: DataFrame, named: list[str]) -> DataFrame:
     width = len(named) if len(named) < OWN_AXES else 2 * OWN_AXES
     own_axis = F.nullif(F.array_position(F.lit(named), F.col("category")), F.lit(0)) - 1
     axis = F.coalesce(own_axis, OWN_AXES + F.pmod(F.xxhash64("category"), F.lit(OWN_AXES)))
     shares = ", ".join(f"sum(if(axis = {n}, products, 0)) / sum(products)" for n in range(width))
-    profiles = counts.withColumn("axis", axis).groupBy("user_id")
-    profiles = profiles.agg(F.sum("products").alias("total"), F.expr(f"array({shares}) AS features"))
-    return profiles.withColumn("features", array_to_vector(F.col("features")))
+    features = array_to_vector(F.expr(f"array({shares})"))
+    users = counts.withColumn("axis", axis).groupBy("user_id")
+    return users.agg(F.sum("products").alias("total"), features.alias("features"))
 
 
 def _with_distances(users: DataFrame, counts: DataFrame, means_path: str) -> DataFrame:

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.session import together
-from cartwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from cartwise.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialized,
+)
 from cartwise.sources.sizing import spread_if_small
 
 SHORT_BASKET = 1_000
@@ -52,7 +57,8 @@ class Baskets:
         """Gather ``rows``, which may repeat; a repeated item keeps its smallest ``detail``."""
         keys = [scope, key] if scope else [key]
         details = [f"{detail} AS detail"] if detail else []
-        return cls.pack(materialize(rows.selectExpr(*keys, f"{item} AS item", *details)), keys, scope)
+        with materialized(rows.selectExpr(*keys, f"{item} AS item", *details)) as items:
+            return cls.pack(items, keys, scope)
 
     @classmethod
     def pack(cls, items: DataFrame, keys: Sequence[str], scope: str | None = None) -> "Baskets":

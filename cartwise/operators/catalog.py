@@ -36,7 +36,8 @@ def winning_edits(changes: DataFrame) -> DataFrame:
     family_id = F.when(F.col("change_type") == UPSERT, without("family_id", " "))
     edit = F.struct("changed_at", "change_id", family_id.alias("family_id"))
     usable = changes.where(is_present("product_id") & F.col("change_type").isin(UPSERT, DELETE))
-    return usable.groupBy("product_id").agg(F.max(edit).alias("last")).select("product_id", "last.*")
+    winners = usable.groupBy("product_id").agg(F.max(edit).alias("last"))
+    return winners.select("product_id", "last.*")
 
 
 def apply_edits(catalog: DataFrame, edits: DataFrame) -> DataFrame:

@@ -17,15 +17,23 @@ from cartwise.sources.scratch import materialize
 
 
 def anchor_rules(rules: DataFrame) -> DataFrame:
-    """Store distinct ``rules``, ready for matching, with a ``rule_id`` and an ``anchor``.
+    """Store distinct ``rules`` with a ``rule_id``, ready for matching.
 
-    The anchor is the member found in the fewest antecedents. A staple that is in many baskets and
-    many rules thus never brings all of the one together with all of the other.
+    A rule's members divide into its ``anchor``, the ``others`` of the antecedent and those
+    ``added`` by the superset. The anchor is the member found in the fewest antecedents, so a staple
+    that is in many baskets and many rules never brings all of both together.
     """
     members = rules.withColumn("item", F.explode("antecedent"))
     rated = lookup(members, members.groupBy("item").agg(F.count("*").alias("uses")), ["item"])
     anchored = rated.groupBy(*rules.columns).agg(F.min_by("item", "uses").alias("anchor"))
-    return materialize(anchored.withColumn("rule_id", F.monotonically_increasing_id()))
+    return materialize(
+        anchored.selectExpr(
+            "*",
+            "array_remove(antecedent, anchor) AS others",
+            "array_except(superset, antecedent) AS added",
+            "monotonically_increasing_id() AS rule_id",
+        )
+    )
 
 
 def match_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
@@ -43,29 +51,34 @@ def match_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
     return matches.unionByName(match_rows(baskets.long, baskets.keys, anchored))
 
 
-def _match_arrays(short: DataFrame, anchored: DataFrame) -> DataFrame:
-    met = lookup(short.withColumn("anchor", F.explode("items")), anchored, ["anchor"])
-    matches = met.where("size(antecedent) = 1 OR size(array_except(antecedent, items)) = 0")
-    matches = matches.withColumn("missing", F.array_except("superset", "items"))
-    if "details" in short.columns:
+def _lacking(members: str) -> str:
+    """SQL for the ``members`` outside ``items``. For the usual single one, a scan beats hashing."""
+    return f"""CASE
+        WHEN size({members}) > 1 THEN array_except({members}, items)
+        WHEN array_contains(items, get({members}, 0)) THEN slice({members}, 1, 0)
+        ELSE {members} END"""
 
-        def largest_detail(members):
-            place = F.transform(members, lambda member: F.array_position("items", member))
-            return F.array_max(F.transform(place, lambda p: F.get("details", p.cast("int") - 1)))
 
-        matches = matches.withColumns(
-            {
-                "antecedent_detail": largest_detail("antecedent"),
-                "rule_detail": largest_detail(F.concat("antecedent", "superset")),
-            }
-        )
-    return matches.drop("items", "details", "anchor")
+def _largest_detail(members: str) -> str:
+    """SQL for the largest detail among those of the ``members`` that are in ``items``."""
+    return f"array_max(transform({members}, m -> get(details, int(array_position(items, m)) - 1)))"
+
+
+def _match_arrays(short: DataFrame, anchored: DataFrame) -> DataFrame:
+    met = lookup(short.selectExpr("*", "explode(items) AS anchor"), anchored, ["anchor"])
+    holds_others = f"array_contains(items, others[0]) AND size({_lacking('others')}) = 0"
+    findings = [f"{_lacking('added')} AS missing"]
+    if "details" in short.columns:
+        findings.append(f"{_largest_detail('antecedent')} AS antecedent_detail")
+        findings.append(f"{_largest_detail('concat(antecedent, added)')} AS rule_detail")
+    matches = met.where(f"if(size(others) = 0, true, {holds_others})").selectExpr("*", *findings)
+    return matches.drop("items", "details", "anchor", "others")
 
 
 def match_rows(items: DataFrame, keys: Sequence[str], anchored: DataFrame) -> DataFrame:
     """`match_rules` for baskets of any length, given as one row per item."""
     met = lookup(items.select(*keys, F.col("item").alias("anchor")), anchored, ["anchor"])
-    asked = met.withColumn("item", F.explode(F.array_union("antecedent", "superset")))
+    asked = met.withColumn("item", F.explode(F.concat("antecedent", "added")))
     answered = lookup(asked, items.withColumn("held", F.lit(True)), [*keys, "item"], "left")
 
     lacking, required = F.isnull("held"), F.array_contains("antecedent", F.col("item"))
@@ -73,6 +86,6 @@ def match_rows(items: DataFrame, keys: Sequence[str], anchored: DataFrame) -> Da
     if "detail" in items.columns:
         summary.append(F.max(F.when(required, F.col("detail"))).alias("antecedent_detail"))
         summary.append(F.max("detail").alias("rule_detail"))
-    rule_columns = [name for name in anchored.columns if name != "anchor"]
+    rule_columns = [name for name in anchored.columns if name not in ("anchor", "others")]
     checked = answered.groupBy(*keys, *rule_columns).agg(*summary)
     return checked.where(~F.arrays_overlap("antecedent", "missing"))

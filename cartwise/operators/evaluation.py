@@ -75,7 +75,7 @@ def fold_stability(baskets: Baskets, folds: int, min_support: MinSupport) -> Dat
 
 
 def backtest(rules: DataFrame, bought: DataFrame, is_training: Column) -> DataFrame:
-    """Precision and recall of what ``rules`` offer, judged by what users newly ``bought`` later.
+    """Precision and recall of what ``rules`` offer, measured by what users newly ``bought`` later.
 
     Only users with both an earlier and a new later family count.
     """
@@ -83,14 +83,14 @@ def backtest(rules: DataFrame, bought: DataFrame, is_training: Column) -> DataFr
     families = materialize(bought.groupBy(*key).agg(F.bool_or(is_training).alias("owned")))
     users = families.groupBy("user_id").agg(F.expr("min(owned) < max(owned) AS has_both"))
     users = materialize(users.where("has_both").drop("has_both"))
-    judged = lookup(families, users, ["user_id"], "left_semi")
+    measured = lookup(families, users, ["user_id"], "left_semi")
 
-    histories = Baskets.of(judged.where("owned"), "user_id")
+    histories = Baskets.of(measured.where("owned"), "user_id")
     offered = offers(match_rules(histories, rules.select(*RULE_KEY))).select(*key).distinct()
-    targets = judged.where("NOT owned").select(*key, F.lit(True).alias("target"))
+    targets = measured.where("NOT owned").select(*key, F.lit(True).alias("target"))
     outcomes = offered.withColumn("offer", F.lit(True)).join(targets, key, "full")
-    totals = union_all([outcomes, users.withColumn("judged", F.lit(True))]).agg(
-        F.count("judged").alias("user_count"),
+    totals = union_all([outcomes, users.withColumn("is_user", F.lit(True))]).agg(
+        F.count("is_user").alias("user_count"),
         F.count("offer").alias("recommended"),
         F.count("target").alias("targets"),
         F.count_if(F.col("offer") & F.col("target")).alias("hits"),

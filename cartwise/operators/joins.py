@@ -26,8 +26,8 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to ``table``: by broadcast if it measures small, else with salted keys.
 
-    ``how`` is an inner or any left join. A stream cannot be sampled for hot keys, so for streaming
-    ``rows`` pass some ``typical`` static ones.
+    ``how`` is an inner or any left join. Finding the keys to salt takes a pass over ``rows``; where
+    that is costly, or impossible as for a stream, give ``typical`` rows with the same hot keys.
     """
     table = sized(table)
     if fits_broadcast(table):

@@ -7,7 +7,7 @@ and always for long baskets, the sets of a basket that share a prefix are regrou
 members form a smaller basket, whose pairs are the next level.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup, sized
-from cartwise.operators.pairs import add_long_baskets
-from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.operators.pairs import Pairs, add_long_baskets
+from cartwise.sources.scratch import materialize, materialize_counted, materialized
 from cartwise.sources.sizing import fits_broadcast
 
 MAX_K = 4
@@ -76,7 +76,29 @@ def _walk_on(walks: DataFrame, member: str) -> DataFrame:
     """Extend each set by every item that follows its last member in the basket."""
     kept = [name for name in walks.columns if name != "position"]
     later = f"posexplode(slice(items, position + 2, size(items))) AS (skipped, {member})"
-    return walks.selectExpr("*", later).selectExpr(*kept, member, "position + skipped + 1 AS position")
+    stepped = walks.selectExpr("*", later)
+    return stepped.selectExpr(*kept, member, "position + skipped + 1 AS position")
+
+
+class _KnownSets:
+    """One level's frequent sets, as a filter on rows that spell out sets member by member."""
+
+    def __init__(self, frequent: DataFrame, scope: tuple[str, ...], k: int):
+        self.scope = scope
+        members = (f"itemset[{i}] AS {member}" for i, member in enumerate(_members(k)))
+        self.table = sized(frequent.selectExpr(*scope, *members))
+        self.is_small = fits_broadcast(self.table)
+
+    def keep(self, rows: DataFrame, members: Sequence[str]) -> DataFrame:
+        """The rows whose ``members`` form a known set."""
+        key = [*self.scope, *members]
+        return lookup(rows, self.table.toDF(*key), key, "left_semi")
+
+    def prune(self, rows: DataFrame, members: Sequence[str], omitting: Sequence[str]) -> DataFrame:
+        """The rows whose ``members`` form a known set whichever of ``omitting`` is left out."""
+        for omitted in omitting:
+            rows = self.keep(rows, [member for member in members if member != omitted])
+        return rows
 
 
 @dataclass(frozen=True)
@@ -104,43 +126,47 @@ class Level:
 
     def extend(self, frequent: DataFrame, threshold: Column | int) -> "Level":
         """The next level, grown from those of this one's sets that are ``frequent``."""
-        scope, grown = self.baskets.scope, _members(self.k + 1)
-        *prefix, tip, added = grown
-        members = [f"itemset[{i}] AS {member}" for i, member in enumerate(grown[:-1])]
-        known = sized(frequent.selectExpr(*scope, *members))
-        is_small = fits_broadcast(known)
-
-        def keep_known(rows: DataFrame, *omitted: str) -> DataFrame:
-            for member in omitted:
-                subset = [*scope, *(other for other in grown if other != member)]
-                rows = lookup(rows, known.toDF(*subset), subset, "left_semi")
-            return rows
-
-        walks, loose, long = [], self.loose, None
-        if is_small:
-            walks.append(keep_known(self.walks, added))
-        else:
-            detached = self.walks.drop("items", "position")
-            loose = detached if loose is None else detached.unionByName(loose)
-        group_keys = [*self.baskets.keys, *prefix]
-        if loose is not None:
-            long = keep_known(loose, added).withColumnRenamed(tip, "item")
-            if prefix or not is_small:
-                groups = Baskets.pack(materialize(long), group_keys)
-                walks.append(_start_walks(groups.short, tip))
-                long = groups.long
-
-        walked = _walk_on(union_all(walks), added)
-        counted = keep_known(walked, tip, *prefix) if is_small else walked
-        counts, loose = counted.groupBy(*scope, *grown).agg(F.count("*").alias("support")), None
+        scope, k = self.baskets.scope, self.k + 1
+        *prefix, tip, added = members = _members(k)
+        known = _KnownSets(frequent, scope, self.k)
+        walks, long = self._survivors(known)
+        walks, loose = _walk_on(walks, added), None
+
+        # Pruning by subsets is worth doing before the count only if it needs no shuffle.
+        counted = known.prune(walks, members, [tip, *prefix]) if known.is_small else walks
+        counts = counted.groupBy(*scope, *members).agg(F.count("*").alias("support"))
         if long is not None:
-            counts = counts.withColumnsRenamed({tip: "left", added: "right"})
-            pairs = add_long_baskets(counts, long, group_keys, [*scope, *prefix], threshold)
-            counts, loose = (part.withColumnsRenamed({"left": tip, "right": added}) for part in pairs)
+            counts, loose = self._with_long_groups(counts, long, threshold)
         counts = counts.where(F.col("support") >= threshold)
-        if long is not None or not is_small:
-            counts = keep_known(counts, *prefix)
-        return Level(self.baskets, self.k + 1, _as_itemsets(counts, scope, self.k + 1), walked, loose)
+        if long is not None or not known.is_small:
+            counts = known.prune(counts, members, prefix)
+        return Level(self.baskets, k, _as_itemsets(counts, scope, k), walks, loose)
+
+    def _survivors(self, known: _KnownSets) -> tuple[DataFrame, DataFrame | None]:
+        """The occurrences of known sets: as walks, and as the items of groups too long to walk."""
+        *prefix, tip = members = _members(self.k)
+        walks, loose = [], [] if self.loose is None else [self.loose]
+        if known.is_small:
+            walks.append(known.keep(self.walks, members))
+        else:
+            loose.append(self.walks.drop("items", "position"))
+        if not loose:
+            return walks[0], None
+
+        tips = known.keep(union_all(loose), members).withColumnRenamed(tip, "item")
+        if known.is_small and not prefix:
+            return walks[0], tips
+        with materialized(tips) as stored:
+            groups = Baskets.pack(stored, [*self.baskets.keys, *prefix])
+        return union_all([*walks, _start_walks(groups.short, tip)]), groups.long
+
+    def _with_long_groups(self, counts: DataFrame, long: DataFrame, minimum: Column | int) -> Pairs:
+        """Within one prefix, the last two members of the next level's sets are a pair."""
+        *prefix, tip, added = _members(self.k + 1)
+        keys, scope = [*self.baskets.keys, *prefix], [*self.baskets.scope, *prefix]
+        as_pairs = counts.withColumnsRenamed({tip: "left", added: "right"})
+        pairs = add_long_baskets(as_pairs, long, keys, scope, minimum)
+        return Pairs(*(part.withColumnsRenamed({"left": tip, "right": added}) for part in pairs))
 
 
 def frequent_itemsets(

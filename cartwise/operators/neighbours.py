@@ -57,7 +57,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     met = lookup(seats, materialize(leaders.where("users > 1")), ["bucket"])
     met = met.select("serial", F.explode("leaders").alias("leader")).where("serial != leader")
     pairs = met.selectExpr("least(serial, leader) AS one", "greatest(serial, leader) AS other")
-    return pairs.distinct()
+    return materialize(pairs.distinct())
 
 
 def _plausible(pairs: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:

@@ -87,9 +87,12 @@ def add_long_baskets(
     """Complete the pair counts of short baskets; the occurrences are those in ``long`` ones."""
     item_key, pair_key = [*scope, "item"], [*scope, "left", "right"]
     holders = long.groupBy(*item_key).agg(F.count("*").alias("holders"))
-    holders, (core_size,) = materialize_measured(
-        holders.withColumn("is_core", F.col("holders") >= min_support), "count_if(is_core)"
+    holders, (core_size, most_holders) = materialize_measured(
+        holders.withColumn("is_core", F.col("holders") >= min_support),
+        "count_if(is_core)",
+        "nvl(max(holders), 0)",
     )
+    short_counts = sized(short_counts.where(F.col("support") + most_holders >= min_support))
     for side in ("left", "right"):
         named = holders.selectExpr(*scope, f"item AS {side}", f"holders AS {side}_holders")
         short_counts = lookup(short_counts, named, [*scope, side], "left")

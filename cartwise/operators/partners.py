@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cartwise.functions.ratios import percent
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import top_per_group, union_all
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import both_ways, frequent_pairs, pairs_within, tiled_pairs
 from cartwise.sources.scratch import materialize
 
 
-def with_item_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+def _with_item_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Add ``left_support`` and ``right_support``."""
     for side in ("left", "right"):
         named = baskets.supports.withColumnsRenamed({"item": side, "support": f"{side}_support"})
@@ -24,7 +24,7 @@ def with_item_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
 def similar_pairs(baskets: Baskets, min_support: int, min_similarity: float) -> DataFrame:
     """Pairs whose shared baskets are at least ``min_similarity`` of the baskets with either."""
     share = Fraction(str(min_similarity))
-    pairs = with_item_supports(frequent_pairs(baskets, min_support).supports, baskets)
+    pairs = _with_item_supports(sized(frequent_pairs(baskets, min_support).supports), baskets)
     shared, either = F.col("support"), F.expr("left_support + right_support - support")
     similar = pairs.where(shared * share.denominator >= either * share.numerator)
     return similar.select("left", "right", "support", (shared / either).alias("similarity"))
@@ -37,7 +37,7 @@ def top_partners(baskets: Baskets, limit: int) -> DataFrame:
     if baskets.long is not None:
         partners = _add_long_baskets(partners, baskets.long, baskets.keys, limit)
     best = top_per_group(partners, ["item"], [F.desc("shared_baskets"), "partner"], limit)
-    rated = lookup(best, baskets.supports, ["item"])
+    rated = lookup(sized(best), baskets.supports, ["item"])
     return rated.withColumn("confidence", percent("shared_baskets", "support"))
 
 
@@ -50,10 +50,9 @@ def _add_long_baskets(
     Partners from short baskets gain the overlap of the two cohorts. Of all other partners, only
     those at the head of the cohort's own list can reach an item's top ``limit``.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), *keys)) for seed in range(2)]
-    cohorts = materialize(
-        long.groupBy("item").agg(F.array(*fingerprint).alias("cohort"), F.count("*").alias("overlap"))
-    )
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *keys)) for seed in range(2)))
+    cohorts = long.groupBy("item").agg(fingerprint.alias("cohort"), F.count("*").alias("overlap"))
+    cohorts = materialize(cohorts)
     heads = materialize(top_per_group(cohorts, ["cohort"], ["item"], limit + 1))
     delegates = heads.where("slot = 1")
 
@@ -63,7 +62,7 @@ def _add_long_baskets(
     overlaps = materialize(union_all([both_ways(between, "cohort", "partner_cohort"), within]))
 
     members = cohorts.select("item", "cohort")
-    known = lookup(partners, members, ["item"], "left")
+    known = lookup(sized(partners), members, ["item"], "left")
     known = lookup(known, members.toDF("partner", "partner_cohort"), ["partner"], "left")
     known = lookup(known, overlaps, ["cohort", "partner_cohort"], "left")
     known = known.selectExpr("item", "partner", "shared_baskets + nvl(overlap, 0) AS shared")

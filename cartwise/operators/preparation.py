@@ -30,9 +30,9 @@ def dated(log: DataFrame) -> DataFrame:
 
 
 def product_events(log: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Each log row once per ``product_id`` in its list, or once with null if ``keep_empty``."""
-    unfold = F.explode_outer if keep_empty else F.explode
-    return log.withColumn("product_id", unfold(tokens("products", ","))).drop("products")
+    """Each log row once per ``product_id`` in its list. With ``keep_empty`` no row is lost."""
+    events = log.selectExpr("*", "explode_outer(split(products, ',')) AS product_id")
+    return (events if keep_empty else events.where("product_id != ''")).drop("products")
 
 
 def classified_events(log: DataFrame, classes: DataFrame) -> DataFrame:

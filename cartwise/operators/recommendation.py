@@ -3,11 +3,11 @@
 A rule fires for a user who owns its whole antecedent, and offers the rest of its superset.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.ids import FAMILY_PREFIX
-from cartwise.functions.itemsets import written_members
+from cartwise.functions.itemsets import as_id_list
 from cartwise.functions.ratios import percent
 from cartwise.functions.text import is_present, tokens
 from cartwise.operators.baskets import Baskets
@@ -26,26 +26,23 @@ from cartwise.sources.scratch import materialize, materialize_measured
 
 
 def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -> DataFrame:
-    """One row per history row and rule row that fires for it, both taken exactly as written.
+    """One row per history row and well-formed rule row that fires for it, both taken as written.
 
     The rule's lists keep their order and become family ids, like ``f-6 f-12``.
     """
-
-    def family_ids(name: str) -> Column:
-        members = written_members(name)
-        return F.transform(members, lambda no: F.concat(F.lit(FAMILY_PREFIX), no)).alias(name)
-
-    copies = written_rules.groupBy("antecedent", "superset").agg(F.count("*").alias("copies"))
-    rules = copies.select(family_ids("antecedent"), family_ids("superset"), "copies").dropna()
+    copies = written_rules.groupBy(
+        as_id_list("antecedent", FAMILY_PREFIX).alias("given"),
+        as_id_list("superset", FAMILY_PREFIX).alias("whole"),
+    ).count()
+    members = {"antecedent": F.split("given", " "), "superset": F.split("whole", " ")}
     known_users = written_histories.where(is_present("user_id"))
     histories, anchored = together(
-        rules.sparkSession,
+        copies.sparkSession,
         lambda: Baskets.of_rows(known_users, tokens("item_list", " "), carry=["user_id"]),
-        lambda: anchor_rules(rules),
-    )
-    return repeated(match_rules(histories, anchored), "copies").select(
-        "user_id", *(F.array_join(name, " ").alias(name) for name in ("antecedent", "superset"))
+        lambda: anchor_rules(copies.withColumns(members)),
     )
+    fired = repeated(match_rules(histories, anchored), "count")
+    return fired.selectExpr("user_id", "given AS antecedent", "whole AS superset")
 
 
 def consolidate(fired_records: DataFrame) -> DataFrame:
@@ -136,21 +133,25 @@ def chained_offers(owned: DataFrame, rules: DataFrame) -> DataFrame:
     ``round_no`` is the pass that added the family. Only users who gained something in one pass
     take part in the next.
     """
-    key = ["user_id", "item"]
     initial = owned.selectExpr("user_id", "family_no AS item", "true AS is_new").distinct()
     holdings, anchored = together(
         owned.sparkSession, lambda: materialize(initial), lambda: anchor_rules(rules)
     )
     gains, found = [], True
     while found:
-        gainers = holdings.where("is_new").select("user_id")
-        active = lookup(holdings.select(*key), gainers, ["user_id"], "left_semi")
-        offered = match_rows(active, ["user_id"], anchored).selectExpr("user_id", "explode(missing)")
-        grown = active.selectExpr("*", "false AS is_new").union(offered.distinct().selectExpr("*", "true"))
+        grown = _chain_once(holdings, anchored)
         holdings, (found,) = materialize_measured(grown, "count_if(is_new)")
-        gained = holdings.where("is_new")
-        gains.append(gained.selectExpr("user_id", "item AS family_no", f"{len(gains) + 1} AS round_no"))
-    return union_all(gains)
+        gains.append(holdings.where("is_new").withColumn("round_no", F.lit(len(gains) + 1)))
+    return union_all(gains).selectExpr("user_id", "item AS family_no", "round_no")
+
+
+def _chain_once(holdings: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The holdings of the users with a new item, and as new items what those are now offered."""
+    gainers = holdings.where("is_new").select("user_id")
+    active = lookup(holdings.drop("is_new"), gainers, ["user_id"], "left_semi")
+    offered = offers(match_rows(active, ["user_id"], anchored)).select("user_id", "family_no")
+    kept = active.withColumn("is_new", F.lit(False))
+    return kept.union(offered.distinct().withColumn("is_new", F.lit(True)))
 
 
 def rule_uptake(fired: DataFrame, bought: DataFrame) -> DataFrame:

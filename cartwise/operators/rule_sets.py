@@ -11,17 +11,13 @@ from cartwise.operators.groups import running_totals, union_all
 RULE_KEY = ["antecedent", "superset"]
 
 
-def has_itemsets() -> Column:
-    return F.isnotnull("antecedent") & F.isnotnull("superset")
-
-
 def is_scored() -> Column:
-    return has_itemsets() & F.isnotnull("confidence")
+    return F.col("has_itemsets") & F.isnotnull("confidence")
 
 
 def distinct_rules(records: DataFrame) -> DataFrame:
     """Each well-formed rule once, whatever its confidence."""
-    return records.where(has_itemsets()).select(*RULE_KEY).distinct()
+    return records.where("has_itemsets").select(*RULE_KEY).distinct()
 
 
 def scored_rules(records: DataFrame) -> DataFrame:
@@ -80,7 +76,7 @@ def count_matches(baskets: Baskets, anchored: DataFrame) -> DataFrame:
             F.count_if(F.size("missing") == 0).alias("rule_baskets"),
         )
     )
-    counted = anchored.join(counts, "rule_id", "left").drop("rule_id", "anchor")
+    counted = anchored.join(counts, "rule_id", "left")
     return counted.fillna(0, ["antecedent_baskets", "rule_baskets"])
 
 

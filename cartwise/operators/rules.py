@@ -90,9 +90,10 @@ def non_redundant_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
 
     contests = rules.withColumn("shorter", F.explode(subsets("antecedent")))
     contests = lookup(contests.where("shorter != antecedent"), rivals, ["shorter", "consequent"])
-    wins = exact_product("support", "rival_tries") > exact_product("rival_hits", "antecedent_support")
+    own_share = exact_product("support", "rival_tries")
+    wins = own_share > exact_product("rival_hits", "antecedent_support")
     margin = F.col("confidence") - percent("rival_hits", "rival_tries")
-    judged = contests.groupBy("antecedent", "consequent", "confidence").agg(
+    decided = contests.groupBy("antecedent", "consequent", "confidence").agg(
         F.min(margin).alias("improvement"), F.bool_and(wins).alias("wins_all")
     )
-    return judged.where("wins_all").drop("wins_all")
+    return decided.where("wins_all").drop("wins_all")

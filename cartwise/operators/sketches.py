@@ -54,7 +54,9 @@ def heavy_pairs(baskets: Baskets, one_in: int) -> DataFrame:
     return heavy(suspects, "left", "right")
 
 
-def sampled_itemsets(events: DataFrame, key: str, one_in: int, min_support: MinSupport) -> DataFrame:
+def sampled_itemsets(
+    events: DataFrame, key: str, one_in: int, min_support: MinSupport
+) -> DataFrame:
     """Frequent sets with an ``estimated_support``, from one in ``one_in`` of the baskets.
 
     A hash of its key decides whether a basket is drawn, so it is drawn whole and in every run.

@@ -18,7 +18,7 @@ from cartwise.sources.tables import read_table, table_path
 # The rule set in use, and the one proposed to replace it.
 BASELINE = "baseline"
 CANDIDATE = "candidate"
-# Models and backtests learn from the first eight weeks and are judged on the rest.
+# Models and backtests learn from the first eight weeks and are measured on the rest.
 TRAINING_DAYS = 56
 
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cartwise.functions.itemsets import as_text
 from cartwise.functions.text import is_present, tokens
 from cartwise.jobs import recommendation as jobs
+from cartwise.jobs.mining import mine_rules
+from cartwise.jobs.preparation import build_histories, prepare_baskets
 from cartwise.operators import recommendation
 from cartwise.operators.containment import match_rules
+from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K
 from cartwise.operators.preparation import purchases
 from cartwise.operators.rule_sets import count_matches, distinct_rules, scored_rules
 from cartwise.plans.inputs import Shop
@@ -33,15 +36,35 @@ def fire_rules_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bracketed(spark, output, ["user_id", "antecedent", "superset"])
 
 
-def consolidate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A campaign's files of fired rules, collapsed into one set of items per user."""
-    files = Shop(spark, data_dir).line_files("fired_rule_lines")
+def _consolidated(spark: SparkSession, fired_files: str) -> DataFrame:
     output = scratch_path(spark, "recommendations")
-    jobs.consolidate_recommendations(spark, files, output)
+    jobs.consolidate_recommendations(spark, fired_files, output)
     written = read_bracketed(spark, output, ["user_id", "items"])
     return written.withColumn("items", tokens("items", " "))
 
 
+def consolidate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A campaign's files of fired rules, collapsed into one set of items per user."""
+    return _consolidated(spark, Shop(spark, data_dir).line_files("fired_rule_lines"))
+
+
+def recommend_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlet's recommendations, from the five file jobs run in turn on each other's output."""
+    shop = Shop(spark, data_dir)
+    inputs = [partial(shop.line_files, name) for name in ("catalog_lines", "log_lines")]
+    baskets, rules, histories, fired = (
+        scratch_path(spark, name) for name in ("baskets", "rules", "histories", "fired")
+    )
+    prepare_baskets(spark, *together(spark, *inputs), baskets)
+    together(
+        spark,
+        partial(mine_rules, spark, baskets, rules, MAX_K + 1, DEFAULT_SUPPORT, "family"),
+        partial(build_histories, spark, baskets, histories),
+    )
+    jobs.fire_rules(spark, rules, histories, fired)
+    return _consolidated(spark, fired)
+
+
 def recommend_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: sessions to rules, sales to histories, and both to recommendations."""
     shop = Shop(spark, data_dir)

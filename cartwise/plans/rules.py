@@ -42,6 +42,13 @@ def mine_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_rules(spark, output)
 
 
+def mine_session_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between the products of a single visit, which need no catalog and no known user."""
+    files, output = Shop(spark, data_dir).line_files("log_lines"), scratch_path(spark, "rules")
+    mine_rules(spark, files, output, MAX_K + 1, DEFAULT_SUPPORT, "session-product")
+    return _written_rules(spark, output)
+
+
 def rules_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bought-together and viewed-together rules, mined side by side with their own thresholds."""
     shop, output = Shop(spark, data_dir), scratch_path(spark, "rules")
@@ -92,8 +99,8 @@ def category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between the brands that warehouse orders contain."""
     shop = Shop(spark, data_dir)
-    brands = shop.table("part").select("p_partkey", brand_number("p_brand"))
-    lines = lookup(shop.table("lineitem"), brands.toDF("l_partkey", "brand").dropna(), ["l_partkey"])
+    brands = shop.table("part").select("p_partkey", brand_number("p_brand").alias("brand")).dropna()
+    lines = lookup(shop.table("lineitem"), brands.toDF("l_partkey", "brand"), ["l_partkey"])
     found = frequent_itemsets(Baskets.of(lines, "l_orderkey", "brand"), ORDER_SUPPORT)
     mined = rules.association_rules(found)
     return mined.select("k", as_text("antecedent"), as_text("superset"), "confidence")

@@ -1,11 +1,3 @@
-WITH tokens AS (
-    SELECT field[1] AS user_id, unnest(string_split(field[3], ' ')) AS item
-    FROM (
-        SELECT string_split(regexp_replace(line_text, '[()]', '', 'g'), ',') AS field
-        FROM fired_rule_lines
-    )
-)
-SELECT user_id, list_sort(list(DISTINCT item)) AS items
-FROM tokens
-WHERE user_id <> '' AND item <> ''
-GROUP BY user_id
+WITH fired_lines AS (FROM fired_rule_lines),
+$consolidated
+FROM consolidated

@@ -3,7 +3,7 @@ listed AS (
     SELECT *, list_filter(string_split(products, ','), lambda token: token <> '') AS tokens
     FROM log_fields
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN event_type IS NULL THEN 'short'
@@ -21,7 +21,7 @@ judged AS (
 loaded AS (
     SELECT line_id, TRY_CAST(substr(day_id, 3) AS INTEGER) AS day_no, user_id, session_id,
         tokens AS products, event_type
-    FROM judged
+    FROM checked
     WHERE status = 'ok'
 )
-FROM (SELECT line_id, status FROM judged) LEFT JOIN loaded USING (line_id)
+FROM (SELECT line_id, status FROM checked) LEFT JOIN loaded USING (line_id)

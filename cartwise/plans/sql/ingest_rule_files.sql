@@ -9,6 +9,7 @@ valid AS (
 )
 SELECT rule_set, k, CAST(v.antecedent AS VARCHAR) AS antecedent,
     CAST(v.superset AS VARCHAR) AS superset,
-    list_filter(v.superset, lambda member: NOT list_contains(v.antecedent, member))[1] AS consequent,
+    list_filter(v.superset, lambda member: NOT list_contains(v.antecedent, member))[1]
+        AS consequent,
     confidence, source_rows
 FROM valid v

@@ -10,19 +10,19 @@ $frequent,
 sales AS (FROM family_events WHERE event_type = 'SALE' AND user_id <> ''),
 history AS (SELECT DISTINCT user_id, family_no FROM sales WHERE day_no < 56),
 later AS (SELECT user_id, family_no FROM sales WHERE day_no >= 56 EXCEPT FROM history),
-judged AS (SELECT user_id FROM history INTERSECT SELECT user_id FROM later),
+measured AS (SELECT user_id FROM history INTERSECT SELECT user_id FROM later),
 nearly_owned AS (
     SELECT user_id, itemset
     FROM (SELECT itemset, unnest(itemset) AS family_no FROM frequent) JOIN history USING (family_no)
-        SEMI JOIN judged USING (user_id)
+        SEMI JOIN measured USING (user_id)
     GROUP BY ALL
     HAVING count(*) = len(itemset) - 1
 ),
 offered AS (SELECT user_id, unnest(itemset) AS family_no FROM nearly_owned EXCEPT FROM history),
 totals AS (
-    SELECT (SELECT count(*) FROM judged) AS user_count,
+    SELECT (SELECT count(*) FROM measured) AS user_count,
         (SELECT count(*) FROM offered) AS recommended,
-        (SELECT count(*) FROM later SEMI JOIN judged USING (user_id)) AS targets,
+        (SELECT count(*) FROM later SEMI JOIN measured USING (user_id)) AS targets,
         (SELECT count(*) FROM offered JOIN later USING (user_id, family_no)) AS hits
 )
 SELECT *, hits / nullif(recommended, 0) AS hit_precision, hits / nullif(targets, 0) AS hit_recall

@@ -8,7 +8,9 @@ small_pairs AS (
 ),
 minimum AS (
     SELECT 0 AS scope, least(
-        coalesce((SELECT count(*) FROM small_pairs GROUP BY a, b ORDER BY 1 DESC LIMIT 1 OFFSET 99), 1),
+        coalesce((
+            SELECT count(*) FROM small_pairs GROUP BY a, b ORDER BY 1 DESC LIMIT 1 OFFSET 99
+        ), 1),
         coalesce((
             SELECT count(*) FROM small_pairs JOIN small USING (basket) WHERE item > b
             GROUP BY a, b, item ORDER BY 1 DESC LIMIT 1 OFFSET 99

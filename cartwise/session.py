@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Only short baskets are collected, so a task can hold many before it has to sort instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     # Level-wise jobs run more distinct stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates planning in iterative jobs.

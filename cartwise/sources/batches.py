@@ -8,16 +8,16 @@ into the table's current rows, starting from the latest snapshot.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwise.sources import folders
+from cartwise.sources.sizing import input_bytes
 from cartwise.sources.tables import empty_table, replacing
 
-SNAPSHOT_EVERY = 20
+SNAPSHOT_AFTER = 20
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -68,14 +68,14 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         self._write("changes", batch_id, rows)
-        if len(self.finished(batch_id + 1)) % SNAPSHOT_EVERY == 0:
+        if self._is_snapshot_due():
             self.compact()
 
     def compact(self) -> None:
         """Fold everything so far into a snapshot, so that reading stays cheap."""
-        batches = self.finished()
-        if batches and batches[-1] not in self._numbers("snapshots"):
-            self._write("snapshots", batches[-1], self.read())
+        _, later = self._needed()
+        if later:
+            self._write("snapshots", later[-1], self.read())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was when batch ``before`` began."""
@@ -83,15 +83,26 @@ class BatchTable:
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The rows that `read` folds, with their ``batch``. Narrow these down before folding."""
-        snapshot = self._numbers("snapshots", before)[-1:]
-        later = [n for n in self.finished(before) if not snapshot or n > snapshot[0]]
-        parts = [self._scan("snapshots", snapshot)] if snapshot else []
-        return reduce(DataFrame.unionByName, [*parts, self.changes(later)])
+        snapshot, later = self._needed(before)
+        changes = self.changes(later)
+        return changes.union(self._scan("snapshots", snapshot)) if snapshot else changes
 
     def changes(self, batch_ids: Sequence[int]) -> DataFrame:
         """What the given batches wrote, with their ``batch``."""
         return self._scan("changes", batch_ids)
 
+    def _needed(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the batches that follow it."""
+        snapshot = self._numbers("snapshots", before)[-1:]
+        return snapshot, [n for n in self.finished(before) if not snapshot or n > snapshot[0]]
+
+    def _is_snapshot_due(self) -> bool:
+        """Waiting until the changes outweigh the snapshot keeps all rewriting linear in them."""
+        snapshot, later = self._needed()
+        if len(later) < SNAPSHOT_AFTER:
+            return False
+        return input_bytes(self.changes(later)) >= input_bytes(self._scan("snapshots", snapshot))
+
     def _numbers(self, part: str, before: int | None = None) -> list[int]:
         numbers = folders.finished_numbers(self.spark, f"{self.path}/{part}", "batch")
         return [n for n in numbers if before is None or n < before]

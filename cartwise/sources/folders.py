@@ -16,6 +16,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output that would replace an input, or be read as part of one by the next run."""
+
+    def absolute(path: str) -> str:
+        file_system, location = resolve(spark, path)
+        return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+
+    for path in inputs:
+        outer, inner = sorted([absolute(output), absolute(path)])
+        if inner.startswith(outer):
+            raise ValueError(f"the output {output} overlaps the input {path}")
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.ids import family_number
-from cartwise.functions.itemsets import parse_confidence, parse_itemset
+from cartwise.functions.itemsets import is_itemset, parse_confidence, parse_itemset
 from cartwise.functions.text import is_present, tokens
 
 # The fields of a raw log line, in order.
@@ -34,10 +34,16 @@ def fired_rule_records(lines: DataFrame) -> DataFrame:
     return _with_fields(lines, parts, ("user_id", "antecedent", "superset"))
 
 
+def has_itemsets() -> Column:
+    """Whether both lists of a written rule are well-formed."""
+    return is_itemset("antecedent") & is_itemset("superset")
+
+
 def rule_records(written_rules: DataFrame) -> DataFrame:
-    """Rules with their two lists as itemsets and their confidence as a number."""
+    """Rules with lists as itemsets, where ``has_itemsets``, and the confidence as a number."""
     return written_rules.withColumns(
         {
+            "has_itemsets": has_itemsets(),
             "antecedent": parse_itemset("antecedent"),
             "superset": parse_itemset("superset"),
             "confidence": parse_confidence("confidence"),

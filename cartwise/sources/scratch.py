@@ -59,29 +59,47 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _short_lived_path(spark: SparkSession, label: str) -> Iterator[str]:
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = folders.resolve(spark, path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends.
 
     DataFrames that rest on them must not be used afterwards.
     """
-    folder = scratch_path(spark, "scope")
-    outer = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(outer)
-        file_system, location = folders.resolve(spark, folder)
-        file_system.delete(location, True)
+    with _short_lived_path(spark, "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into an intermediate table."""
-    path = scratch_path(rows.sparkSession)
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into an intermediate table."""
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that is needed only inside the block."""
+    with _short_lived_path(rows.sparkSession, "table") as path:
+        yield _written(rows, path)
+
+
 def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list[Any]]:
     """Like `materialize`, with the values of SQL ``aggregates``, taken during the write."""
     taken, names = Observation(), [f"measure_{n}" for n in range(len(aggregates))]

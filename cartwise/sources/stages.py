@@ -1,7 +1,7 @@
 """Output folders of jobs that can be stopped and started again."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,11 @@ class Stages:
     cannot mistake them for its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, parameters: Mapping[str, Any]):
+    def __init__(self, spark: SparkSession, path: str, **parameters: Any):
         self.spark = spark
         self.path = path
-        note, wanted = f"{path}/_parameters.json", json.dumps(parameters, sort_keys=True)
+        note = f"{path}/_parameters.json"
+        wanted = json.dumps(parameters, sort_keys=True, default=repr)
         found = folders.exists(spark, note) and folders.read_note(spark, note)
         if not found:
             folders.write_note(spark, note, wanted)

@@ -54,7 +54,7 @@ class SessionOffers(FamilyStreamJob):
         baskets = grow_baskets(self.ledger, batch_id, self.family_events(log), F.col("arrived_at"))
         completed = match_rules(baskets, self.rules).select(
             "session_id",
-            F.explode(F.array_except("superset", "antecedent")).alias("family_no"),
+            F.explode("added").alias("family_no"),
             F.col("antecedent_detail").alias("offered_at"),
         )
         key = ["session_id", "family_no"]
@@ -107,7 +107,9 @@ class RuleMonitor(FamilyStreamJob):
         measured = self.counts.read().where(F.col("antecedent_baskets") >= self.min_baskets)
         drift = F.abs(percent("rule_baskets", "antecedent_baskets") - F.col("confidence"))
         weeks = measured.join(self.rules, RULE_KEY).groupBy("week_start")
-        return weeks.agg(F.count("*").alias("measured_rules"), F.sum(drift).alias("total_deviation"))
+        return weeks.agg(
+            F.count("*").alias("measured_rules"), F.sum(drift).alias("total_deviation")
+        )
 
     def _count(self, log: DataFrame, batch_id: int) -> None:
         """A basket counts in the batch that brought the last item it needed."""

@@ -51,12 +51,13 @@ class LogIngest(StreamJob):
         )
         together(
             self.spark,
-            lambda: self.transactions.write(batch_id, self._unseen(records.where(is_good), batch_id)),
+            lambda: self._add_unseen(records.where(is_good), batch_id),
             lambda: self.quarantine.write(batch_id, records.where(~is_good)),
         )
 
-    def _unseen(self, good: DataFrame, batch_id: int) -> DataFrame:
+    def _add_unseen(self, good: DataFrame, batch_id: int) -> None:
         columns = self.transactions.columns
         days = [day for (day,) in good.select("day_no").distinct().collect()]
         stored = self.transactions.read(batch_id).where(F.col("day_no").isin(days))
-        return good.select(*columns).subtract(stored)
+        unseen = good.select(*columns).distinct().join(stored, columns, "left_anti")
+        self.transactions.write(batch_id, unseen)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwise.operators.baskets import Baskets
+from cartwise.operators.baskets import Baskets, as_arrays
 from cartwise.operators.evaluation import pair_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
@@ -66,32 +66,32 @@ class PairRules(FamilyStreamJob):
         counts = self.pair_supports.read(before)
         if not self.long_baskets.finished(before):
             return counts.where(F.col("support") >= needed)
-        sessions = self.long_baskets.read(before).distinct()
+        sessions = self.long_baskets.read(before)
         long = lookup(self.ledger.read(before), sessions, ["session_id"], "left_semi")
         long = materialize(long.select("session_id", "item").distinct())
         return add_long_baskets(counts, long, ["session_id"], [], needed).supports
 
     def _update(self, log: DataFrame, batch_id: int) -> None:
         baskets = grow_baskets(self.ledger, batch_id, self.family_events(log), F.lit(batch_id))
+        has_new_item = F.greatest("left_detail", "right_detail") == batch_id
+        steps = pairs_within(baskets.short, []).where(has_new_item).withColumn("support", F.lit(1))
         if baskets.long is not None:
-            self.long_baskets.write(batch_id, baskets.long.select("session_id").distinct())
+            retracted = pairs_within(self._turn_long(baskets.long, batch_id), [])
+            steps = steps.unionByName(retracted.withColumn("support", F.lit(-1)))
         together(
             self.spark,
             lambda: self.family_supports.write(batch_id, _family_gains(baskets, batch_id)),
-            lambda: self.pair_supports.write(batch_id, _pair_gains(baskets, batch_id)),
+            lambda: self.pair_supports.write(batch_id, self.pair_supports.fold(steps)),
         )
 
+    def _turn_long(self, long: DataFrame, batch_id: int) -> DataFrame:
+        """Record the baskets that this batch makes long, and return them as they were before."""
+        turned = lookup(long, self.long_baskets.read(batch_id), ["session_id"], "left_anti")
+        self.long_baskets.write(batch_id, turned.select("session_id").distinct())
+        return as_arrays(turned.where(F.col("detail") < batch_id), ["session_id"])
+
 
 def _family_gains(baskets: Baskets, batch_id: int) -> DataFrame:
     openings = baskets.items.groupBy("session_id").agg(F.min("detail").alias("detail"))
     new = union_all([baskets.items, openings]).where(F.col("detail") == batch_id)
     return new.groupBy("item").agg(F.count("*").alias("support"))
-
-
-def _pair_gains(baskets: Baskets, batch_id: int) -> DataFrame:
-    has_new_item = F.greatest("left_detail", "right_detail") == batch_id
-    steps = pairs_within(baskets.short, []).where(has_new_item).withColumn("step", F.lit(1))
-    if baskets.long is not None:
-        formerly = Baskets.pack(baskets.long.where(F.col("detail") < batch_id), baskets.keys)
-        steps = steps.unionByName(pairs_within(formerly.short, []).withColumn("step", F.lit(-1)))
-    return steps.groupBy("left", "right").agg(F.sum("step").alias("support"))

@@ -16,12 +16,12 @@ def replay(job: StreamJob, log: DataFrame, order: str, deliveries: int = 3) -> D
 
     The job stops after each delivery and resumes from its saved progress for the next.
     """
-    slices = {uuid.uuid4().hex: rows for rows in consecutive_slices(log, order, deliveries)}
-    waiting = f"{job.path}/replay"
-    writes = (partial(job.write_delivery, rows, f"{waiting}/{name}") for name, rows in slices.items())
-    together(job.spark, *writes)
+    slices = consecutive_slices(log, order, deliveries)
+    names = [uuid.uuid4().hex for _ in slices]
+    waiting = [f"{job.path}/replay/{name}" for name in names]
+    together(job.spark, *(partial(job.write_delivery, *write) for write in zip(slices, waiting)))
     folders.make_folder(job.spark, job.inbox)
-    for name in slices:
-        folders.move(job.spark, f"{waiting}/{name}", f"{job.inbox}/{name}")
+    for name, folder in zip(names, waiting):
+        folders.move(job.spark, folder, f"{job.inbox}/{name}")
         job.catch_up()
     return job.result()

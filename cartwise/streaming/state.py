@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import lookup, sized
 from cartwise.sources import folders
 from cartwise.sources.batches import BatchTable
-from cartwise.sources.scratch import materialize
 
 
 def with_batch_stamp(stream: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def grow_baskets(ledger: BatchTable, batch_id: int, events: DataFrame, since: Co
     for name in ledger.partition_by:
         touched = [value for (value,) in arrived.select(name).distinct().collect()]
         earlier = earlier.where(F.col(name).isin(touched))
-    earlier = lookup(earlier, arrived.select(*keys).distinct(), keys, "left_semi")
+    earlier = sized(lookup(earlier, arrived.select(*keys), keys, "left_semi"))
     return Baskets.pack(earlier.unionByName(arrived), keys)
 
 

@@ -19,6 +19,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 START = datetime(2025, 3, 3)
+DAYS = [0, 1, 4, 9, 55, 56, 63]
 FAMILIES = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 120, 999_999_999_999_999_999]
 BUNDLES = [(0, 1, 2, 3), (1, 11, 13), (4, 5), (0, 6)]
 ODD_IDS = [None, "", " ", "U-1", "u-1 ", 'u-"2', "u,(3)", "#u\\4", "ü-￮", "ü-\U0001f6d2"]
@@ -88,7 +89,7 @@ class AwkwardShop:
     def log(self) -> list[tuple]:
         rows = []
         for number in range(420):
-            user, day, picks = self.user(), self.random.choice([0, 1, 4, 9, 55, 56, 63]), self.picks()
+            user, day, picks = self.user(), self.random.choice(DAYS), self.picks()
             session = "endless" if number % 3 == 0 else self.usually(f"s-{number}", ODD_IDS, 0.03)
             moment = START + timedelta(days=day, hours=self.random.choice([0, 9, 23]))
             for _ in range(self.random.randint(1, 4)):

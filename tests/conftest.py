@@ -33,9 +33,11 @@ def sample_data() -> str:
 def no_broadcast(spark, monkeypatch):
     """Treat every table as too large to broadcast, and let a few rows reveal a hot key."""
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(setting, usual)
 
 
 @pytest.fixture

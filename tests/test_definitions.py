@@ -25,7 +25,8 @@ def check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def outcomes(request, spark) -> dict:
     """The selected comparisons, run side by side because one alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "outcomes" in test.fixturenames]
     with ThreadPoolExecutor(5) as pool:
         return {
             (case["name"], case["data"]): pool.submit(

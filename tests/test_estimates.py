@@ -14,7 +14,9 @@ from tests.comparison import assert_rows, grouped, query
 
 def test_sampled_itemsets_are_close_complete_and_repeatable(spark, sample_data):
     items = query(sample_data, "WITH $session_baskets SELECT item, basket FROM baskets")
-    common = query(sample_data, "WITH RECURSIVE $session_itemsets SELECT itemset, support FROM frequent")
+    common = query(
+        sample_data, "WITH RECURSIVE $session_itemsets SELECT itemset, support FROM frequent"
+    )
     holders = grouped(items)
 
     result = estimates.sampled_frequent_itemsets(spark, sample_data)
@@ -68,8 +70,8 @@ def check_neighbours(result, histories: dict[str, set]) -> float:
         assert reported == similarity(user, neighbour) >= 0.5
         assert suggestions == sorted(histories[neighbour] - histories[user])
     assert len({row.user_id for row in rows}) == len(rows)
-    close = {user for pair in combinations(histories, 2) if similarity(*pair) >= 0.5 for user in pair}
-    return len(rows) / len(close)
+    close_pairs = [pair for pair in combinations(histories, 2) if similarity(*pair) >= 0.5]
+    return len(rows) / len(set().union(*close_pairs))
 
 
 def test_nearly_all_similar_users_are_found(spark, sample_data):

@@ -137,6 +137,13 @@ def test_a_strict_job_fails_before_touching_its_output(run, command):
     assert [path.name for path in Path("out").iterdir()] == ["part-0"]
 
 
+@pytest.mark.parametrize("output", ["shop", "shop/baskets", "shop/baskets/merged"])
+def test_an_output_may_not_overlap_the_input(run, output):
+    write("shop/baskets/part-0", ["d-0,u-1,s,f-1,SALE"])
+    assert "overlaps the input" in run(f"merge-sessions @shop/baskets @{output}", status=1)
+    assert lines_in("shop") == ["d-0,u-1,s,f-1,SALE"]
+
+
 def test_log_ingest_partitions_by_day_and_does_not_double_on_a_rerun(run, spark, tmp_path):
     write("logs/monday.tsv", [*LOG, "d-x\tu-1\ts\tp-1\tSALE"])
     run("ingest-log @logs @log")
@@ -160,7 +167,8 @@ def test_catalog_and_rule_ingest_say_why_they_quarantine(run, spark, tmp_path):
     run("ingest-rules @files @rules")
 
     def reasons(name: str) -> list[str]:
-        return sorted(r.reason for r in spark.read.parquet(f"{tmp_path}/{name}/quarantine").collect())
+        quarantine = spark.read.parquet(f"{tmp_path}/{name}/quarantine")
+        return sorted(row.reason for row in quarantine.collect())
 
     assert reasons("catalog") == ["bad_family", "bad_product", "short"]
     assert reasons("rules") == ["bad_confidence", "bad_list", "not_one_step", "wrong_level"]

@@ -1,15 +1,15 @@
-"""Learned models, judged on data that they did not learn from or against a plain baseline."""
+"""Learned models, measured on data that they did not learn from or against a plain baseline."""
 
 from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from cartwise.learning import segments
+from cartwise.learning.classifier import Classifier
 from cartwise.learning.propensity import purchase_propensity
 from cartwise.learning.recommender import Recommender
 from cartwise.operators.baskets import Baskets
@@ -55,7 +55,8 @@ def test_recommender_beats_popularity_on_later_sales(spark, sample_data):
 
 
 def test_saved_recommender_lists_all_unowned_families_when_there_are_few(spark, tmp_path):
-    rows = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("c", 1), ("d", 3), *(("e", n) for n in (1, 2, 3))]
+    owned = {"a": [1, 2], "b": [1, 2], "c": [1], "d": [3], "e": [1, 2, 3]}
+    rows = [(user, family) for user, families in owned.items() for family in families]
     histories = Baskets.of(spark.createDataFrame(rows, "user_id string, family_no long"), "user_id")
     Recommender.learn(histories, str(tmp_path))
 
@@ -111,6 +112,17 @@ def test_segments_cope_with_more_categories_than_axes(spark, tmp_path):
     assert all(total == pytest.approx(1) for _, total in totals.collect())
 
 
+def test_each_segment_is_mined_on_its_own(spark):
+    sessions = [("a", [1, 2])] * 7 + [("a", [1])] * 7 + [("b", [1, 2])] * 8 + [("c", [1, 3])] * 5
+    rows = [(user, n, family) for n, (user, families) in enumerate(sessions) for family in families]
+    events = spark.createDataFrame([*rows, (None, 0, 3)], ["user_id", "session_id", "family_no"])
+    users = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], ["user_id", "segment"])
+
+    rules = segments.rules_per_segment(events, users).select("segment", "antecedent", "confidence")
+
+    assert_rows(rules, [(0, [1], 50.0), (0, [2], 100.0), (1, [1], 100.0), (1, [2], 100.0)])
+
+
 def test_vectors_of_companions_lie_close(spark, sample_data):
     counts = "WITH $session_baskets, $pair_counts SELECT {} WHERE support >= 7"
     supports = query(sample_data, counts.format("item, support FROM item_counts"))
@@ -165,7 +177,19 @@ def test_propensity_ignores_the_sales_it_predicts(spark, tiny_data, tmp_path):
 
     assert after.where("NOT bought").isEmpty()
     assert_rows(after.drop("bought"), predicted)
-    assert LogisticRegressionModel.load(f"{tmp_path}/regression").numFeatures == 5
+
+
+@pytest.mark.parametrize("label", ["int(id % 10 < 2 + 6 * signal)", "0"])
+def test_a_saved_classifier_predicts_for_unseen_families(spark, tmp_path, label):
+    columns = ["id", "id DIV 200 AS family_no", "id DIV 10 % 2 AS signal"]
+    examples = spark.range(4_000).selectExpr(*columns)
+    Classifier.learn(examples.withColumn("label", F.expr(label)), ["signal"], str(tmp_path))
+
+    unseen = spark.createDataFrame([(-1, 0), (-1, 1)], ["family_no", "signal"])
+    predicted = Classifier.load(spark, str(tmp_path)).predict(unseen).orderBy("signal")
+
+    expected = [0, 0] if label == "0" else [0.2, 0.8]
+    assert [row.probability for row in predicted.collect()] == pytest.approx(expected, abs=0.03)
 
 
 def test_ranker_beats_rule_confidence_on_later_sales(spark, sample_data):

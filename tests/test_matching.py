@@ -57,4 +57,5 @@ def test_deviation_of_a_much_repeated_rule_equals_that_of_all_its_pairs(spark):
     first, second = (spark.createDataFrame(rows, f"{RULES}, confidence double") for rows in sets)
 
     assert confidence_deviation(first, second).first() == (len(gaps), pytest.approx(sum(gaps)))
-    assert confidence_deviation(first.where("antecedent[0] = 0"), second.where("antecedent[0] = 1")).isEmpty()
+    unrelated = first.where("antecedent[0] = 0"), second.where("antecedent[0] = 1")
+    assert confidence_deviation(*unrelated).isEmpty()

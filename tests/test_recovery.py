@@ -83,8 +83,10 @@ def test_the_whole_chain_resumes_after_the_last_finished_stage(shop, tmp_path, m
 
     found = recommend_from_log(*inputs, MinSupport(2), max_k=2)
 
-    assert_rows(found, [("u-1", [1, 2, 3], [3]), ("u-2", [1, 2, 3], []), ("u-3", [1, 2, 3], [1, 2])])
-    assert {file.relative_to(tmp_path).parts[0] for file in finished} == {"baskets", "rules", "histories"}
+    unowned = {"u-1": [3], "u-2": [], "u-3": [1, 2]}
+    assert_rows(found, [(user, [1, 2, 3], new) for user, new in unowned.items()])
+    stages = {file.relative_to(tmp_path).parts[0] for file in finished}
+    assert stages == {"baskets", "rules", "histories"}
     assert all(file.exists() for file in finished)
 
 

@@ -33,7 +33,8 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
 
 def test_hot_keys_are_spread_over_partitions(spark, skewed, no_broadcast, uncoalesced):
     assert dict(hot_keys(skewed, ["key"]).collect()).keys() == {0, None}
-    joined = lookup(skewed, spark.range(101).selectExpr("id AS key", "id AS found"), ["key"], "left")
+    table = spark.range(101).selectExpr("id AS key", "id AS found")
+    joined = lookup(skewed, table, ["key"], "left")
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("found") == 0))
     assert max(load for _, load in loads.collect()) <= 2_600
 

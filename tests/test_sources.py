@@ -62,7 +62,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_the_latest_finished_batch_decides_each_key(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "key int, value string, deleted boolean", latest("key"))
+    schema = "key int, value string, deleted boolean"
+    table = BatchTable(spark, str(tmp_path), schema, latest("key"))
     changes = [
         [(1, "old", False), (2, "old", False), (3, "old", False)],
         [(1, "new", False), (2, None, True)],
@@ -79,7 +80,7 @@ def test_the_latest_finished_batch_decides_each_key(spark, tmp_path):
 
 
 def test_snapshots_and_repeated_batches_leave_totals_unchanged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(batches, "SNAPSHOT_AFTER", 2)
     table = BatchTable(spark, str(tmp_path), "key int, n bigint", combined("key", n=F.sum), ["key"])
     for batch_id in (0, 1, 1, 2, 2):
         table.write(batch_id, spark.createDataFrame([(7, 10**batch_id)], table.schema))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartwise.operators.mining import MinSupport
 from cartwise.operators.rule_sets import distinct_rules, scored_rules
 from cartwise.plans.definitions import sql_definitions
 from cartwise.plans.inputs import Shop
@@ -91,7 +92,7 @@ def test_a_batch_repeated_after_a_crash_neither_loses_nor_doubles(spark, tmp_pat
 
 def test_closed_days_release_their_state_and_refuse_rows(spark, tmp_path, catalog):
     job = DailyFamilySupport(*folders_in(spark, tmp_path), catalog)
-    deliver(job, [event("p-1", "VIEW", after(hours=1)), event("p-1", "VIEW", after(hours=1), day=90)])
+    deliver(job, [event("p-1", "VIEW", after(hours=1), day) for day in (0, 90)])
     deliver(job, [event("p-1", "VIEW", after(hours=60), day=2)])
     too_late = event("p-2", "SALE", after(hours=72))
     deliver(job, [event("p-1", "SALE", after(hours=71, minutes=59)), too_late])
@@ -106,20 +107,14 @@ def test_closed_days_release_their_state_and_refuse_rows(spark, tmp_path, catalo
 
 def test_a_view_of_the_same_instant_may_come_a_batch_later(spark, tmp_path):
     job = ViewToSale(*folders_in(spark, tmp_path))
-    deliver(job, [event("p-2", "VIEW", after(hours=1)), event("p-1,p-2,p-3", "SALE", after(hours=2))])
-    deliver(job, [event("p-1", "RETURN", after(hours=2))])
-    deliver(job, [event("p-1", "VIEW", after(hours=2)), event("p-1", "SALE", after(hours=3, seconds=1))])
+    hour_before, sold, too_long_after = after(hours=1), after(hours=2), after(hours=3, seconds=1)
+    deliver(job, [event("p-2", "VIEW", hour_before), event("p-1,p-2,p-3", "SALE", sold)])
+    deliver(job, [event("p-1", "RETURN", sold)])
+    deliver(job, [event("p-1", "VIEW", sold), event("p-1", "SALE", too_long_after)])
     deliver(job, [event("p-4", "VIEW", after(hours=9))])
 
-    assert_rows(
-        job.result().drop("session_id"),
-        [
-            ("p-1", after(hours=2), after(hours=2)),
-            ("p-2", after(hours=2), after(hours=1)),
-            ("p-3", after(hours=2), None),
-            ("p-1", after(hours=3, seconds=1), None),
-        ],
-    )
+    expected = [("p-1", sold, sold), ("p-2", sold, hour_before), ("p-3", sold, None)]
+    assert_rows(job.result().drop("session_id"), [*expected, ("p-1", too_long_after, None)])
     kept_views = spark.read.parquet(f"{job.path}/kept/*").where("NOT is_sale")
     assert_rows(kept_views.select("product_id"), [("p-4",)])
     with pytest.raises(StreamingQueryException, match="were delivered after"):
@@ -136,6 +131,15 @@ def test_rows_of_one_instant_act_together_across_batches(spark, tmp_path, catalo
     assert_rows(job.result(), [("s", 3, now), ("idle", 2, now), ("idle", 3, now)])
 
 
+def test_pairs_count_once_while_a_basket_turns_long(spark, tmp_path, catalog, long_baskets):
+    job = PairRules(*folders_in(spark, tmp_path), catalog, MinSupport(1))
+    for products in ("p-1,p-2,p-3", "p-1,p-2", "p-4"):
+        deliver(job, [event(products, "VIEW", START), event("p-1,p-2", "VIEW", START, session="t")])
+
+    rules = job.result().where("antecedent = 1")
+    assert_rows(rules, [(1, 2, 2, 100.0), (1, 3, 1, 50.0), (1, 4, 1, 50.0)])
+
+
 def test_bad_lines_are_quarantined_with_their_file(spark, tmp_path):
     job = LogIngest(*folders_in(spark, tmp_path))
     deliver(job, [("d-01\tu\ts\tp-1\tVIEW",), ("junk",)])
