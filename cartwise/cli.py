@@ -5,6 +5,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -23,12 +24,18 @@ def min_support(text: str) -> MinSupport:
 
 
 def run_analysis(spark: SparkSession, name: str, data_dir: str, output_path: str | None) -> None:
-    """Run a ready-made analysis on a folder of tables; show its first rows or save them all."""
-    if output_path:
-        require_apart(spark, output_path, *(table_path(data_dir, table) for table in SCHEMAS))
-        save(analyses()[name](spark, data_dir), output_path)
-    else:
-        analyses()[name](spark, data_dir).show(truncate=60)
+    """Run a ready-made analysis on a folder of tables, and show or save its result.
+
+    Below the output path, ``result`` gets the rows and ``published`` whatever else it writes.
+    """
+    analysis = analyses()[name]
+    if not output_path:
+        analysis(spark, data_dir).show(truncate=60)
+        return
+    require_apart(spark, output_path, *(table_path(data_dir, table) for table in SCHEMAS))
+    if "output" in inspect.signature(analysis).parameters:
+        analysis = partial(analysis, output=f"{output_path}/published")
+    save(analysis(spark, data_dir), f"{output_path}/result")
 
 
 def _summary(function: Callable) -> str:

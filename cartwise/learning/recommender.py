@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import top_per_group, union_all
 from cartwise.operators.joins import lookup, sized
-from cartwise.operators.pairs import both_ways, frequent_pairs
+from cartwise.operators.pairs import CONFIRM_ONLY, both_ways, frequent_pairs
 from cartwise.operators.recommendation import popular_unowned, popularity_ranking
 from cartwise.session import together
 from cartwise.sources.tables import save
@@ -35,7 +35,8 @@ class Recommender:
         """Learn from purchase histories and save the model."""
 
         def neighbours() -> DataFrame:
-            shared = frequent_pairs(histories, MIN_SHARED_BUYERS).supports
+            # That accounts which buy everything own two families says nothing about them.
+            shared = frequent_pairs(histories, MIN_SHARED_BUYERS, CONFIRM_ONLY).supports
             pairs = both_ways(shared.withColumnRenamed("support", "shared"), "item", "family_no")
             closest = top_per_group(pairs, ["item"], [F.desc("shared"), "family_no"], NEIGHBOURS)
             weighted = lookup(sized(closest), histories.supports, ["item"]).selectExpr(

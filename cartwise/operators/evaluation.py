@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cartwise.functions.ratios import percent
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import match_rules
-from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import MinSupport
 from cartwise.operators.pairs import both_ways, count_pairs, frequent_pairs
@@ -74,25 +73,26 @@ def fold_stability(baskets: Baskets, folds: int, min_support: MinSupport) -> Dat
     )
 
 
-def backtest(rules: DataFrame, bought: DataFrame, is_training: Column) -> DataFrame:
-    """Precision and recall of what ``rules`` offer, measured by what users newly ``bought`` later.
-
-    Only users with both an earlier and a new later family count.
-    """
+def split_purchases(bought: DataFrame, is_training: Column) -> tuple[Baskets, DataFrame]:
+    """The earlier histories and the later new families of the users who have both."""
     key = ["user_id", "family_no"]
     families = materialize(bought.groupBy(*key).agg(F.bool_or(is_training).alias("owned")))
     users = families.groupBy("user_id").agg(F.expr("min(owned) < max(owned) AS has_both"))
-    users = materialize(users.where("has_both").drop("has_both"))
-    measured = lookup(families, users, ["user_id"], "left_semi")
-
-    histories = Baskets.of(measured.where("owned"), "user_id")
-    offered = offers(match_rules(histories, rules.select(*RULE_KEY))).select(*key).distinct()
-    targets = measured.where("NOT owned").select(*key, F.lit(True).alias("target"))
-    outcomes = offered.withColumn("offer", F.lit(True)).join(targets, key, "full")
-    totals = union_all([outcomes, users.withColumn("is_user", F.lit(True))]).agg(
-        F.count("is_user").alias("user_count"),
-        F.count("offer").alias("recommended"),
-        F.count("target").alias("targets"),
+    measured = lookup(families, users.where("has_both"), ["user_id"], "left_semi")
+    return Baskets.of(measured.where("owned"), "user_id"), measured.where("NOT owned").select(*key)
+
+
+def backtest(rules: DataFrame, histories: Baskets, targets: DataFrame) -> DataFrame:
+    """Precision and recall of what ``rules`` offer, measured by the families in ``targets``."""
+    offered = offers(match_rules(histories, rules.select(*RULE_KEY))).select(*targets.columns)
+    marked = offered.selectExpr("*", "true AS is_offer").union(targets.selectExpr("*", "false"))
+    outcomes = marked.groupBy(*targets.columns).agg(
+        F.bool_or("is_offer").alias("offer"), (~F.bool_and("is_offer")).alias("target")
+    )
+    totals = outcomes.agg(
+        F.lit(histories.count).cast("bigint").alias("user_count"),
+        F.count_if("offer").alias("recommended"),
+        F.count_if("target").alias("targets"),
         F.count_if(F.col("offer") & F.col("target")).alias("hits"),
     )
     return totals.withColumns(

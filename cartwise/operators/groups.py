@@ -76,7 +76,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     numbered = materialize(ranges.selectExpr("*", *marks))
     ends = numbered.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect()
 
-    offsets, rows_so_far = [0] * shuffle_partitions(rows.sparkSession), 0
+    offsets, rows_so_far = [0] * (max(ends)[0] + 1 if ends else 1), 0
     for number, size, last_serial in sorted(ends):
         rows_so_far += size
         offsets[number] = rows_so_far - last_serial

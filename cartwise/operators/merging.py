@@ -19,7 +19,7 @@ def consecutive_slices(rows: DataFrame, order: str, count: int) -> list[DataFram
     shares = [n / count for n in range(1, count + 1)]
     quantiles = rows.select(F.percentile_approx(order, shares, 100).cast("array<string>"))
     slices, rest = [], rows
-    for cut in (quantiles.first()[0] or [])[:-1]:
+    for cut in (quantiles.first()[0] or [None] * count)[:-1]:
         is_within = F.col(order) <= F.lit(cut).cast(rows.schema[order].dataType)
         slices.append(rest.where(is_within))
         rest = rows.where(~is_within)

@@ -19,6 +19,8 @@ from cartwise.sources.scratch import materialize, materialize_measured
 from cartwise.sources.sizing import fits_broadcast
 
 TILE_ITEMS = 500
+# A ``long_share`` that no item reaches: long baskets then confirm pairs, but never introduce one.
+CONFIRM_ONLY = 2.0
 
 
 class Pairs(NamedTuple):
@@ -33,9 +35,10 @@ class Pairs(NamedTuple):
     occurrences: DataFrame
 
 
-def frequent_pairs(baskets: Baskets, min_support: Column | int) -> Pairs:
+def frequent_pairs(baskets: Baskets, min_support: Column | int, long_share: float = 0) -> Pairs:
     """Pairs in at least ``min_support`` baskets of their scope."""
-    return count_pairs(baskets, baskets.scope, min_support, baskets.common_items(min_support))
+    common = baskets.common_items(min_support)
+    return count_pairs(baskets, baskets.scope, min_support, common, long_share)
 
 
 def count_pairs(
@@ -43,10 +46,13 @@ def count_pairs(
     scope: Sequence[str],
     min_support: Column | int,
     relevant: DataFrame | None = None,
+    long_share: float = 0,
 ) -> Pairs:
     """Count pairs apart for each value of ``scope``, which is any part of the basket keys.
 
-    If the list of ``relevant`` items is small enough to broadcast, others are skipped in pairing.
+    Two arguments name pairs that the caller has no use for, and which may then be left out: those
+    with an item outside ``relevant``, and those found only in long baskets unless both items have
+    at least ``long_share`` of their support there.
     """
     occurrences = pairs_within(baskets.short, baskets.keys)
     if relevant is not None and fits_broadcast(relevant := sized(relevant)):
@@ -56,7 +62,10 @@ def count_pairs(
     counts = occurrences.groupBy(*scope, "left", "right").agg(F.count("*").alias("support"))
     if baskets.long is None:
         return Pairs(counts.where(F.col("support") >= min_support), occurrences)
-    completed = add_long_baskets(counts, baskets.long, baskets.keys, scope, min_support)
+    quotas = None
+    if long_share:
+        quotas = baskets.supports.withColumn("quota", F.floor(F.col("support") * long_share))
+    completed = add_long_baskets(counts, baskets.long, baskets.keys, scope, min_support, quotas)
     return Pairs(completed.supports, occurrences.unionByName(completed.occurrences))
 
 
@@ -83,24 +92,31 @@ def add_long_baskets(
     keys: Sequence[str],
     scope: Sequence[str],
     min_support: Column | int,
+    quotas: DataFrame | None = None,
 ) -> Pairs:
-    """Complete the pair counts of short baskets; the occurrences are those in ``long`` ones."""
+    """Complete the pair counts of short baskets; the occurrences are those in ``long`` ones.
+
+    Long baskets pair only their core items: those that ``min_support`` of them hold, and no fewer
+    than the item's own ``quota``.
+    """
     item_key, pair_key = [*scope, "item"], [*scope, "left", "right"]
     holders = long.groupBy(*item_key).agg(F.count("*").alias("holders"))
+    is_core = F.col("holders") >= min_support
+    if quotas is not None:
+        holders = holders.join(quotas.select(*item_key, "quota"), item_key)
+        is_core &= F.col("holders") >= F.col("quota")
     holders, (core_size, most_holders) = materialize_measured(
-        holders.withColumn("is_core", F.col("holders") >= min_support),
-        "count_if(is_core)",
-        "nvl(max(holders), 0)",
+        holders.withColumn("is_core", is_core), "count_if(is_core)", "nvl(max(holders), 0)"
     )
-    short_counts = sized(short_counts.where(F.col("support") + most_holders >= min_support))
+
+    hopeful = sized(short_counts.where(F.col("support") + most_holders >= min_support))
     for side in ("left", "right"):
-        named = holders.selectExpr(*scope, f"item AS {side}", f"holders AS {side}_holders")
-        short_counts = lookup(short_counts, named, [*scope, side], "left")
-    bounded = short_counts.fillna(0, ["left_holders", "right_holders"])
-    headroom = F.least("left_holders", "right_holders")
-    promising = materialize(bounded.where(F.col("support") + headroom >= min_support))
+        named = [f"item AS {side}", f"holders AS {side}_holders", f"is_core AS {side}_is_core"]
+        hopeful = lookup(hopeful, holders.selectExpr(*scope, *named), [*scope, side], "left")
+    headroom = F.expr("least(nvl(left_holders, 0), nvl(right_holders, 0))")
+    promising = materialize(hopeful.where(F.col("support") + headroom >= min_support))
 
-    doubtful = promising.where((headroom > 0) & (headroom < min_support))
+    doubtful = promising.where((headroom > 0) & F.expr("NOT (left_is_core AND right_is_core)"))
     occurrences = _find_pairs(doubtful, long, keys, scope)
     if core_size > 1:
         core_items = lookup(long, holders.where("is_core"), item_key, "left_semi")

@@ -24,7 +24,9 @@ def _with_item_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
 def similar_pairs(baskets: Baskets, min_support: int, min_similarity: float) -> DataFrame:
     """Pairs whose shared baskets are at least ``min_similarity`` of the baskets with either."""
     share = Fraction(str(min_similarity))
-    pairs = _with_item_supports(sized(frequent_pairs(baskets, min_support).supports), baskets)
+    # Similar items share that much of each one's baskets, so no similar pair is lost here.
+    counted = frequent_pairs(baskets, min_support, long_share=min_similarity).supports
+    pairs = _with_item_supports(sized(counted), baskets)
     shared, either = F.col("support"), F.expr("left_support + right_support - support")
     similar = pairs.where(shared * share.denominator >= either * share.numerator)
     return similar.select("left", "right", "support", (shared / either).alias("similarity"))

@@ -1 +1,5 @@
-"""Ready-made analyses. Each takes a session and a folder of tables and returns a DataFrame."""
+"""Ready-made analyses. Each takes a session and a folder of tables and returns a DataFrame.
+
+Those that also publish files, tables or models take an ``output`` folder, in which a rerun
+replaces or resumes them. Without one they use scratch space, which ends with the application.
+"""

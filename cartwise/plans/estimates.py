@@ -32,12 +32,14 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy.toDF("family_a", "family_b", "estimated_support")
 
 
-def approx_family_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_family_audience(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each family's distinct users per week and overall (week -1), from stored weekly sketches."""
     shop = Shop(spark, data_dir)
     log = dated(shop.log().where(is_present("user_id")))
     events = shop.family_events(log.withColumn("week_no", week_number("day_no")))
-    stored = save(sketches.audience_sketches(events), scratch_path(spark, "audience"))
+    stored = save(sketches.audience_sketches(events), output or scratch_path(spark))
     overall = sketches.merged_audience(stored).withColumn("week_no", F.lit(ALL_WEEKS))
     return sketches.weekly_audience(stored).unionByName(overall)
 

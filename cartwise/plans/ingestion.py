@@ -9,21 +9,23 @@ from cartwise.sources.delimited import RULES
 from cartwise.sources.scratch import scratch_path
 
 
-def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_log_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the outlet's log with its status, and its typed fields if it was loaded."""
     lines = Shop(spark, data_dir).table("log_lines")
-    return ingest.ingest_log_lines(lines, scratch_path(spark, "log"))
+    return ingest.ingest_log_lines(lines, output or scratch_path(spark))
 
 
-def ingest_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_catalog_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The outlet's catalog as product and family numbers, with repeats and conflicts counted."""
     files = Shop(spark, data_dir).line_files("catalog_lines")
-    return ingest.ingest_catalog(spark, files, scratch_path(spark, "catalog"))
+    return ingest.ingest_catalog(spark, files, output or scratch_path(spark))
 
 
-def ingest_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rule_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rule files of all rule sets and levels as one table of checked, distinct rules."""
     files = scratch_path(spark, "rule_files")
     RULES.write(Shop(spark, data_dir).table("stored_rules"), files, ["rule_set", "k"])
-    table = ingest.ingest_rules(spark, files, scratch_path(spark, "rules"))
+    table = ingest.ingest_rules(spark, files, output or scratch_path(spark))
     return table.withColumns({name: as_text(name) for name in ("antecedent", "superset")})

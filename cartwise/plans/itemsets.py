@@ -12,10 +12,10 @@ from cartwise.sources.tables import save
 SWEEP_FACTORS = (1, 2, 4, 8)
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Frequent sets of one to four families with their support, written in one folder per size."""
     found = mining.frequent_itemsets(Shop(spark, data_dir).session_baskets())
-    table = save(found, scratch_path(spark, "itemsets"), ["k"])
+    table = save(found, output or scratch_path(spark), ["k"])
     return table.select("k", as_text("itemset"), "support")
 
 
@@ -25,11 +25,13 @@ def candidate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("k", as_text("itemset"), "support", "shortfall")
 
 
-def mine_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_until_converged(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Frequent sets of any size under falling support, from a run that can resume at any level."""
     shop = Shop(spark, data_dir)
     log, catalog = shop.path("shop_log"), shop.path("product_catalog")
-    found = mine_to_convergence(spark, log, catalog, scratch_path(spark, "levels"))
+    found = mine_to_convergence(spark, log, catalog, output or scratch_path(spark))
     return found.select("k", as_text("itemset"), "support", "threshold")
 
 

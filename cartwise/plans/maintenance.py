@@ -22,10 +22,10 @@ from cartwise.sources.scratch import scratch_path
 EDIT_BATCHES = 3
 
 
-def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The product-to-family table after all catalog edits have been merged in, batch by batch."""
     shop = Shop(spark, data_dir)
-    table = CatalogTable(spark, scratch_path(spark, "catalog"))
+    table = CatalogTable(spark, output or scratch_path(spark))
     table.load(shop.catalog())
     batches = consecutive_slices(shop.table("catalog_changes"), "change_id", EDIT_BATCHES)
     for batch_id, changes in enumerate(batches, start=1):
@@ -33,42 +33,52 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def upsert_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_purchase_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored histories after the log's sales have been merged in, and what each gained."""
     shop = Shop(spark, data_dir)
-    table = HistoryTable(spark, scratch_path(spark, "histories"))
+    table = HistoryTable(spark, output or scratch_path(spark))
     table.load(shop.owned())
     table.merge(1, shop.family_events(purchases(shop.log())))
     return table.read()
 
 
-def upsert_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_session_baskets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Session baskets loaded week by week, with the weeks that created and last changed each."""
     shop = Shop(spark, data_dir)
-    table = WeeklyBasketTable(spark, scratch_path(spark, "baskets"))
+    table = WeeklyBasketTable(spark, output or scratch_path(spark))
     table.load(shop.log(), shop.catalog())
     return table.read()
 
 
-def refresh_baskets_after_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_baskets_after_catalog_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored baskets that catalog edits alter, with the families each gains and loses."""
     shop = Shop(spark, data_dir)
-    table = RefreshableBasketTable(spark, scratch_path(spark, "baskets"))
+    table = RefreshableBasketTable(spark, output or scratch_path(spark))
     table.load(shop.log(), shop.catalog())
     return table.refresh(1, shop.log(), shop.catalog(), shop.table("catalog_changes"))
 
 
-def update_itemsets_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_itemsets_incrementally(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The frequent sets that come, go or stay when later arrivals join the first eight weeks."""
     shop = Shop(spark, data_dir)
-    store = ItemsetStore(spark, scratch_path(spark, "itemsets"))
+    store = ItemsetStore(spark, output or scratch_path(spark))
     is_early = F.col("arrived_at") < day_start(F.lit(TRAINING_DAYS))
     store.apply(0, session_items(shop.log().where(is_early), shop.catalog()))
     store.apply(1, session_items(shop.log().where(~is_early), shop.catalog()))
     return store.changes(1).withColumn("itemset", as_text("itemset"))
 
 
-def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What each user gains and loses when the published offers switch to the candidate rules."""
     shop = Shop(spark, data_dir)
     rules = union_all(
@@ -80,6 +90,6 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def offered_by(rule_set: str) -> DataFrame:
         return offers(match_rules(histories, anchored.where(F.col("rule_set") == rule_set)))
 
-    table = OfferTable(spark, scratch_path(spark, "offers"))
+    table = OfferTable(spark, output or scratch_path(spark))
     table.publish(0, offered_by(BASELINE))
     return table.publish(1, offered_by(CANDIDATE))

@@ -19,27 +19,33 @@ def _written_baskets(spark: SparkSession, path: str) -> DataFrame:
     return TRANSACTIONS.read(spark, path).withColumn("families", tokens("families", ";"))
 
 
-def prepare_family_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_family_baskets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One basket of families per session, from the outlet's raw log and catalog files."""
-    shop, output = Shop(spark, data_dir), scratch_path(spark, "baskets")
+    shop, output = Shop(spark, data_dir), output or scratch_path(spark)
     inputs = [partial(shop.line_files, name) for name in ("catalog_lines", "log_lines")]
     catalog_files, log_files = together(spark, *inputs)
     jobs.prepare_baskets(spark, catalog_files, log_files, output)
     return _written_baskets(spark, output)
 
 
-def merge_session_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_session_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The app's prepared transactions, merged into one basket per session."""
     files = Shop(spark, data_dir).field_files("family_transactions", TRANSACTIONS)
-    output = scratch_path(spark, "sessions")
+    output = output or scratch_path(spark)
     jobs.merge_sessions(spark, files, output)
     return _written_baskets(spark, output)
 
 
-def build_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_purchase_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Everything that each of the app's users has bought."""
     files = Shop(spark, data_dir).field_files("family_transactions", TRANSACTIONS)
-    return jobs.build_histories(spark, files, scratch_path(spark, "histories"))
+    return jobs.build_histories(spark, files, output or scratch_path(spark))
 
 
 def distinct_log_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,11 @@ GUARANTEED_OFFERS = 5
 CHAIN_CONFIDENCE = 80
 
 
-def fire_rules_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def fire_rules_for_users(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each stored history with each stored rule whose whole antecedent it holds."""
-    shop, output = Shop(spark, data_dir), scratch_path(spark, "fired")
+    shop, output = Shop(spark, data_dir), output or scratch_path(spark)
     rule_files, history_files = together(
         spark, shop.rule_files, partial(shop.field_files, "stored_histories", HISTORIES)
     )
@@ -36,24 +38,28 @@ def fire_rules_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bracketed(spark, output, ["user_id", "antecedent", "superset"])
 
 
-def _consolidated(spark: SparkSession, fired_files: str) -> DataFrame:
-    output = scratch_path(spark, "recommendations")
+def _consolidated(spark: SparkSession, fired_files: str, output: str) -> DataFrame:
     jobs.consolidate_recommendations(spark, fired_files, output)
     written = read_bracketed(spark, output, ["user_id", "items"])
     return written.withColumn("items", tokens("items", " "))
 
 
-def consolidate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A campaign's files of fired rules, collapsed into one set of items per user."""
-    return _consolidated(spark, Shop(spark, data_dir).line_files("fired_rule_lines"))
+    files = Shop(spark, data_dir).line_files("fired_rule_lines")
+    return _consolidated(spark, files, output or scratch_path(spark))
 
 
-def recommend_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_from_raw_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The outlet's recommendations, from the five file jobs run in turn on each other's output."""
-    shop = Shop(spark, data_dir)
+    shop, output = Shop(spark, data_dir), output or scratch_path(spark)
     inputs = [partial(shop.line_files, name) for name in ("catalog_lines", "log_lines")]
     baskets, rules, histories, fired = (
-        scratch_path(spark, name) for name in ("baskets", "rules", "histories", "fired")
+        f"{output}/{name}" for name in ("baskets", "rules", "histories", "fired")
     )
     prepare_baskets(spark, *together(spark, *inputs), baskets)
     together(
@@ -62,31 +68,35 @@ def recommend_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(build_histories, spark, baskets, histories),
     )
     jobs.fire_rules(spark, rules, histories, fired)
-    return _consolidated(spark, fired)
+    return _consolidated(spark, fired, f"{output}/recommendations")
 
 
-def recommend_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The whole chain: sessions to rules, sales to histories, and both to recommendations."""
     shop = Shop(spark, data_dir)
     log, catalog = shop.path("shop_log"), shop.path("product_catalog")
-    return jobs.recommend_from_log(spark, log, catalog, scratch_path(spark, "stages"))
+    return jobs.recommend_from_log(spark, log, catalog, output or scratch_path(spark))
 
 
-def recommend_unowned_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_unowned_families(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What the stored rules recommend to each user, less what the user has already bought."""
     shop = Shop(spark, data_dir)
     fired = match_rules(*shop.histories_with(distinct_rules(shop.rules())))
-    return save(recommendation.unowned_families(fired), scratch_path(spark, "recommendations"))
+    return save(recommendation.unowned_families(fired), output or scratch_path(spark))
 
 
-def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's ten best new families by rule confidence, with the antecedent behind each."""
     shop = Shop(spark, data_dir)
     fired = match_rules(*shop.histories_with(scored_rules(shop.rules())))
     ranked = recommendation.top_offers(fired, RANKED_OFFERS).select(
         "user_id", "slot", "family_no", "confidence", "rule_count", as_text("reason")
     )
-    return save(ranked, scratch_path(spark, "ranked"))
+    return save(ranked, output or scratch_path(spark))
 
 
 def recommendations_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

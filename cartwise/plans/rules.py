@@ -27,31 +27,33 @@ def _written_rules(spark: SparkSession, path: str, *scope: str) -> DataFrame:
     return written.select(*scope, "k", "antecedent", "superset", F.col("confidence").cast("double"))
 
 
-def mine_family_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_family_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rules between families, mined from the app's files with each transaction as a basket."""
     files = Shop(spark, data_dir).field_files("family_transactions", TRANSACTIONS)
-    output = scratch_path(spark, "rules")
+    output = output or scratch_path(spark)
     mine_rules(spark, files, output, MAX_K + 1, DEFAULT_SUPPORT, "family")
     return _written_rules(spark, output)
 
 
-def mine_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_product_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rules between products, mined from the outlet's raw log files with one basket per user."""
-    files, output = Shop(spark, data_dir).line_files("log_lines"), scratch_path(spark, "rules")
+    files, output = Shop(spark, data_dir).line_files("log_lines"), output or scratch_path(spark)
     mine_rules(spark, files, output, MAX_K + 1, USER_SUPPORT, "product")
     return _written_rules(spark, output)
 
 
-def mine_session_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_session_product_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rules between the products of a single visit, which need no catalog and no known user."""
-    files, output = Shop(spark, data_dir).line_files("log_lines"), scratch_path(spark, "rules")
+    files, output = Shop(spark, data_dir).line_files("log_lines"), output or scratch_path(spark)
     mine_rules(spark, files, output, MAX_K + 1, DEFAULT_SUPPORT, "session-product")
     return _written_rules(spark, output)
 
 
-def rules_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def rules_by_event_type(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bought-together and viewed-together rules, mined side by side with their own thresholds."""
-    shop, output = Shop(spark, data_dir), scratch_path(spark, "rules")
+    shop, output = Shop(spark, data_dir), output or scratch_path(spark)
     events = shop.family_events(in_sessions(shop.log()).where(is_sale() | is_view()))
     baskets = Baskets.of(events, "session_id", scope="event_type")
     mined = rules.association_rules(frequent_itemsets(baskets), baskets.scope)

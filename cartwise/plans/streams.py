@@ -6,7 +6,6 @@ from cartwise.operators.rule_sets import distinct_rules, scored_rules
 from cartwise.plans.inputs import Shop
 from cartwise.sources.scratch import scratch_path
 from cartwise.streaming.aggregates import DailyFamilySupport, PurchaseHistory, SessionBaskets
-from cartwise.streaming.job import StreamJob
 from cartwise.streaming.live_rules import RuleMonitor, SessionOffers
 from cartwise.streaming.log_ingest import LogIngest
 from cartwise.streaming.pair_rules import PairRules
@@ -14,57 +13,70 @@ from cartwise.streaming.replay import replay
 from cartwise.streaming.view_to_sale import ViewToSale
 
 
-def _new_job(shop: Shop, kind: type[StreamJob], *static_inputs: DataFrame) -> StreamJob:
-    spark = shop.spark
-    return kind(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"), *static_inputs)
+def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
+    """A job's inbox and its own folder."""
+    output = output or scratch_path(spark)
+    return f"{output}/inbox", f"{output}/job"
 
 
-def _backfill(shop: Shop, kind: type[StreamJob], *static_inputs: DataFrame) -> DataFrame:
-    return replay(_new_job(shop, kind, *static_inputs), shop.log(), "arrived_at")
-
-
-def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outlet's transactions, each once, loaded from its log files as they arrive."""
-    shop = Shop(spark, data_dir)
-    return replay(_new_job(shop, LogIngest), shop.table("log_lines"), "line_id")
+    job = LogIngest(spark, *_folders(spark, output))
+    return replay(job, Shop(spark, data_dir).table("log_lines"), "line_id")
 
 
-def stream_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_baskets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Session baskets kept current from the stream, with their first and last arrival."""
     shop = Shop(spark, data_dir)
-    return _backfill(shop, SessionBaskets, shop.catalog())
+    job = SessionBaskets(spark, *_folders(spark, output), shop.catalog())
+    return replay(job, shop.log(), "arrived_at")
 
 
-def stream_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchase_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """When each user first bought each family and in how many sessions, kept from the stream."""
     shop = Shop(spark, data_dir)
-    return _backfill(shop, PurchaseHistory, shop.catalog())
+    job = PurchaseHistory(spark, *_folders(spark, output), shop.catalog())
+    return replay(job, shop.log(), "arrived_at")
 
 
-def stream_daily_family_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_family_support(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each family's sessions per day, refusing rows that come 72 hours after their day began."""
     shop = Shop(spark, data_dir)
-    return _backfill(shop, DailyFamilySupport, shop.catalog())
+    job = DailyFamilySupport(spark, *_folders(spark, output), shop.catalog())
+    return replay(job, shop.log(), "arrived_at")
 
 
-def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair rules read from family and pair supports that every batch updates."""
     shop = Shop(spark, data_dir)
-    return _backfill(shop, PairRules, shop.catalog())
+    job = PairRules(spark, *_folders(spark, output), shop.catalog())
+    return replay(job, shop.log(), "arrived_at")
 
 
-def stream_session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The families offered during each session, at the moment its basket completed a rule."""
     shop = Shop(spark, data_dir)
-    return _backfill(shop, SessionOffers, shop.catalog(), distinct_rules(shop.rules()))
+    rules = distinct_rules(shop.rules())
+    job = SessionOffers(spark, *_folders(spark, output), shop.catalog(), rules)
+    return replay(job, shop.log(), "arrived_at")
 
 
-def stream_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per calendar week, how far live confidences have drifted from the stored rules."""
     shop = Shop(spark, data_dir)
-    return _backfill(shop, RuleMonitor, shop.catalog(), scored_rules(shop.rules()))
+    job = RuleMonitor(spark, *_folders(spark, output), shop.catalog(), scored_rules(shop.rules()))
+    return replay(job, shop.log(), "arrived_at")
 
 
-def stream_view_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_to_sale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each sold product with its last view in the same session during the hour before."""
-    return _backfill(Shop(spark, data_dir), ViewToSale)
+    job = ViewToSale(spark, *_folders(spark, output))
+    return replay(job, Shop(spark, data_dir).log(), "arrived_at")

@@ -23,19 +23,19 @@ def _with_written_lists(rules: DataFrame) -> DataFrame:
     return rules.withColumns({name: as_text(name) for name in rule_sets.RULE_KEY})
 
 
-def validate_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_rule_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The total confidence deviation of the rules that the two stored rule sets share."""
-    shop, output = Shop(spark, data_dir), scratch_path(spark, "deviation")
+    shop, output = Shop(spark, data_dir), output or scratch_path(spark)
     inputs = [partial(shop.rule_files, name) for name in (BASELINE, CANDIDATE)]
     baseline_files, candidate_files = together(spark, *inputs)
     jobs.compare_rule_sets(spark, baseline_files, candidate_files, output)
     return spark.read.parquet(output)
 
 
-def validate_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_on_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How far pair rules mined on four days in five deviate from those of the fifth."""
     shop = Shop(spark, data_dir)
-    return jobs.validate_on_holdout(shop.log(), shop.catalog(), scratch_path(spark, "holdout"))
+    return jobs.validate_on_holdout(shop.log(), shop.catalog(), output or scratch_path(spark))
 
 
 def rule_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,10 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well rules from the first eight weeks predict what users newly buy afterwards."""
     shop = Shop(spark, data_dir)
     log, is_training = dated(shop.log()), F.col("day_no") < TRAINING_DAYS
-    baskets = Baskets.of(shop.family_events(in_sessions(log).where(is_training)), "session_id")
-    rules = association_rules(frequent_itemsets(baskets, falling=False))
-    return evaluation.backtest(rules, shop.family_events(purchases(log)), is_training)
+    training = shop.family_events(in_sessions(log).where(is_training))
+    itemsets, (histories, targets) = together(
+        spark,
+        lambda: frequent_itemsets(Baskets.of(training, "session_id"), falling=False),
+        lambda: evaluation.split_purchases(shop.family_events(purchases(log)), is_training),
+    )
+    return evaluation.backtest(association_rules(itemsets), histories, targets)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 # By default Spark gives each scan task at least this much of a file.
 SMALLEST_SPLIT_BYTES = 4 << 20
+FEWEST_SHARES = 8
 
 
 def _plan(rows: DataFrame):
@@ -28,8 +29,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str, worth_bytes: int = 128 << 10) -> DataFrame:
-    """Deal ``rows`` out to all cores if their files are too small for a scan to occupy half."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if worth_bytes <= input_bytes(rows) <= cores * SMALLEST_SPLIT_BYTES // 2:
-        return rows.repartition(cores, *by)
+    """Deal ``rows`` out to the cores if their files are too small for a scan to occupy half."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if worth_bytes <= size <= cores * SMALLEST_SPLIT_BYTES // 2:
+        return rows.repartition(min(cores, FEWEST_SHARES * size // worth_bytes), *by)
     return rows

@@ -34,17 +34,23 @@ _settings_lock = threading.Lock()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
     with _settings_lock:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+        wanted = {key: spark.conf.get(key, None) or usual for key, usual in STREAM_DEFAULTS.items()}
+        if partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(partitions)
+        former = {key: spark.conf.get(key, None) for key in wanted}
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for key, value in former.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -63,18 +69,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result over everything processed so far."""
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        """Resume from the saved progress: once over what has arrived, or ``every`` "5 minutes"."""
+    def start(
+        self, every: str | None = None, partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Resume from the saved progress: once over what has arrived, or ``every`` "5 minutes".
+
+        The first start fixes for good into how many ``partitions`` any state is divided.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _stream_defaults(self.spark):
+        writers = self.writers()
+        with _query_settings(self.spark, partitions):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/progress/{name}")
-                for name, writer in self.writers().items()
+                for name, writer in writers.items()
             ]
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process what has arrived, then stop."""
-        queries = self.start()
+        queries = self.start(partitions=partitions)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -1,27 +1,40 @@
 """Backfilling a streaming job from a stored log."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cartwise.operators.merging import consecutive_slices
-from cartwise.session import together
+from cartwise.session import shuffle_partitions, together
 from cartwise.sources import folders
+from cartwise.sources.sizing import input_bytes
 from cartwise.streaming.job import StreamJob
 
+LOG_BYTES_PER_PARTITION = 16 << 20
+
 
 def replay(job: StreamJob, log: DataFrame, order: str, deliveries: int = 3) -> DataFrame:
     """Hand all of ``log``, unchanged and by ``order``, to the job, and return its result.
 
-    The job stops after each delivery and resumes from its saved progress for the next.
+    The job stops after each delivery and resumes from its saved progress for the next. An
+    interrupted replay goes on with the first delivery that is not yet in the inbox.
     """
-    slices = consecutive_slices(log, order, deliveries)
-    names = [uuid.uuid4().hex for _ in slices]
-    waiting = [f"{job.path}/replay/{name}" for name in names]
-    together(job.spark, *(partial(job.write_delivery, *write) for write in zip(slices, waiting)))
-    folders.make_folder(job.spark, job.inbox)
-    for name, folder in zip(names, waiting):
-        folders.move(job.spark, folder, f"{job.inbox}/{name}")
-        job.catch_up()
+    spark = job.spark
+    waiting = [f"{job.path}/backfill/{number}" for number in range(deliveries)]
+    delivered = [f"{job.inbox}/backfill-{number}" for number in range(deliveries)]
+    if not folders.exists(spark, delivered[0]):
+        slices = consecutive_slices(log, order, deliveries)
+        together(spark, *(partial(job.write_delivery, *write) for write in zip(slices, waiting)))
+        folders.make_folder(spark, job.inbox)
+    for source, target in zip(waiting, delivered):
+        if not folders.exists(spark, target):
+            folders.move(spark, source, target)
+        job.catch_up(_state_partitions(log))
     return job.result()
+
+
+def _state_partitions(log: DataFrame) -> int:
+    """State is never coalesced, so a small log is spared the upkeep of many idle partitions."""
+    spark = log.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes(log) // LOG_BYTES_PER_PARTITION)
+    return min(needed, shuffle_partitions(spark))

@@ -178,5 +178,6 @@ def test_catalog_and_rule_ingest_say_why_they_quarantine(run, spark, tmp_path):
 def test_analyses_can_be_listed_and_saved(run, spark, tiny_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "session_conflicts: Sessions that" in capsys.readouterr().out
-    run(f"run session_conflicts {tiny_data} @conflicts")
-    assert not spark.read.parquet(f"{tmp_path}/conflicts").isEmpty()
+    run(f"run frequent_itemsets {tiny_data} @itemsets")
+    assert not spark.read.parquet(f"{tmp_path}/itemsets/result").isEmpty()
+    assert len(list(Path("itemsets/published").glob("k=*"))) == 4

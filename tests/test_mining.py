@@ -8,7 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from cartwise.operators.itemset_reports import top_itemsets
 from cartwise.operators.mining import MinSupport, frequent_itemsets
 from cartwise.operators.pairs import frequent_pairs
-from cartwise.operators.partners import top_partners
+from cartwise.operators.partners import similar_pairs, top_partners
 from cartwise.operators.rules import association_rules, confident
 from tests.comparison import assert_rows
 from tests.small_baskets import as_baskets, by_itemset, frequent_sets, random_contents, supports
@@ -90,6 +90,16 @@ def test_a_giant_basket_counts_without_listing_its_pairs(spark):
     )
 
 
+def test_similar_pairs_match_an_exhaustive_count(spark, long_baskets):
+    contents = [*random_contents(seed=7), {*range(5), 15, 16, 17}, {*range(3, 9), 16, 17}, {15}]
+    singles, pairs = supports(contents, 1), supports(contents, 2)
+    rated = [(a, b, n, n / (singles[(a,)] + singles[(b,)] - n)) for (a, b), n in pairs.items()]
+    expected = [row for row in rated if row[2] >= 2 and row[3] >= 0.3]
+
+    assert (16, 17, 3, 1.0) in expected
+    assert_rows(similar_pairs(as_baskets(spark, contents), 2, 0.3), expected)
+
+
 def test_top_partners_match_an_exhaustive_count(spark, long_baskets):
     contents = [*random_contents(seed=6, items=30), set(range(20, 50)), set(range(35, 60))]
     pairs = supports(contents, 2)

@@ -11,6 +11,7 @@ from cartwise.operators.mining import MinSupport
 from cartwise.operators.rule_sets import distinct_rules, scored_rules
 from cartwise.plans.definitions import sql_definitions
 from cartwise.plans.inputs import Shop
+from cartwise.plans.streams import stream_view_to_sale
 from cartwise.sources.tables import SCHEMAS
 from cartwise.streaming.aggregates import DailyFamilySupport, PurchaseHistory, SessionBaskets
 from cartwise.streaming.live_rules import RuleMonitor, SessionOffers
@@ -90,6 +91,25 @@ def test_a_batch_repeated_after_a_crash_neither_loses_nor_doubles(spark, tmp_pat
     assert {name: run.exception() for name, run in runs.items() if run.exception()} == {}
 
 
+def test_an_interrupted_backfill_goes_on_where_it_stopped(spark, tiny_data, tmp_path, monkeypatch):
+    link = ViewToSale._link
+
+    def fail_second_batch(job, log, batch_id):
+        if batch_id == 1:
+            raise OSError("disk full")
+        link(job, log, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(ViewToSale, "_link", fail_second_batch)
+        stream_view_to_sale(spark, tiny_data, str(tmp_path))
+    first_batch = list(tmp_path.glob("job/links/changes/batch=0/part-*"))
+
+    result = stream_view_to_sale(spark, tiny_data, str(tmp_path))
+
+    assert first_batch and all(file.exists() for file in first_batch)
+    assert_matches_sql(result, sql_definitions()["stream_view_to_sale"], tiny_data)
+
+
 def test_closed_days_release_their_state_and_refuse_rows(spark, tmp_path, catalog):
     job = DailyFamilySupport(*folders_in(spark, tmp_path), catalog)
     deliver(job, [event("p-1", "VIEW", after(hours=1), day) for day in (0, 90)])
