@@ -5,6 +5,8 @@ from pyspark.sql import Column, DataFrame
 # By default Spark gives each scan task at least this much of a file.
 SMALLEST_SPLIT_BYTES = 4 << 20
 FEWEST_SHARES = 8
+# A table measured to be this small is broadcast even where estimates are not trusted to decide.
+ALWAYS_BROADCAST_BYTES = 1 << 20
 
 
 def _plan(rows: DataFrame):
@@ -25,7 +27,8 @@ def is_stored(rows: DataFrame) -> bool:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, and the files it is made from, are within the broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return max(_plan(table).stats().sizeInBytes(), input_bytes(table)) <= limit
+    size = max(_plan(table).stats().sizeInBytes(), input_bytes(table))
+    return size <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str, worth_bytes: int = 128 << 10) -> DataFrame:

@@ -8,6 +8,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,7 +29,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-TYPICAL_ROWS = 5_000_000
+TYPICAL_FILES = 64
 
 _settings_lock = threading.Lock()
 
@@ -125,9 +126,11 @@ class FamilyStreamJob(StreamJob):
 
     def family_events(self, log: DataFrame) -> DataFrame:
         """Each product of a stream or batch once per ``family_no``."""
-        typical = None
-        if log.isStreaming:
-            reader = self.spark.read.schema(SCHEMAS["shop_log"])
-            delivered = reader.parquet(self.inbox, recursiveFileLookup=True)
-            typical = product_events(delivered.limit(TYPICAL_ROWS))
+        typical = product_events(self._some_deliveries()) if log.isStreaming else None
         return lookup(product_events(log), self.listings, ["product_id"], typical=typical)
+
+    def _some_deliveries(self) -> DataFrame:
+        """Enough of the inbox to tell which products are bestsellers."""
+        reader = self.spark.read.schema(SCHEMAS["shop_log"])
+        files = reader.parquet(self.inbox, recursiveFileLookup=True).inputFiles()
+        return reader.parquet(*map(unquote, sorted(files)[-TYPICAL_FILES:]))

@@ -4,6 +4,7 @@ import pytest
 
 from cartwise.operators import baskets, joins, pairs
 from cartwise.session import build_session
+from cartwise.sources import sizing
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,7 @@ def sample_data() -> str:
 def no_broadcast(spark, monkeypatch):
     """Treat every table as too large to broadcast, and let a few rows reveal a hot key."""
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(sizing, "ALWAYS_BROADCAST_BYTES", -1)
     setting = "spark.sql.autoBroadcastJoinThreshold"
     usual = spark.conf.get(setting)
     spark.conf.set(setting, "-1")

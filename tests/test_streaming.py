@@ -112,6 +112,8 @@ def test_an_interrupted_backfill_goes_on_where_it_stopped(spark, tiny_data, tmp_
 
 def test_closed_days_release_their_state_and_refuse_rows(spark, tmp_path, catalog):
     job = DailyFamilySupport(*folders_in(spark, tmp_path), catalog)
+    job.catch_up()
+    assert job.result().isEmpty()
     deliver(job, [event("p-1", "VIEW", after(hours=1), day) for day in (0, 90)])
     deliver(job, [event("p-1", "VIEW", after(hours=60), day=2)])
     too_late = event("p-2", "SALE", after(hours=72))
