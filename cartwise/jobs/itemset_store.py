@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.incremental import update_itemsets
 from cartwise.operators.itemset_reports import with_highest_minimum
-from cartwise.operators.merging import stored_for
+from cartwise.operators.joins import lookup
 from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport, frequent_itemsets, relief
 from cartwise.sources import folders
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
+from cartwise.sources.stages import claim_folder
 from cartwise.sources.tables import save
 
 COUNT_SCHEMA = "k int, itemset array<bigint>, old_support bigint, support bigint"
@@ -31,6 +32,7 @@ class ItemsetStore:
         min_support: MinSupport = DEFAULT_SUPPORT,
         max_k: int = MAX_K,
     ):
+        claim_folder(spark, path, min_support=min_support, max_k=max_k)
         self.spark = spark
         self.path = path
         self.min_support = min_support
@@ -42,32 +44,20 @@ class ItemsetStore:
         if batch_id in self._states():
             return
         previous = self._previous(batch_id)
-        if previous is not None:
-            items = materialize(items)
-            stored = stored_for(self.items, items, items.columns, batch_id)
-            items = items.join(stored, items.columns, "left_anti")
-        self.items.write(batch_id, items)
-
-        is_added = (F.col("batch") == batch_id).alias("detail")
-        merged = self.items.versions(batch_id).unionByName(self.items.changes([batch_id]))
-        baskets = Baskets.pack(merged.select("session_id", "item", is_added), ["session_id"])
-        minimum = self.min_support.among(baskets.count)
-        lowest = self._lowest(minimum)
         if previous is None:
-            counts = frequent_itemsets(baskets, MinSupport(lowest), self.max_k, falling=False)
-            counts = counts.withColumn("old_support", F.lit(0).cast("bigint"))
+            baskets, counts = self._mine(batch_id, items)
         else:
-            known, was = self._counts(previous), self._lowest(self._minimum(previous))
-            counts = update_itemsets(known, was, baskets, lowest, self.max_k)
-        folders.write_note(self.spark, f"{self.path}/min_support/{batch_id}", str(minimum))
+            baskets, counts = self._update(batch_id, materialize(items), previous)
+        folders.write_note(self.spark, f"{self.path}/basket_counts/{batch_id}", str(baskets))
         save(counts, self._counts_path(batch_id))
 
     def frequent(self, batch_id: int) -> DataFrame:
         """The frequent itemsets of a state."""
-        minimum = self._minimum(batch_id)
-        counts = self._counts(batch_id).where(F.col("support") >= self._lowest(minimum))
+        baskets = self._basket_count(batch_id)
+        counts = self._counts(batch_id).where(F.col("support") >= self._lowest_threshold(baskets))
         rated = with_highest_minimum(counts.drop("old_support"))
-        return rated.where(F.col("highest_minimum") >= minimum).drop("highest_minimum")
+        is_frequent = F.col("highest_minimum") >= self.min_support.among(baskets)
+        return rated.where(is_frequent).drop("highest_minimum")
 
     def changes(self, batch_id: int) -> DataFrame:
         """The sets that a batch ``added``, ``dropped`` or ``kept``, with both their supports."""
@@ -87,6 +77,26 @@ class ItemsetStore:
             status.otherwise("kept").alias("status"),
         )
 
+    def _mine(self, batch_id: int, items: DataFrame) -> tuple[int, DataFrame]:
+        self.items.write(batch_id, items)
+        baskets = Baskets.pack(self.items.changes([batch_id]), ["session_id"])
+        lowest = MinSupport(self._lowest_threshold(baskets.count))
+        counts = frequent_itemsets(baskets, lowest, self.max_k, falling=False)
+        return baskets.count, counts.selectExpr("*", "0L AS old_support")
+
+    def _update(self, batch_id: int, items: DataFrame, previous: int) -> tuple[int, DataFrame]:
+        stored = self.items.read(batch_id).withColumn("detail", F.lit(False))
+        touched = materialize(lookup(stored, items, ["session_id"], "left_semi"))
+        self.items.write(batch_id, items.join(touched, items.columns, "left_anti"))
+        added = self.items.changes([batch_id]).drop("batch").withColumn("detail", F.lit(True))
+        changed = Baskets.pack(added.unionByName(touched), ["session_id"])
+
+        before = self._basket_count(previous)
+        now = before + changed.count - touched.select("session_id").distinct().count()
+        thresholds = self._lowest_threshold(before), self._lowest_threshold(now)
+        known, all_items = self._counts(previous), added.unionByName(stored)
+        return now, update_itemsets(known, changed, all_items, *thresholds, self.max_k)
+
     def _states(self) -> list[int]:
         return folders.finished_numbers(self.spark, f"{self.path}/itemsets", "batch")
 
@@ -99,8 +109,8 @@ class ItemsetStore:
     def _counts(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(COUNT_SCHEMA).parquet(self._counts_path(batch_id))
 
-    def _minimum(self, batch_id: int) -> int:
-        return int(folders.read_note(self.spark, f"{self.path}/min_support/{batch_id}"))
+    def _basket_count(self, batch_id: int) -> int:
+        return int(folders.read_note(self.spark, f"{self.path}/basket_counts/{batch_id}"))
 
-    def _lowest(self, minimum: int) -> int:
-        return max(1, minimum - relief(self.max_k))
+    def _lowest_threshold(self, baskets: int) -> int:
+        return max(1, self.min_support.among(baskets) - relief(self.max_k))

@@ -5,59 +5,77 @@ counted, in the baskets that changed. Any other set was below the old threshold,
 in enough changed baskets to close the gap; only those few are counted in all baskets.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.containment import match_rules
+from cartwise.operators.containment import anchor_rules, match_rules
 from cartwise.operators.groups import union_all
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import lookup, sized
 from cartwise.operators.mining import Level
-from cartwise.sources.scratch import materialize
+from cartwise.session import together
+from cartwise.sources.scratch import materialize, materialize_counted
 
 
 def update_itemsets(
-    known: DataFrame, old_threshold: int, baskets: Baskets, new_threshold: int, max_k: int
+    known: DataFrame,
+    changed: Baskets,
+    all_items: DataFrame,
+    old_threshold: int,
+    new_threshold: int,
+    max_k: int,
 ) -> DataFrame:
     """``old_support`` and ``support`` of the ``known`` sets and all that reach ``new_threshold``.
 
-    ``known`` must hold every set of up to ``max_k`` items that reached ``old_threshold``. The
-    ``detail`` of an item in ``baskets`` says whether it has been added since.
+    ``known`` must hold every set of up to ``max_k`` items that reached ``old_threshold``.
+    ``all_items`` has a row per item of every basket, and ``changed`` includes each basket that has
+    grown. In both, an item's ``detail`` says whether it has been added.
     """
-    changed = _with_additions(baskets)
-    gains = _count(known, changed).selectExpr("itemset", "support - old_support")
-    carried = known.join(gains.toDF("itemset", "gain"), "itemset", "left").selectExpr(
+    gains = _count(_as_rules(known), changed).selectExpr("itemset", "support - old_support AS gain")
+    carried = known.join(gains, "itemset", "left").selectExpr(
         "k", "itemset", "support AS old_support", "support + nvl(gain, 0) AS support"
     )
     counted = [materialize(carried)]
 
-    gap = max(1, new_threshold - old_threshold + 1)
+    gap, is_frequent = max(1, new_threshold - old_threshold + 1), F.col("support") >= new_threshold
     level = Level.first(changed, gap)
     while True:
-        unknown = materialize(lookup(level.candidates, known, ["itemset"], "left_anti"))
-        is_frequent = (F.col("k") == level.k) & (F.col("support") >= new_threshold)
-        counted.append(materialize(_count(unknown, baskets).where(is_frequent)))
-        frequent = union_all([counted[0], counted[-1]]).where(is_frequent)
-        if level.k == max_k or frequent.isEmpty():
+        newcomers = lookup(level.candidates, known, ["itemset"], "left_anti")
+        newcomers, found = materialize_counted(newcomers)
+        if found:
+            supports = _count_everywhere(newcomers, level.k, all_items, changed.keys)
+            counted.append(materialize(supports.where(is_frequent)))
+        if level.k == max_k:
             return union_all(counted)
-        level = level.extend(frequent, gap)
+        level = level.extend(union_all(counted).where(is_frequent & (F.col("k") == level.k)), gap)
+
+
+def _as_rules(itemsets: DataFrame) -> DataFrame:
+    return anchor_rules(itemsets.selectExpr("itemset AS antecedent", "itemset AS superset"))
+
+
+def _count_everywhere(
+    itemsets: DataFrame, k: int, all_items: DataFrame, keys: tuple[str, ...]
+) -> DataFrame:
+    """One scan of all baskets, from which only the members of ``itemsets`` are shuffled."""
+    members = itemsets.select(F.explode("itemset").alias("item")).distinct()
+    relevant = lookup(all_items, members, ["item"], "left_semi")
+    if k == 1:
+        return _tally(relevant.selectExpr("array(item) AS itemset", "detail AS is_new"))
+    rules, baskets = together(
+        itemsets.sparkSession,
+        lambda: _as_rules(itemsets),
+        lambda: Baskets.pack(sized(relevant), keys),
+    )
+    return _count(rules, baskets)
 
 
-def _with_additions(baskets: Baskets) -> Baskets:
-    """The baskets that have an added item; ``count`` still refers to all."""
-    long = baskets.long
-    if long is not None:
-        grown = long.where("detail").select(*baskets.keys).distinct()
-        long = lookup(long, grown, baskets.keys, "left_semi")
-    return replace(baskets, short=baskets.short.where("array_max(details)"), long=long)
+def _count(rules: DataFrame, baskets: Baskets) -> DataFrame:
+    matches = match_rules(baskets, rules)
+    return _tally(matches.selectExpr("antecedent AS itemset", "antecedent_detail AS is_new"))
 
 
-def _count(itemsets: DataFrame, baskets: Baskets) -> DataFrame:
-    """The baskets that hold each set now, and those that held it before items were added."""
-    as_rules = itemsets.selectExpr("k", "itemset AS antecedent", "itemset AS superset")
-    matches = match_rules(baskets, as_rules)
-    return matches.groupBy("k", F.col("antecedent").alias("itemset")).agg(
-        F.count_if(~F.col("antecedent_detail")).alias("old_support"), F.count("*").alias("support")
+def _tally(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy(F.size("itemset").alias("k"), "itemset").agg(
+        F.count_if(~F.col("is_new")).alias("old_support"), F.count("*").alias("support")
     )

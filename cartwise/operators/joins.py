@@ -29,10 +29,12 @@ def lookup(
     ``how`` is an inner or any left join. Finding the keys to salt takes a pass over ``rows``; where
     that is costly, or impossible as for a stream, give ``typical`` rows with the same hot keys.
     """
-    table = sized(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how, hot_keys(typical or rows, on))
+    if not fits_broadcast(table):
+        only_keys_matter = how in ("left_semi", "left_anti")
+        table = sized(table.select(*on).distinct() if only_keys_matter else table)
+        if not fits_broadcast(table):
+            return _salted_join(rows, table, list(on), how, hot_keys(typical or rows, on))
+    return rows.join(F.broadcast(table), list(on), how)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

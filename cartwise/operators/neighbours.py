@@ -31,7 +31,9 @@ def similar_users(owned: DataFrame, min_families: int, min_similarity: float) ->
     profiles = profiles.where(F.col("size") >= min_families)
     profiles = materialize(profiles.withColumn("serial", F.monotonically_increasing_id()))
 
-    plausible = _plausible(_candidates(profiles), profiles, min_similarity)
+    plausible = materialize(_plausible(_candidates(profiles), profiles, min_similarity))
+    # A huge history seldom has a plausible partner, and then takes no part in the joins by user.
+    items = lookup(items, both_ways(plausible, "user_id", "partner"), ["user_id"], "left_semi")
     similar = _with_similarity(plausible, items).where(F.col("similarity") >= min_similarity)
     options = both_ways(similar, "user_id", "neighbour_id")
     best = top_per_group(options, ["user_id"], [F.desc("similarity"), "neighbour_id"], 1)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 # By default Spark gives each scan task at least this much of a file.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# Into how many tasks an input is cut when it is only just worth spreading.
 FEWEST_SHARES = 8
 # A table measured to be this small is broadcast even where estimates are not trusted to decide.
 ALWAYS_BROADCAST_BYTES = 1 << 20

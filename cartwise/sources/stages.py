@@ -11,23 +11,24 @@ from cartwise.sources import folders
 from cartwise.sources.tables import replacing
 
 
-class Stages:
-    """The named results of one run, each computed only if no earlier attempt finished it.
+def claim_folder(spark: SparkSession, path: str, **parameters: Any) -> None:
+    """Keep a run's parameters with its results, so that no other run takes them for its own."""
+    note = f"{path}/_parameters.json"
+    wanted = json.dumps(parameters, sort_keys=True, default=repr)
+    found = folders.exists(spark, note) and folders.read_note(spark, note)
+    if not found:
+        folders.write_note(spark, note, wanted)
+    elif found != wanted:
+        raise ValueError(f"{path} holds a run with {found}; use another folder for {wanted}")
+
 
-    The run's parameters are kept with the results, so that a later run with other parameters
-    cannot mistake them for its own.
-    """
+class Stages:
+    """The named results of one run, each computed only if no earlier attempt finished it."""
 
     def __init__(self, spark: SparkSession, path: str, **parameters: Any):
+        claim_folder(spark, path, **parameters)
         self.spark = spark
         self.path = path
-        note = f"{path}/_parameters.json"
-        wanted = json.dumps(parameters, sort_keys=True, default=repr)
-        found = folders.exists(spark, note) and folders.read_note(spark, note)
-        if not found:
-            folders.write_note(spark, note, wanted)
-        elif found != wanted:
-            raise ValueError(f"{path} holds a run with {found}; use another folder for {wanted}")
 
     def table(
         self,
