@@ -44,6 +44,9 @@ class ItemsetStore:
         if batch_id in self._states():
             return
         previous = self._previous(batch_id)
+        begun = max(self.items.finished(), default=None)
+        if begun not in (previous, batch_id):
+            raise ValueError(f"batch {batch_id} cannot follow batch {begun}, unfinished or later")
         if previous is None:
             baskets, counts = self._mine(batch_id, items)
         else:

@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.session import together
-from cartwise.sources.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    materialized,
-)
+from cartwise.sources.scratch import materialize, materialized
 from cartwise.sources.sizing import spread_if_small
 
 SHORT_BASKET = 1_000
@@ -29,7 +24,7 @@ MAX_SCOPES = 2_000
 
 @dataclass(frozen=True)
 class Baskets:
-    """``count`` stored baskets, each identified by the columns ``keys``.
+    """Stored baskets, each identified by the columns ``keys``.
 
     ``short`` has one row per basket of at most `SHORT_BASKET` items, with ``items`` ascending.
     ``long`` has one row per ``item`` of all other baskets, and is None if there are none. An item
@@ -42,7 +37,6 @@ class Baskets:
     keys: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None
-    count: int
     scope: tuple[str, ...] = ()
 
     @classmethod
@@ -64,21 +58,19 @@ class Baskets:
     def pack(cls, items: DataFrame, keys: Sequence[str], scope: str | None = None) -> "Baskets":
         """Like `of`, for rows of keys, ``item`` and any ``detail`` that are cheap to read again."""
         keys, scopes = tuple(keys), (scope,) if scope else ()
-        sizes = items.groupBy(*keys).count()
-        oversized, long_count = materialize_counted(sizes.where(f"count > {SHORT_BASKET}"))
+        oversized = materialize(items.groupBy(*keys).count().where(f"count > {SHORT_BASKET}"))
 
-        def store_short(rows: DataFrame) -> tuple[DataFrame, int]:
-            return materialize_counted(as_arrays(spread_if_small(rows, *keys), keys))
+        def store_short(rows: DataFrame) -> DataFrame:
+            return materialize(as_arrays(spread_if_small(rows, *keys), keys))
 
-        if not long_count:
-            short, count = store_short(items)
-            return cls(keys, short, None, count, scopes)
-        (short, count), long = together(
+        if oversized.isEmpty():
+            return cls(keys, store_short(items), None, scopes)
+        short, long = together(
             items.sparkSession,
             lambda: store_short(lookup(items, oversized, keys, "left_anti")),
             lambda: materialize(_each_item_once(lookup(items, oversized, keys, "left_semi"), keys)),
         )
-        return cls(keys, short, long, count + long_count, scopes)
+        return cls(keys, short, long, scopes)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, items: Column, carry: Sequence[str] = ()) -> "Baskets":
@@ -86,13 +78,14 @@ class Baskets:
         keys = (*carry, "row_no")
         arrays = rows.select(*carry, F.sort_array(F.array_distinct(items)).alias("items"))
         arrays = spread_if_small(arrays, *arrays.columns).where("size(items) > 0")
-        numbered = arrays.withColumn("row_no", F.monotonically_increasing_id())
-        arrays, (count, longest) = materialize_measured(numbered, "count(*)", "max(size(items))")
-        if not count or longest <= SHORT_BASKET:
-            return cls(keys, arrays, None, count)
+        arrays = materialize(arrays.withColumn("row_no", F.monotonically_increasing_id()))
         is_short = F.size("items") <= SHORT_BASKET
         long = arrays.where(~is_short).select(*keys, F.explode("items").alias("item"))
-        return cls(keys, arrays.where(is_short), materialize(long), count)
+        return cls(keys, arrays.where(is_short), None if long.isEmpty() else materialize(long))
+
+    @cached_property
+    def count(self) -> int:
+        return self.sizes().count()
 
     @cached_property
     def counts(self) -> dict[Any, int]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import both_ways
-from cartwise.sources.scratch import materialize, materialize_counted, materialize_measured
+from cartwise.sources.scratch import materialize
 
 STEPS_PER_JOB = 7
 LINKS_PER_SLICE = 100_000
@@ -19,16 +19,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     drops the links that this closes (Bögeholz, Brand and Todor, 2020). The graph shrinks by a
     constant factor per pass, so long chains cost no more passes than compact clusters.
     """
-    links, remaining = materialize_counted(links.select("left", "right"))
-    merges = []
-    while remaining:
+    links, merges = materialize(links.select("left", "right")), []
+    while not links.isEmpty():
         ends = links.selectExpr("stack(4, left, right, right, left, left, left, right, right)")
         first = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
         merge = sized(ends.toDF("old", "near").groupBy("old").agg(first.alias("new")))
         merges.append(merge)
         merged = _renamed(_renamed(links, "left", merge), "right", merge).where("left != right")
         ordered = merged.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
-        links, remaining = materialize_counted(ordered.distinct())
+        links = materialize(ordered.distinct())
 
     labelled = nodes.withColumn("label", F.col("node"))
     for merge in merges:
@@ -60,7 +59,8 @@ def page_rank(
     outgoing = arcs.groupBy("node").agg(
         F.sum(weight).alias("total"), F.ceil(F.count("*") / LINKS_PER_SLICE).alias("slices")
     )
-    nodes, (node_count, most_slices) = materialize_measured(outgoing, "count(*)", "max(slices)")
+    nodes = materialize(outgoing)
+    node_count, most_slices = nodes.selectExpr("count(*)", "max(slices)").first()
     flows = _flows(arcs, nodes, weight)
 
     even = 1 / max(1, node_count)
@@ -69,8 +69,8 @@ def page_rank(
     while node_count and movement > tolerance:
         for _ in range(STEPS_PER_JOB):
             scores = _step(scores, flows, most_slices > 1, damping, (1 - damping) * even)
-        largest_move = "max(try_divide(abs(score - before), abs(score)))"
-        scores, (movement,) = materialize_measured(scores, largest_move)
+        scores = materialize(scores)
+        (movement,) = scores.selectExpr("max(try_divide(abs(score - before), abs(score)))").first()
     return scores.select("node", "score")
 
 

@@ -14,7 +14,7 @@ from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup, sized
 from cartwise.operators.mining import Level
 from cartwise.session import together
-from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.sources.scratch import materialize
 
 
 def update_itemsets(
@@ -40,9 +40,8 @@ def update_itemsets(
     gap, is_frequent = max(1, new_threshold - old_threshold + 1), F.col("support") >= new_threshold
     level = Level.first(changed, gap)
     while True:
-        newcomers = lookup(level.candidates, known, ["itemset"], "left_anti")
-        newcomers, found = materialize_counted(newcomers)
-        if found:
+        newcomers = materialize(lookup(level.candidates, known, ["itemset"], "left_anti"))
+        if not newcomers.isEmpty():
             supports = _count_everywhere(newcomers, level.k, all_items, changed.keys)
             counted.append(materialize(supports.where(is_frequent)))
         if level.k == max_k:

@@ -10,7 +10,7 @@ from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import union_all
 from cartwise.operators.mining import Level
 from cartwise.operators.rules import with_support_of
-from cartwise.sources.scratch import materialize_counted
+from cartwise.sources.scratch import materialize
 
 # By which factor the search for the commonest sets lowers its threshold after finding too few.
 DESCENT = 4
@@ -66,8 +66,8 @@ def _levels_with_enough(
     frequent, levels = level.candidates, []
     for _ in range(2, max_k + 1):
         level = level.extend(frequent, threshold)
-        frequent, found = materialize_counted(level.candidates)
-        if found < enough and threshold > 1:
+        frequent = materialize(level.candidates)
+        if threshold > 1 and frequent.count() < enough:
             return None
         levels.append(frequent)
     return levels

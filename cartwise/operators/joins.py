@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.session import shuffle_partitions
-from cartwise.sources.scratch import materialize, materialize_measured
+from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import fits_broadcast, is_stored
 
 HOT_KEY_SAMPLE = 0.02
@@ -42,8 +42,8 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     There are fewer such keys than partitions, whatever the data.
     """
-    counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    counts, (sampled,) = materialize_measured(counts, "nvl(sum(count), 0)")
+    counts = materialize(rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count())
+    (sampled,) = counts.selectExpr("nvl(sum(count), 0)").first()
     fair_share = max(1, sampled / shuffle_partitions(rows.sparkSession))
     salts = F.ceil(F.col("count") / fair_share).cast("int")
     return counts.select(*on, salts.alias("_salts")).where("_salts > 1")

@@ -7,7 +7,7 @@ and always for long baskets, the sets of a basket that share a prefix are regrou
 members form a smaller basket, whose pairs are the next level.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -18,7 +18,8 @@ from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import Pairs, add_long_baskets
-from cartwise.sources.scratch import materialize, materialize_counted, materialized
+from cartwise.session import together
+from cartwise.sources.scratch import materialize, materialized
 from cartwise.sources.sizing import fits_broadcast
 
 MAX_K = 4
@@ -183,20 +184,15 @@ def frequent_itemsets(
     """
     if max_k is not None and max_k < 1:
         raise ValueError("max_k must be at least 1")
-    return union_all(_frequent_levels(baskets, min_support.per_scope(baskets), max_k, falling))
-
-
-def _frequent_levels(
-    baskets: Baskets, minimum: Column, max_k: int | None, falling: bool
-) -> Iterator[DataFrame]:
+    minimum, _ = together(
+        baskets.short.sparkSession, lambda: min_support.per_scope(baskets), lambda: baskets.supports
+    )
     level = Level.first(baskets, minimum)
-    frequent, found = level.candidates, not level.candidates.isEmpty()
-    yield frequent
-    while found and level.k != max_k:
-        k = level.k + 1
-        level = level.extend(frequent, level_threshold(minimum, k, falling))
-        frequent, found = materialize_counted(level.candidates)
-        yield frequent
+    found = [level.candidates]
+    while level.k != max_k and not found[-1].isEmpty():
+        level = level.extend(found[-1], level_threshold(minimum, level.k + 1, falling))
+        found.append(materialize(level.candidates))
+    return union_all(found)
 
 
 def candidate_itemsets(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets, as_arrays
 from cartwise.operators.joins import lookup, sized
 from cartwise.session import shuffle_partitions
-from cartwise.sources.scratch import materialize, materialize_measured
+from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import fits_broadcast
 
 TILE_ITEMS = 500
@@ -105,9 +105,9 @@ def add_long_baskets(
     if quotas is not None:
         holders = holders.join(quotas.select(*item_key, "quota"), item_key)
         is_core &= F.col("holders") >= F.col("quota")
-    holders, (core_size, most_holders) = materialize_measured(
-        holders.withColumn("is_core", is_core), "count_if(is_core)", "nvl(max(holders), 0)"
-    )
+    holders = materialize(holders.withColumn("is_core", is_core))
+    extent = holders.selectExpr("count_if(is_core)", "nvl(max(holders), 0)")
+    core_size, most_holders = extent.first()
 
     hopeful = sized(short_counts.where(F.col("support") + most_holders >= min_support))
     for side in ("left", "right"):

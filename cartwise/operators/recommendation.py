@@ -22,7 +22,7 @@ from cartwise.operators.groups import (
 )
 from cartwise.operators.joins import lookup
 from cartwise.session import together
-from cartwise.sources.scratch import materialize, materialize_measured
+from cartwise.sources.scratch import materialize
 
 
 def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -> DataFrame:
@@ -137,10 +137,9 @@ def chained_offers(owned: DataFrame, rules: DataFrame) -> DataFrame:
     holdings, anchored = together(
         owned.sparkSession, lambda: materialize(initial), lambda: anchor_rules(rules)
     )
-    gains, found = [], True
-    while found:
-        grown = _chain_once(holdings, anchored)
-        holdings, (found,) = materialize_measured(grown, "count_if(is_new)")
+    gains = []
+    while not (gains and gains[-1].isEmpty()):
+        holdings = materialize(_chain_once(holdings, anchored))
         gains.append(holdings.where("is_new").withColumn("round_no", F.lit(len(gains) + 1)))
     return union_all(gains).selectExpr("user_id", "item AS family_no", "round_no")
 

@@ -8,7 +8,7 @@ from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import MAX_K, MinSupport
 from cartwise.operators.pairs import count_pairs
-from cartwise.sources.scratch import materialize, materialize_counted
+from cartwise.sources.scratch import materialize
 
 
 def frequent_sequences(bought: DataFrame, min_support: MinSupport, max_k: int = MAX_K) -> DataFrame:
@@ -31,10 +31,10 @@ def frequent_sequences(bought: DataFrame, min_support: MinSupport, max_k: int =
         groups = Baskets.pack(followers, ["user_id", "prefix"])
         extended = _extend(followers, count_pairs(groups, ["prefix"], needed).occurrences)
         counts = extended.groupBy("prefix", "item").agg(F.count("*").alias("support"))
-        frequent, found = materialize_counted(counts.where(F.col("support") >= needed))
+        frequent = materialize(counts.where(F.col("support") >= needed))
         sequence = F.array_append("prefix", F.col("item")).alias("family_sequence")
         levels.append(frequent.select(F.lit(k).alias("k"), sequence, "support"))
-        if not found:
+        if k == max_k or frequent.isEmpty():
             break
         followers = lookup(extended, frequent, ["prefix", "item"], "left_semi")
     return union_all(levels)

@@ -71,8 +71,9 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces the whole output, so that no partition of an earlier run survives."""
+    """A writer that replaces the whole output and marks it finished, whatever the session says."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 

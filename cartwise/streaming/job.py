@@ -18,7 +18,7 @@ from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import product_events
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize, scratch_scope
-from cartwise.sources.tables import SCHEMAS
+from cartwise.sources.tables import SCHEMAS, replacing
 
 # Used for a job's queries unless the session says otherwise. State can outgrow the heap, and
 # whatever state has expired is released by the next batch that has rows.
@@ -102,7 +102,7 @@ class StreamJob(ABC):
     @staticmethod
     def write_delivery(rows: DataFrame, path: str) -> None:
         """Write rows in the form that `arrivals` reads."""
-        rows.write.parquet(path)
+        replacing(rows).parquet(path)
 
     def table(self, name: str, schema: str, **layout) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/{name}", schema, **layout)

@@ -176,3 +176,7 @@ def test_updated_itemsets_equal_mining_everything_afresh(spark, tmp_path):
     assert by_itemset(store.frequent(2)) == frequent_sets(contents, [10, 9])
     assert {row.status for row in store.changes(1).collect()} >= {"added", "kept"}
     assert store.changes(2).where("status != 'kept' OR old_support != new_support").isEmpty()
+
+    store.items.write(3, later)
+    with pytest.raises(ValueError, match="cannot follow batch 3"):
+        store.apply(4, later)
