@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from cartwise.session import shuffle_partitions
 from cartwise.sources.scratch import materialize
@@ -12,6 +13,14 @@ from cartwise.sources.sizing import fits_broadcast, is_stored
 HOT_KEY_SAMPLE = 0.02
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def sized(table: DataFrame) -> DataFrame:
     """The table with a size that can be trusted: known to be small, or else written down."""
     return table if is_stored(table) or fits_broadcast(table) else materialize(table)
@@ -53,15 +62,17 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
     """Spread each hot key's rows over its salts, and copy its table rows to all of them."""
-    salts = F.coalesce("_salts", F.lit(1))
+    key, count, salt = (unused_name(name, rows, table) for name in ("_key", "_salts", "_salt"))
+    salts = F.coalesce(count, F.lit(1))
     # As a struct, a hot null key finds its salts like any other.
-    hot = F.broadcast(hot.select(F.struct(*on).alias("_key"), "_salts"))
+    hot = F.broadcast(hot.select(F.struct(*on).alias(key), F.col("_salts").alias(count)))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.struct(*on)).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key, F.struct(*on)).join(hot, key, "left")
+        return marked.withColumn(salt, value).drop(key, count)
 
-    # Salting by input partition also separates identical rows, and a retried task repeats it.
-    spread = salted(rows, F.spark_partition_id() % salts)
+    # Its values part the rows of one input partition, and its partition parts identical rows.
+    plain = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).cast("int"))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*on, salt], how).drop(salt)

@@ -52,6 +52,11 @@ def _application_folder(spark: SparkSession) -> str:
         return _application_folders[key]
 
 
+def application_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing else uses, and that lasts as long as the application."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A path that nothing else uses."""
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
