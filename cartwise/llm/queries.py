@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import bpe, quality, simhash
+from cartwise.llm import bpe, decontamination, quality, secret_scan, simhash, toxicity, warc
+from cartwise.llm.html_extraction import extract_main_text
+from cartwise.llm.lexicon import Lexicon
+from cartwise.llm.surrogates import pseudonymize
 from cartwise.llm.tables import read_table
 from cartwise.llm.token_counts import WordPieces, count_tokens
 from cartwise.llm.vocabularies import tokenizer_file
-from cartwise.sources.scratch import materialize
+from cartwise.sources.scratch import materialize, scratch_path
 
 PIECE_VOCABULARY = "byte_bpe_50k.json"
 BPE_VOCABULARY = "word_bpe_49k.json"
+SURROGATE_KEY_SETTING = "spark.cartwise.surrogate.secret"
+# Anyone can read this key, so it serves only for trials.
+TRIAL_SURROGATE_KEY = "cartwise trial key"
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -20,6 +26,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_tokens", "n_words", "n_unknown")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template and furniture."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the cutoffs certified for its language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
@@ -30,6 +42,43 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_cutoffs(measured, cutoffs).select("doc_id", *counts, *verdict, "risk_bound")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the pages with each payload stored once, and describe the records as they read back."""
+    crawl, output = scratch_path(spark, "crawl"), output or scratch_path(spark, "archives")
+    warc.write_pages(read_table(spark, data_dir, "pages"), crawl)
+    warc.deduplicate(spark, crawl, output)
+    records = warc.resolve_revisits(warc.read_records(spark, output))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it stands or with other values."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_leaks(docs.select("doc_id"), leaks)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the fixed patterns' finds."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.scan_secrets(docs, secret_scan.train_tagger(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", parts)
+
+    fixed = ("assign", "access", "hex")
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
+        F.sha2(written(of_kinds(*fixed)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -52,3 +101,28 @@ def round_trip_digests() -> list[Column]:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
+
+
+def _held_out() -> Column:
+    """The third of the documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
+    """The toxicity lexicon learned from the labelled ``docs`` that are not held out."""
+    return toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, training_lexicon(spark, docs, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "n_hits")
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    rewritten = pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    n_replaced = F.size("replacements").cast("long").alias("n_replaced")
+    return rewritten.select("doc_id", "text", n_replaced)
