@@ -11,6 +11,8 @@ from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import fits_broadcast, is_stored
 
 HOT_KEY_SAMPLE = 0.02
+# A Bloom filter is a table of at most 2^22 words of 64 bits, so it can always be broadcast.
+FILTER_WORD_BITS = 22
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
@@ -32,20 +34,42 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     typical: DataFrame | None = None,
+    min_salts: int = 1,
 ) -> DataFrame:
     """Join many ``rows`` to ``table``: by broadcast if it measures small, else with salted keys.
 
     ``how`` is an inner or any left join. Finding the keys to salt takes a pass over ``rows``; where
     that is costly, or impossible as for a stream, give ``typical`` rows with the same hot keys.
+    Where even those are lacking, ``min_salts`` spreads every key.
     """
     if not fits_broadcast(table):
         only_keys_matter = how in ("left_semi", "left_anti")
         table = sized(table.select(*on).distinct() if only_keys_matter else table)
         if not fits_broadcast(table):
-            return _salted_join(rows, table, list(on), how, hot_keys(typical or rows, on))
+            return _salted_join(rows, table, list(on), how, hot_keys(typical or rows, on), min_salts)
     return rows.join(F.broadcast(table), list(on), how)
 
 
+def probably_among(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every one of the ``rows`` whose key is ``known``, and few others, without shuffling them."""
+    word, bits = (unused_name(name, rows) for name in ("_word", "_bits"))
+    hashed = f"xxhash64({', '.join(on)})"
+    place = F.expr(f"shiftrightunsigned({hashed}, {64 - FILTER_WORD_BITS})").alias(word)
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {6 * n} & 63))" for n in range(4)))
+    bloom = materialize(known.groupBy(place).agg(F.bit_or(own_bits).alias(bits)))
+    probed = rows.select("*", place).join(F.broadcast(bloom), word)
+    return probed.where(F.col(bits).bitwiseAND(own_bits) == own_bits).drop(word, bits)
+
+
+def few_among(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi-join that keeps few of the ``rows``, and shuffles hardly more than those."""
+    if not fits_broadcast(known):
+        known = sized(known.select(*on).distinct())
+    if not fits_broadcast(known):
+        rows = materialize(probably_among(rows, known, on))
+    return lookup(rows, known, on, "left_semi")
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys that would fill more than one shuffle partition, with how many (``_salts``).
 
@@ -59,11 +83,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame, min_salts: int
 ) -> DataFrame:
     """Spread each hot key's rows over its salts, and copy its table rows to all of them."""
     key, count, salt = (unused_name(name, rows, table) for name in ("_key", "_salts", "_salt"))
-    salts = F.coalesce(count, F.lit(1))
+    salts = F.greatest(count, F.lit(min_salts))
     # As a struct, a hot null key finds its salts like any other.
     hot = F.broadcast(hot.select(F.struct(*on).alias(key), F.col("_salts").alias(count)))
 

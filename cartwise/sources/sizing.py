@@ -8,6 +8,8 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 FEWEST_SHARES = 8
 # A table measured to be this small is broadcast even where estimates are not trusted to decide.
 ALWAYS_BROADCAST_BYTES = 1 << 20
+# Sizes are those of compressed files. As a hash table in memory, this much can take ten times more.
+NEVER_BROADCAST_BYTES = 24 << 20
 
 
 def _plan(rows: DataFrame):
@@ -29,7 +31,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, and the files it is made from, are within the broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = max(_plan(table).stats().sizeInBytes(), input_bytes(table))
-    return size <= max(limit, ALWAYS_BROADCAST_BYTES)
+    return size <= max(min(limit, NEVER_BROADCAST_BYTES), ALWAYS_BROADCAST_BYTES)
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str, worth_bytes: int = 128 << 10) -> DataFrame:

@@ -21,13 +21,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_data(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep all shuffle partitions, as a large input would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.fixture
