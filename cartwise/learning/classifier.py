@@ -16,6 +16,7 @@ from cartwise.sources.tables import save
 
 # How many examples' worth of the overall rate is mixed into each family's own.
 SMOOTHING = 20
+RESOLUTION = 0.02
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,14 @@ class Classifier:
     intercept: float
 
     @classmethod
-    def learn(cls, examples: DataFrame, features: Sequence[str], model_path: str) -> "Classifier":
-        """Fit the model and save it."""
+    def learn(
+        cls,
+        examples: DataFrame,
+        features: Sequence[str],
+        model_path: str,
+        resolution: float = RESOLUTION,
+    ) -> "Classifier":
+        """Fit the model to all examples, with features rounded to ``resolution``, and save it."""
         tallies = examples.groupBy("family_no").agg(
             F.sum("label").alias("hits"), F.count("*").alias("tries")
         )
@@ -45,7 +52,8 @@ class Classifier:
             # An example must not see its own label in its family's odds.
             others = {"hits": F.col("hits") - F.col("label"), "tries": F.col("tries") - 1}
             tallied = lookup(examples, tallies, ["family_no"]).withColumns(others)
-            weights, intercept = _fit(_with_odds(tallied, prior), [*features, "family_odds"])
+            inputs = [*features, "family_odds"]
+            weights, intercept = _fit(_with_odds(tallied, prior), inputs, resolution)
 
         parameters = {"prior": prior, "weights": weights, "intercept": intercept}
         folders.write_note(examples.sparkSession, f"{model_path}/fit.json", json.dumps(parameters))
@@ -69,9 +77,9 @@ def _with_odds(tallied: DataFrame, prior: float) -> DataFrame:
     return tallied.withColumn("family_odds", F.log(hits / (tries - hits)))
 
 
-def _fit(examples: DataFrame, inputs: list[str]) -> tuple[dict[str, float], float]:
+def _fit(examples: DataFrame, inputs: list[str], step: float) -> tuple[dict[str, float], float]:
     """Examples that look alike train as one weighted row, so the optimizer's passes stay small."""
-    alike = examples.groupBy("label", *(F.expr(f"rint({x} * 50) / 50 AS {x}") for x in inputs))
+    alike = examples.groupBy("label", *((F.rint(F.col(x) / step) * step).alias(x) for x in inputs))
     training = materialize(alike.count()).withColumn("features", array_to_vector(F.array(*inputs)))
     model = LogisticRegression(maxIter=20, tol=1e-4, regParam=1e-4, weightCol="count").fit(training)
     return dict(zip(inputs, model.coefficients.toArray().tolist())), model.intercept

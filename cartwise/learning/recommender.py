@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import top_per_group, union_all
-from cartwise.operators.joins import lookup, sized
-from cartwise.operators.pairs import CONFIRM_ONLY, both_ways, frequent_pairs
+from cartwise.operators.joins import lookup
+from cartwise.operators.partners import top_partners
 from cartwise.operators.recommendation import popular_unowned, popularity_ranking
 from cartwise.session import together
 from cartwise.sources.tables import save
@@ -31,16 +31,23 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def learn(cls, histories: Baskets, model_path: str) -> "Recommender":
-        """Learn from purchase histories and save the model."""
+    def learn(
+        cls,
+        histories: Baskets,
+        model_path: str,
+        neighbours_each: int = NEIGHBOURS,
+        min_shared_buyers: int = MIN_SHARED_BUYERS,
+    ) -> "Recommender":
+        """Learn from all purchase histories, however long, and save the model.
+
+        A family votes for the ``neighbours_each`` families that share the most buyers with it, but
+        not for those with fewer than ``min_shared_buyers``.
+        """
 
         def neighbours() -> DataFrame:
-            # That accounts which buy everything own two families says nothing about them.
-            shared = frequent_pairs(histories, MIN_SHARED_BUYERS, CONFIRM_ONLY).supports
-            pairs = both_ways(shared.withColumnRenamed("support", "shared"), "item", "family_no")
-            closest = top_per_group(pairs, ["item"], [F.desc("shared"), "family_no"], NEIGHBOURS)
-            weighted = lookup(sized(closest), histories.supports, ["item"]).selectExpr(
-                "item", "family_no", f"shared / (support + {SHRINKAGE}) AS weight"
+            closest = top_partners(histories, neighbours_each)
+            weighted = closest.where(F.col("shared_baskets") >= min_shared_buyers).selectExpr(
+                "item", "partner AS family_no", f"shared_baskets / (support + {SHRINKAGE}) AS weight"
             )
             return save(weighted, f"{model_path}/neighbours")
 

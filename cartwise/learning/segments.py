@@ -1,24 +1,19 @@
 """Clustering users by the mix of categories they browse and buy."""
 
-import json
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.groups import sorted_list, with_position
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import frequent_itemsets
 from cartwise.operators.rules import association_rules
 from cartwise.session import together
-from cartwise.sources import folders
-from cartwise.sources.scratch import materialize
+from cartwise.sources.scratch import materialize, scratch_path
 from cartwise.sources.tables import empty_table, save
 
-# The commonest categories get an axis each; any beyond them share as many axes again by hash.
-OWN_AXES = 32
-
 
 def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFrame:
     """Each user's ``segment`` and squared ``distance`` from the segment's mean profile.
@@ -29,16 +24,15 @@ def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFram
     products = events.select("user_id", "product_id", "category").distinct()
     counts = products.groupBy("user_id", "category").agg(F.count("*").alias("products"))
     counts = materialize(counts)
-    by_use = counts.groupBy("category").count().orderBy(F.desc("count"), "category")
-    named = [row.category for row in by_use.limit(OWN_AXES).collect()]
-    if not named:
+    axes = with_position(counts.select("category").distinct(), ["category"])
+    axes = save(axes.selectExpr("category", "int(position - 1) AS axis"), f"{model_path}/axes")
+    if axes.isEmpty():
         return empty_table(events.sparkSession, "user_id string, segment int, distance double")
 
-    profiles = materialize(_profiles(counts, named))
+    profiles = _profiles(counts, axes)
     # The block solver fails when there are fewer distinct profiles than segments.
     k_means = KMeans(k=segments, seed=7, maxIter=15, tol=1e-2, solver="row")
     model = k_means.setPredictionCol("segment").fit(profiles)
-    folders.write_note(events.sparkSession, f"{model_path}/axes.json", json.dumps(named))
     users, _ = together(
         events.sparkSession,
         lambda: materialize(model.transform(profiles).drop("features")),
@@ -54,14 +48,17 @@ def rules_per_segment(events: DataFrame, users: DataFrame) -> DataFrame:
     return association_rules(frequent_itemsets(baskets), baskets.scope)
 
 
-def _profiles(counts: DataFrame, named: list[str]) -> DataFrame:
-    width = len(named) if len(named) < OWN_AXES else 2 * OWN_AXES
-    own_axis = F.nullif(F.array_position(F.lit(named), F.col("category")), F.lit(0)) - 1
-    axis = F.coalesce(own_axis, OWN_AXES + F.pmod(F.xxhash64("category"), F.lit(OWN_AXES)))
-    shares = ", ".join(f"sum(if(axis = {n}, products, 0)) / sum(products)" for n in range(width))
-    features = array_to_vector(F.expr(f"array({shares})"))
-    users = counts.withColumn("axis", axis).groupBy("user_id")
-    return users.agg(F.sum("products").alias("total"), features.alias("features"))
+def _profiles(counts: DataFrame, axes: DataFrame) -> DataFrame:
+    """Sparse vectors with an axis per category. SQL cannot build them, but Parquet can read them."""
+    users = lookup(counts, axes, ["category"]).groupBy("user_id").agg(
+        F.sum("products").alias("total"), sorted_list(F.struct("axis", "products")).alias("used")
+    )
+    sparse = f"""struct(0Y AS type, {axes.count()} AS size, used.axis AS indices,
+                        transform(used.products, n -> n / total) AS values) AS features"""
+    path = scratch_path(counts.sparkSession, "profiles")
+    users.selectExpr("user_id", "total", sparse).write.parquet(path)
+    schema = users.drop("used").schema.add("features", VectorUDT())
+    return counts.sparkSession.read.schema(schema).parquet(path)
 
 
 def _with_distances(users: DataFrame, counts: DataFrame, means_path: str) -> DataFrame:

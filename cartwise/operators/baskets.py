@@ -5,21 +5,18 @@ measured before they are gathered, and only the short ones become arrays.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
-from cartwise.session import together
-from cartwise.sources.scratch import materialize, materialized
-from cartwise.sources.sizing import spread_if_small
+from cartwise.sources.scratch import materialize
+from cartwise.sources.sizing import is_stored, spread_if_small
 
 SHORT_BASKET = 1_000
-MAX_SCOPES = 2_000
 
 
 @dataclass(frozen=True)
@@ -30,8 +27,7 @@ class Baskets:
     ``long`` has one row per ``item`` of all other baskets, and is None if there are none. An item
     may carry a ``detail``, such as when it was added; short baskets list these in ``details``.
 
-    ``scope`` names at most one of the keys, a label with few values such as a week or an event
-    type. Baskets of different scopes are counted apart.
+    ``scope`` names those of the keys, such as a week or a store, whose values are counted apart.
     """
 
     keys: tuple[str, ...]
@@ -51,26 +47,31 @@ class Baskets:
         """Gather ``rows``, which may repeat; a repeated item keeps its smallest ``detail``."""
         keys = [scope, key] if scope else [key]
         details = [f"{detail} AS detail"] if detail else []
-        with materialized(rows.selectExpr(*keys, f"{item} AS item", *details)) as items:
-            return cls.pack(items, keys, scope)
+        return cls.pack(rows.selectExpr(*keys, f"{item} AS item", *details), keys, scope)
 
     @classmethod
     def pack(cls, items: DataFrame, keys: Sequence[str], scope: str | None = None) -> "Baskets":
-        """Like `of`, for rows of keys, ``item`` and any ``detail`` that are cheap to read again."""
-        keys, scopes = tuple(keys), (scope,) if scope else ()
-        oversized = materialize(items.groupBy(*keys).count().where(f"count > {SHORT_BASKET}"))
-
-        def store_short(rows: DataFrame) -> DataFrame:
-            return materialize(as_arrays(spread_if_small(rows, *keys), keys))
+        """Like `of`, for rows of keys, ``item`` and any ``detail``."""
+        return cls.of_blocks(materialize(as_blocks(items, keys)), keys, scope)
 
-        if oversized.isEmpty():
-            return cls(keys, store_short(items), None, scopes)
-        short, long = together(
-            items.sparkSession,
-            lambda: store_short(lookup(items, oversized, keys, "left_anti")),
-            lambda: materialize(_each_item_once(lookup(items, oversized, keys, "left_semi"), keys)),
-        )
-        return cls(keys, short, long, scopes)
+    @classmethod
+    def of_blocks(
+        cls, blocks: DataFrame, keys: Sequence[str], scope: str | None = None
+    ) -> "Baskets":
+        """The baskets in a stored result of `as_blocks`. Only distinct items make a basket long."""
+        keys, scopes = tuple(keys), (scope,) if scope else ()
+        short, cut = blocks.where("block IS NULL").drop("block"), blocks.where("block IS NOT NULL")
+        if cut.isEmpty():
+            return cls(keys, short, None, scopes)
+        sizes = cut.groupBy(*keys).agg((F.sum(F.size("items")) > SHORT_BASKET).alias("is_long"))
+        any_long, all_long = sizes.selectExpr("bool_or(is_long)", "bool_and(is_long)").first()
+        items = _unfolded(cut, keys)
+        if all_long:
+            return cls(keys, short, items, scopes)
+        measured = lookup(items, materialize(sizes), keys)
+        mended = materialize(as_arrays(measured.where("NOT is_long"), keys))
+        long = materialize(measured.where("is_long").drop("is_long")) if any_long else None
+        return cls(keys, short.unionByName(mended), long, scopes)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, items: Column, carry: Sequence[str] = ()) -> "Baskets":
@@ -88,21 +89,14 @@ class Baskets:
         return self.sizes().count()
 
     @cached_property
-    def counts(self) -> dict[Any, int]:
-        """The number of baskets per value of the scope."""
-        counted = self.sizes().groupBy(*self.scope).count().limit(MAX_SCOPES + 1).collect()
-        if len(counted) > MAX_SCOPES:
-            raise ValueError(f"{self.scope} has over {MAX_SCOPES} values, too many for a scope")
-        return dict(counted)
+    def scopes(self) -> DataFrame:
+        """The ``count`` of baskets in each scope."""
+        return materialize(self.sizes().groupBy(*self.scope).count())
 
     @cached_property
     def items(self) -> DataFrame:
         """One row per basket and ``item``, with its ``detail`` if it has one."""
-        if "details" in self.short.columns:
-            unfolded = self.short.selectExpr("*", "posexplode(items) AS (i, item)")
-            unfolded = unfolded.selectExpr(*self.keys, "item", "details[i] AS detail")
-        else:
-            unfolded = self.short.selectExpr(*self.keys, "explode(items) AS item")
+        unfolded = _unfolded(self.short, self.keys)
         return unfolded if self.long is None else unfolded.unionByName(self.long)
 
     @cached_property
@@ -119,11 +113,39 @@ class Baskets:
         sizes = self.short.selectExpr(*self.keys, "bigint(size(items)) AS size")
         return sizes if self.long is None else sizes.union(self.long.groupBy(*self.keys).count())
 
+    def labelled(self, labels: DataFrame) -> "Baskets":
+        """The same baskets, with the columns that ``labels`` has per scope as part of the scope."""
+        added = tuple(name for name in labels.columns if name not in self.scope)
+        short, long = (part and lookup(part, labels, self.scope) for part in (self.short, self.long))
+        return Baskets((*added, *self.keys), short, long, (*added, *self.scope))
 
-def _each_item_once(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if "detail" not in items.columns:
-        return items.select(*keys, "item").distinct()
-    return items.groupBy(*keys, "item").agg(F.min("detail").alias("detail"))
+    def keeping(self, items: DataFrame) -> "Baskets":
+        """The baskets with only the given ``items`` of each scope, measured and stored afresh."""
+        kept = lookup(self.items, items, [*self.scope, "item"], "left_semi")
+        return replace(Baskets.pack(kept, self.keys), scope=self.scope)
+
+
+def _unfolded(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if "details" not in arrays.columns:
+        return arrays.selectExpr(*keys, "explode(items) AS item")
+    numbered = arrays.selectExpr("*", "posexplode(items) AS (i, item)")
+    return numbered.selectExpr(*keys, "item", "details[i] AS detail")
+
+
+def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather each basket's distinct items, which are read twice but shuffled only once.
+
+    A first pass counts rows. A basket with many is cut by item into numbered ``block`` rows, and all
+    others become one row without a number.
+    """
+    counts = items.groupBy(*keys).agg(F.ceil(F.count("*") / SHORT_BASKET).alias("blocks"))
+    crowded = materialize(counts.where("blocks > 1"))
+    if is_stored(items):
+        items = spread_if_small(items, *keys)
+    if crowded.isEmpty():
+        return as_arrays(items, keys).withColumn("block", F.lit(None).cast("bigint"))
+    cut = lookup(items, crowded, keys, "left")
+    return as_arrays(cut.withColumn("block", F.pmod(F.xxhash64("item"), "blocks")), [*keys, "block"])
 
 
 def as_arrays(items: DataFrame, keys: Sequence[str]) -> DataFrame:

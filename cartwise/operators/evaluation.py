@@ -35,11 +35,11 @@ def holdout_deviation(training: DataFrame, holdout: DataFrame) -> DataFrame:
 def rule_trends(baskets: Baskets, min_support: MinSupport) -> DataFrame:
     """Pair rules per period (the baskets' numeric scope), next to those of the period before."""
     (period,) = baskets.scope
-    pairs = materialize(frequent_pairs(baskets, min_support.per_scope(baskets)).supports)
+    pairs = materialize(frequent_pairs(*min_support.applied_to(baskets)).supports)
     key = [period, "antecedent", "consequent"]
     rules = pair_rules(pairs, baskets.supports, baskets.scope).select(*key, "confidence")
     previous = rules.withColumn(period, F.col(period) + 1).toDF(*key, "previous_confidence")
-    previous = previous.where(F.col(period).isin(list(baskets.counts)))
+    previous = lookup(previous, baskets.scopes, [period], "left_semi")
     return rules.join(previous, key, "full")
 
 
@@ -49,7 +49,8 @@ def fold_stability(baskets: Baskets, folds: int, min_support: MinSupport) -> Dat
     Everything is counted once per fold; a training count is the total less the held-out fold.
     """
     (fold,) = baskets.scope
-    needed = [min_support.among(baskets.count - baskets.counts.get(n, 0)) for n in range(folds)]
+    fold_sizes = dict(baskets.scopes.where(F.col(fold).between(0, folds - 1)).collect())
+    needed = [min_support.among(baskets.count - fold_sizes.get(n, 0)) for n in range(folds)]
 
     def by_fold(weight: Column, name: str) -> list[Column]:
         parts = [F.sum(F.when(F.col(fold) == n, weight).otherwise(0)) for n in range(folds)]

@@ -5,16 +5,19 @@ and grows them in one of two ways. While the frequent sets are few enough to bro
 basket extends each of its sets by its later items, and only counts are ever shuffled. Otherwise,
 and always for long baskets, the sets of a basket that share a prefix are regrouped; their last
 members form a smaller basket, whose pairs are the next level.
+
+Long baskets that are too few to make a set frequent by themselves are not searched at all. Each item
+has a bit for each of them, and a set is in those whose bits all its members share.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import Pairs, add_long_baskets
@@ -23,6 +26,9 @@ from cartwise.sources.scratch import materialize, materialized
 from cartwise.sources.sizing import fits_broadcast
 
 MAX_K = 4
+# Baskets are stored again without their infrequent items if those make up this share of all items.
+WORTH_TRIMMING = 0.25
+MASK_BITS = 64
 
 
 @dataclass(frozen=True)
@@ -40,15 +46,18 @@ class MinSupport:
         share = -(-baskets // self.one_in) if self.one_in else 0
         return max(1, self.floor, share)
 
-    def per_scope(self, baskets: Baskets) -> Column:
-        """The minimum as an expression over the scope column, if there is one."""
-        if not (baskets.scope and baskets.counts):
-            return F.lit(self.among(baskets.count))
-        entries = ((scope, self.among(count)) for scope, count in baskets.counts.items())
-        return F.create_map(*map(F.lit, chain.from_iterable(entries)))[F.col(*baskets.scope)]
+    def applied_to(self, baskets: Baskets) -> tuple[Baskets, Column]:
+        """The minimum as an expression. Baskets with a scope get it as the column ``minimum``."""
+        if not baskets.scope:
+            return baskets, F.lit(self.among(baskets.count))
+        share = f"(count + {self.one_in - 1}) DIV {self.one_in}" if self.one_in else "0"
+        minimum = f"greatest({self.among(0)}, {share}) AS minimum"
+        return baskets.labelled(baskets.scopes.selectExpr(*baskets.scope, minimum)), F.col("minimum")
 
 
 DEFAULT_SUPPORT = MinSupport(floor=7, one_in=5_000)
+# Users make fewer and denser baskets than sessions do, so they need a larger share.
+USER_SUPPORT = MinSupport(floor=7, one_in=500)
 
 
 def relief(k: int) -> int:
@@ -119,11 +128,22 @@ class Level:
 
     @classmethod
     def first(cls, baskets: Baskets, threshold: Column | int) -> "Level":
-        (member,) = _members(1)
         counts = baskets.supports.where(F.col("support") >= threshold)
-        candidates = _as_itemsets(counts.withColumnRenamed("item", member), baskets.scope, 1)
-        loose = baskets.long and baskets.long.selectExpr(*baskets.keys, f"item AS {member}")
-        return cls(baskets, 1, candidates, _start_walks(baskets.short, member), loose)
+        singles = counts.withColumnRenamed("item", *_members(1))
+        return cls.resume(baskets, 1, _as_itemsets(singles, baskets.scope, 1))
+
+    @classmethod
+    def resume(cls, baskets: Baskets, k: int, frequent: DataFrame) -> "Level":
+        """A level whose ``frequent`` sets are known already, and only have to be found again."""
+        if k == 1:
+            (member,) = _members(1)
+            loose = baskets.long and baskets.long.selectExpr(*baskets.keys, f"item AS {member}")
+            return cls(baskets, 1, frequent, _start_walks(baskets.short, member), loose)
+        found = match_rules(baskets, frequent.selectExpr("itemset antecedent", "itemset superset"))
+        members = (f"antecedent[{i}] AS {member}" for i, member in enumerate(_members(k)))
+        loose = found.selectExpr(*baskets.keys, *members)
+        no_walks = loose.selectExpr("*", "array(member_1) AS items", "0 AS position").limit(0)
+        return cls(baskets, k, frequent, no_walks, loose)
 
     def extend(self, frequent: DataFrame, threshold: Column | int) -> "Level":
         """The next level, grown from those of this one's sets that are ``frequent``."""
@@ -170,6 +190,47 @@ class Level:
         return Pairs(*(part.withColumnsRenamed({"left": tip, "right": added}) for part in pairs))
 
 
+@dataclass(frozen=True)
+class _FewBaskets:
+    """A ``count`` of baskets, as each ``item`` with a ``mask`` of those that hold it."""
+
+    count: int = 0
+    masks: DataFrame | None = None
+
+    @classmethod
+    def split_off(cls, baskets: Baskets, fewer_than: int) -> tuple[Baskets, "_FewBaskets"]:
+        """The short and the long baskets, or all and none if the long ones are too many."""
+        if baskets.long is None or baskets.scope:
+            return baskets, cls()
+        key = F.struct(*baskets.keys)
+        names = baskets.long.select(F.to_json(key)).distinct().take(MASK_BITS + 1)
+        if len(names) >= min(fewer_than, MASK_BITS + 1):
+            return baskets, cls()
+        bit = F.array_position(F.lit([name for (name,) in names]), F.to_json(key)) - 1
+        held = baskets.long.withColumn("bit", bit).groupBy("item")
+        masks = sized(held.agg(F.expr("bit_or(shiftleft(1L, int(bit))) AS mask")))
+        return replace(baskets, long=None), cls(len(names), masks)
+
+    def counted_in(self, level: Level) -> DataFrame:
+        """The level's candidates, with these baskets added to their support."""
+        if self.masks is None:
+            return level.candidates
+        sets = level.candidates.withColumn("shared", F.lit(-1))
+        for position in range(level.k):
+            member = sets.withColumn("item", F.col("itemset")[position])
+            met = lookup(member, self.masks, ["item"], "left")
+            sets = met.selectExpr("k", "itemset", "support", "shared & nvl(mask, 0) AS shared")
+        return sets.selectExpr("k", "itemset", "support + bit_count(shared) AS support")
+
+
+def _trimmed(baskets: Baskets, minimum: Column) -> Baskets:
+    """The baskets without infrequent items, if that spares the search enough to pay for a pass."""
+    infrequent = F.sum(F.when(F.col("support") < minimum, F.col("support"))) / F.sum("support")
+    if (baskets.supports.select(infrequent).first()[0] or 0) < WORTH_TRIMMING:
+        return baskets
+    return baskets.keeping(baskets.common_items(minimum))
+
+
 def frequent_itemsets(
     baskets: Baskets,
     min_support: MinSupport = DEFAULT_SUPPORT,
@@ -184,15 +245,21 @@ def frequent_itemsets(
     """
     if max_k is not None and max_k < 1:
         raise ValueError("max_k must be at least 1")
-    minimum, _ = together(
-        baskets.short.sparkSession, lambda: min_support.per_scope(baskets), lambda: baskets.supports
-    )
-    level = Level.first(baskets, minimum)
-    found = [level.candidates]
+    if not baskets.scope:
+        together(baskets.short.sparkSession, lambda: baskets.count, lambda: baskets.supports)
+    baskets, minimum = min_support.applied_to(baskets)
+    found = [Level.first(baskets, minimum).candidates]
+
+    lowest = min_support.among(0 if baskets.scope else baskets.count)
+    if falling:
+        lowest = lowest - relief(max_k) if max_k else 1
+    searched, few = _FewBaskets.split_off(_trimmed(baskets, minimum), fewer_than=lowest)
+    level = Level.resume(searched, 1, found[0])
     while level.k != max_k and not found[-1].isEmpty():
-        level = level.extend(found[-1], level_threshold(minimum, level.k + 1, falling))
-        found.append(materialize(level.candidates))
-    return union_all(found)
+        threshold = level_threshold(minimum, level.k + 1, falling)
+        level = level.extend(found[-1], threshold - few.count)
+        found.append(materialize(few.counted_in(level).where(F.col("support") >= threshold)))
+    return union_all(found).drop("minimum")
 
 
 def candidate_itemsets(
@@ -204,7 +271,7 @@ def candidate_itemsets(
     """
     if max_k < 3:
         raise ValueError("max_k must be at least 3")
-    minimum = min_support.per_scope(baskets)
+    baskets, minimum = min_support.applied_to(baskets)
     level = Level.first(baskets, minimum)
     level = level.extend(level.candidates, level_threshold(minimum, 2))
     frequent, levels = materialize(level.candidates), []
@@ -213,4 +280,4 @@ def candidate_itemsets(
         shortfall = F.greatest(F.lit(0), level_threshold(minimum, k) - F.col("support"))
         levels.append(materialize(level.candidates.withColumn("shortfall", shortfall)))
         frequent = levels[-1].where("shortfall = 0")
-    return union_all(levels)
+    return union_all(levels).drop("minimum")

@@ -19,8 +19,6 @@ from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import fits_broadcast
 
 TILE_ITEMS = 500
-# A ``long_share`` that no item reaches: long baskets then confirm pairs, but never introduce one.
-CONFIRM_ONLY = 2.0
 
 
 class Pairs(NamedTuple):
@@ -35,10 +33,9 @@ class Pairs(NamedTuple):
     occurrences: DataFrame
 
 
-def frequent_pairs(baskets: Baskets, min_support: Column | int, long_share: float = 0) -> Pairs:
+def frequent_pairs(baskets: Baskets, min_support: Column | int) -> Pairs:
     """Pairs in at least ``min_support`` baskets of their scope."""
-    common = baskets.common_items(min_support)
-    return count_pairs(baskets, baskets.scope, min_support, common, long_share)
+    return count_pairs(baskets, baskets.scope, min_support, baskets.common_items(min_support))
 
 
 def count_pairs(
@@ -46,13 +43,10 @@ def count_pairs(
     scope: Sequence[str],
     min_support: Column | int,
     relevant: DataFrame | None = None,
-    long_share: float = 0,
 ) -> Pairs:
     """Count pairs apart for each value of ``scope``, which is any part of the basket keys.
 
-    Two arguments name pairs that the caller has no use for, and which may then be left out: those
-    with an item outside ``relevant``, and those found only in long baskets unless both items have
-    at least ``long_share`` of their support there.
+    Pairs with an item outside ``relevant`` are of no use to the caller, and may be left out.
     """
     occurrences = pairs_within(baskets.short, baskets.keys)
     if relevant is not None and fits_broadcast(relevant := sized(relevant)):
@@ -62,10 +56,7 @@ def count_pairs(
     counts = occurrences.groupBy(*scope, "left", "right").agg(F.count("*").alias("support"))
     if baskets.long is None:
         return Pairs(counts.where(F.col("support") >= min_support), occurrences)
-    quotas = None
-    if long_share:
-        quotas = baskets.supports.withColumn("quota", F.floor(F.col("support") * long_share))
-    completed = add_long_baskets(counts, baskets.long, baskets.keys, scope, min_support, quotas)
+    completed = add_long_baskets(counts, baskets.long, baskets.keys, scope, min_support)
     return Pairs(completed.supports, occurrences.unionByName(completed.occurrences))
 
 
@@ -80,6 +71,14 @@ def pairs_within(short: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.select(*keys, "left", "right", *details)
 
 
+def new_pairs_within(short: DataFrame, new_detail: Column | int) -> DataFrame:
+    """The pairs of each short basket that hold an item with ``new_detail``. No others are formed."""
+    members = short.select("*", F.posexplode("items").alias("i", "one"))
+    new = members.where(F.expr("details[i]") == new_detail)
+    pairs = new.select("*", F.posexplode("items").alias("j", "other"))
+    return _in_order(pairs.where((F.expr("details[j]") != new_detail) | F.expr("i < j")), [])
+
+
 def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
     """Each pair twice, once with either item as ``source`` and the other as ``target``."""
     ways = F.expr("stack(2, left, right, right, left)").alias(source, target)
@@ -92,20 +91,14 @@ def add_long_baskets(
     keys: Sequence[str],
     scope: Sequence[str],
     min_support: Column | int,
-    quotas: DataFrame | None = None,
 ) -> Pairs:
     """Complete the pair counts of short baskets; the occurrences are those in ``long`` ones.
 
-    Long baskets pair only their core items: those that ``min_support`` of them hold, and no fewer
-    than the item's own ``quota``.
+    Long baskets pair only their core items: those that ``min_support`` of them hold.
     """
     item_key, pair_key = [*scope, "item"], [*scope, "left", "right"]
     holders = long.groupBy(*item_key).agg(F.count("*").alias("holders"))
-    is_core = F.col("holders") >= min_support
-    if quotas is not None:
-        holders = holders.join(quotas.select(*item_key, "quota"), item_key)
-        is_core &= F.col("holders") >= F.col("quota")
-    holders = materialize(holders.withColumn("is_core", is_core))
+    holders = materialize(holders.withColumn("is_core", F.col("holders") >= min_support))
     extent = holders.selectExpr("count_if(is_core)", "nvl(max(holders), 0)")
     core_size, most_holders = extent.first()
 

@@ -7,29 +7,66 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ratios import percent
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.containment import match_rules
 from cartwise.operators.groups import top_per_group, union_all
 from cartwise.operators.joins import lookup, sized
-from cartwise.operators.pairs import both_ways, frequent_pairs, pairs_within, tiled_pairs
+from cartwise.operators.pairs import both_ways, count_pairs, pairs_within, tiled_pairs
 from cartwise.sources.scratch import materialize
 
+# Where long baskets stand in the order by size.
+LONGEST = 2**31 - 1
 
-def _with_item_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add ``left_support`` and ``right_support``."""
-    for side in ("left", "right"):
-        named = baskets.supports.withColumnsRenamed({"item": side, "support": f"{side}_support"})
-        pairs = lookup(pairs, named, [*baskets.scope, side])
-    return pairs
+
+def prefix_pairs(baskets: Baskets, min_support: int, share: Fraction) -> DataFrame:
+    """The pairs that may be similar, with their items' supports and the ``most`` they can share.
+
+    An item shares at least ``share`` of its baskets with a similar one, so the two meet even if each
+    ignores just under that many: its largest, where nearly all pairs arise. This is the prefix
+    filter of Chaudhuri, Ganti and Kaushik (2006), with baskets ordered by size.
+    """
+    keys, part, whole = baskets.keys, share.numerator, share.denominator
+    members = baskets.short.selectExpr(*keys, "size(items) AS size", "explode(items) AS item")
+    if baskets.long is not None:
+        members = union_all([members, baskets.long.withColumn("size", F.lit(LONGEST))])
+
+    histogram = members.groupBy("item", "size").count().selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY item) AS support",
+        "sum(count) OVER (PARTITION BY item ORDER BY size DESC) - count AS ignored",
+    )
+    few_enough = f"ignored < {min_support} OR ignored * {whole} < support * {part}"
+    options = histogram.where(f"support >= {min_support} AND ({few_enough})").groupBy("item")
+    cuts = materialize(options.agg(F.expr("min(struct(size, support, ignored)) AS detail")))
+    kept = lookup(members.select(*keys, "item", "size"), cuts, ["item"]).where("size <= detail.size")
+
+    met = count_pairs(Baskets.pack(kept, keys), [], min_support=1).occurrences.selectExpr(
+        "left",
+        "right",
+        "left_detail.support AS left_support",
+        "right_detail.support AS right_support",
+        "greatest(left_detail.ignored, right_detail.ignored) AS ignored",
+    )
+    supports = "left_support, right_support"
+    comparable = met.where(f"least({supports}) * {whole} >= greatest({supports}) * {part}")
+    pairs = comparable.groupBy("left", "right", "left_support", "right_support")
+    return pairs.agg(F.expr("count(*) + max(ignored) AS most"))
 
 
 def similar_pairs(baskets: Baskets, min_support: int, min_similarity: float) -> DataFrame:
     """Pairs whose shared baskets are at least ``min_similarity`` of the baskets with either."""
     share = Fraction(str(min_similarity))
-    # Similar items share that much of each one's baskets, so no similar pair is lost here.
-    counted = frequent_pairs(baskets, min_support, long_share=min_similarity).supports
-    pairs = _with_item_supports(sized(counted), baskets)
-    shared, either = F.col("support"), F.expr("left_support + right_support - support")
-    similar = pairs.where(shared * share.denominator >= either * share.numerator)
-    return similar.select("left", "right", "support", (shared / either).alias("similarity"))
+
+    def is_enough(shared: str) -> str:
+        either = f"left_support + right_support - {shared}"
+        is_similar = f"{shared} * {share.denominator} >= ({either}) * {share.numerator}"
+        return f"{shared} >= {min_support} AND {is_similar}"
+
+    suspects = materialize(prefix_pairs(baskets, min_support, share).where(is_enough("most")))
+    pair = F.array("left", "right")
+    found = match_rules(baskets, suspects.withColumns({"antecedent": pair, "superset": pair}))
+    counted = found.groupBy(*suspects.columns).agg(F.count("*").alias("support"))
+    similarity = "support / (left_support + right_support - support) AS similarity"
+    return counted.where(is_enough("support")).selectExpr("left", "right", "support", similarity)
 
 
 def top_partners(baskets: Baskets, limit: int) -> DataFrame:

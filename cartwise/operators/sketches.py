@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import MinSupport, frequent_itemsets
-from cartwise.operators.pairs import frequent_pairs
+from cartwise.operators.pairs import add_long_baskets, pairs_within, tiled_pairs
 from cartwise.session import together
 from cartwise.sources.scratch import materialize
 
@@ -35,23 +35,35 @@ def merged_audience(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_pairs(baskets: Baskets, one_in: int) -> DataFrame:
-    """The pairs that make up at least one in ``one_in`` of all pair occurrences.
-
-    A first pass hashes pairs into a fixed number of counters (Park, Chen and Yu, 1995). A heavy
-    pair needs a heavy counter, of which there are at most ``one_in``, and a second pass counts only
-    the pairs behind those. The supports are therefore exact.
-    """
+    """The pairs that make up at least one in ``one_in`` of all pair occurrences, counted exactly."""
     total = baskets.sizes().selectExpr("sum(CAST(size AS decimal(18, 0)) * (size - 1))").first()[0]
     needed = max(1, -(-int(total or 0) // (2 * one_in)))
-    counter = F.pmod(F.xxhash64("left", "right"), F.lit(one_in * COUNTERS_PER_HEAVY_PAIR))
-    hashed = frequent_pairs(baskets, needed).occurrences.withColumn("counter", counter)
-
-    def heavy(rows: DataFrame, *key: str) -> DataFrame:
-        counts = rows.groupBy(*key).agg(F.count("*").alias("support"))
+    counts = suspected_pairs(baskets, needed, one_in * COUNTERS_PER_HEAVY_PAIR)
+    if baskets.long is None:
         return counts.where(F.col("support") >= needed)
+    return add_long_baskets(counts, baskets.long, baskets.keys, [], needed).supports
 
-    suspects = lookup(hashed, materialize(heavy(hashed, "counter")), ["counter"], "left_semi")
-    return heavy(suspects, "left", "right")
+
+def suspected_pairs(baskets: Baskets, needed: int, counters: int) -> DataFrame:
+    """The ``support`` in short baskets of the pairs that may reach ``needed`` in all baskets.
+
+    A first pass hashes pairs into a fixed number of counters (Park, Chen and Yu, 1995), and a second
+    counts only the pairs behind heavy ones. Long baskets list only the pairs of the few items that
+    many of them hold; what they can add to any other pair is taken off the bar instead.
+    """
+    short = listed = pairs_within(baskets.short, [])
+    bar = needed
+    if baskets.long is not None:
+        holders = materialize(baskets.long.groupBy("item").count())
+        is_staple = F.col("count") > needed // 2
+        bar -= holders.where(~is_staple).selectExpr("nvl(max(count), 0)").first()[0]
+        staples = lookup(baskets.long, holders.where(is_staple), ["item"], "left_semi")
+        listed = short.unionByName(tiled_pairs(staples, baskets.keys).select(*short.columns))
+
+    counter = F.pmod(F.xxhash64("left", "right"), F.lit(counters)).alias("counter")
+    heavy = materialize(listed.groupBy(counter).count().where(F.col("count") >= bar))
+    suspects = lookup(short.select("*", counter), heavy, ["counter"], "left_semi")
+    return suspects.groupBy("left", "right").agg(F.count("*").alias("support"))
 
 
 def sampled_itemsets(

@@ -12,10 +12,13 @@ from cartwise.learning import segments
 from cartwise.learning.classifier import Classifier
 from cartwise.learning.propensity import purchase_propensity
 from cartwise.learning.recommender import Recommender
+from cartwise.learning.vectors import family_vectors
 from cartwise.operators.baskets import Baskets
 from cartwise.plans import learning
 from cartwise.plans.inputs import Shop
+from tests.awkward_shop import START, write_tables
 from tests.comparison import assert_rows, grouped, query
+from tests.small_baskets import random_contents
 
 SALES = """
     WITH $family_events
@@ -98,8 +101,8 @@ def test_segments_explain_half_of_the_spread(spark, sample_data):
     assert {row.segment for row in result.collect()} <= set(range(12))
 
 
-def test_segments_cope_with_more_categories_than_axes(spark, tmp_path):
-    width = 3 * segments.OWN_AXES
+def test_segments_have_an_axis_for_every_category(spark, tmp_path):
+    width = 96
     rows = [(f"u-{n % 9}", f"p-{n}", f"category {n % width}") for n in range(2 * width)]
     events = spark.createDataFrame(rows, "user_id string, product_id string, category string")
 
@@ -107,7 +110,7 @@ def test_segments_cope_with_more_categories_than_axes(spark, tmp_path):
 
     counts = Counter((user, category) for user, _, category in rows)
     check_segments(result, [(*key, products) for key, products in counts.items()])
-    assert KMeansModel.load(f"{tmp_path}/kmeans").clusterCenters()
+    assert len(KMeansModel.load(f"{tmp_path}/kmeans").clusterCenters()[0]) == width
     totals = spark.read.parquet(f"{tmp_path}/mean_profiles").groupBy("segment").sum("mean")
     assert all(total == pytest.approx(1) for _, total in totals.collect())
 
@@ -123,6 +126,45 @@ def test_each_segment_is_mined_on_its_own(spark):
     assert_rows(rules, [(0, [1], 50.0), (0, [2], 100.0), (1, [1], 100.0), (1, [2], 100.0)])
 
 
+def test_segment_rules_come_with_the_users_of_each_segment(spark, tmp_path):
+    habits = {"hiker": "p-1,p-2", "reader": "p-3,p-4"}
+    log = [
+        ("d-0", f"{kind} {n}", f"{kind} {n}", products, "VIEW", START)
+        for kind, products in habits.items()
+        for n in range(7)
+    ]
+    catalog = [(f"p-{n}", f"f-{n}", "boots" if n < 3 else "books") for n in range(1, 5)]
+    data_dir = write_tables(str(tmp_path), {"shop_log": log, "product_catalog": catalog})
+
+    rules = learning.rules_by_user_segment(spark, data_dir, f"{tmp_path}/out")
+
+    users = spark.read.parquet(f"{tmp_path}/out/users").where("user_id LIKE '% 0'")
+    expected = [("hiker 0", "[1, 2]", 7, 100.0), ("reader 0", "[3, 4]", 7, 100.0)] * 2
+    found = rules.join(users, "segment").select("user_id", "superset", "support", "confidence")
+    assert_rows(found, expected)
+
+
+def test_models_depend_neither_on_repeats_nor_on_which_baskets_are_long(spark, tmp_path, request):
+    contents = [*random_contents(seed=9, count=30), *[set(range(30, 36))] * 20, {30}]
+    rows = [(f"u-{user}", family) for user, owned in enumerate(contents) for family in owned]
+    once = spark.createDataFrame(rows, "user_id string, family_no long")
+
+    def models(events, name: str) -> tuple[np.ndarray, list]:
+        histories = Baskets.of(events, "user_id")
+        vectors = sorted(family_vectors(histories, min_baskets=2, dimensions=4).collect())
+        offers = Recommender.learn(histories, f"{tmp_path}/{name}").recommend(histories, 3)
+        return np.array([row.embedding for row in vectors]), offers.collect()
+
+    vectors, offers = models(once, "plain")
+    assert (f"u-{len(contents) - 1}", 1, 31) in [row[:3] for row in offers]
+    repeated = once.selectExpr("*", "explode(sequence(1, 501))")
+    assert Baskets.of(repeated, "user_id").long is None
+    request.getfixturevalue("long_baskets")
+    other_vectors, other_offers = models(repeated, "long")
+    assert other_vectors == pytest.approx(vectors)
+    assert_rows(other_offers, offers)
+
+
 def test_vectors_of_companions_lie_close(spark, sample_data):
     counts = "WITH $session_baskets, $pair_counts SELECT {} WHERE support >= 7"
     supports = query(sample_data, counts.format("item, support FROM item_counts"))
@@ -206,7 +248,7 @@ def test_ranker_beats_rule_confidence_on_later_sales(spark, sample_data):
         if family not in bought[user]:
             still_open[user].append(family)
 
-    lists = ranked_lists(learning.learn_recommendation_ranker(spark, sample_data))
+    lists = ranked_lists(learning.learn_recommendation_ranker(spark, sample_data, before_day=56))
 
     assert lists.keys() == still_open.keys()
     for user, listed in lists.items():
@@ -217,3 +259,9 @@ def test_ranker_beats_rule_confidence_on_later_sales(spark, sample_data):
         return sum(len(later[user].intersection(listed[:3])) for user, listed in ranking.items())
 
     assert hits(lists) > 1.2 * hits(still_open)
+
+
+def test_ranker_offers_nothing_that_was_bought_at_any_time(spark, tiny_data):
+    bought = grouped(query(tiny_data, SALES.format("IS NOT DISTINCT FROM day_no")))
+    lists = ranked_lists(learning.learn_recommendation_ranker(spark, tiny_data))
+    assert lists and all(bought[user].isdisjoint(listed) for user, listed in lists.items())

@@ -1,14 +1,16 @@
 """Itemsets, pairs and rules, against worked examples and exhaustive counts."""
 
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.itemset_reports import top_itemsets
 from cartwise.operators.mining import MinSupport, frequent_itemsets
-from cartwise.operators.pairs import frequent_pairs
-from cartwise.operators.partners import similar_pairs, top_partners
+from cartwise.operators.pairs import frequent_pairs, new_pairs_within
+from cartwise.operators.partners import prefix_pairs, similar_pairs, top_partners
 from cartwise.operators.rules import association_rules, confident
 from tests.comparison import assert_rows
 from tests.small_baskets import as_baskets, by_itemset, frequent_sets, random_contents, supports
@@ -30,6 +32,33 @@ def test_falling_support_matches_an_exhaustive_count(spark, any_scale):
     assert by_itemset(found) == expected
 
 
+def test_a_few_long_baskets_count_in_full_after_trimming(spark, long_baskets):
+    short = [items for items in random_contents(seed=3, count=120) if len(items) <= 4]
+    contents = [*short, set(range(200)), set(range(1, 9)), {0, 1, *range(300, 310)}]
+    found = frequent_itemsets(as_baskets(spark, contents), MinSupport(5))
+    expected = frequent_sets(contents, [5, 4, 4, 3])
+    assert max(map(len, expected)) == 4
+    assert by_itemset(found) == expected
+
+
+def test_any_number_of_scopes_is_mined_with_their_own_minimum(spark):
+    small = spark.range(3_000).selectExpr("id AS store", "0L AS basket", "7L AS family_no")
+    large = spark.range(8).selectExpr("-1L AS store", "id AS basket", "least(id, 4) AS family_no")
+    stores = Baskets.of(small.union(large), "basket", scope="store")
+    found = frequent_itemsets(stores, MinSupport(1, one_in=2), max_k=2)
+    assert_rows(found, [(-1, 1, [4], 4), *((store, 1, [7], 1) for store in range(3_000))])
+
+
+def test_only_pairs_with_a_new_item_are_formed(spark):
+    short = spark.createDataFrame([([1, 2, 3, 4], [0, 7, 0, 7])], ["items", "details"])
+    assert_rows(new_pairs_within(short, 7), [(1, 2), (2, 3), (2, 4), (1, 4), (3, 4)])
+
+
+def test_the_search_for_similar_pairs_skips_the_largest_baskets(spark):
+    contents = [range(200), range(200), *[[n, n + 1] for n in range(0, 200, 2)] * 4]
+    assert prefix_pairs(as_baskets(spark, contents), 2, Fraction(2, 5)).count() == 100
+
+
 def test_flat_support_without_a_size_limit_matches_fp_growth(spark):
     contents = random_contents(seed=4)
     rows = spark.createDataFrame([(sorted(items),) for items in contents], "items array<long>")
