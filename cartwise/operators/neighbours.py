@@ -1,85 +1,113 @@
-"""Users with nearly the same purchase history, found by MinHash without comparing all users."""
+"""Users with nearly the same purchase history, found by MinHash without comparing all users.
+
+In each tree of an LSH forest (Bawa, Condie and Ganesan, 2005) users are sorted by a row of hashes
+and compared with the next few. That compares all pairs of a small bucket, and parts a crowded one by
+its further hashes. The more hashes it takes to part a user from the crowd, the likelier a true
+neighbour is missed, so such users get further rounds with fresh hashes. Recall therefore does not
+fall as the data grows.
+"""
 
 import math
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.operators.groups import sorted_list, top_per_group
+from cartwise.operators.groups import sorted_list, top_per_group, union_all
 from cartwise.operators.joins import lookup
 from cartwise.operators.pairs import both_ways
-from cartwise.sources.scratch import materialize
+from cartwise.sources.scratch import materialize, materialized
 
-HASHES = 48
-# Positions, relative to each hash, of the hashes that form a band with it. Narrow bands find users
-# who share rare families; wider ones separate the many who share only common families.
-BAND_SHAPES = ((0, 1), (0, 2, 5))
+HASHES = 64
+TREES = 32
+# Which hashes, counted from a tree's first, give the eight bytes of its sort key.
+KEY_HASHES = (0, 1, 3, 7, 12, 20, 30, 44)
+COMPARED = 6
 # By how many standard errors a signature may understate a similarity and still be checked.
 SIGNATURE_SLACK = 2.5
 
 
-def similar_users(owned: DataFrame, min_families: int, min_similarity: float) -> DataFrame:
+def similar_users(
+    owned: DataFrame, min_families: int, min_similarity: float, miss_rate: float = 0.02
+) -> DataFrame:
     """A neighbour for nearly every user who has one with Jaccard similarity ``min_similarity``.
 
-    The reported ``similarity`` is exact; ``suggestions`` are the neighbour's other families.
+    The search for a user ends once a neighbour would have been missed with a chance of ``miss_rate``
+    at most. It ends for all once those still open are at most that share of the users found. The
+    reported ``similarity`` is exact; ``suggestions`` are the neighbour's other families.
     """
     items = materialize(owned.select("user_id", "family_no").distinct())
-    minima = [f"min(hash(xxhash64({seed}, family_no)))" for seed in range(HASHES)]
-    profiles = items.groupBy("user_id").agg(
-        F.count("*").alias("size"), F.expr(f"array({', '.join(minima)}) AS signature")
+    sizes = items.groupBy("user_id").count().where(F.col("count") >= min_families)
+    seekers, found = materialize(sizes.withColumn("doubt", F.lit(1.0))), []
+    for round_no in count():
+        met = _encounters(_profiles(items, min_families, round_no), min_similarity)
+        options = _verified(met, seekers, items).where(F.col("similarity") >= min_similarity)
+        best = top_per_group(options, ["user_id"], [F.desc("similarity"), "neighbour_id"], 1)
+        found.append(materialize(best.drop("slot")))
+
+        missed = F.pow(1 - F.pow(F.lit(min_similarity), "depth"), TREES)
+        unmatched = seekers.join(found[-1], "user_id", "left_anti").join(met, "user_id")
+        doubts = unmatched.select("user_id", "count", (F.col("doubt") * missed).alias("doubt"))
+        seekers = materialize(doubts.where(F.col("doubt") > miss_rate))
+        if seekers.count() <= miss_rate * union_all(found).count():
+            return _with_suggestions(union_all(found), items)
+
+
+def _profiles(items: DataFrame, min_families: int, round_no: int) -> DataFrame:
+    """Each user's ``hashes``, and as ``own`` the id, size and two more bits of each hash."""
+    drawn = items.select("user_id", F.xxhash64(F.lit(str(round_no)), "family_no").alias("drawn"))
+    minima = ", ".join(f"min(hash(drawn, {seed})) & 1023" for seed in range(HASHES))
+    users = drawn.groupBy("user_id").agg(F.expr("count(*) size"), F.expr(f"array({minima}) hashes"))
+    low, high = (f"aggregate(hashes, 0L, (s, h) -> shiftleft(s, 1) | bit_get(h, {n}))" for n in (8, 9))
+    own = f"struct(user_id, size, {low} AS low, {high} AS high) AS own"
+    return materialize(users.where(F.col("size") >= min_families).selectExpr(own, "hashes"))
+
+
+def _encounters(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Each user's plausible ``partners``, and the mean ``depth`` at which the user's bucket is small."""
+    chance = min_similarity + (1 - min_similarity) / 4
+    differing = HASHES * (1 - chance) + SIGNATURE_SLACK * math.sqrt(HASHES * chance * (1 - chance))
+    order = Window.partitionBy("range", "tree").orderBy("key", "lot")
+
+    def partner(other: str) -> str:
+        return f"""if(bit_count(own.low ^ {other}.low | own.high ^ {other}.high) <= {differing}
+            AND least(own.size, {other}.size) >= {min_similarity} * greatest(own.size, {other}.size),
+            {other}.user_id, NULL)"""
+
+    following = {f"next_{n}": F.lead("own", n).over(order) for n in range(1, COMPARED + 1)}
+    beyond = {side.__name__: side("key", COMPARED).over(order) for side in (F.lead, F.lag)}
+    shared_bytes = (f"(64 - length(bin(key ^ {side}))) DIV 8" for side in beyond)
+
+    key = " | ".join(
+        f"shiftleft(hashes[(tree * {HASHES // TREES} + {step}) % {HASHES}] & 255L, {56 - 8 * place})"
+        for place, step in enumerate(KEY_HASHES)
     )
-    profiles = profiles.where(F.col("size") >= min_families)
-    profiles = materialize(profiles.withColumn("serial", F.monotonically_increasing_id()))
-
-    plausible = materialize(_plausible(_candidates(profiles), profiles, min_similarity))
-    # A huge history seldom has a plausible partner, and then takes no part in the joins by user.
-    items = lookup(items, both_ways(plausible, "user_id", "partner"), ["user_id"], "left_semi")
-    similar = _with_similarity(plausible, items).where(F.col("similarity") >= min_similarity)
-    options = both_ways(similar, "user_id", "neighbour_id")
-    best = top_per_group(options, ["user_id"], [F.desc("similarity"), "neighbour_id"], 1)
-    return _with_suggestions(best.drop("slot"), items)
-
-
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pair each bucket's users with just two of them, which is linear however large it is.
-
-    One has the shortest history, which is the closest for a given overlap; the other is random.
-    """
-    bands = [
-        f"xxhash64({first}, {', '.join(f'signature[{(first + i) % HASHES}]' for i in shape)})"
-        for shape in BAND_SHAPES
-        for first in range(HASHES)
-    ]
-    seats = profiles.selectExpr("serial", "size", f"explode(array({', '.join(bands)})) AS bucket")
-    seats = seats.withColumn("lot", F.expr("pmod(xxhash64(bucket, serial), 1000003) / 1000003"))
-    leaders = seats.groupBy("bucket").agg(
-        F.expr("array(min_by(serial, size + lot), max_by(serial, lot)) AS leaders"),
-        F.count("*").alias("users"),
+    seats = profiles.selectExpr("*", f"explode(sequence(0, {TREES - 1})) AS tree")
+    seats = seats.selectExpr("own", "tree", f"{key} AS key", "hash(tree, own.user_id) AS lot")
+    ranges = seats.repartitionByRange("tree", "key", "lot").withColumn("range", F.spark_partition_id())
+    with materialized(ranges) as stored:
+        met = stored.withColumns(following | beyond).selectExpr(
+            "own.user_id",
+            f"array_compact(array({', '.join(map(partner, following))})) AS partners",
+            f"greatest(0, {', '.join(shared_bytes)}) + 1 AS depth",
+        )
+        partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
+        return materialize(met.groupBy("user_id").agg(partners, F.avg("depth").alias("depth")))
+
+
+def _verified(met: DataFrame, seekers: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each of the ``seekers`` with the users that they met."""
+    pairs = met.selectExpr("user_id AS left", "explode(partners) AS right")
+    pairs = both_ways(pairs, "user_id", "neighbour_id").join(seekers, "user_id", "left_semi")
+    pairs = materialize(pairs.distinct())
+    theirs = lookup(pairs, items.toDF("neighbour_id", "family_no"), ["neighbour_id"])
+    marked = lookup(theirs, items.withColumn("owned", F.lit(True)), items.columns, "left")
+    overlaps = marked.groupBy("user_id", "neighbour_id").agg(
+        F.count("owned").alias("shared"), F.count_if(F.isnull("owned")).alias("others")
+    )
+    return overlaps.join(seekers, "user_id").selectExpr(
+        "user_id", "neighbour_id", "shared / (count + others) AS similarity"
     )
-    met = lookup(seats, materialize(leaders.where("users > 1")), ["bucket"])
-    met = met.select("serial", F.explode("leaders").alias("leader")).where("serial != leader")
-    pairs = met.selectExpr("least(serial, leader) AS one", "greatest(serial, leader) AS other")
-    return materialize(pairs.distinct())
-
-
-def _plausible(pairs: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Drop the pairs whose sizes or signatures differ too much."""
-    for serial, side in (("one", "left"), ("other", "right")):
-        named = profiles.toDF(side, f"{side}_size", f"{side}_signature", serial)
-        pairs = lookup(pairs, named, [serial])
-    error = math.sqrt(min_similarity * (1 - min_similarity) / HASHES)
-    agreement = F.size(F.array_intersect("left_signature", "right_signature")) / HASHES
-    size_ratio = F.least("left_size", "right_size") / F.greatest("left_size", "right_size")
-    return pairs.where(
-        (size_ratio >= min_similarity) & (agreement >= min_similarity - SIGNATURE_SLACK * error)
-    ).selectExpr("left", "right", "left_size + right_size AS sizes")
-
-
-def _with_similarity(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    held = lookup(pairs, items.toDF("left", "family_no"), ["left"])
-    shared = lookup(held, items.toDF("right", "family_no"), ["right", "family_no"], "left_semi")
-    overlaps = shared.groupBy("left", "right", "sizes").agg(F.count("*").alias("shared"))
-    return overlaps.selectExpr("left", "right", "shared / (sizes - shared) AS similarity")
 
 
 def _with_suggestions(chosen: DataFrame, items: DataFrame) -> DataFrame:

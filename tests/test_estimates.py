@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from cartwise.operators import sketches
 from cartwise.operators.neighbours import similar_users
 from cartwise.plans import estimates
 from tests.comparison import assert_rows, grouped, query
+from tests.small_baskets import as_baskets, supports
 
 
 def test_sampled_itemsets_are_close_complete_and_repeatable(spark, sample_data):
@@ -87,3 +89,21 @@ def test_a_crowd_of_copies_all_get_a_neighbour(spark):
     rows = [(user, family) for user, owned in histories.items() for family in owned]
     owned = spark.createDataFrame(rows * 2, "user_id string, family_no long")
     assert check_neighbours(similar_users(owned, 5, 0.5), histories) == 1
+
+
+def test_twins_are_found_in_crowded_buckets(spark):
+    chance, rows, pairs = random.Random(1), [], 15_000
+    for pair in range(pairs):
+        families = chance.sample(range(100), 16)
+        rows += [(f"{pair} a", families[:12]), (f"{pair} b", families[4:])]
+    owned = spark.createDataFrame(rows, "user_id string, families array<long>")
+    found = similar_users(owned.selectExpr("user_id", "explode(families) AS family_no"), 5, 0.5)
+    assert found.count() >= 0.93 * 2 * pairs
+
+
+def test_heavy_pairs_count_few_pairs_even_with_a_long_basket(spark):
+    chance = random.Random(2)
+    contents = [chance.sample(range(3, 60), 4) for _ in range(600)] + [[1, 2]] * 24
+    suspects = sketches.suspected_pairs(as_baskets(spark, [*contents, range(1_001)]), 25, 4_000)
+    assert len(supports(contents, 2)) > 1_000
+    assert (1, 2, 24) in suspects.collect() and suspects.count() < 20
