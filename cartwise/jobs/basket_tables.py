@@ -8,42 +8,61 @@ from pyspark.sql import functions as F
 from cartwise.functions.calendar import week_start
 from cartwise.operators.catalog import apply_edits, family_numbers, winning_edits
 from cartwise.operators.groups import sorted_sets
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import few_among, lookup
 from cartwise.operators.merging import stored_for
 from cartwise.operators.preparation import family_events, in_sessions, product_events
+from cartwise.sources import folders
 from cartwise.sources.batches import BatchTable, latest
 from cartwise.sources.scratch import materialize, scratch_path
 from cartwise.sources.tables import save
 
 BASKET_COLUMNS = "session_id string, families array<bigint>"
+# A batch's number is its week times this, plus how often the week has been merged before.
+REVISIONS = 1_000_000
 
 
 class WeeklyBasketTable:
-    """Baskets loaded one calendar week of arrivals at a time. A week is loaded only once."""
+    """Baskets loaded one calendar week of arrivals at a time. The last week stays open."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{BASKET_COLUMNS}, created_week date, changed_week date"
         self.table = BatchTable(spark, path, schema, latest("session_id"))
 
     def finished_weeks(self) -> list[date]:
-        return [date.fromordinal(batch_id) for batch_id in self.table.finished()]
+        weeks = {batch_id // REVISIONS for batch_id in self.table.finished()}
+        return [date.fromordinal(week) for week in sorted(weeks)]
 
     def load(self, log: DataFrame, catalog: DataFrame) -> None:
-        """Merge the weeks of ``log`` that follow the last finished one, oldest first."""
+        """Merge the weeks of ``log`` from the last finished one on, oldest first.
+
+        That week is merged again, since more of it may have arrived. Earlier weeks are closed: a log
+        that has more rows for one of them than when it was loaded is refused.
+        """
         spark = log.sparkSession
         pending = in_sessions(log).withColumn("week", week_start("arrived_at"))
-        if finished := self.finished_weeks():
-            pending = pending.where(F.col("week") > finished[-1])
-        events = family_events(pending, catalog)
-        arrivals = sorted_sets(events, ["week", "session_id"], "family_no", "families")
+        sizes = dict(pending.groupBy("week").count().collect())
+        first_open = max(self.finished_weeks(), default=min(sizes, default=None))
+        for week in (week for week in sizes if week < first_open):
+            if sizes[week] > self._rows_loaded(week):
+                raise ValueError(f"the week of {week} has grown, but later weeks are already loaded")
+
+        events = family_events(pending.where(F.col("week") >= first_open), catalog)
         folder = scratch_path(spark, "weeks")
-        weeks = save(arrivals, folder, ["week"]).select("week").distinct().collect()
-        for (week,) in sorted(weeks):
-            self.merge(week, spark.read.schema(BASKET_COLUMNS).parquet(f"{folder}/week={week}"))
+        save(sorted_sets(events, ["week", "session_id"], "family_no", "families"), folder, ["week"])
+        for week in sorted(week for week in sizes if week >= first_open):
+            rows = max(sizes[week], self._rows_loaded(week))
+            folders.write_note(spark, f"{self.table.path}/rows/{week}", str(rows))
+            if folders.exists(spark, arrivals := f"{folder}/week={week}"):
+                self.merge(week, spark.read.schema(BASKET_COLUMNS).parquet(arrivals))
+
+    def _rows_loaded(self, week: date) -> int:
+        spark, note = self.table.spark, f"{self.table.path}/rows/{week}"
+        return int(folders.exists(spark, note) and folders.read_note(spark, note) or 0)
 
     def merge(self, week: date, baskets: DataFrame) -> None:
         """Rewrite the sessions to which the week's ``baskets`` add a family."""
-        stored = stored_for(self.table, baskets, ["session_id"], week.toordinal())
+        batch_id = max([week.toordinal() * REVISIONS, *(n + 1 for n in self.table.finished())])
+        stored = stored_for(self.table, baskets, ["session_id"], batch_id)
         met = baskets.withColumnRenamed("families", "arrived").join(stored, "session_id", "left")
         known = F.coalesce("families", F.array())
         grown = met.where(F.size(F.array_except("arrived", known)) > 0).select(
@@ -52,7 +71,7 @@ class WeeklyBasketTable:
             F.coalesce("created_week", F.lit(week)).alias("created_week"),
             F.lit(week).alias("changed_week"),
         )
-        self.table.write(week.toordinal(), grown)
+        self.table.write(batch_id, grown)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,11 +100,11 @@ class RefreshableBasketTable:
         families they ``gained`` and ``lost``.
         """
         edits = materialize(winning_edits(changes))
-        logged = product_events(in_sessions(log))
-        affected = lookup(logged, edits, ["product_id"], "left_semi")
+        logged = product_events(in_sessions(log).select("session_id", "products"))
+        affected = few_among(logged, edits, ["product_id"])
         affected = materialize(affected.select("session_id").distinct())
         listings = family_numbers(apply_edits(catalog, edits))
-        events = lookup(logged, affected, ["session_id"], "left_semi")
+        events = few_among(logged, affected, ["session_id"])
         events = lookup(events, listings, ["product_id"], "left")
         rebuilt = sorted_sets(events, ["session_id"], "family_no", "rebuilt")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.incremental import update_itemsets
 from cartwise.operators.itemset_reports import with_highest_minimum
-from cartwise.operators.joins import lookup
+from cartwise.operators.merging import stored_for
 from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport, frequent_itemsets, relief
 from cartwise.sources import folders
 from cartwise.sources.batches import BatchTable
@@ -40,7 +40,7 @@ class ItemsetStore:
         self.items = BatchTable(spark, f"{path}/baskets", "session_id string, item bigint")
 
     def apply(self, batch_id: int, items: DataFrame) -> None:
-        """Add distinct ``session_id`` and ``item`` rows. Rows the store has already are ignored."""
+        """Add ``session_id`` and ``item`` rows. Repeats and rows the store has are ignored."""
         if batch_id in self._states():
             return
         previous = self._previous(batch_id)
@@ -48,9 +48,9 @@ class ItemsetStore:
         if begun not in (previous, batch_id):
             raise ValueError(f"batch {batch_id} cannot follow batch {begun}, unfinished or later")
         if previous is None:
-            baskets, counts = self._mine(batch_id, items)
+            baskets, counts = self._mine(batch_id, items.distinct())
         else:
-            baskets, counts = self._update(batch_id, materialize(items), previous)
+            baskets, counts = self._update(batch_id, materialize(items.distinct()), previous)
         folders.write_note(self.spark, f"{self.path}/basket_counts/{batch_id}", str(baskets))
         save(counts, self._counts_path(batch_id))
 
@@ -89,7 +89,8 @@ class ItemsetStore:
 
     def _update(self, batch_id: int, items: DataFrame, previous: int) -> tuple[int, DataFrame]:
         stored = self.items.read(batch_id).withColumn("detail", F.lit(False))
-        touched = materialize(lookup(stored, items, ["session_id"], "left_semi"))
+        touched = stored_for(self.items, items, ["session_id"], batch_id)
+        touched = materialize(touched.withColumn("detail", F.lit(False)))
         self.items.write(batch_id, items.join(touched, items.columns, "left_anti"))
         added = self.items.changes([batch_id]).drop("batch").withColumn("detail", F.lit(True))
         changed = Baskets.pack(added.unionByName(touched), ["session_id"])

@@ -5,13 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import few_among
 from cartwise.sources.batches import BatchTable
+from cartwise.sources.sizing import fits_broadcast
+
+
+def versions_for(
+    table: BatchTable, changes: DataFrame, key: Sequence[str], before: int
+) -> DataFrame:
+    """The rows that the table had, before a batch, with the keys that the batch changes.
+
+    Of a large table, only the index and the files that hold those keys are read, and hardly more
+    than the wanted rows are shuffled.
+    """
+    stored = table.versions(before)
+    if not fits_broadcast(stored):
+        typed = (F.col(name).cast(stored.schema[name].dataType) for name in key)
+        wanted = changes.select(F.xxhash64(*typed).alias("key_hash"))
+        entries = few_among(table.key_index(key, before), wanted, ["key_hash"])
+        stored = table.versions_in([file for (file,) in entries.select("file").distinct().collect()])
+    return few_among(stored, changes, key)
 
 
 def stored_for(table: BatchTable, changes: DataFrame, key: Sequence[str], before: int) -> DataFrame:
     """What the table held, before a batch, for the keys that the batch changes."""
-    return table.fold(lookup(table.versions(before), changes, key, "left_semi"))
+    return table.fold(versions_for(table, changes, key, before))
 
 
 def consecutive_slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:

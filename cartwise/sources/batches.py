@@ -4,10 +4,14 @@ Each batch of changes goes to a numbered folder of its own and counts only once
 A write therefore costs as much as the change, not as much as the table; a crash leaves the table
 as it was; and writing a batch again replaces it instead of doubling it. Reading folds the batches
 into the table's current rows, starting from the latest snapshot.
+
+A batch can have an index of which of its files hold which keys. It lies in the batch's own folder,
+so it goes when the batch is replaced.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,6 +95,28 @@ class BatchTable:
         """What the given batches wrote, with their ``batch``."""
         return self._scan("changes", batch_ids)
 
+    def key_index(self, key: Sequence[str], before: int | None = None) -> DataFrame:
+        """The ``file`` of each ``key_hash`` in `versions`. A batch is indexed once, on first use."""
+        snapshot, later = self._needed(before)
+        batches = [f"snapshots/batch={n}" for n in snapshot] + [f"changes/batch={n}" for n in later]
+        indexes = [f"{self.path}/{batch}/_index-{'-'.join(key)}" for batch in batches]
+        for batch, index in zip(batches, indexes):
+            if not folders.is_finished(self.spark, index):
+                rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{batch}")
+                file = F.regexp_extract("_metadata.file_path", f".*/({batch}/.*)", 1)
+                entries = rows.select(F.xxhash64(*key).alias("key_hash"), file.alias("file"))
+                replacing(entries.distinct()).parquet(index)
+        reader = self.spark.read.schema("key_hash bigint, file string")
+        return reader.parquet(*(f"{index}/part-*" for index in indexes))
+
+    def versions_in(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of the files that `key_index` names, with their ``batch``."""
+        changes, snapshots = (
+            self._read(part, [unquote(file) for file in files if file.startswith(part)])
+            for part in ("changes", "snapshots")
+        )
+        return changes.union(snapshots)
+
     def _needed(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches that follow it."""
         snapshot = self._numbers("snapshots", before)[-1:]
@@ -115,10 +141,12 @@ class BatchTable:
         replacing(rows, self.partition_by).parquet(f"{self.path}/{part}/batch={batch_id}")
 
     def _scan(self, part: str, batch_ids: Sequence[int]) -> DataFrame:
+        return self._read(part, [f"{part}/batch={n}" for n in batch_ids])
+
+    def _read(self, part: str, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        if not batch_ids:
+        if not paths:
             return empty_table(self.spark, schema)
-        base = f"{self.path}/{part}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/batch={n}" for n in batch_ids))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{part}")
+        rows = reader.parquet(*(f"{self.path}/{path}" for path in paths))
         return rows.select(*self.columns, "batch")

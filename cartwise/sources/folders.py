@@ -1,5 +1,7 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, local)."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
@@ -41,6 +43,24 @@ def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(marker.getPath().getParent().getName().split("=")[1]) for marker in markers)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob pattern."""
+    file_system, location = resolve(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(location) or []]
+
+
+def some_files(spark: SparkSession, folder: str, limit: int) -> list[str]:
+    """Up to ``limit`` data files below ``folder``. The listing stops as soon as it has them."""
+    file_system, location = resolve(spark, folder)
+    root = file_system.makeQualified(location).toString()
+    listing, found = file_system.listFiles(location, True), []
+    while len(found) < limit and listing.hasNext():
+        path = listing.next().getPath().toString()
+        if not re.search("/[_.]", path.removeprefix(root)):
+            found.append(path)
+    return found
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)

@@ -22,11 +22,18 @@ def claim_folder(spark: SparkSession, path: str, **parameters: Any) -> None:
         raise ValueError(f"{path} holds a run with {found}; use another folder for {wanted}")
 
 
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    """Changes whenever a file below ``paths`` is added, removed or rewritten. No file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    checksum = "bit_xor(xxhash64(path, length, modificationTime)) AS checksum"
+    return files.selectExpr("count(*) AS files", checksum).first().asDict()
+
+
 class Stages:
     """The named results of one run, each computed only if no earlier attempt finished it."""
 
-    def __init__(self, spark: SparkSession, path: str, **parameters: Any):
-        claim_folder(spark, path, **parameters)
+    def __init__(self, spark: SparkSession, path: str, inputs: Sequence[str], **parameters: Any):
+        claim_folder(spark, path, input_files=_fingerprint(spark, inputs), **parameters)
         self.spark = spark
         self.path = path
 

@@ -8,14 +8,14 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cartwise.operators.catalog import family_numbers
 from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import product_events
+from cartwise.sources import folders
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize, scratch_scope
 from cartwise.sources.tables import SCHEMAS, replacing
@@ -30,6 +30,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 TYPICAL_FILES = 64
+# Over how many tasks each product is spread when no delivery shows yet which ones are bestsellers.
+BLIND_SALTS = 16
 
 _settings_lock = threading.Lock()
 
@@ -55,7 +57,13 @@ def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
 
 
 class StreamJob(ABC):
-    """Follows the Parquet files of the shop log in ``inbox`` and keeps results below ``path``."""
+    """Follows the Parquet files of the shop log in ``inbox`` and keeps results below ``path``.
+
+    A backlog is worked off in batches of about ``batch_bytes``, oldest files first. With None, a
+    batch takes all that has arrived.
+    """
+
+    batch_bytes: int | None = 16 << 30
 
     def __init__(self, spark: SparkSession, inbox: str, path: str):
         self.spark = spark
@@ -95,9 +103,12 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def reader(self) -> DataStreamReader:
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return self.spark.readStream.options(recursiveFileLookup=True, **limit)
+
     def arrivals(self) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS["shop_log"])
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        return self.reader().schema(SCHEMAS["shop_log"]).parquet(self.inbox)
 
     @staticmethod
     def write_delivery(rows: DataFrame, path: str) -> None:
@@ -126,11 +137,9 @@ class FamilyStreamJob(StreamJob):
 
     def family_events(self, log: DataFrame) -> DataFrame:
         """Each product of a stream or batch once per ``family_no``."""
-        typical = product_events(self._some_deliveries()) if log.isStreaming else None
-        return lookup(product_events(log), self.listings, ["product_id"], typical=typical)
-
-    def _some_deliveries(self) -> DataFrame:
-        """Enough of the inbox to tell which products are bestsellers."""
-        reader = self.spark.read.schema(SCHEMAS["shop_log"])
-        files = reader.parquet(self.inbox, recursiveFileLookup=True).inputFiles()
-        return reader.parquet(*map(unquote, sorted(files)[-TYPICAL_FILES:]))
+        if not log.isStreaming:
+            return lookup(product_events(log), self.listings, ["product_id"])
+        files = folders.some_files(self.spark, self.inbox, TYPICAL_FILES)
+        typical = product_events(self.spark.read.schema(SCHEMAS["shop_log"]).parquet(*files))
+        salts = 1 if files else BLIND_SALTS
+        return lookup(product_events(log), self.listings, ["product_id"], "inner", typical, salts)

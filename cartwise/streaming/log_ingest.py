@@ -27,7 +27,7 @@ class LogIngest(StreamJob):
         self.quarantine = self.table("quarantine", "file_name string, line_text string")
 
     def arrivals(self) -> DataFrame:
-        lines = self.spark.readStream.text(self.inbox, lineSep=LINE_END, recursiveFileLookup=True)
+        lines = self.reader().text(self.inbox, lineSep=LINE_END)
         return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
     @staticmethod

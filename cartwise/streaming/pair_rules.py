@@ -8,8 +8,9 @@ from cartwise.operators.baskets import Baskets, as_arrays
 from cartwise.operators.evaluation import pair_rules
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import lookup
+from cartwise.operators.merging import stored_for
 from cartwise.operators.mining import DEFAULT_SUPPORT, MinSupport, relief
-from cartwise.operators.pairs import add_long_baskets, pairs_within
+from cartwise.operators.pairs import add_long_baskets, new_pairs_within, pairs_within
 from cartwise.operators.preparation import in_sessions
 from cartwise.session import together
 from cartwise.sources.batches import combined
@@ -67,14 +68,13 @@ class PairRules(FamilyStreamJob):
         if not self.long_baskets.finished(before):
             return counts.where(F.col("support") >= needed)
         sessions = self.long_baskets.read(before)
-        long = lookup(self.ledger.read(before), sessions, ["session_id"], "left_semi")
+        long = stored_for(self.ledger, sessions, ["session_id"], before)
         long = materialize(long.select("session_id", "item").distinct())
         return add_long_baskets(counts, long, ["session_id"], [], needed).supports
 
     def _update(self, log: DataFrame, batch_id: int) -> None:
         baskets = grow_baskets(self.ledger, batch_id, self.family_events(log), F.lit(batch_id))
-        has_new_item = F.greatest("left_detail", "right_detail") == batch_id
-        steps = pairs_within(baskets.short, []).where(has_new_item).withColumn("support", F.lit(1))
+        steps = new_pairs_within(baskets.short, batch_id).withColumn("support", F.lit(1))
         if baskets.long is not None:
             retracted = pairs_within(self._turn_long(baskets.long, batch_id), [])
             steps = steps.unionByName(retracted.withColumn("support", F.lit(-1)))

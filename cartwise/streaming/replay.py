@@ -8,6 +8,7 @@ from cartwise.operators.merging import consecutive_slices
 from cartwise.session import shuffle_partitions, together
 from cartwise.sources import folders
 from cartwise.sources.sizing import input_bytes
+from cartwise.sources.stages import claim_folder
 from cartwise.streaming.job import StreamJob
 
 LOG_BYTES_PER_PARTITION = 16 << 20
@@ -16,10 +17,13 @@ LOG_BYTES_PER_PARTITION = 16 << 20
 def replay(job: StreamJob, log: DataFrame, order: str, deliveries: int = 3) -> DataFrame:
     """Hand all of ``log``, unchanged and by ``order``, to the job, and return its result.
 
-    The job stops after each delivery and resumes from its saved progress for the next. An
-    interrupted replay goes on with the first delivery that is not yet in the inbox.
+    Each delivery is one batch, after which the job stops and resumes from its saved progress. An
+    interrupted replay goes on with the first delivery that is not yet in the inbox, but refuses to
+    if the log has changed meanwhile.
     """
-    spark = job.spark
+    spark, job.batch_bytes = job.spark, None
+    contents = log.selectExpr("count(*) AS rows", "sum(decimal(hash(*))) AS checksum").first()
+    claim_folder(spark, f"{job.path}/backfill", deliveries=deliveries, **contents.asDict())
     waiting = [f"{job.path}/backfill/{number}" for number in range(deliveries)]
     delivered = [f"{job.inbox}/backfill-{number}" for number in range(deliveries)]
     if not folders.exists(spark, delivered[0]):

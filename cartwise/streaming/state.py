@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.joins import lookup, sized
+from cartwise.operators.joins import sized
+from cartwise.operators.merging import versions_for
 from cartwise.sources import folders
 from cartwise.sources.batches import BatchTable
 
@@ -33,11 +34,8 @@ def grow_baskets(ledger: BatchTable, batch_id: int, events: DataFrame, since: Co
     entries = events.groupBy(*keys, F.col("family_no").alias("item"))
     ledger.write(batch_id, entries.agg(F.min(since).alias("detail")))
 
-    arrived, earlier = ledger.changes([batch_id]), ledger.versions(batch_id)
-    for name in ledger.partition_by:
-        touched = [value for (value,) in arrived.select(name).distinct().collect()]
-        earlier = earlier.where(F.col(name).isin(touched))
-    earlier = sized(lookup(earlier, arrived.select(*keys), keys, "left_semi"))
+    arrived = ledger.changes([batch_id])
+    earlier = sized(versions_for(ledger, arrived, keys, batch_id))
     return Baskets.pack(earlier.unionByName(arrived), keys)
 
 

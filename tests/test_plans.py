@@ -2,14 +2,19 @@
 
 import re
 
+from cartwise.jobs import ingest
+from cartwise.operators import joins
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.containment import match_rules
+from cartwise.operators.containment import anchor_rules, match_rules, rules_touched_by
+from cartwise.operators.merging import stored_for
 from cartwise.operators.mining import Level
 from cartwise.operators.preparation import bought_items, session_items
 from cartwise.operators.rule_sets import distinct_rules
 from cartwise.plans.inputs import Shop
+from cartwise.sources.batches import BatchTable, latest
 from cartwise.sources.scratch import materialize
-from tests.comparison import physical_plan
+from cartwise.sources.tables import save
+from tests.comparison import assert_rows, physical_plan
 
 
 def shuffles(result) -> int:
@@ -39,3 +44,41 @@ def test_matching_few_rules_does_not_shuffle_the_baskets(spark, tiny_data):
     shop = Shop(spark, tiny_data)
     histories = Baskets.of(shop.owned(), "user_id")
     assert shuffles(match_rules(histories, distinct_rules(shop.rules()))) == 0
+
+
+def test_a_small_batch_neither_reads_nor_shuffles_the_stored_table(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    table = BatchTable(spark, f"{tmp_path}/a table", "key bigint, value bigint", latest("key"))
+    for batch_id in range(2):
+        rows = spark.range(4_000 * batch_id, 4_000 * batch_id + 5_000, numPartitions=5)
+        table.write(batch_id, rows.selectExpr("id AS key", f"{batch_id} AS value"))
+    steps = []
+    monkeypatch.setattr(joins, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+
+    stored = stored_for(table, spark.createDataFrame([(7,), (4_500,)], ["key"]), ["key"], before=2)
+
+    assert_rows(stored, [(7, 0), (4_500, 1)])
+    all_files = set(table.versions().inputFiles())
+    (scan,) = (step for step in [*steps, stored] if all_files.intersection(step.inputFiles()))
+    assert (len(all_files), len(all_files.intersection(scan.inputFiles()))) == (10, 3)
+    assert shuffles(scan) == 0
+
+
+def test_log_ingest_finds_its_rejects_without_shuffling_lines(spark, tiny_data, tmp_path, monkeypatch):
+    plans = {}
+
+    def save_and_record(rows, path, *layout):
+        plans[path.rpartition("/")[2]] = physical_plan(rows)
+        return save(rows, path, *layout)
+
+    monkeypatch.setattr(ingest, "save", save_and_record)
+    ingest.ingest_log_lines(Shop(spark, tiny_data).table("log_lines"), str(tmp_path))
+    assert not re.search(r"\) Exchange|LeftAnti|split\(", plans["quarantine"])
+
+
+def test_a_new_item_brings_up_only_the_rules_that_need_it(spark):
+    rules = spark.createDataFrame([([1], [1, 5]), ([1, 2], [1, 2, 6])], ["antecedent", "superset"])
+    gained = spark.createDataFrame([("u-1", 2)], ["user_id", "item"])
+    touched = rules_touched_by(gained, ["user_id"], anchor_rules(rules))
+    assert_rows(touched.select("user_id", "antecedent"), [("u-1", [1, 2])])

@@ -11,8 +11,10 @@ from cartwise.jobs.itemset_store import ItemsetStore
 from cartwise.jobs.mining import mine_to_convergence
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.jobs.recommendation import recommend_from_log
-from cartwise.operators.mining import MinSupport
+from cartwise.operators.mining import Level, MinSupport
 from cartwise.plans.inputs import Shop
+from cartwise.plans.recommendations import recommend_end_to_end
+from cartwise.plans.streams import stream_view_to_sale
 from cartwise.sources.stages import Stages
 from cartwise.sources.tables import SCHEMAS, SchemaError
 from tests.awkward_shop import write_tables
@@ -62,9 +64,12 @@ def test_mining_resumes_after_the_last_finished_level(shop, tmp_path, monkeypatc
         stop_at(patch, "itemsets/k=3")
         mine_to_convergence(*inputs, MinSupport(2))
     finished = set(tmp_path.rglob("part-*"))
+    extended, extend = [], Level.extend
+    monkeypatch.setattr(Level, "extend", lambda *args: extended.append(args[0].k) or extend(*args))
 
     found = mine_to_convergence(*inputs, MinSupport(2))
 
+    assert extended == [2, 3]
     assert by_itemset(found) == frequent_sets([{1, 2, 3}, {1, 2, 3}, {3}], [2, 1, 1])
     assert any("itemsets/k=2" in str(file) for file in finished)
     assert all(file.exists() for file in finished)
@@ -90,6 +95,14 @@ def test_the_whole_chain_resumes_after_the_last_finished_stage(shop, tmp_path, m
     assert all(file.exists() for file in finished)
 
 
+@pytest.mark.parametrize("analysis", [recommend_end_to_end, stream_view_to_sale])
+def test_a_rerun_refuses_results_that_the_log_has_outgrown(shop, tmp_path, analysis):
+    log = shop.log().collect()
+    analysis(shop.spark, write_tables(str(tmp_path), {"shop_log": log[:1]}), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="another folder"):
+        analysis(shop.spark, write_tables(str(tmp_path), {"shop_log": log}), f"{tmp_path}/out")
+
+
 def test_the_whole_chain_checks_schemas_before_any_work(shop, tmp_path):
     with pytest.raises(SchemaError, match="family_id:string"):
         recommend_from_log(shop.spark, shop.path("shop_log"), shop.path("part"), str(tmp_path))
@@ -118,6 +131,15 @@ def test_weekly_loads_resume_and_replay(shop, tmp_path):
     )
 
 
+def test_the_last_week_stays_open_and_earlier_ones_may_not_grow(shop, tmp_path):
+    table = WeeklyBasketTable(shop.spark, str(tmp_path))
+    table.load(shop.log().where("arrived_at < '2025-03-04'"), shop.catalog())
+    table.load(shop.log().where("arrived_at BETWEEN '2025-03-04' AND '2025-03-11'"), shop.catalog())
+    assert_rows(table.read(), [("a", [1, 2, 3], *WEEKS[:2]), ("b", [1, 2, 3], WEEKS[0], WEEKS[0])])
+    with pytest.raises(ValueError, match="has grown"):
+        table.load(shop.log().union(shop.log()), shop.catalog())
+
+
 def test_a_refresh_inserts_replaces_and_deletes_only_once(shop, tmp_path):
     table = RefreshableBasketTable(shop.spark, str(tmp_path))
     table.load(shop.log(), shop.catalog())
