@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cartwise.jobs import ingest, mining, preparation, recommendation, validation
-from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport
+from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, USER_SUPPORT, MinSupport
 from cartwise.plans.registry import analyses
 from cartwise.session import build_session
 from cartwise.sources.folders import require_apart
@@ -56,9 +56,15 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--strict", action="store_true", help="fail on malformed input")
         return options
 
-    command("prepare", preparation.prepare_baskets, "catalog", "log", "output")
-    command("merge-sessions", preparation.merge_sessions, "input", "output")
-    command("histories", preparation.build_histories, "input", "output")
+    prepare = command("prepare", preparation.prepare_baskets, "catalog", "log", "output")
+    prepare.add_argument("--sales", dest="sales_path", help="also write the sales, for `histories`")
+    for name, job in (
+        ("merge-sessions", preparation.merge_sessions),
+        ("histories", preparation.build_histories),
+    ):
+        command(name, job, "input", "output").add_argument(
+            "--no-quotes", dest="quoted", action="store_false", help="read quotes as plain text"
+        )
 
     mine = command("mine", mining.mine_rules, "input", "output")
     mine.add_argument("iterations", type=int, help="itemset sizes stay below this")
@@ -66,9 +72,15 @@ def _parser() -> argparse.ArgumentParser:
     mine.add_argument("mode", choices=sorted(mining.MODES))
     mine.add_argument("--event-types", nargs="+", help="mine only these, like SALE")
     mine.add_argument("--min-confidence", type=float, help="in percent")
-
-    command("fire", recommendation.fire_rules, "rule", "history", "output")
-    command("consolidate", recommendation.consolidate_recommendations, "input", "output")
+    mine.add_argument("--plain-folders", action="store_true", help="name folders 2, not k=2")
+
+    bracketed = {"action": "store_true", "help": "fired rules as (user,antecedent,superset)"}
+    fire = command("fire", recommendation.fire_rules, "rule", "history", "output")
+    fire.add_argument("--items", choices=sorted(recommendation.ITEM_PREFIXES), default="family")
+    fire.add_argument("--bracketed", **bracketed)
+    collapse = command("consolidate", recommendation.consolidate_recommendations, "input", "output")
+    collapse.add_argument("--owned", dest="owned_path", help="histories whose items to leave out")
+    collapse.add_argument("--bracketed", **bracketed)
     command("compare", validation.compare_rule_sets, "first", "second", "output")
 
     converge = command("converge", mining.mine_to_convergence, "log", "catalog", "output")
@@ -76,10 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     chain = command("recommend", recommendation.recommend_from_log, "log", "catalog", "output")
     chain.add_argument("--min-support", default=DEFAULT_SUPPORT, **support)
     chain.add_argument("--max-k", type=int, default=MAX_K, help="the largest itemset size")
+    products = command("recommend-products", recommendation.recommend_products, "log", "output")
+    products.add_argument("--min-support", default=USER_SUPPORT, **support)
 
     command("ingest-log", ingest.ingest_log, "input", "output")
     command("ingest-catalog", ingest.ingest_catalog, "input", "output")
-    command("ingest-rules", ingest.ingest_rules, "input", "output")
+    gather = command("ingest-rules", ingest.ingest_rules, "input", "output")
+    gather.add_argument("--rule-set", default="rules", help="the name, where no folder gives one")
 
     run = command("run", run_analysis)
     run.add_argument("name", choices=sorted(analyses()), metavar="name", help="see `list`")
@@ -104,6 +119,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (AnalysisException, ValueError) as problem:
         print(f"cartwise: {problem}", file=sys.stderr)
         return 1
+    if isinstance(outcome, preparation.Outcome):
+        outcome = outcome.malformed
     if isinstance(outcome, dict):
         print(json.dumps({"malformed": outcome}))
     return 0

@@ -3,31 +3,28 @@
 Each job writes ``table`` and ``quarantine`` below its output path; a rerun replaces both.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions import ids
 from cartwise.functions.text import is_present, matches, tokens, without
 from cartwise.operators.groups import union_all
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import few_among, lookup
 from cartwise.session import together
-from cartwise.sources.delimited import RULES, read_lines
+from cartwise.sources.delimited import RULES, is_sound, read_lines
 from cartwise.sources.folders import require_apart
 from cartwise.sources.records import LOG_FIELDS, catalog_records, log_records, rule_records
 from cartwise.sources.scratch import materialize
-from cartwise.sources.screening import require_well_formed
+from cartwise.sources.screening import first_failure, require_well_formed
 from cartwise.sources.tables import save
 
 _PRODUCT = ids.PRODUCT_PREFIX + ids.NUMBER
 PRODUCT_LIST = f",*+{_PRODUCT}(?:,++{_PRODUCT})*+,*+"
-
-
-def _first_failure(requirements: Mapping[str, Column]) -> Column:
-    """The name of the first requirement that does not hold; null if all do."""
-    failures = (F.when(~holds.eqNullSafe(True), name) for name, holds in requirements.items())
-    return F.coalesce(*failures)
+# A rule file's place: [rule_set=<name>/][k=]<k>/<file>. Spark writes an empty name as shown.
+RULE_FOLDERS = r"(?:/rule_set=([^/]*))?/(?:k=)?(-?[0-9]+)/[^/]*$"
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _publish(
@@ -54,26 +51,36 @@ def ingest_log_lines(lines: DataFrame, output_path: str, strict: bool = False) -
         "bad_type": ids.is_sale() | ids.is_view(),
         "bad_products": matches("products", PRODUCT_LIST),
     }
-    records = log_records(lines).withColumn("problem", _first_failure(requirements))
+    records = log_records(lines).withColumn("problem", first_failure(requirements))
+    # The log is parsed once. A line is kept beside its fields only where they do not add up to it.
+    rejoined = F.concat_ws("\t", *LOG_FIELDS)
+    stored = {"line_text": F.nullif("line_text", rejoined), "digest": F.unhex(F.sha1(rejoined))}
+    records = materialize(records.withColumns(stored))
+    records = records.withColumn("line_text", F.coalesce("line_text", rejoined))
     if strict:
         require_well_formed("log lines", records, F.isnull("problem"))
 
-    sound = records.where(F.isnull("problem")).groupBy(*LOG_FIELDS)
-    firsts = sound.agg(F.min("line_id").alias("line_id")).select(
+    sound = records.where(F.isnull("problem"))
+    tallies = [F.min("line_id").alias("line_id"), F.count("*").alias("copies")]
+    firsts = sound.groupBy("digest", *LOG_FIELDS).agg(*tallies).select(
         "line_id",
         ids.day_number("day_id").alias("day_no"),
         "user_id",
         "session_id",
         tokens("products", ",").alias("products"),
         "event_type",
+        F.when(F.col("copies") > 1, F.col("digest")).alias("repeat_digest"),
     )
     table = save(firsts.hint("rebalance", "day_no"), f"{output_path}/table", ["day_no"])
 
+    repeated = table.selectExpr("repeat_digest AS digest", "line_id AS first_id").dropna()
+    repeated = materialize(repeated)
+    copies = lookup(few_among(sound, repeated, ["digest"]), repeated, ["digest"])
+    others = union_all([records.where(F.isnotnull("problem")), copies.where("line_id > first_id")])
     status = F.coalesce("problem", F.lit("repeat")).alias("status")
-    others = records.join(table, "line_id", "left_anti")
     others = others.select("line_id", "file_name", "line_text", status)
     quarantine = save(others, f"{output_path}/quarantine")
-    loaded = table.withColumn("status", F.lit("ok"))
+    loaded = table.drop("repeat_digest").withColumn("status", F.lit("ok"))
     return union_all([quarantine.select("line_id", "status"), loaded])
 
 
@@ -83,7 +90,7 @@ def ingest_log(
     """Load raw log files into a typed table, setting bad and repeated lines aside."""
     require_apart(spark, output_path, input_path)
     lines = read_lines(spark, input_path).withColumn("line_id", F.monotonically_increasing_id())
-    return ingest_log_lines(materialize(lines), output_path, strict)
+    return ingest_log_lines(lines, output_path, strict)
 
 
 def ingest_catalog(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -100,7 +107,7 @@ def ingest_catalog(spark: SparkSession, input_path: str, output_path: str) -> Da
         "bad_product": F.isnotnull("product_no"),
         "bad_family": F.isnotnull("family_no"),
     }
-    records = records.withColumn("reason", _first_failure(requirements))
+    records = records.withColumn("reason", first_failure(requirements))
 
     listings = records.where(F.isnull("reason")).groupBy("product_no", "family_no")
     listings = materialize(listings.agg(F.count("*").alias("line_count")))
@@ -109,19 +116,32 @@ def ingest_catalog(spark: SparkSession, input_path: str, output_path: str) -> Da
     return _publish(lookup(listings, products, ["product_no"]), invalid, output_path)
 
 
-def ingest_rules(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Gather the rule files in ``rule_set=<name>/k=<k>`` folders into one checked table."""
+def ingest_rules(
+    spark: SparkSession, input_path: str, output_path: str, rule_set: str = "rules"
+) -> DataFrame:
+    """Gather the rule files in folders named ``<k>`` or ``k=<k>`` into one checked table.
+
+    A folder ``rule_set=<name>`` above those names the rule set; otherwise ``rule_set`` does.
+    """
     require_apart(spark, output_path, input_path)
-    written = RULES.read(spark, input_path, ["rule_set string", "k int"])
-    records = materialize(rule_records(written.withColumn("written", F.struct(*written.columns))))
+    name, level = (F.regexp_extract("file_path", RULE_FOLDERS, group) for group in (1, 2))
+    # The name is escaped once as a folder and once more as part of a URI.
+    for _ in range(2):
+        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    name = F.when(name == "", rule_set).when(name != UNNAMED, name)
+    lines = RULES.read_lines(spark, input_path)
+    written = lines.withColumns({"rule_set": name, "k": level.try_cast("int")})
+    original = F.struct(*RULES.fields, "rule_set", "k", "file_path")
+    records = materialize(rule_records(written.withColumn("written", original)))
     added = F.array_except("superset", "antecedent")
     requirements = {
+        "bad_fields": is_sound(),
         "bad_list": F.col("has_itemsets"),
         "wrong_level": F.size("superset") == F.col("k"),
         "not_one_step": (F.size("antecedent") + 1 == F.col("k")) & (F.size(added) == 1),
         "bad_confidence": (F.col("confidence") > 0) & (F.col("confidence") <= 100),
     }
-    records = records.withColumn("reason", _first_failure(requirements))
+    records = records.withColumn("reason", first_failure(requirements))
 
     valid = records.where(F.isnull("reason")).withColumn("consequent", F.get(added, 0))
     rules = valid.groupBy("rule_set", "k", "antecedent", "superset", "consequent").agg(

@@ -1,7 +1,8 @@
 """Jobs that mine rules and publish them in one folder per itemset size."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ids import FAMILY_PREFIX, PRODUCT_PREFIX, listed_numbers
 from cartwise.functions.itemsets import as_text
 from cartwise.functions.text import tokens
-from cartwise.operators.baskets import Baskets
+from cartwise.operators.baskets import Baskets, as_blocks
 from cartwise.operators.groups import union_all
 from cartwise.operators.mining import (
     DEFAULT_SUPPORT,
@@ -20,42 +21,43 @@ from cartwise.operators.mining import (
 )
 from cartwise.operators.preparation import session_items
 from cartwise.operators.rules import association_rules, confident
-from cartwise.session import together
-from cartwise.sources.delimited import RULES, TRANSACTIONS, read_lines
-from cartwise.sources.folders import require_apart
+from cartwise.sources import folders
+from cartwise.sources.delimited import RULES, TRANSACTIONS, is_sound, read_lines
 from cartwise.sources.records import log_records
 from cartwise.sources.screening import Screen
 from cartwise.sources.stages import Stages
 from cartwise.sources.tables import read_checked
 
-BASKET_SCHEMA = "session_id string, item bigint"
+BLOCK_SCHEMA = "block bigint, items array<bigint>"
 ITEMSET_SCHEMA = "itemset array<bigint>, support bigint, threshold bigint"
 RULE_SCHEMA = "antecedent array<bigint>, superset array<bigint>, support bigint, confidence double"
 
 
-def _screened_numbers(
-    screen: Screen, label: str, rows: DataFrame, id_list: str, prefix: str, separators: str
-) -> tuple[DataFrame, Column]:
-    """A row is malformed if it has no list, or a token that is no id; its other ids still count."""
+def _checked_numbers(id_list: str, prefix: str, separators: str) -> tuple[Column, Column]:
+    """A list's numbers, and whether all its tokens are ids. Those that are count either way."""
     numbers = listed_numbers(id_list, prefix, separators)
-    all_usable = F.array_size(numbers) == F.array_size(tokens(id_list, f"[{separators}]"))
-    return screen.watch(label, rows, all_usable), numbers
+    return numbers, F.array_size(numbers) == F.array_size(tokens(id_list, f"[{separators}]"))
 
 
 def _family_baskets(spark: SparkSession, path: str, screen: Screen, wanted: Column) -> Baskets:
-    """Every prepared transaction is a basket."""
-    rows = TRANSACTIONS.read(spark, path)
-    rows, items = _screened_numbers(screen, "transactions", rows, "families", FAMILY_PREFIX, "; ")
-    return Baskets.of_rows(rows.where(wanted), items)
+    """Every prepared transaction with five fields is a basket."""
+    items, all_usable = _checked_numbers("families", FAMILY_PREFIX, "; ")
+    rows = screen.watch("transactions", TRANSACTIONS.read_lines(spark, path), is_sound() & all_usable)
+    return Baskets.of_rows(rows.where(is_sound() & wanted), items)
+
+
+def logged_products(spark: SparkSession, path: str, screen: Screen) -> DataFrame:
+    """Each line of a raw log once per product number, ``item``. Any white space parts its fields."""
+    items, all_usable = _checked_numbers("products", PRODUCT_PREFIX, ",")
+    rows = log_records(read_lines(spark, path), separator=r"\s+")
+    return screen.watch("log lines", rows, all_usable).withColumn("item", F.explode(items))
 
 
 def _product_baskets(
     spark: SparkSession, path: str, screen: Screen, wanted: Column, key: str
 ) -> Baskets:
-    """All products of one ``key`` in the raw log are a basket. Any white space separates fields."""
-    rows = log_records(read_lines(spark, path), separator=r"\s+")
-    rows, items = _screened_numbers(screen, "log lines", rows, "products", PRODUCT_PREFIX, ",")
-    return Baskets.of(rows.where(wanted).withColumn("item", F.explode(items)), key, "item")
+    """All products of one ``key`` in the raw log are a basket."""
+    return Baskets.of(logged_products(spark, path, screen).where(wanted), key, "item")
 
 
 MODES = {
@@ -65,9 +67,9 @@ MODES = {
 }
 
 
-def write_rules(rules: DataFrame, path: str, folders: Sequence[str] = ("k",)) -> None:
-    written = rules.select(as_text("antecedent"), as_text("superset"), "confidence", *folders)
-    RULES.write(written, path, folders)
+def write_rules(rules: DataFrame, path: str, partition_by: Sequence[str] = ("k",)) -> None:
+    written = rules.select(as_text("antecedent"), as_text("superset"), "confidence", *partition_by)
+    RULES.write(written, path, partition_by)
 
 
 def mine_rules(
@@ -80,21 +82,26 @@ def mine_rules(
     strict: bool = False,
     event_types: Sequence[str] | None = None,
     min_confidence: float | None = None,
+    plain_folders: bool = False,
 ) -> dict[str, int]:
     """Mine association rules from files, level by level with falling support.
 
     ``mode`` is ``family`` for prepared transactions; for raw logs it is ``product``, with a basket
-    per user, or ``session-product``. Itemset sizes stay below ``iterations``. Returns how many
-    records were malformed; a ``strict`` run fails on any. A rerun replaces the output.
+    per user, or ``session-product``. Itemset sizes stay below ``iterations``. Rules go to folders
+    like ``k=2``, or with ``plain_folders`` like ``2``. Returns how many records were malformed; a
+    ``strict`` run fails on any. A rerun replaces the output.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {sorted(MODES)}")
-    require_apart(spark, output_path, input_path)
+    folders.require_apart(spark, output_path, input_path)
     screen = Screen(strict)
     wanted = F.col("event_type").isin(*event_types) if event_types else F.lit(True)
     baskets = MODES[mode](spark, input_path, screen, wanted)
     rules = association_rules(frequent_itemsets(baskets, min_support, max(1, iterations - 1)))
     write_rules(confident(rules, min_confidence) if min_confidence else rules, output_path)
+    if plain_folders:
+        for level in folders.names_in(spark, output_path, "k=*"):
+            folders.move(spark, f"{output_path}/{level}", f"{output_path}/{level.removeprefix('k=')}")
     return screen.counts()
 
 
@@ -112,32 +119,36 @@ def mine_to_convergence(
     """
     log = read_checked(spark, log_path, "shop_log", ["session_id", "products"])
     catalog = read_checked(spark, catalog_path, "product_catalog", ["product_id", "family_id"])
-    stages = Stages(spark, output_path, log=log_path, catalog=catalog_path, min_support=min_support)
-
-    items = stages.table("baskets", BASKET_SCHEMA, partial(session_items, log, catalog))
-    baskets = Baskets.pack(items, ["session_id"])
-    minimum = min_support.per_scope(baskets)
-    level, levels = Level.first(baskets, minimum), []
-    while True:
-        levels.append(_finish_itemsets(stages, level, minimum))
-        if levels[-1].isEmpty():
-            return union_all(levels)
-        level, _ = together(
-            spark,
-            partial(level.extend, levels[-1], level_threshold(minimum, level.k + 1)),
-            partial(_finish_rules, stages, level.k, union_all(levels[-2:])),
-        )
-
-
-def _finish_itemsets(stages: Stages, level: Level, minimum: Column) -> DataFrame:
-    threshold = level_threshold(minimum, level.k).cast("bigint")
-    compute = partial(level.candidates.withColumn, "threshold", threshold)
-    itemsets = stages.table(f"itemsets/k={level.k}", ITEMSET_SCHEMA, compute)
-    return itemsets.withColumn("k", F.lit(level.k))
-
-
-def _finish_rules(stages: Stages, k: int, itemsets: DataFrame) -> None:
-    if k > 1:
-        stages.table(
-            f"rules/k={k}", RULE_SCHEMA, lambda: association_rules(itemsets).where(F.col("k") == k)
-        )
+    stages = Stages(spark, output_path, [log_path, catalog_path], min_support=min_support)
+    baskets = staged_baskets(stages, "baskets", "session_id", partial(session_items, log, catalog))
+    baskets, minimum = min_support.applied_to(baskets)
+    counted: dict[int, Level] = {}
+
+    def count_level(k: int) -> DataFrame:
+        threshold = level_threshold(minimum, k)
+        if k == 1:
+            counted[k] = Level.first(baskets, threshold)
+        else:
+            below = counted.get(k - 1) or Level.resume(baskets, k - 1, itemsets(k - 1))
+            counted[k] = below.extend(itemsets(k - 1), threshold)
+        return counted[k].candidates.withColumn("threshold", threshold.cast("bigint"))
+
+    @cache
+    def itemsets(k: int) -> DataFrame:
+        stored = stages.table(f"itemsets/k={k}", ITEMSET_SCHEMA, partial(count_level, k))
+        return stored.withColumn("k", F.lit(k))
+
+    def rules(k: int) -> DataFrame:
+        return association_rules(itemsets(k - 1).union(itemsets(k))).where(F.col("k") == k)
+
+    for k in count(1):
+        if itemsets(k).isEmpty():
+            return union_all(map(itemsets, range(1, k + 1)))
+        if k > 1:
+            stages.table(f"rules/k={k}", RULE_SCHEMA, partial(rules, k))
+
+
+def staged_baskets(stages: Stages, name: str, key: str, items: Callable[[], DataFrame]) -> Baskets:
+    """A stage that holds baskets of numbers in the form in which they are mined and matched."""
+    blocks = stages.table(name, f"{key} string, {BLOCK_SCHEMA}", lambda: as_blocks(items(), [key]))
+    return Baskets.of_blocks(blocks, [key])

@@ -5,23 +5,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.ids import FAMILY_PREFIX, listed_numbers
 from cartwise.functions.text import is_present
-from cartwise.jobs.mining import BASKET_SCHEMA, RULE_SCHEMA
+from cartwise.jobs.ingest import ingest_rules
+from cartwise.jobs.mining import RULE_SCHEMA, logged_products, mine_rules, staged_baskets
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import anchor_rules, match_rules
-from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport, frequent_itemsets
-from cartwise.operators.preparation import bought_items, session_items
+from cartwise.operators.groups import sorted_sets
+from cartwise.operators.mining import (
+    DEFAULT_SUPPORT,
+    MAX_K,
+    USER_SUPPORT,
+    MinSupport,
+    frequent_itemsets,
+)
+from cartwise.operators.preparation import bought_items, sales, session_items
 from cartwise.operators.recommendation import consolidate, fire_written_rules, recommendation_lists
+from cartwise.operators.rule_sets import RULE_KEY
 from cartwise.operators.rules import association_rules
 from cartwise.session import together
-from cartwise.sources.delimited import HISTORIES, RULES, read_lines, write_bracketed
+from cartwise.sources import delimited
+from cartwise.sources.delimited import FIRED_RULES, HISTORIES, RULES, is_sound
 from cartwise.sources.folders import require_apart
 from cartwise.sources.records import fired_rule_records, has_itemsets
 from cartwise.sources.screening import Screen
 from cartwise.sources.stages import Stages
-from cartwise.sources.tables import read_checked
+from cartwise.sources.tables import read_checked, save
+
+# How histories write each kind of item.
+ITEM_PREFIXES = {"family": FAMILY_PREFIX, "product": ""}
 
-HISTORY_SCHEMA = "user_id string, item bigint"
 FIRED_SCHEMA = (
     "user_id string, antecedent array<bigint>, superset array<bigint>, confidence double, "
     "missing array<bigint>"
@@ -30,34 +43,92 @@ RECOMMENDATION_SCHEMA = "user_id string, recommended array<bigint>, unowned arra
 
 
 def fire_rules(
-    spark: SparkSession, rule_path: str, history_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    rule_path: str,
+    history_path: str,
+    output_path: str,
+    strict: bool = False,
+    items: str = "family",
+    bracketed: bool = False,
 ) -> dict[str, int]:
-    """Write a line ``(user,antecedent,superset)`` for each rule that a history satisfies.
+    """Write a line ``user,antecedent,superset`` for each rule that a history satisfies.
 
-    Returns how many rules were skipped; a ``strict`` run fails on any. A rerun replaces the output.
+    ``items`` says whether the rules are between families or products. ``bracketed`` writes the form
+    that campaigns take instead, which cannot hold a user id with a comma or bracket.
+    Returns how many lines were skipped; a ``strict`` run fails on any. A rerun replaces the output.
     """
     require_apart(spark, output_path, rule_path, history_path)
     screen = Screen(strict)
-    rules = screen.keep("rules", RULES.read(spark, rule_path), has_itemsets())
-    write_bracketed(fire_written_rules(rules, HISTORIES.read(spark, history_path)), output_path)
+    rules = screen.keep("rules", RULES.read_lines(spark, rule_path), is_sound() & has_itemsets())
+    histories = screen.keep("histories", HISTORIES.read_lines(spark, history_path), is_sound())
+    write = delimited.write_for_campaigns if bracketed else FIRED_RULES.write
+    write(fire_written_rules(rules, histories, ITEM_PREFIXES[items]), output_path)
     return screen.counts()
 
 
 def consolidate_recommendations(
-    spark: SparkSession, input_path: str, output_path: str, strict: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    strict: bool = False,
+    owned_path: str | None = None,
+    bracketed: bool = False,
 ) -> dict[str, int]:
     """Collapse files of fired rules into one line ``(user,items)`` per user.
 
+    Items in the histories at ``owned_path`` are left out. ``bracketed`` reads a campaign's files.
     Returns how many lines were skipped; a ``strict`` run fails on any. A rerun replaces the output.
     """
-    require_apart(spark, output_path, input_path)
+    require_apart(spark, output_path, input_path, owned_path or input_path)
     screen = Screen(strict)
-    records = fired_rule_records(read_lines(spark, input_path))
-    fired = screen.keep("fired rules", records, is_present("user_id") & F.isnotnull("superset"))
-    write_bracketed(consolidate(fired).withColumn("items", F.array_join("items", " ")), output_path)
+    is_usable = is_present("user_id") & F.isnotnull("superset")
+    if bracketed:
+        records = fired_rule_records(delimited.read_lines(spark, input_path))
+    else:
+        records, is_usable = FIRED_RULES.read_lines(spark, input_path), is_usable & is_sound()
+    fired = screen.keep("fired rules", records, is_usable)
+    owned = owned_path and screen.keep("histories", HISTORIES.read_lines(spark, owned_path), is_sound())
+    lists = consolidate(fired, owned).withColumn("items", F.array_join("items", " "))
+    delimited.write_bracketed(lists, output_path)
     return screen.counts()
 
 
+def recommend_products(
+    spark: SparkSession,
+    log_path: str,
+    output_path: str,
+    strict: bool = False,
+    min_support: MinSupport = USER_SUPPORT,
+) -> dict[str, int]:
+    """Recommend products from raw log files alone, without a catalog.
+
+    Below ``output_path`` go the ``rules`` as text and checked as ``rule_table``, the ``histories``,
+    and the ``recommendations`` with and without owned products. Returns how many log lines were
+    malformed; a ``strict`` run fails on any. A rerun replaces all of them.
+    """
+    require_apart(spark, output_path, log_path)
+    rule_path, history_path = f"{output_path}/rules", f"{output_path}/histories"
+    malformed = mine_rules(
+        spark, log_path, rule_path, MAX_K + 1, min_support, "product", strict, plain_folders=True
+    )
+
+    def rules() -> DataFrame:
+        checked = ingest_rules(spark, rule_path, f"{output_path}/rule_table", "products")
+        return anchor_rules(checked.select(*RULE_KEY))
+
+    def histories() -> Baskets:
+        bought = sales(logged_products(spark, log_path, Screen()))
+        lists = sorted_sets(bought, ["user_id"], "item", "items")
+        item_list = F.concat_ws(" ", F.col("items").cast("array<string>"))
+        HISTORIES.write(lists.withColumn("item_list", item_list), history_path)
+        written = HISTORIES.read(spark, history_path)
+        return Baskets.of_rows(written, listed_numbers("item_list", "", " "), carry=["user_id"])
+
+    fired = match_rules(*together(spark, histories, rules))
+    save(recommendation_lists(fired), f"{output_path}/recommendations")
+    return malformed
+
+
 def recommend_from_log(
     spark: SparkSession,
     log_path: str,
@@ -69,26 +140,25 @@ def recommend_from_log(
     """Run the whole chain from the log and catalog tables to recommendations per user.
 
     The stages ``baskets``, ``rules``, ``histories``, ``fired_rules`` and ``recommendations`` are
-    tables below ``output_path``. Started again, the job skips the finished ones.
+    tables below ``output_path``. Started again, the job skips the finished ones. It refuses an
+    output that was made from other input files or with other parameters.
     """
     log_columns = ["user_id", "session_id", "products", "event_type"]
     log = read_checked(spark, log_path, "shop_log", log_columns)
     catalog = read_checked(spark, catalog_path, "product_catalog", ["product_id", "family_id"])
-    stages = Stages(
-        spark, output_path, log=log_path, catalog=catalog_path, min_support=min_support, max_k=max_k
-    )
+    inputs = [log_path, catalog_path]
+    stages = Stages(spark, output_path, inputs, min_support=min_support, max_k=max_k)
 
     def mine() -> DataFrame:
-        items = stages.table("baskets", BASKET_SCHEMA, partial(session_items, log, catalog))
-        baskets = Baskets.pack(items, ["session_id"])
+        items = partial(session_items, log, catalog)
+        baskets = staged_baskets(stages, "baskets", "session_id", items)
         return association_rules(frequent_itemsets(baskets, min_support, max_k))
 
     def rules() -> DataFrame:
         return anchor_rules(stages.table("rules", f"{RULE_SCHEMA}, k int", mine, ["k"]))
 
     def histories() -> Baskets:
-        owned = stages.table("histories", HISTORY_SCHEMA, partial(bought_items, log, catalog))
-        return Baskets.pack(owned, ["user_id"])
+        return staged_baskets(stages, "histories", "user_id", partial(bought_items, log, catalog))
 
     def fire() -> DataFrame:
         return match_rules(*together(spark, histories, rules))

@@ -9,7 +9,7 @@ from cartwise.operators.mining import DEFAULT_SUPPORT, MinSupport, frequent_item
 from cartwise.operators.preparation import dated, family_events, in_sessions
 from cartwise.operators.rule_sets import confidence_deviation, is_scored
 from cartwise.operators.rules import association_rules
-from cartwise.sources.delimited import RULES
+from cartwise.sources.delimited import RULES, is_sound
 from cartwise.sources.folders import require_apart
 from cartwise.sources.records import rule_records
 from cartwise.sources.screening import Screen
@@ -28,7 +28,7 @@ def compare_rule_sets(
     require_apart(spark, output_path, first_path, second_path)
     screen = Screen(strict)
     first, second = (
-        screen.keep(label, rule_records(RULES.read(spark, path)), is_scored())
+        screen.keep(label, rule_records(RULES.read_lines(spark, path)), is_sound() & is_scored())
         for label, path in (("first rules", first_path), ("second rules", second_path))
     )
     save(confidence_deviation(first, second), output_path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import sorted_list
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import few_among, lookup
 from cartwise.sources.scratch import materialize
 
 
@@ -78,6 +78,26 @@ def _match_arrays(short: DataFrame, anchored: DataFrame) -> DataFrame:
 def match_rows(items: DataFrame, keys: Sequence[str], anchored: DataFrame) -> DataFrame:
     """`match_rules` for baskets of any length, given as one row per item."""
     met = lookup(items.select(*keys, F.col("item").alias("anchor")), anchored, ["anchor"])
+    return _checked(met, items, keys, anchored)
+
+
+def rules_touched_by(new_items: DataFrame, keys: Sequence[str], anchored: DataFrame) -> DataFrame:
+    """Each basket with the rules whose antecedent holds one of its ``new_items``."""
+    by_member = anchored.withColumn("item", F.explode("antecedent"))
+    return lookup(new_items.select(*keys, "item"), by_member, ["item"]).drop("item").distinct()
+
+
+def match_new_items(
+    new_items: DataFrame, items: DataFrame, keys: Sequence[str], anchored: DataFrame
+) -> DataFrame:
+    """The matches that ``new_items``, which are among the ``items``, have just completed."""
+    met = materialize(rules_touched_by(new_items, keys, anchored))
+    return _checked(met, few_among(items, met, keys), keys, anchored)
+
+
+def _checked(
+    met: DataFrame, items: DataFrame, keys: Sequence[str], anchored: DataFrame
+) -> DataFrame:
     asked = met.withColumn("item", F.explode(F.concat("antecedent", "added")))
     answered = lookup(asked, items.withColumn("held", F.lit(True)), [*keys, "item"], "left")
 

@@ -9,6 +9,7 @@ from cartwise.operators.catalog import family_ids, family_numbers
 from cartwise.operators.groups import sorted_list, sorted_sets
 from cartwise.operators.joins import lookup
 from cartwise.sources.records import LOG_FIELDS
+from cartwise.sources.scratch import materialize
 
 
 def in_sessions(log: DataFrame) -> DataFrame:
@@ -46,15 +47,15 @@ def family_events(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def session_items(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct ``session_id`` and family number (``item``), over all event types."""
+    """``session_id`` and family number (``item``) over all event types, with repeats."""
     events = family_events(in_sessions(log), catalog)
-    return events.select("session_id", F.col("family_no").alias("item")).distinct()
+    return events.select("session_id", F.col("family_no").alias("item"))
 
 
 def bought_items(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct ``user_id`` and family number (``item``) of all sales."""
+    """``user_id`` and family number (``item``) of all sales, with repeats."""
     events = family_events(purchases(log), catalog)
-    return events.select("user_id", F.col("family_no").alias("item")).distinct()
+    return events.select("user_id", F.col("family_no").alias("item"))
 
 
 def distinct_log_items(log: DataFrame) -> DataFrame:
@@ -105,15 +106,26 @@ def purchase_history(transactions: DataFrame) -> DataFrame:
     return sorted_sets(bought, ["user_id"], "item", "items")
 
 
-def sale_transactions(transactions: DataFrame) -> DataFrame:
-    """Each user's distinct sales in day order; those without a well-formed day come last."""
+def sale_chunks(transactions: DataFrame) -> DataFrame:
+    """Each user's distinct sales in day order, cut into lists that ascend with ``chunk_no``.
+
+    Sales without a well-formed day come last. All sales are sorted into ranges of equal size, so a
+    user with many is sorted by many tasks, and no list is longer than a range.
+    """
     day_no = day_number("day_id")
     sale = F.struct(F.isnull(day_no).alias("undated"), day_no.alias("day_no"), "families")
     sales = purchases(transactions).where(is_present("families")).distinct()
-    return sales.groupBy("user_id").agg(
-        sorted_list(sale)["families"].alias("transactions"),
-        F.count("*").alias("transaction_count"),
-    )
+    ordered = sales.select("user_id", sale.alias("sale"), F.hash("day_id", "session_id").alias("lot"))
+    ranges = ordered.repartitionByRange(*ordered.columns).withColumn("chunk_no", F.spark_partition_id())
+    chunks = materialize(ranges).groupBy("user_id", "chunk_no")
+    return chunks.agg(sorted_list("sale")["families"].alias("transactions"))
+
+
+def sale_transactions(chunks: DataFrame) -> DataFrame:
+    """Each user's `sale_chunks` laid end to end. Read the chunks where a row cannot hold them all."""
+    in_order = sorted_list(F.struct("chunk_no", "transactions"))["transactions"]
+    joined = chunks.groupBy("user_id").agg(F.flatten(in_order).alias("transactions"))
+    return joined.withColumn("transaction_count", F.size("transactions").cast("bigint"))
 
 
 def user_products(log: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from cartwise.functions.itemsets import as_id_list
 from cartwise.functions.ratios import percent
 from cartwise.functions.text import is_present, tokens
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.containment import anchor_rules, match_rows, match_rules
+from cartwise.operators.catalog import family_numbers
+from cartwise.operators.containment import anchor_rules, match_new_items, match_rules
 from cartwise.operators.groups import (
     repeated,
     sorted_list,
@@ -21,18 +22,21 @@ from cartwise.operators.groups import (
     with_position,
 )
 from cartwise.operators.joins import lookup
+from cartwise.operators.preparation import in_sessions, product_events, sales
 from cartwise.session import together
 from cartwise.sources.scratch import materialize
 
 
-def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -> DataFrame:
+def fire_written_rules(
+    written_rules: DataFrame, written_histories: DataFrame, prefix: str = FAMILY_PREFIX
+) -> DataFrame:
     """One row per history row and well-formed rule row that fires for it, both taken as written.
 
-    The rule's lists keep their order and become family ids, like ``f-6 f-12``.
+    The rule's lists keep their order and get the histories' ``prefix``, like ``f-6 f-12``.
     """
     copies = written_rules.groupBy(
-        as_id_list("antecedent", FAMILY_PREFIX).alias("given"),
-        as_id_list("superset", FAMILY_PREFIX).alias("whole"),
+        as_id_list("antecedent", prefix).alias("given"),
+        as_id_list("superset", prefix).alias("whole"),
     ).count()
     members = {"antecedent": F.split("given", " "), "superset": F.split("whole", " ")}
     known_users = written_histories.where(is_present("user_id"))
@@ -45,9 +49,17 @@ def fire_written_rules(written_rules: DataFrame, written_histories: DataFrame) -
     return fired.selectExpr("user_id", "given AS antecedent", "whole AS superset")
 
 
-def consolidate(fired_records: DataFrame) -> DataFrame:
-    """The sorted ``items`` in the written supersets of each user's fired rules, owned or not."""
+def consolidate(fired_records: DataFrame, written_histories: DataFrame | None = None) -> DataFrame:
+    """The sorted ``items`` in the written supersets of each user's fired rules.
+
+    Items that a user owns by ``written_histories`` are left out, which may leave none.
+    """
     items = fired_records.select("user_id", F.explode(tokens("superset", " ")).alias("item"))
+    if written_histories is not None:
+        item = F.explode(tokens("item_list", " ")).alias("item")
+        owned = written_histories.select("user_id", item, F.lit(True).alias("owned")).distinct()
+        marked = items.distinct().join(owned, ["user_id", "item"], "left")
+        items = marked.selectExpr("user_id", "if(owned, NULL, item) AS item")
     return sorted_sets(items, ["user_id"], "item", "items")
 
 
@@ -130,27 +142,36 @@ def offers_with_fallback(
 def chained_offers(owned: DataFrame, rules: DataFrame) -> DataFrame:
     """Treat offered families as ``owned`` and fire again, until nothing new follows.
 
-    ``round_no`` is the pass that added the family. Only users who gained something in one pass
-    take part in the next.
+    ``round_no`` is the pass that added the family. After the first, a pass tests only the rules
+    whose antecedent holds a family that the user gained in the pass before.
     """
-    initial = owned.selectExpr("user_id", "family_no AS item", "true AS is_new").distinct()
-    holdings, anchored = together(
-        owned.sparkSession, lambda: materialize(initial), lambda: anchor_rules(rules)
+    histories, anchored = together(
+        owned.sparkSession, lambda: Baskets.of(owned, "user_id"), lambda: anchor_rules(rules)
     )
-    gains = []
-    while not (gains and gains[-1].isEmpty()):
-        holdings = materialize(_chain_once(holdings, anchored))
-        gains.append(holdings.where("is_new").withColumn("round_no", F.lit(len(gains) + 1)))
-    return union_all(gains).selectExpr("user_id", "item AS family_no", "round_no")
-
-
-def _chain_once(holdings: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The holdings of the users with a new item, and as new items what those are now offered."""
-    gainers = holdings.where("is_new").select("user_id")
-    active = lookup(holdings.drop("is_new"), gainers, ["user_id"], "left_semi")
-    offered = offers(match_rows(active, ["user_id"], anchored)).select("user_id", "family_no")
-    kept = active.withColumn("is_new", F.lit(False))
-    return kept.union(offered.distinct().withColumn("is_new", F.lit(True)))
+    fired, gains = match_rules(histories, anchored), []
+    while True:
+        offered = offers(fired).selectExpr("user_id", "family_no AS item").distinct()
+        gains.append(materialize(offered).withColumn("round_no", F.lit(len(gains) + 1)))
+        if gains[-1].isEmpty():
+            return union_all(gains).withColumnRenamed("item", "family_no")
+        holdings = union_all([histories.items, *gains]).drop("round_no")
+        fired = match_new_items(gains[-1], holdings, ["user_id"], anchored)
+
+
+def best_sellers(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each family's ``product_id`` that sold in the most sessions; ties go to the smallest id."""
+    sold = product_events(sales(in_sessions(log))).groupBy("product_id")
+    counts = sold.agg(F.count_distinct("session_id").alias("sale_sessions"))
+    products = lookup(family_numbers(catalog), counts, ["product_id"], "left").fillna(0)
+    order = [F.desc("sale_sessions"), "product_id"]
+    return top_per_group(products, ["family_no"], order, 1).drop("slot")
+
+
+def product_offers(fired: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each family offered to a user, with its row of `best_sellers`, or nulls if it has none."""
+    offered = offers(fired).select("user_id", "family_no")
+    shown = lookup(offered.distinct(), sellers, ["family_no"], "left", typical=offered)
+    return shown.select("user_id", "family_no", "product_id", "sale_sessions")
 
 
 def rule_uptake(fired: DataFrame, bought: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,15 @@ from cartwise.sources.tables import replacing
 LINE_END = "\n"
 
 
-def _on_one_line(name: str) -> Column:
-    """The column as text. A line break would split its record in two, so it fails the write."""
+def _refusing(name: str, marks: str, what: str) -> Column:
+    """The column as text. One of the ``marks`` would damage its record, so it fails the write."""
     text = F.col(name).cast("string")
-    refusal = F.raise_error(f"a value of {name} holds a line break and cannot be written as text")
-    return F.when(text.contains(LINE_END), refusal).otherwise(text).alias(name)
+    refusal = F.raise_error(f"a value of {name} holds {what} and cannot be written in this layout")
+    return F.when(reduce(or_, map(text.contains, marks)), refusal).otherwise(text).alias(name)
+
+
+def _on_one_line(name: str) -> Column:
+    return _refusing(name, LINE_END, "a line break")
 
 
 @dataclass(frozen=True)
@@ -23,30 +29,57 @@ class Layout:
     """Files with a fixed list of text fields and no header.
 
     A field is quoted only where it must be. An absent value is null and ``""`` is empty text.
+    Files from a writer that never quotes are read with ``quoted`` off.
     """
 
     fields: tuple[str, ...]
     separator: str
-
-    def _options(self) -> dict[str, str]:
-        return {
-            "sep": self.separator,
-            "lineSep": LINE_END,
-            "escape": '"',
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
+    quoted: bool = True
 
     def read(self, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
-        """All files below ``path``. ``folders`` declares columns held in folder names."""
-        schema = ", ".join([*(f"{name} string" for name in self.fields), *folders])
-        # No field can equal a line end, so as the null marker it keeps "" apart from null.
-        reader = spark.read.schema(schema).options(**self._options(), nullValue=LINE_END)
-        return reader.option("recursiveFileLookup", not folders).csv(path)
+        """The fields of all files below ``path``, which must be sound. See `read_lines`."""
+        return self.read_lines(spark, path, folders).drop("file_path", "damage")
+
+    def read_lines(self, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
+        """Every line's fields, ``file_path`` and ``damage``: blank, short, long or null.
+
+        ``folders`` declares columns that are held in folder names.
+        """
+        reader = spark.read.schema(", ".join(["value string", *folders]))
+        lines = reader.text(path, lineSep=LINE_END, recursiveFileLookup=not folders)
+        split = lines.select("*", self._parts().alias("parts"), "_metadata.file_path")
+        found, wanted = F.size("parts"), len(self.fields)
+        damage = F.when(F.col("value") == "", "blank").when(found < wanted, "short")
+        return split.select(
+            *(self._value(F.get("parts", at)).alias(name) for at, name in enumerate(self.fields)),
+            *lines.columns[1:],
+            "file_path",
+            damage.when(found > wanted, "long").alias("damage"),
+        )
+
+    def _parts(self) -> Column:
+        line, separator = F.col("value"), self.separator
+        if not self.quoted:
+            return F.split(line, separator)
+        field = rf'{separator}((?:"[^"]*+")++(?={separator}|\z)|[^{separator}]*+)'
+        careful = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
+        return F.when(line.contains('"'), careful).otherwise(F.split(line, separator))
+
+    def _value(self, part: Column) -> Column:
+        is_quoted = F.lit(self.quoted) & part.like('"%"')
+        inner = F.replace(F.substr(part, F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
+        return F.when(is_quoted, inner).when(part != "", part)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         records = rows.select(*map(_on_one_line, self.fields), *partition_by)
-        replacing(records, partition_by).options(**self._options()).csv(path)
+        replacing(records, partition_by).csv(
+            path,
+            sep=self.separator,
+            lineSep=LINE_END,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
 
 
 # d-0,u-17,u-17_0,f-6;f-12,SALE
@@ -55,6 +88,13 @@ TRANSACTIONS = Layout(("day_id", "user_id", "session_id", "families", "event_typ
 HISTORIES = Layout(("user_id", "item_list"), ",")
 # [6, 12];[6, 9, 12];62.5
 RULES = Layout(("antecedent", "superset", "confidence"), ";")
+# u-17,f-6 f-12,f-6 f-9 f-12
+FIRED_RULES = Layout(("user_id", "antecedent", "superset"), ",")
+
+
+def is_sound() -> Column:
+    """Whether a line from `Layout.read_lines` has just the layout's fields."""
+    return F.isnull("damage")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -63,18 +103,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    replacing(lines.select(_on_one_line("line_text"))).text(path, lineSep=LINE_END)
+def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    records = lines.select(_on_one_line("line_text"), *partition_by)
+    replacing(records, partition_by).text(path, lineSep=LINE_END)
 
 
 def write_bracketed(rows: DataFrame, path: str) -> None:
-    """Write each row like ``(u-17,f-6,f-6 f-9)``, the form in which campaigns take offers."""
+    """Write each row like ``(u-17,f-6 f-9)``. Only the first field may hold commas."""
     line = F.concat(F.lit("("), F.concat_ws(",", *rows.columns), F.lit(")"))
     write_lines(rows.select(line.alias("line_text")), path)
 
 
+def write_for_campaigns(fired: DataFrame, path: str) -> None:
+    """Write fired rules like ``(u-17,f-6,f-6 f-9)``. Readers of that form know no quoting."""
+    user_id = _refusing("user_id", "(),", "a comma or bracket")
+    write_bracketed(fired.select(user_id, "antecedent", "superset"), path)
+
+
 def read_bracketed(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """Read back what `write_bracketed` wrote. Only the first field may hold commas."""
+    """Read back what `write_bracketed` wrote."""
     inner = F.substring("line_text", 2, F.length("line_text") - 2)
     parts = F.col("parts")
     first_width = F.size(parts) - (len(fields) - 1)

@@ -27,8 +27,9 @@ SCHEMAS = {
     "stored_rules": "rule_set string, k int, antecedent string, superset string, confidence string",
     "stored_histories": "user_id string, item_list string",
     "fired_rule_lines": "line_id bigint, line_text string",
-    "lineitem": "l_orderkey bigint, l_partkey bigint",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_extendedprice double",
     "part": "p_partkey bigint, p_brand string",
+    "events": "user_id bigint, ts timestamp_ntz, event_type string, props string",
 }
 
 RUN_ROWS = 512

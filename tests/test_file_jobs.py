@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from cartwise.cli import main
+from cartwise.jobs.preparation import build_histories
+from cartwise.plans.recommendations import recommend_from_raw_files
+from tests.awkward_shop import write_tables
 from tests.comparison import assert_rows
 
 CATALOG = ["p-1;f-10;boots", "p-2;f-20", "p-3;f-10", "p-4;f-30", "p-5;f-4 0", "p-6;f-1"]
@@ -52,7 +55,8 @@ def test_the_jobs_chain_from_raw_files_to_recommendations(run):
     write("catalog.txt", CATALOG)
     write("log.tsv", LOG)
 
-    assert run("prepare @catalog.txt @log.tsv @baskets") == {"catalog lines": 0, "log lines": 0}
+    skipped = run("prepare @catalog.txt @log.tsv @baskets --sales @sales")
+    assert skipped == {"catalog lines": 0, "log lines": 0}
     assert lines_in("baskets") == [
         "d-0,u-1,u-1_0,f-10;f-20;f-30,SALE",
         "d-0,u-2,u-2_0,f-10;f-20;f-30,SALE",
@@ -78,16 +82,85 @@ def test_the_jobs_chain_from_raw_files_to_recommendations(run):
     pairs = ["[10, 20]", "[10, 30]", "[20, 30]"]
     assert lines_in("rules/k=3") == [f"{pair};[10, 20, 30];100.0" for pair in pairs]
 
-    run("histories @baskets @histories")
-    assert lines_in("histories")[2:] == ["u-3,f-10 f-20 f-30", "u-4,f-1 f-10", "u-5,f-20"]
+    run("histories @sales @histories")
+    assert lines_in("histories")[2:] == ["u-3,f-20 f-30", "u-4,f-1 f-10", "u-5,f-20"]
 
     run("fire @rules @histories @fired")
-    assert len(lines_in("fired")) == 9 + 9 + 9 + 2 + 2
-    assert lines_in("fired")[-2:] == ["(u-5,f-20,f-10 f-20)", "(u-5,f-20,f-20 f-30)"]
+    assert len(lines_in("fired")) == 9 + 9 + 5 + 2 + 2
+    assert lines_in("fired")[-2:] == ["u-5,f-20,f-10 f-20", "u-5,f-20,f-20 f-30"]
 
     run("consolidate @fired @recommended")
     assert lines_in("recommended") == [f"(u-{n},f-10 f-20 f-30)" for n in range(1, 6)]
 
+    run("fire @rules @histories @fired --bracketed")
+    assert lines_in("fired")[-2:] == ["(u-5,f-20,f-10 f-20)", "(u-5,f-20,f-20 f-30)"]
+    run("consolidate @fired @new --bracketed --owned @histories")
+    assert lines_in("new") == ["(u-1,)", "(u-2,)", "(u-3,f-10)", "(u-4,f-20 f-30)", "(u-5,f-10 f-30)"]
+
+
+def test_the_file_chain_counts_only_what_each_user_bought(spark, tmp_path):
+    log = [f"d-0	browser	visit-{n}	p-1,p-2	VIEW" for n in range(7)] + [
+        "d-0	window shopper	a	p-4	SALE",
+        "d-0	window shopper	a	p-1	VIEW",
+        "d-0	night owl	b	p-4	VIEW",
+        "d-1	night owl	b	p-1	SALE",
+        "d-0	guest	c	p-4	SALE",
+        "d-0	signed in	c	p-2	SALE",
+        'd-0	smith,"j" (2)	d	p-1	SALE',
+    ]
+    tables = {
+        "log_lines": [(number, "log", line) for number, line in enumerate(log)],
+        "catalog_lines": list(enumerate(CATALOG)),
+    }
+    result = recommend_from_raw_files(spark, write_tables(str(tmp_path), tables))
+    buyers = ["night owl", "signed in", 'smith,"j" (2)']
+    assert_rows(result, [(user, ["f-10", "f-20"]) for user in buyers])
+
+
+def test_lines_without_their_fields_are_counted_and_skipped(run, spark, tmp_path):
+    sound = ["d-0,u-1,s,f-1,SALE", 'd-0,"u,2",s,f-2,VIEW', "d-0,,,f-3,SALE"]
+    write("in", [*sound, "", "d-0,u-1,s,f-8", "d-0,u-1,s,f-9,SALE,more"])
+    for command in ("mine @in @out 3 1 family", "histories @in @out", "merge-sessions @in @out"):
+        assert run(command) == {"transactions": 3}
+    assert lines_in("out") == ['d-0,"u,2",s,f-1;f-2,VIEW']
+
+    outcome = build_histories(spark, f"{tmp_path}/in", f"{tmp_path}/out", quoted=False)
+    counts = dict(outcome.line_counts.drop("file_path").collect())
+    assert counts == {"ok": 1, "no_id": 1, "blank": 1, "short": 1, "long": 2}
+    assert lines_in("out") == ["u-1,f-1"]
+
+
+@pytest.mark.parametrize("line", ["", "d-0,u-1,s,f-1", "d-0,u-1,s,f-1,SALE,more"])
+def test_a_wrong_number_of_fields_fails_a_strict_run(run, line):
+    write("in", ["d-0,u-1,s,f-1,SALE", line])
+    for command in ("mine @in @out 3 1 family", "histories @in @out", "merge-sessions @in @out"):
+        assert "malformed" in run(f"{command} --strict", status=1)
+
+
+def test_firing_and_consolidating_count_what_they_skip(run):
+    write("rules", ["[1];[1, 2];50.0", "[1];[1, 3]", "[1];[1, 4];5;6", "[1;[1, 5];5", ""])
+    write("histories", ["u-1,f-1", "u-2", "u-3,f-1,f-2"])
+    assert run("fire @rules @histories @fired") == {"rules": 4, "histories": 2}
+    write("fired/part-more", ["u-2,f-1", ",f-1,f-1 f-2", "u-3,f-1,f-1 f-2,x"])
+    assert run("consolidate @fired @out") == {"fired rules": 3}
+    assert lines_in("out") == ["(u-1,f-1 f-2)"]
+
+
+def test_product_rules_fire_for_product_histories(run, spark, tmp_path):
+    write("log.tsv", [*LOG, "too short"])
+    assert run("recommend-products @log.tsv @out --min-support 3") == {"log lines": 1}
+    assert sorted(level.name for level in Path("out/rules").glob("[0-9k]*")) == ["2", "3"]
+    table = spark.read.parquet(f"{tmp_path}/out/rule_table/table")
+    assert_rows(table.groupBy("rule_set", "k").count(), [("products", 2, 6), ("products", 3, 3)])
+    unowned = [[], [], [1], [2, 4], [1, 4]]
+    expected = [(f"u-{n}", [1, 2, 4], new) for n, new in enumerate(unowned, start=1)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/recommendations"), expected)
+
+    write("sales", ["d-0,u-9,s,p-4;p-77,SALE"])
+    run("histories @sales @histories")
+    run("fire @out/rules @histories @fired --items product")
+    assert lines_in("fired") == ["u-9,4,1 4", "u-9,4,2 4"]
+
 
 def test_product_rules_can_be_narrowed_and_a_rerun_replaces_every_level(run):
     write("log.tsv", [*LOG, "too short"])
@@ -128,6 +201,7 @@ def test_skipped_lines_are_counted_even_when_nothing_is_left(run):
         "consolidate @junk @out",
         "compare @junk @junk @out",
         "ingest-log @junk @out",
+        "recommend-products @junk @out",
     ],
 )
 def test_a_strict_job_fails_before_touching_its_output(run, command):
@@ -163,15 +237,18 @@ def test_catalog_and_rule_ingest_say_why_they_quarantine(run, spark, tmp_path):
     write("catalog.txt", ["p-1;f-1", "p-1", " p-1;f-1", "p-1;F-1"])
     rules = ["[1];[2, 1];5", "[1;[1, 2];5", "[1];[1, 2, 3];5", "[3];[1, 2];5", "[1];[1, 2];101"]
     write("files/rule_set=old/k=2/rules", rules)
+    write("files/3/rules", ["[1, 2];[1, 2, 3];5", "[1, 2];[1, 2, 3];5;6"])
     run("ingest-catalog @catalog.txt @catalog")
-    run("ingest-rules @files @rules")
+    run("ingest-rules @files @rules --rule-set new")
 
     def reasons(name: str) -> list[str]:
         quarantine = spark.read.parquet(f"{tmp_path}/{name}/quarantine")
         return sorted(row.reason for row in quarantine.collect())
 
     assert reasons("catalog") == ["bad_family", "bad_product", "short"]
-    assert reasons("rules") == ["bad_confidence", "bad_list", "not_one_step", "wrong_level"]
+    expected = ["bad_confidence", "bad_fields", "bad_list", "not_one_step", "wrong_level"]
+    assert reasons("rules") == expected
+    assert Path("rules/table/rule_set=new/k=3").is_dir()
     assert Path("rules/table/rule_set=old/k=2").is_dir()
 
 

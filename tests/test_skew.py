@@ -6,19 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.operators import groups
-from cartwise.operators.joins import hot_keys, lookup
+from cartwise.operators.joins import hot_keys, lookup, probably_among
+from cartwise.operators.preparation import sale_chunks, sale_transactions
 from cartwise.sources.sizing import fits_broadcast
 from tests.comparison import assert_rows, physical_plan
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep all shuffle partitions, as a large input would."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.fixture
 def skewed(spark):
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN NULL ELSE id % 101 END AS key"
@@ -39,6 +32,32 @@ def test_hot_keys_are_spread_over_partitions(spark, skewed, no_broadcast, uncoal
     assert max(load for _, load in loads.collect()) <= 2_600
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, no_broadcast, uncoalesced):
+    rows = spark.range(8_000, numPartitions=1).selectExpr("id", "0L AS key")
+    joined = lookup(rows, spark.range(101).selectExpr("id AS key", "id AS found"), ["key"])
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("found"))
+    assert max(load for _, load in loads.collect()) <= 4_000
+
+
+def test_a_bloom_filter_keeps_all_known_keys_and_few_others(spark):
+    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 10), ["id"])
+    assert passed.where("id % 10 = 0").count() == 20_000
+    assert passed.count() < 20_100
+
+
+def test_one_users_sales_are_sorted_in_many_chunks(spark, uncoalesced):
+    sales = spark.range(4_000).selectExpr(
+        "concat('d-', id % 20) AS day_id",
+        "'u-0' AS user_id",
+        "string(id) AS session_id",
+        "concat('f-', id % 20 DIV 2) AS families",
+        "'SALE' AS event_type",
+    )
+    chunks = sale_chunks(sales)
+    assert max(len(chunk.transactions) for chunk in chunks.collect()) < 1_000
+    assert_rows(sale_transactions(chunks), [("u-0", [f"f-{n // 400}" for n in range(4_000)], 4_000)])
+
+
 def test_only_a_table_measured_small_is_broadcast(spark, skewed):
     small = spark.range(10).toDF("key")
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, small, ["key"]))
