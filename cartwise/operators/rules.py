@@ -4,6 +4,7 @@ A rule says that baskets with the ``antecedent`` tend to hold the whole ``supers
 confidence is the percentage of them that do.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.itemsets import subsets
 from cartwise.functions.ratios import exact_product, percent
+from cartwise.functions.significance import log10_coincidence
+from cartwise.operators.groups import with_position
 from cartwise.operators.joins import lookup
+from cartwise.sources.scratch import materialize
 
 
 def with_support_of(
@@ -75,6 +79,29 @@ def interest_measures(itemsets: DataFrame, baskets: int) -> DataFrame:
     )
 
 
+def significant_rules(
+    itemsets: DataFrame, baskets: int, max_k: int, false_discovery_rate: float = 0.05
+) -> DataFrame:
+    """The rules whose lift passes Fisher's exact test, with the ``log10_p`` of that test.
+
+    The bar is set by Benjamini and Hochberg's procedure. Mining in effect tried every frequent set
+    below ``max_k`` with every other frequent item, so all those count as tests. The ones that gave no
+    frequent set cannot pass, so they are only counted and never formed.
+    """
+    if not 0 < false_discovery_rate <= 0.25:
+        raise ValueError("the false discovery rate must be above 0 and at most 0.25")
+    sets_by_size = dict(itemsets.groupBy("k").count().collect())
+    tests = sum(n * (sets_by_size[1] - k) for k, n in sets_by_size.items() if k < max_k)
+    counts = map(F.col, ("support", "antecedent_support", "consequent_support"))
+    positive = interest_measures(itemsets, baskets).where("lift > 1")
+    tested = materialize(positive.withColumn("log10_p", log10_coincidence(*counts, F.lit(baskets))))
+
+    allowance = F.log10("position") + math.log10(false_discovery_rate / max(1, tests))
+    passing = with_position(tested.select("log10_p"), ["log10_p"]).where(F.col("log10_p") <= allowance)
+    (bar,) = passing.select(F.max("log10_p")).first()
+    return tested.where(F.col("log10_p") <= F.lit(bar))
+
+
 def non_redundant_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
     """Rules that beat every shorter rule for their consequent, by ``improvement`` points.
 

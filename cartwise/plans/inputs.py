@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.ids import brand_number
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import anchor_rules
+from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import family_events, in_sessions
 from cartwise.session import together
 from cartwise.sources.delimited import RULES, Layout, write_lines
@@ -65,6 +67,11 @@ class Shop:
     def rules(self, rule_set: str = BASELINE) -> DataFrame:
         return rule_records(self.written_rules(rule_set))
 
+    def brand_lines(self) -> DataFrame:
+        """The warehouse's order lines that have a brand, with its number as ``item``."""
+        parts = self.table("part").select("p_partkey", brand_number("p_brand"))
+        return lookup(self.table("lineitem"), parts.toDF("l_partkey", "item").dropna(), ["l_partkey"])
+
     def line_files(self, name: str) -> str:
         """Unload a table of lines as the text files that the file jobs read."""
         path = scratch_path(self.spark, name)

@@ -1,15 +1,18 @@
 """Sets of families that many sessions share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.functions.itemsets import as_text
 from cartwise.jobs.mining import mine_to_convergence
-from cartwise.operators import itemset_reports, mining
+from cartwise.operators import itemset_reports, mining, revenue
 from cartwise.plans.inputs import Shop
 from cartwise.sources.scratch import scratch_path
 from cartwise.sources.tables import save
 
 SWEEP_FACTORS = (1, 2, 4, 8)
+# An order line priced at this or more is an input error.
+ABSURD_PRICE = 10**9
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,3 +58,12 @@ def support_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     lowest = mining.DEFAULT_SUPPORT.among(baskets.count)
     found = mining.frequent_itemsets(baskets)
     return itemset_reports.threshold_sweep(found, lowest, SWEEP_FACTORS, mining.MAX_K)
+
+
+def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand combinations in seven or more orders that earn a two-thousandth of all revenue."""
+    price = F.col("l_extendedprice")
+    lines = Shop(spark, data_dir).brand_lines().where((price > 0) & (price < ABSURD_PRICE))
+    priced = lines.withColumn("cents", F.round(100 * price).cast("bigint"))
+    found = revenue.high_revenue_itemsets(priced, "l_orderkey", min_support=7, one_in=2_000)
+    return found.withColumn("itemset", as_text("itemset"))

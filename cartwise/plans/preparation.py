@@ -5,18 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.functions.text import tokens
 from cartwise.jobs import preparation as jobs
-from cartwise.operators import preparation
+from cartwise.operators import preparation, visits
 from cartwise.operators.groups import sorted_sets
 from cartwise.plans.inputs import Shop
 from cartwise.session import together
 from cartwise.sources.delimited import TRANSACTIONS
-from cartwise.sources.scratch import scratch_path
-
-
-def _written_baskets(spark: SparkSession, path: str) -> DataFrame:
-    return TRANSACTIONS.read(spark, path).withColumn("families", tokens("families", ";"))
+from cartwise.sources.scratch import materialize, scratch_path
+from cartwise.sources.tables import save
 
 
 def prepare_family_baskets(
@@ -27,7 +23,7 @@ def prepare_family_baskets(
     inputs = [partial(shop.line_files, name) for name in ("catalog_lines", "log_lines")]
     catalog_files, log_files = together(spark, *inputs)
     jobs.prepare_baskets(spark, catalog_files, log_files, output)
-    return _written_baskets(spark, output)
+    return jobs.read_baskets(spark, output)
 
 
 def merge_session_transactions(
@@ -35,9 +31,7 @@ def merge_session_transactions(
 ) -> DataFrame:
     """The app's prepared transactions, merged into one basket per session."""
     files = Shop(spark, data_dir).field_files("family_transactions", TRANSACTIONS)
-    output = output or scratch_path(spark)
-    jobs.merge_sessions(spark, files, output)
-    return _written_baskets(spark, output)
+    return jobs.merge_sessions(spark, files, output or scratch_path(spark)).result
 
 
 def build_purchase_history(
@@ -45,7 +39,7 @@ def build_purchase_history(
 ) -> DataFrame:
     """Everything that each of the app's users has bought."""
     files = Shop(spark, data_dir).field_files("family_transactions", TRANSACTIONS)
-    return jobs.build_histories(spark, files, output or scratch_path(spark))
+    return jobs.build_histories(spark, files, output or scratch_path(spark)).result
 
 
 def distinct_log_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +60,21 @@ def user_product_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.withColumn("basket_size", F.size("products").cast("bigint"))
 
 
-def user_sale_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app user's purchases in day order, with the transactions kept apart."""
-    return preparation.sale_transactions(Shop(spark, data_dir).table("family_transactions"))
+def user_sale_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each app user's purchases in day order, with the transactions kept apart.
+
+    They are published in chunks, a form that has no limit on the purchases of one user.
+    """
+    chunks = preparation.sale_chunks(Shop(spark, data_dir).table("family_transactions"))
+    return preparation.sale_transactions(save(chunks, output or scratch_path(spark)))
+
+
+def sessionize_click_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Click events cut into visits at pauses of over half an hour, and written for the mining job."""
+    sessions = materialize(visits.sessionize(Shop(spark, data_dir).table("events")))
+    TRANSACTIONS.write(visits.as_transactions(sessions), output or scratch_path(spark))
+    return sessions

@@ -17,7 +17,7 @@ from cartwise.operators.preparation import purchases
 from cartwise.operators.rule_sets import count_matches, distinct_rules, scored_rules
 from cartwise.plans.inputs import Shop
 from cartwise.session import together
-from cartwise.sources.delimited import HISTORIES, read_bracketed
+from cartwise.sources.delimited import FIRED_RULES, HISTORIES, read_bracketed
 from cartwise.sources.scratch import scratch_path
 from cartwise.sources.tables import save
 
@@ -35,11 +35,11 @@ def fire_rules_for_users(
         spark, shop.rule_files, partial(shop.field_files, "stored_histories", HISTORIES)
     )
     jobs.fire_rules(spark, rule_files, history_files, output)
-    return read_bracketed(spark, output, ["user_id", "antecedent", "superset"])
+    return FIRED_RULES.read(spark, output)
 
 
-def _consolidated(spark: SparkSession, fired_files: str, output: str) -> DataFrame:
-    jobs.consolidate_recommendations(spark, fired_files, output)
+def _consolidated(spark: SparkSession, fired: str, output: str, bracketed: bool) -> DataFrame:
+    jobs.consolidate_recommendations(spark, fired, output, bracketed=bracketed)
     written = read_bracketed(spark, output, ["user_id", "items"])
     return written.withColumn("items", tokens("items", " "))
 
@@ -49,7 +49,7 @@ def consolidate_recommendations(
 ) -> DataFrame:
     """A campaign's files of fired rules, collapsed into one set of items per user."""
     files = Shop(spark, data_dir).line_files("fired_rule_lines")
-    return _consolidated(spark, files, output or scratch_path(spark))
+    return _consolidated(spark, files, output or scratch_path(spark), bracketed=True)
 
 
 def recommend_from_raw_files(
@@ -58,17 +58,26 @@ def recommend_from_raw_files(
     """The outlet's recommendations, from the five file jobs run in turn on each other's output."""
     shop, output = Shop(spark, data_dir), output or scratch_path(spark)
     inputs = [partial(shop.line_files, name) for name in ("catalog_lines", "log_lines")]
-    baskets, rules, histories, fired = (
-        f"{output}/{name}" for name in ("baskets", "rules", "histories", "fired")
+    baskets, sales, rules, histories, fired = (
+        f"{output}/{name}" for name in ("baskets", "sales", "rules", "histories", "fired")
     )
-    prepare_baskets(spark, *together(spark, *inputs), baskets)
+    prepare_baskets(spark, *together(spark, *inputs), baskets, sales_path=sales)
     together(
         spark,
         partial(mine_rules, spark, baskets, rules, MAX_K + 1, DEFAULT_SUPPORT, "family"),
-        partial(build_histories, spark, baskets, histories),
+        partial(build_histories, spark, sales, histories),
     )
     jobs.fire_rules(spark, rules, histories, fired)
-    return _consolidated(spark, fired, f"{output}/recommendations")
+    return _consolidated(spark, fired, f"{output}/recommendations", bracketed=False)
+
+
+def recommend_products_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Products for each of the outlet's buyers, from its raw log files alone."""
+    output = output or scratch_path(spark)
+    jobs.recommend_products(spark, Shop(spark, data_dir).line_files("log_lines"), output)
+    return spark.read.schema(jobs.RECOMMENDATION_SCHEMA).parquet(f"{output}/recommendations")
 
 
 def recommend_end_to_end(
@@ -89,6 +98,16 @@ def recommend_unowned_families(
     return save(recommendation.unowned_families(fired), output or scratch_path(spark))
 
 
+def resolve_offers_to_products(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each family that the stored rules offer a user, shown as its best-selling product."""
+    shop = Shop(spark, data_dir)
+    fired = match_rules(*shop.histories_with(distinct_rules(shop.rules())))
+    sellers = recommendation.best_sellers(shop.log(), shop.catalog())
+    return save(recommendation.product_offers(fired, sellers), output or scratch_path(spark))
+
+
 def top_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's ten best new families by rule confidence, with the antecedent behind each."""
     shop = Shop(spark, data_dir)

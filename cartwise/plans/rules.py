@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.functions.ids import brand_number, is_sale, is_view
+from cartwise.functions.ids import is_sale, is_view
 from cartwise.functions.itemsets import as_text
 from cartwise.jobs.mining import mine_rules, write_rules
 from cartwise.operators import rules
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.catalog import categories
-from cartwise.operators.joins import lookup
-from cartwise.operators.mining import DEFAULT_SUPPORT, MAX_K, MinSupport, frequent_itemsets
+from cartwise.operators.mining import (
+    DEFAULT_SUPPORT,
+    MAX_K,
+    USER_SUPPORT,
+    MinSupport,
+    frequent_itemsets,
+)
 from cartwise.operators.preparation import classified_events, in_sessions
 from cartwise.plans.inputs import Shop
 from cartwise.sources.delimited import RULES, TRANSACTIONS
 from cartwise.sources.scratch import scratch_path
 
-# Users and orders make fewer or denser baskets than sessions do, so they need a larger share.
-USER_SUPPORT = MinSupport(floor=7, one_in=500)
+# There are few brands, so their baskets are dense and need a larger share.
 ORDER_SUPPORT = MinSupport(floor=7, one_in=300)
 MIN_CONFIDENCE = 60
 
@@ -77,6 +81,13 @@ def rule_interest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(as_text("antecedent"), as_text("superset"), "consequent", *measures)
 
 
+def significant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session rules whose lift is significant at a false discovery rate of five percent."""
+    baskets = Shop(spark, data_dir).session_baskets()
+    kept = rules.significant_rules(frequent_itemsets(baskets), baskets.count, MAX_K)
+    return kept.select(as_text("antecedent"), "consequent", "support", "lift", "log10_p")
+
+
 def multi_consequent_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session rules that add two or three families at once, for bundle offers."""
     bundles = rules.bundle_rules(frequent_itemsets(Shop(spark, data_dir).session_baskets()))
@@ -100,9 +111,6 @@ def category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between the brands that warehouse orders contain."""
-    shop = Shop(spark, data_dir)
-    brands = shop.table("part").select("p_partkey", brand_number("p_brand").alias("brand")).dropna()
-    lines = lookup(shop.table("lineitem"), brands.toDF("l_partkey", "brand"), ["l_partkey"])
-    found = frequent_itemsets(Baskets.of(lines, "l_orderkey", "brand"), ORDER_SUPPORT)
-    mined = rules.association_rules(found)
+    orders = Baskets.of(Shop(spark, data_dir).brand_lines(), "l_orderkey", "item")
+    mined = rules.association_rules(frequent_itemsets(orders, ORDER_SUPPORT))
     return mined.select("k", as_text("antecedent"), as_text("superset"), "confidence")

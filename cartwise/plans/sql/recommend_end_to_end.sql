@@ -1,18 +1,8 @@
 WITH RECURSIVE $session_itemsets,
 history AS (
-    SELECT DISTINCT user_id, family_no, true AS is_owned
+    SELECT DISTINCT user_id, family_no AS item
     FROM family_events
     WHERE event_type = 'SALE' AND user_id <> ''
 ),
-firing AS (
-    SELECT user_id, itemset
-    FROM (SELECT itemset, unnest(itemset) AS family_no FROM frequent WHERE k > 1)
-        JOIN history USING (family_no)
-    GROUP BY ALL
-    HAVING count(*) >= len(itemset) - 1
-)
-SELECT user_id, list(family_no ORDER BY family_no) AS recommended,
-    coalesce(list(family_no ORDER BY family_no) FILTER (is_owned IS NULL), []) AS unowned
-FROM (SELECT DISTINCT user_id, unnest(itemset) AS family_no FROM firing)
-    LEFT JOIN history USING (user_id, family_no)
-GROUP BY user_id
+$recommendation_lists
+FROM recommendation_lists

@@ -16,6 +16,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 START = datetime(2025, 3, 3)
@@ -27,6 +28,9 @@ ODD_TOKENS = ["", " {}1", "{}1 ", "7", "{}007", "{}" + "9" * 19, "{}٣", "p{}-2"
 ODD_DAYS = [None, "", "D-3", "d-?", "d--1", "d-10000", "d-003", "d-9999"]
 ODD_LISTS = [None, "", "[]", "[1,2]", "[1, 2", "[f-1]", "[3, 3]", "[01]", "[1, 2, 3, 4, 5, 6]"]
 ODD_CONFIDENCES = [None, "", "NaN", "62,5", "8.5E-4", "0", "100", "250.0", "-1", "80"]
+ODD_PRICES = [None, float("nan"), 0.0, -5.0, 1e9, 0.004, 0.125]
+ODD_PROPS = [None, "", "[1]", '{"k": "7"}', '{"k": -7}', '{"k": 7.0}', '{"k": 7', '{"k": 7} x']
+ODD_PROPS += ['{"a": {"k": 7}}', '{"K": 7}', '{"k": 07}', '{"k": 1000000000000000000}', '{"k": [7]}']
 
 
 def write_rows(file: str, table: str, rows: list[tuple]) -> None:
@@ -62,8 +66,9 @@ class AwkwardShop:
             "stored_rules": rules,
             "stored_histories": [(self.user(), self.listed("f-", " ")) for _ in range(70)] * 2,
             "fired_rule_lines": list(enumerate(fired)),
-            "lineitem": [(n, self.usually(p, [None, 99])) for n in range(90) for p in self.picks()],
+            "lineitem": self.order_lines(),
             "part": [(n, self.usually(f"Brand#{n}", [None, "brand#1"])) for n in range(14)],
+            "events": self.clicks(),
         }
 
     def usually(self, value, oddities, share: float = 0.08):
@@ -106,6 +111,26 @@ class AwkwardShop:
                 rows += [row] * self.usually(1, [2, 5])
         return rows
 
+    def order_lines(self) -> list[tuple]:
+        return [
+            (order, self.usually(part, [None, 99]), self.usually(0.25 * 4 ** (part % 7), ODD_PRICES))
+            for order in range(90)
+            for part in self.picks()
+        ]
+
+    def clicks(self) -> list[tuple]:
+        rows = []
+        for _ in range(600):
+            moment = START + timedelta(minutes=15 * self.random.randrange(400))
+            row = (
+                self.usually(max(0, self.random.randrange(-3, 5)), [None]),
+                self.usually(moment, [None, moment + timedelta(microseconds=1)], 0.2),
+                self.random.choice(["view", "purchase", "Purchase", None]),
+                self.usually(f'{{"a": 1, "k": {self.random.choice(FAMILIES)}}}', ODD_PROPS, 0.3),
+            )
+            rows += [row] * self.usually(1, [2, 5])
+        return rows
+
     def catalog(self) -> list[tuple]:
         categories = ["boots", "Boots", "bags", "décor", "￮", "\U0001f6d2", "", None]
         listed = [(f"p-{n}", f"f-{no}", categories[n % 8]) for n, no in enumerate(FAMILIES)]

@@ -61,6 +61,9 @@ def test_results_hold_when_most_baskets_count_as_long(spark, awkward_data, long_
         "view_to_sale_rules",
         "approx_heavy_pairs",
         "fire_rules_for_users",
+        "high_revenue_itemsets",
+        "approx_associated_families",
+        "chained_recommendations",
     ]
     check_all(spark, names, awkward_data)
 
@@ -74,6 +77,9 @@ def test_results_hold_when_nothing_may_be_broadcast(spark, awkward_data, no_broa
         "upsert_catalog",
         "prepare_family_baskets",
         "validate_rule_sets",
+        "stream_rule_monitor",
+        "refresh_baskets_after_catalog_changes",
+        "ingest_log_files",
     ]
     check_all(spark, names, awkward_data)
 
@@ -89,5 +95,9 @@ def test_empty_tables_give_empty_results_or_zero_counts(spark, tmp_path):
         "validate_rule_sets",
         "family_rank",
         "stream_pair_rules",
+        "upsert_session_baskets",
+        "significant_rules",
+        "high_revenue_itemsets",
+        "recommend_products_from_files",
     ]
     check_all(spark, names, write_tables(str(tmp_path), {}))
