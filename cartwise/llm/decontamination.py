@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.columns import let, text_of
 from cartwise.operators.groups import top_per_group
-from cartwise.operators.joins import lookup, unused_name
+from cartwise.operators.joins import lookup, probably_among, unused_name
 from cartwise.sources.scratch import materialize
 
 WINDOW_TOKENS = 8
@@ -57,8 +57,6 @@ _TOKEN = rf"[\p{{L}}\p{{M}}]++|{_OPEN}[\p{{L}}\p{{M}} ]++{_CLOSE}|\d++(?:[.,]\d+
 
 # Windows are unfolded a block at a time, so no row that is multiplied holds a whole document.
 _BLOCK_WINDOWS = 128
-# The Bloom filter is a table of at most 2^20 words, so it can always be broadcast.
-_FILTER_WORD_BITS = 20
 
 
 def tokens_of(text: Column) -> Column:
@@ -129,15 +127,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.select("key", "item_id", "form", "length", "width", *_contents("item"))
 
 
-def _probably_among(windows: DataFrame, known: DataFrame) -> DataFrame:
-    """Keep every window whose key is ``known``, and few others, without a shuffle."""
-    word = F.shiftrightunsigned("key", 64 - _FILTER_WORD_BITS).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(key >> {6 * n} & 63))" for n in range(4)))
-    bloom = materialize(known.groupBy(word).agg(F.bit_or(bits).alias("bits")))
-    probed = windows.select("*", word).join(F.broadcast(bloom), "word")
-    return probed.where(F.col("bits").bitwiseAND(bits) == bits)
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """The item's positions that match at one offset, and how one-to-one their slot values are.
 
@@ -176,8 +165,8 @@ def find_leaks(
     items = materialize(_item_windows(benchmark, window))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
     windows = _windows(docs.select("doc_id", "text"), F.lit(widths), window)
-    suspects = materialize(_probably_among(windows, items).select("key", "doc_id", *_contents("doc")))
-    hits = lookup(suspects, items, ["key"]).where("doc_template = item_template")
+    suspects = probably_among(windows, items, ["key"]).select("key", "doc_id", *_contents("doc"))
+    hits = lookup(materialize(suspects), items, ["key"]).where("doc_template = item_template")
 
     consistent = _alignments(hits).where(F.col("consistency") >= min_consistency)
     positions = consistent.withColumn("position", F.explode("positions"))
