@@ -7,17 +7,15 @@
 4. In each page, the article is the part of the tree around its slots with the most content.
 """
 
-import json
-from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from cartwise.llm.columns import bytes_of, with_fields
-from cartwise.llm.html_tree import RUNNING_TEXT, Node, match_trees, parse, runs
+from cartwise.llm.html_tree import Node, match_trees, parse, runs
+from cartwise.llm.html_wrapper import SURE_PAGES, main_text
 from cartwise.llm.tasks import per_value
 from cartwise.operators.groups import sorted_list, top_per_group
 from cartwise.operators.joins import lookup
@@ -32,10 +30,6 @@ MAX_CHILDREN = 50
 # share of all pages of the host.
 CONSTANT_IN_SLOT = 0.8
 CONSTANT_IN_HOST = 0.2
-# So many different pages must share a text before it is taken for template even where it makes up
-# most of the article, or stands there as an ordinary paragraph.
-SURE_PAGES = 3
-SURE_PARAGRAPH_PAGES = 5
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _WHOLE_PAGE = -1
@@ -62,7 +56,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     aligned = with_fields(with_pattern, align(F.struct("html", "pattern")))
     aligned = materialize(aligned.drop("html", "pattern"))
 
-    extract = per_value(spark, lambda page: _main_text(**page), "string")
+    extract = per_value(spark, lambda page: main_text(**page), "string")
     with_wrapper = lookup(aligned.drop("blocks"), induce_wrappers(aligned), ["host"], "left")
     text = extract(F.struct("tree", "wrapper")).alias("text")
     return with_wrapper.select("page_id", "url", "host", text)
@@ -108,14 +102,6 @@ def _merged(pages: Iterable[Node]) -> Node:
 _pattern_from_json = lru_cache(maxsize=256)(Node.from_json)
 
 
-def _digest(block: Node) -> int:
-    return xxh64_intdigest(block.text.encode(), block.slot) >> 1
-
-
-def _own_chars(block: Node) -> int:
-    return len(block.text) - block.link_chars
-
-
 def _aligned(html: bytes, pattern: str | None) -> tuple[str, list[tuple[int, int, int]]]:
     page = _parsed(html)
     pairs = match_trees(_pattern_from_json(pattern), page) if pattern else []
@@ -124,12 +110,13 @@ def _aligned(html: bytes, pattern: str | None) -> tuple[str, list[tuple[int, int
         for run in runs(node):
             for child in run:
                 child.slot = slots.get(run[0], node.slot)
-    return page.to_json(), sorted({(b.slot, _digest(b), _own_chars(b)) for b in page.blocks()})
+    return page.to_json(), sorted({(b.slot, b.digest, b.own_chars) for b in page.blocks()})
 
 
 def induce_wrappers(aligned: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host``: its slots' constant texts and mean lengths of content.
 
+    A slot whose other texts nearly all recur on several pages, as adverts do, is said to rotate.
     A host has at most `MAX_SLOTS` slots, and about as many constants as one of its pages has blocks.
     """
     versions = aligned.where("host IS NOT NULL AND size(blocks) > 0").select("host", "blocks")
@@ -145,80 +132,16 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     texts = blocks.groupBy("host", "slot", "digest").agg(
         F.count("*").alias("pages"), F.sum("chars").alias("chars")
     )
-    constants = lookup(texts.where("pages > 1"), slots, ["host", "slot"]).where(
-        f"pages >= {CONSTANT_IN_SLOT} * slot_pages AND pages >= {CONSTANT_IN_HOST} * host_pages"
+    constant = f"pages >= {CONSTANT_IN_SLOT} * slot_pages AND pages >= {CONSTANT_IN_HOST} * host_pages"
+    recurring = lookup(texts.where("pages > 1"), slots, ["host", "slot"])
+    template = recurring.groupBy("host", "slot").agg(
+        F.expr(f"collect_list(array(digest, pages)) FILTER (WHERE {constant}) AS constants"),
+        F.expr(f"sum(chars) FILTER (WHERE {constant}) AS constant_chars"),
+        F.expr(f"sum(chars) FILTER (WHERE pages >= {SURE_PAGES} AND NOT ({constant})) AS recurring"),
     )
-    template = constants.groupBy("host", "slot").agg(
-        F.collect_list(F.array("digest", "pages")).alias("constants"), F.sum("chars").alias("chars")
-    )
-    content = F.expr("(slot_chars - nvl(chars, 0)) / slot_pages AS content")
+    varying = "slot_chars - nvl(constant_chars, 0)"
+    content = F.expr(f"({varying}) / slot_pages AS content")
+    rotates = F.expr(f"recurring >= {CONSTANT_IN_SLOT} * ({varying}) AS rotates")
     described = slots.join(template, ["host", "slot"], "left").groupBy("host")
-    wrapper = F.to_json(F.collect_list(F.struct("slot", content, "constants")))
+    wrapper = F.to_json(F.collect_list(F.struct("slot", content, rotates, "constants")))
     return materialize(described.agg(wrapper.alias("wrapper")))
-
-
-@lru_cache(maxsize=256)
-def _wrapper_from_json(wrapper: str) -> tuple[dict[int, float], dict[int, int]]:
-    """Mean content by slot, and the number of pages by constant text."""
-    slots = json.loads(wrapper)
-    constants = dict(constant for slot in slots for constant in slot.get("constants", []))
-    return {slot["slot"]: slot["content"] for slot in slots}, constants
-
-
-def _main_text(tree: str, wrapper: str | None) -> str:
-    page = Node.from_json(tree)
-    usual_content, constants = _wrapper_from_json(wrapper or "[]")
-    shared_by = {block: constants.get(_digest(block), 0) for block in page.blocks()}
-
-    # Blocks weigh what their slot usually holds, so a short article still beats a long aside.
-    varying = [block for block, pages in shared_by.items() if not pages and _own_chars(block)]
-    own_content = Counter()
-    for block in varying:
-        own_content[block.slot] += _own_chars(block)
-    scale = {slot: usual_content.get(slot, chars) / chars for slot, chars in own_content.items()}
-    article = _article(page, {block: _own_chars(block) * scale[block.slot] for block in varying})
-
-    blocks = article.blocks()
-    mostly_content = sum(len(b.text) * (-1 if shared_by[b] else 1) for b in blocks) > 0
-
-    def is_template(block: Node) -> bool:
-        if article.tag == "article" and _is_running_text(block):
-            return mostly_content and shared_by[block] >= SURE_PARAGRAPH_PAGES
-        is_link = not _own_chars(block) and block.tag in ("li", "div", "td")
-        return is_link or shared_by[block] >= (2 if mostly_content else SURE_PAGES)
-
-    return "\n\n".join(block.text for block in blocks if not is_template(block))
-
-
-def _is_running_text(node: Node) -> bool:
-    return node.tag in RUNNING_TEXT and not node.style
-
-
-def _article(page: Node, weights: dict[Node, float]) -> Node:
-    """Descend towards the content for as long as that leaves no title or paragraph behind."""
-    mass, titled = {}, {}
-    for node in reversed(list(page.walk())):
-        mass[node] = weights.get(node, 0) + sum(mass[child] for child in node.children)
-        titled[node] = node.tag == "h1" and mass[node] > 0 or any(map(titled.get, node.children))
-
-    node = page
-    while node.tag != "article" and node.children:
-        *others, heaviest = sorted(node.children, key=mass.get)
-        others = [other for other in others if mass[other]]
-        marked = [child for child in node.children if child.tag in ("article", "main") and mass[child]]
-        if len(marked) == 1 and (titled[marked[0]] or marked[0] is heaviest):
-            node = marked[0]
-        elif any(other.tag in RUNNING_TEXT - {"tr", "td", "ul"} or titled[other] for other in others):
-            break
-        elif titled[heaviest] and heaviest.children or _stands_out(heaviest, others, mass):
-            node = heaviest
-        else:
-            break
-    return node
-
-
-def _stands_out(child: Node, others: list[Node], mass: dict[Node, float]) -> bool:
-    """Whether a child holds most of the content, and is not one of several sections alike."""
-    is_section = child.tag != "div" or child.style or not child.children
-    has_peers = is_section and any((o.tag, o.style) == (child.tag, child.style) for o in others)
-    return not has_peers and mass[child] > 2 * sum(mass[other] for other in others)

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
 
+from xxhash import xxh64_intdigest
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that make up the running text of an article.
 RUNNING_TEXT = HEADINGS | set(
@@ -17,20 +19,22 @@ BLOCKS = RUNNING_TEXT | set(
     "address article aside center details dialog div fieldset footer form header hgroup main menu "
     "nav section summary".split()
 )
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+INLINE = frozenset("a ins span".split())
 # Elements whose content a reader does not see as text.
 UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
 # Elements, and words in a class, id or role, by which a page marks its furniture.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# A header belongs to the article if it lies in an element with one of these names.
+ARTICLE_WORDS = frozenset("article entry main post story".split())
 # The open elements that a start tag closes, and those beyond which it does not look for them.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -44,6 +48,8 @@ IMPLIED_ENDS = {
 MAX_DEPTH = 100
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes like these describe an element's state or topic, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|is|no|with|category|tag)-\S*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -60,6 +66,15 @@ class Node:
     slot: int = 0
     children: list["Node"] = field(default_factory=list)
 
+    @property
+    def digest(self) -> int:
+        """Stands for this text in this slot."""
+        return xxh64_intdigest(self.text.encode(), self.slot) >> 1
+
+    @property
+    def own_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
         waiting = [self]
@@ -92,7 +107,7 @@ class _TreeBuilder(HTMLParser):
         self.open = [Node("body")]
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._after_break = False
         self._skipped, self._skip_depth = "", 0
 
     def parse_marked_section(self, position: int, report: int = 1) -> int:
@@ -104,22 +119,23 @@ class _TreeBuilder(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         hidden = "hidden" in given or _HIDDEN.search(given.get("style", ""))
         names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        words = [word.lower() for word in _WORDS.findall(names)]
-        marked = not FURNITURE_WORDS.isdisjoint(words)
-        if tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
+        words = [word.lower() for word in _WORDS.findall(_QUALIFIER.sub("", names))]
+        marked = bool(hidden) or not FURNITURE_WORDS.isdisjoint(words)
+        if tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
+        elif tag == "br":
+            self._pieces.append(" ")
+            self._after_break = True
         elif tag in BLOCKS:
-            self._open(tag, words, marked or bool(hidden))
-        elif tag in UNSEEN or (hidden or marked) and tag in ("span", "a", "ins"):
+            self._open(tag, words, marked)
+        elif tag in UNSEEN or marked and tag in INLINE and self.open[-1].tag != "pre":
             self._skipped, self._skip_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in given
 
     def _skipping(self, tag: str, step: int) -> bool:
-        """An unclosed inline element or button hides nothing beyond its own block."""
-        if tag in BLOCKS and self._skipped in ("span", "a", "ins", "select", "title"):
+        """An unclosed element that cannot hold blocks hides nothing beyond its own block."""
+        if tag in BLOCKS and self._skipped in (*INLINE, "select", "title"):
             self._skip_depth = 0
         was_skipping = self._skip_depth > 0
         if was_skipping and tag == self._skipped:
@@ -132,7 +148,8 @@ class _TreeBuilder(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         if tag == "header" or "header" in words:
-            marked |= not any(node.tag in ("article", "main") for node in self.open)
+            around = (name for node in self.open for name in (node.tag, node.style))
+            marked |= ARTICLE_WORDS.isdisjoint([*words, *around])
         else:
             marked |= tag in FURNITURE_TAGS
         del self.open[MAX_DEPTH:]
@@ -160,6 +177,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._skip_depth:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += self._in_link * len(data.strip())
 
     def end_block(self) -> None:
@@ -191,7 +209,7 @@ def _chars(node: Node) -> int:
 
 
 def _wraps_article(node: Node, page_chars: int) -> bool:
-    """Such as a form around the whole page, or a layout with the class ``has-sidebar``."""
+    """Such as a form around the whole page, or a layout with the class ``sidebar-left``."""
     tags = {inner.tag for inner in node.walk()}
     return "main" in tags or "h1" in tags and ("article" in tags or 2 * _chars(node) > page_chars)
 

@@ -25,11 +25,13 @@ def paragraphs(texts: list[str]) -> str:
         ('<title>t</title><script>x="</p>"</script><!-- c --><style>p{}</style>seen', ["seen"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div>e", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a</p><div class=cookieNotice>b</div><form>c</form><p>d<button>e</button>", ["d"]),
-        ("<form><div class=has-sidebar><h1>a</h1><p>b</div></form>", ["a", "b"]),
+        ("<form><div class=sidebar-left><h1>a</h1><p>b</div></form>", ["a", "b"]),
         ("<header>site</header><article><header><h1>a</h1></header>b</article>", ["a", "b"]),
         ("<div>" * 5_000 + "deep<![x]>", ["deep"]),
+        ("<div class='text has-comments'>a<br> <br>b</div>", ["a", "b"]),
+        ("<pre>x <span class=comment># y</span></pre><span class=ad>z</span>", ["x # y"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in parse(markup).blocks()] == blocks
@@ -71,6 +73,38 @@ def test_templates_without_any_marks_are_learned_per_host(spark, request, route)
     assert by_id(extract_main_text(table(spark, rows, PAGES)), "text") == expected
 
 
+LAYOUTS = [
+    "<div class=a>{menu}</div><div class=b>{title}{body}</div><div class=c>{talk}{talk}</div>",
+    "<div><div>{title}</div><div>{body}</div><div>{aside}</div></div><div>{menu}</div>",
+    "<div class=a>{title}{first}<div class=x>{advert}</div>{rest}<div>{talk}</div></div>",
+    "<table><tr><td>{menu}<td>{title}{body}<td>{aside}<tr><td>Imprint</table>",
+    "<h1>The Site</h1><main>{title}<section>{first}</section><section>{rest}</section></main>",
+    "<div class=post><header>{title}</header>{body}<footer>{aside}</footer></div><div>{talk}</div>",
+    "<div>We use cookies.</div><ul>{menu}</ul>{title}{body}<div>{talk}</div><p>Imprint</p>",
+]
+
+
+def test_articles_are_told_from_unmarked_comments_asides_and_adverts(spark):
+    rows, expected = [], []
+    for number in range(12 * len(LAYOUTS)):
+        title, *body = (prose(10 * number + k, 40 if k else 5) for k in range(3 + number % 3))
+        remarks = (f"<div><b>{prose(-k, 1)}</b><p>{prose(number * k, 35)}</div>" for k in (997, 991))
+        parts = {
+            "title": f"<h1>{title}</h1>",
+            "body": paragraphs(body),
+            "first": paragraphs(body[:1]),
+            "rest": paragraphs(body[1:]),
+            "menu": "".join(f"<li><a href=/>{word}</a>" for word in prose(-number, 9).split()),
+            "talk": f"<h3>Your views</h3>{''.join(remarks)}",
+            "aside": f"<div>{prose(number + 5_000, 15)}</div>",
+            "advert": prose(number % 3 + 9_000, 10),
+        }
+        rows.append((number, f"host{number // 12}/{number}", LAYOUTS[number // 12].format(**parts)))
+        expected.append("\n\n".join([title, *body]))
+    texts = by_id(extract_main_text(table(spark, rows, PAGES)), "text")
+    assert {number // 12 for number, text in enumerate(texts) if text != expected[number]} == set()
+
+
 def test_copies_lone_pages_and_odd_rows_keep_their_text(spark):
     story = [prose(n, 30) for n in range(3)]
     long = [prose(n, 8) for n in range(4_000)]
