@@ -3,7 +3,8 @@
 Both sides become templates, with a typed placeholder in each such slot. Windows of a document's
 template are hash-joined to those of the items. Windows that agree on an item and an offset form an
 alignment, which counts only if it fills the slots consistently: the same value wherever the item
-repeats one, and different values where it does not. Everything here runs in the JVM.
+repeats one, and different values where it does not. Windows copied word for word always count.
+Everything here runs in the JVM.
 """
 
 from functools import reduce
@@ -71,8 +72,8 @@ def template_of(tokens: Column) -> Column:
 
     def canonical(token: Column) -> Column:
         # In code point order, the name mark comes before digits, and digits before letters.
-        slot = F.when(token < "0", NAME).when(token < "A", NUMBER)
-        return slot.when(token.isin(NUMBER_WORDS), NUMBER).when(token.isin(units), UNIT).otherwise(token)
+        slot = F.when(token < "0", NAME).when((token < "A") | token.isin(NUMBER_WORDS), NUMBER)
+        return slot.when(token.isin(units), UNIT).otherwise(token)
 
     return F.transform(tokens, canonical)
 
@@ -95,14 +96,15 @@ def _windows(texts: DataFrame, widths: Column, window: int) -> DataFrame:
     blocks = blocks.withColumn("template", template_of(F.col("tokens")))
     sized = blocks.withColumn("width", F.explode_outer(widths))
     last = F.least(F.size("tokens") - F.col("width"), F.lit(_BLOCK_WINDOWS - 1))
-    starts = sized.withColumn("start", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    offsets = F.when(last >= 0, F.sequence(F.lit(0), last))
+    starts = sized.withColumn("start", F.explode_outer(offsets))
 
     def members(name: str) -> list[Column]:
         return [F.expr(f"if({at} < width, {name}[start + {at}], '')") for at in range(window)]
 
     slots = reduce(add, (member.startswith("<").cast("int") for member in members("template")))
-    literal = 3 * slots > 2 * F.col("width")
-    key = F.when(literal, F.xxhash64(*members("tokens"))).otherwise(F.xxhash64(*members("template")))
+    literal, canonical = (F.xxhash64(*members(name)) for name in ("tokens", "template"))
+    key = F.when(3 * slots > 2 * F.col("width"), literal).otherwise(canonical)
     return starts.where("start IS NOT NULL").withColumn("key", key)
 
 
@@ -116,7 +118,7 @@ def _contents(prefix: str) -> list[Column]:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Copies that lost their case or punctuation show other names, so those forms are indexed too."""
+    """Copies that lost their case or punctuation show other names, so such forms count too."""
     whole = text_of("text")
     unpunctuated = F.regexp_replace(whole, r"[^\p{L}\p{M}\d]+", " ")
     forms = F.array_distinct(F.array(whole, F.lower(whole), unpunctuated, F.initcap(whole)))
@@ -127,8 +129,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.select("key", "item_id", "form", "length", "width", *_contents("item"))
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """The item's positions that match at one offset, and how one-to-one their slot values are.
+def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
+    """The item's ``positions`` that count at one offset, and how one-to-one their slot values are.
 
     An alignment has at most one window per position of the item, which bounds these lists.
     """
@@ -137,13 +139,16 @@ def _alignments(hits: DataFrame) -> DataFrame:
     covered = "sequence(item_position, item_position + width - 1)"
     offset = F.col("doc_position") - F.col("item_position")
     aligned = hits.groupBy("doc_id", "item_id", "form", "length", offset.alias("offset")).agg(
-        F.expr(f"array_distinct(flatten(collect_set({covered}))) AS positions"),
+        F.expr(f"collect_set({covered}) AS windows"),
+        F.expr(f"collect_set({covered}) FILTER (WHERE item_tokens = doc_tokens) AS verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS slots"),
     )
     values = (F.size(F.array_distinct(f"slots.{side}_tokens")) for side in ("item", "doc"))
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("slots")), F.lit(1.0))
     changed = F.size(F.filter("slots", lambda slot: slot["item_tokens"] != slot["doc_tokens"]))
-    return aligned.withColumns({"consistency": consistency, "changed": changed})
+    counted = F.when(consistency >= min_consistency, F.col("windows")).otherwise(F.col("verbatim"))
+    positions = F.array_distinct(F.flatten(counted))
+    return aligned.withColumns(dict(positions=positions, consistency=consistency, changed=changed))
 
 
 def find_leaks(
@@ -156,11 +161,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row per ``doc_id`` and leaked ``item_id``.
 
-    ``matched_tokens`` and ``coverage`` say how much of the item was found, ``changed_slots`` how many
-    of its values were replaced, and ``slot_consistency`` how faithfully. Whole texts are searched;
-    only windows that pass a Bloom filter of the benchmark are ever shuffled. Null and empty texts
-    match nothing, on either side. Rows that share an id, null included, count as one document or
-    item. An empty table gives no rows, and other columns are ignored.
+    ``matched_tokens`` and ``coverage`` say how much of the item was found, ``changed_slots`` how
+    many of its values were replaced, and ``slot_consistency`` how faithfully. Whole texts are
+    searched; only windows that pass a Bloom filter of the benchmark are ever shuffled. Null and
+    empty texts match nothing, on either side. Rows that share an id, null included, count as one
+    document or item. An empty table gives no rows, and other columns are ignored.
     """
     items = materialize(_item_windows(benchmark, window))
     widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
@@ -168,8 +173,7 @@ def find_leaks(
     suspects = probably_among(windows, items, ["key"]).select("key", "doc_id", *_contents("doc"))
     hits = lookup(materialize(suspects), items, ["key"]).where("doc_template = item_template")
 
-    consistent = _alignments(hits).where(F.col("consistency") >= min_consistency)
-    positions = consistent.withColumn("position", F.explode("positions"))
+    positions = _alignments(hits, min_consistency).withColumn("position", F.explode("positions"))
     matches = positions.groupBy("doc_id", "item_id", "form", "length").agg(
         F.count_distinct("position").alias("matched_tokens"),
         F.max("changed").alias("changed_slots"),

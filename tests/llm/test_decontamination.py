@@ -12,14 +12,17 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Tom", "Anna", "3", "five", "miles")
 SUM = "12 + 15 * 3 - 7 / 2 + 81 - 4 * 6 + 19"
-ITEMS = [(1, ORIGINAL), (2, "which river flows through the capital"), (3, SUM), (4, None), (5, "a b")]
+ITEMS = [
+    (1, ORIGINAL), (2, "which river flows through the capital"), (3, SUM), (4, None), (5, "a b")
+]
 BENCHMARK = "item_id long, text string"
 
 
 @pytest.mark.parametrize("route", ["spark", "no_broadcast"])
 def test_copies_and_reparameterised_questions_are_found(spark, request, route):
     request.getfixturevalue(route)
-    inconsistent = ORIGINAL.replace("If Tom walks 3", "If Eve walks 9").replace("did Tom", "did Joe")
+    varied = QUESTION.format("Eve", "Joe", "4", "6", "km")
+    inconsistent = varied.replace("If Eve walks 4", "If Kim walks 9").replace("did Eve", "did Sam")
     cases = [
         (f"{prose(1, 120)} {ORIGINAL} {prose(2, 40)}", (1, 0)),
         (QUESTION.format("Mary Ann", "Иван", "1,200.5", "7", "km"), (1, 5)),
@@ -28,6 +31,7 @@ def test_copies_and_reparameterised_questions_are_found(spark, request, route):
         ("word " * 30_000 + " ".join(ORIGINAL.split()[6:22]), (1, 0)),
         ("Say which river flows through the capital.", (2, 0)),
         (f"compute {SUM} now", (3, 0)),
+        (ORIGINAL[: ORIGINAL.index("If")] + inconsistent[inconsistent.index("If") :], (1, 5)),
         (inconsistent, None),
         (" ".join(ORIGINAL.split()[:9]), None),
         ("1 2 3 4 5 6 7 8 9 10 a b", None),
@@ -43,7 +47,9 @@ def test_copies_and_reparameterised_questions_are_found(spark, request, route):
 def test_ties_repeated_rows_and_clashing_columns(spark):
     rows = [(None, ORIGINAL, "old", 7)] * 2 + [(1, prose(1, 30), "old", 7)] * 2
     docs = table(spark, rows, "doc_id long, text string, item_id string, identity int")
-    leaks = decontamination.find_leaks(docs, table(spark, [(9, ORIGINAL), (8, ORIGINAL)], BENCHMARK))
+    leaks = decontamination.find_leaks(
+        docs, table(spark, [(9, ORIGINAL), (8, ORIGINAL)], BENCHMARK)
+    )
     flagged = decontamination.flag_leaks(docs, leaks).drop("text")
     assert_rows(flagged, [(None, 8, 7, True, 2, 1.0), (1, None, 7, False, 0, 0.0)] * 2)
     assert_rows(decontamination.drop_leaks(docs, leaks), rows[2:])
@@ -62,4 +68,6 @@ def test_stored_documents_are_flagged_as_a_plain_search_flags_them(spark, sample
         for doc in stored(sample_data, "documents")
     ]
     assert any(leaks for _, leaks in expected)
-    assert_rows(queries.benchmark_leaks(spark, sample_data).select("doc_id", "contaminated"), expected)
+    assert_rows(
+        queries.benchmark_leaks(spark, sample_data).select("doc_id", "contaminated"), expected
+    )
