@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm import entities
 from cartwise.llm.columns import let, text_of
-from cartwise.operators.groups import union_all
+from cartwise.operators.groups import sorted_list, union_all
 from cartwise.operators.joins import lookup, unused_name
 from cartwise.sources.scratch import materialize
 
@@ -61,7 +61,8 @@ def _scrambled(seed: Column, value: Column) -> Column:
 def _surname(seed: Column, name: Column, longer: int) -> Column:
     def invented(consonants: str, vowels: str, male: str, female: str) -> Column:
         def letter(at: Column) -> Column:
-            return F.when(at % 2 == 0, _pick(seed, at, vowels)).otherwise(_pick(seed, at, consonants))
+            vowel, consonant = _pick(seed, at, vowels), _pick(seed, at, consonants)
+            return F.when(at % 2 == 0, vowel).otherwise(consonant)
 
         syllables = F.greatest(F.least(F.length(name) / 2, F.lit(4)).cast("int"), F.lit(2)) + longer
         stem = F.transform(F.sequence(F.lit(1), 2 * syllables), letter)
@@ -88,7 +89,8 @@ def _card(seed: Column, number: Column) -> Column:
         total = F.aggregate(digits, F.lit(0), lambda so_far, digit: so_far + digit)
         return F.concat(body, F.pmod(-total, F.lit(10)))
 
-    return let(F.concat(F.left(number, F.lit(1)), _scrambled(seed, F.substr(number, F.lit(3)))), checked)
+    network, account = F.left(number, F.lit(1)), F.substr(number, F.lit(3))
+    return let(F.concat(network, _scrambled(seed, account)), checked)
 
 
 def _iban(seed: Column, number: Column) -> Column:
@@ -138,7 +140,7 @@ def _given_names(spark: SparkSession, key: str) -> DataFrame:
 
 
 def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
-    """A ``surrogate`` for each distinct ``kind`` and ``identity`` in ``found``, and each given name.
+    """A ``surrogate`` for each ``kind`` and ``identity`` in ``found``, and each given name.
 
     A draw is refused if it is a real entity of the corpus or already stands for another one; of
     entities that draw the same value, the smallest keeps it. The others draw again. Given names
@@ -149,14 +151,15 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     assigned, waiting = [materialize(_given_names(found.sparkSession, key))], real
     for attempt in range(MAX_ATTEMPTS):
         taken = union_all([real.withColumn("surrogate", F.col("identity")), *assigned])
-        claims = union_all([waiting.withColumn("surrogate", _draw(key, attempt)), taken.select("surrogate")])
+        drawn = waiting.withColumn("surrogate", _draw(key, attempt))
+        claims = union_all([drawn, taken.select("surrogate")])
         # Nulls sort first, so a value that is taken has no winner.
         winners = claims.groupBy("surrogate").agg(F.min(F.struct(*entity)).alias("winner"))
         assigned.append(materialize(winners.select("winner.*", "surrogate").dropna()))
         if assigned[-1].count() == waiting.count():
             return union_all(assigned)
         waiting = materialize(waiting.join(assigned[-1], entity, "left_anti"))
-    raise RuntimeError(f"too few free values are left for a surrogate of kind {waiting.first().kind}")
+    raise RuntimeError(f"too few free values are left of the kind {waiting.first().kind}")
 
 
 def _interleaved(between: Column, parts: Column) -> Column:
@@ -204,11 +207,13 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     replaced = lookup(mentions, assign_surrogates(mentions, key), ["kind", "identity"])
     value = _written_like(kind, mention, F.col("surrogate")).alias("value")
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct(kind, value).alias("new"))))
+    in_order = sorted_list(F.struct("position", F.struct(kind, value).alias("new")))
     per_text = materialize(replaced.groupBy(digest).agg(in_order["new"].alias("replacements")))
 
-    rewritten = _interleaved(F.split(whole, F.col(pattern)), F.col("replacements.value"))
-    changed = lookup(affected, per_text, [digest]).withColumn(text, rewritten).drop(digest, pattern)
     nothing = F.array().cast(per_text.schema["replacements"].dataType)
+    changed = lookup(affected, per_text, [digest], "left")
+    changed = changed.withColumn("replacements", F.coalesce("replacements", nothing))
+    rewritten = _interleaved(F.split(whole, F.col(pattern)), F.col("replacements.value"))
+    changed = changed.withColumn(text, rewritten).drop(digest, pattern)
     unchanged = docs.where(~entities.has_entities(whole)).withColumn("replacements", nothing)
     return unchanged.unionByName(changed)

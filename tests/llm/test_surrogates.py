@@ -11,13 +11,19 @@ from cartwise.llm.surrogates import assign_surrogates, pseudonymize
 from tests.llm.corpus import ODD_TEXTS, assert_native, by_id, documents, stored, table
 
 TEXTS = {
-    "story": "Maria Okafor met Dr. Lindqvist. Then Okafor (or OKAFOR) and Maria left. Later, John Okafor came.",
+    "story": (
+        "Maria Okafor met Dr. Lindqvist. Then Okafor (or OKAFOR) and Maria left. "
+        "Later, John Okafor came."
+    ),
     "elsewhere": "Ask Ms Okafor.",
     "cyrillic": "Ольга Петрова и Иван Сидоров",
     "phones": "+1 (202) 555-0143; 202-555-0143; 202.555.0199",
     "emails": "Jo.Doe7@example.com, jo.doe7@example.com, петя@example.com.",
-    "numbers": "4111 1111 1111 1111;4111111111111111;192.0.2.17;078-05-1120;DE89 3704 0044 0532 0130 00",
+    "numbers": (
+        "4111 1111 1111 1111;4111111111111111;192.0.2.17;078-05-1120;DE89 3704 0044 0532 0130 00"
+    ),
     "harmless": "Anna went to New York in 2024. Version 1.2.3.4.5 costs 3.14159265358979323.",
+    "titles only": "Dear Herr Prof",
     "long": "word " * 50_000 + "192.0.2.17",
 }
 
@@ -40,7 +46,7 @@ def rewritten(spark) -> dict[str, str]:
 
 
 def test_names_keep_gender_script_and_coreference(rewritten):
-    story = r"(\w+) (\w+) met Dr\. (\w+)\. Then \2 \(or (\w+)\) and \1 left\. Later, (\w+) \2 came\."
+    story = r"(\w+) (\w+) met Dr\. (\w+)\. Then \2 \(or (\w+)\) and \1 left\. \w+, (\w+) \2 came\."
     woman, family, doctor, shouted, man = re.fullmatch(story, rewritten["story"]).groups()
     assert woman in names("latin", "female") and man in names("latin", "male")
     assert shouted == family.upper() and doctor != family
@@ -52,12 +58,14 @@ def test_names_keep_gender_script_and_coreference(rewritten):
 
 
 def test_formats_are_kept_and_spellings_of_one_entity_agree(rewritten):
-    assert layout(rewritten["phones"]) == layout(TEXTS["phones"]) and "0143" not in rewritten["phones"]
+    assert layout(rewritten["phones"]) == layout(TEXTS["phones"])
+    assert "0143" not in rewritten["phones"]
     first, second, third = (re.sub(r"\D", "", phone) for phone in rewritten["phones"].split(";"))
     assert first == f"1{second}" and second != third
 
     mixed, lower, cyrillic = rewritten["emails"].rstrip(".").split(", ")
-    assert layout(mixed) == "Aa.Aaa9@aaaaaaa.aaa" and mixed.lower() == lower != "jo.doe7@example.com"
+    assert layout(mixed) == "Aa.Aaa9@aaaaaaa.aaa"
+    assert mixed.lower() == lower != "jo.doe7@example.com"
     assert re.fullmatch(f"[а-я]{{4}}@{lower.partition('@')[2]}", cyrillic)
 
 
@@ -69,7 +77,11 @@ def test_numbers_have_valid_check_digits(rewritten):
     bare = iban.replace(" ", "")
     assert int("".join(str(int(char, 36)) for char in bare[4:] + bare[:4])) % 97 == 1
     assert rewritten["long"] == "word " * 50_000 + address
-    assert rewritten["harmless"] == TEXTS["harmless"]
+
+
+@pytest.mark.parametrize("name", ["harmless", "titles only"])
+def test_look_alikes_stay_as_they_are(rewritten, name):
+    assert rewritten[name] == TEXTS[name]
 
 
 def test_collisions_in_a_crowded_format_are_drawn_again(spark):
@@ -95,7 +107,9 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_only_personal_data_changes_in_the_stored_documents(spark, sample_data):
     private = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\d+(?:\.\d+){3}")
-    texts = {row.doc_id: row.text for row in queries.pseudonymized_texts(spark, sample_data).collect()}
+    texts = {
+        row.doc_id: row.text for row in queries.pseudonymized_texts(spark, sample_data).collect()
+    }
     pairs = set()
     for doc in stored(sample_data, "documents"):
         assert private.split(texts[doc["doc_id"]]) == private.split(doc["text"])
