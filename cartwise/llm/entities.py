@@ -12,11 +12,14 @@ GIVEN_NAMES = {
     """,
     ("latin", "male"): """
         Ahmed Alexander Andrew Antonio Bob Carlos Charles Christopher Daniel David Diego Edward
-        François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Lukas
-        Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert Stefan Thomas Tom William
+        François George Hans Henry Jacques James Javier John José Joseph Juan Jürgen Klaus Luis
+        Lukas Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert Stefan Thomas Tom
+        William
     """,
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    ("cyrillic", "male"): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей
+    """,
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("greek", "male"): "Γεώργιος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
 }
@@ -58,7 +61,7 @@ def has_entities(text: Column) -> Column:
 
 
 def mention_pattern(text: Column) -> Column:
-    """A pattern for this text's mentions, including each part, alone, of the names it introduces."""
+    """A pattern for this text's mentions, including any part of a name that it introduces."""
     people = F.regexp_extract_all(text, F.lit(_WORD_START + _PERSON), 0)
     parts = F.array_except(F.split(F.concat_ws(" ", people), r"\.? "), F.lit([*TITLES, ""]))
     spellings = F.array_union(parts, F.transform(parts, lambda part: F.upper(part)))

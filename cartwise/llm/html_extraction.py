@@ -117,7 +117,8 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host``: its slots' constant texts and mean lengths of content.
 
     A slot whose other texts nearly all recur on several pages, as adverts do, is said to rotate.
-    A host has at most `MAX_SLOTS` slots, and about as many constants as one of its pages has blocks.
+    A host has at most `MAX_SLOTS` slots, and about as many constants as one of its pages has
+    blocks.
     """
     versions = aligned.where("host IS NOT NULL AND size(blocks) > 0").select("host", "blocks")
     versions = materialize(versions.distinct())
@@ -132,16 +133,18 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     texts = blocks.groupBy("host", "slot", "digest").agg(
         F.count("*").alias("pages"), F.sum("chars").alias("chars")
     )
-    constant = f"pages >= {CONSTANT_IN_SLOT} * slot_pages AND pages >= {CONSTANT_IN_HOST} * host_pages"
+    constant = (
+        f"pages >= {CONSTANT_IN_SLOT} * slot_pages AND pages >= {CONSTANT_IN_HOST} * host_pages"
+    )
     recurring = lookup(texts.where("pages > 1"), slots, ["host", "slot"])
     template = recurring.groupBy("host", "slot").agg(
         F.expr(f"collect_list(array(digest, pages)) FILTER (WHERE {constant}) AS constants"),
         F.expr(f"sum(chars) FILTER (WHERE {constant}) AS constant_chars"),
-        F.expr(f"sum(chars) FILTER (WHERE pages >= {SURE_PAGES} AND NOT ({constant})) AS recurring"),
+        F.expr(f"sum(chars) FILTER (WHERE pages >= {SURE_PAGES} AND NOT ({constant})) AS recur"),
     )
     varying = "slot_chars - nvl(constant_chars, 0)"
     content = F.expr(f"({varying}) / slot_pages AS content")
-    rotates = F.expr(f"recurring >= {CONSTANT_IN_SLOT} * ({varying}) AS rotates")
+    rotates = F.expr(f"recur >= {CONSTANT_IN_SLOT} * ({varying}) AS rotates")
     described = slots.join(template, ["host", "slot"], "left").groupBy("host")
     wrapper = F.to_json(F.collect_list(F.struct("slot", content, rotates, "constants")))
     return materialize(described.agg(wrapper.alias("wrapper")))

@@ -108,13 +108,13 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
-        self._skipped, self._skip_depth = "", 0
+        self._skipped: list[str] = []
 
     def parse_marked_section(self, position: int, report: int = 1) -> int:
         return self.parse_bogus_comment(position, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipping(tag, step=1):
+        if self._skipped and self._skips_start(tag):
             return
         given = {name: value or "" for name, value in attrs}
         hidden = "hidden" in given or _HIDDEN.search(given.get("style", ""))
@@ -129,18 +129,26 @@ class _TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._open(tag, words, marked)
         elif tag in UNSEEN or marked and tag in INLINE and self.open[-1].tag != "pre":
-            self._skipped, self._skip_depth = tag, 1
+            self._skipped = [tag]
         elif tag == "a":
             self._in_link = "href" in given
 
-    def _skipping(self, tag: str, step: int) -> bool:
-        """An unclosed element that cannot hold blocks hides nothing beyond its own block."""
-        if tag in BLOCKS and self._skipped in (*INLINE, "select", "title"):
-            self._skip_depth = 0
-        was_skipping = self._skip_depth > 0
-        if was_skipping and tag == self._skipped:
-            self._skip_depth += step
-        return was_skipping
+    def _skips_start(self, tag: str) -> bool:
+        """An unseen element that is never closed hides nothing beyond the block that it is in."""
+        if tag in BLOCKS and self._skipped[0] in (*INLINE, "select", "title"):
+            self._skipped = []
+        elif tag in BLOCKS or tag == self._skipped[0]:
+            self._skipped[MAX_DEPTH:] = [tag]
+        return bool(self._skipped)
+
+    def _skips_end(self, tag: str) -> bool:
+        if tag in self._skipped:
+            while self._skipped.pop() != tag:
+                pass
+            return True
+        if tag in BLOCKS:
+            self._skipped = []
+        return bool(self._skipped)
 
     def _open(self, tag: str, words: list[str], marked: bool) -> None:
         self.end_block()
@@ -166,7 +174,7 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipping(tag, step=-1):
+        if self._skipped and self._skips_end(tag):
             return
         if tag == "a":
             self._in_link = False
@@ -175,7 +183,7 @@ class _TreeBuilder(HTMLParser):
             self._close(HEADINGS if tag in HEADINGS else {tag})
 
     def handle_data(self, data: str) -> None:
-        if not self._skip_depth:
+        if not self._skipped:
             self._pieces.append(data)
             self._after_break &= data.isspace()
             self._link_chars += self._in_link * len(data.strip())
@@ -190,7 +198,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> Node:
     """The page's block tree. Marked furniture stays as empty leaves, which help to align pages."""
     builder = _TreeBuilder()
-    builder.feed(_ABSURD_REFERENCE.sub("�", html.removeprefix("﻿")))
+    builder.feed(_ABSURD_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     root = builder.open[0]
@@ -215,13 +223,13 @@ def _wraps_article(node: Node, page_chars: int) -> bool:
 
 
 def runs(node: Node) -> list[list[Node]]:
-    """The children, with like leaves in a row taken together: pages differ in how many there are."""
+    """The children, with like leaves in a row taken together, since their number varies."""
     alike = groupby(node.children, lambda n: n if n.children else (n.tag, n.style))
     return [list(run) for _, run in alike]
 
 
 def match_trees(pattern: Node, page: Node) -> list[tuple[Node, Node]]:
-    """Simple tree matching (Yang, 1991): the most node pairs that keep labels, parents and order."""
+    """Simple tree matching (Yang, 1991): the most pairs that keep labels, parents and order."""
     if (pattern.tag, pattern.style) != (page.tag, page.style):
         return []
     theirs = [run[0] for run in runs(page)]
@@ -232,7 +240,8 @@ def match_trees(pattern: Node, page: Node) -> list[tuple[Node, Node]]:
         for column, other in enumerate(theirs):
             best = max(above[column + 1], row[column], key=lambda cell: cell[0])
             pairs, (size, earlier) = match_trees(own, other), above[column]
-            row.append((size + len(pairs), (pairs, earlier)) if size + len(pairs) > best[0] else best)
+            size += len(pairs)
+            row.append((size, (pairs, earlier)) if size > best[0] else best)
         above = row
     matched, chain = [(pattern, page)], above[-1][1]
     while chain:

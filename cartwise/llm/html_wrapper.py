@@ -121,7 +121,8 @@ class _WeighedPage:
                 return few_constants and self.shared_by[block] >= SURE_PARAGRAPH_PAGES
             rotates = few_rotate and block.slot in self.wrapper.rotating and not is_running_text
             is_link = 4 * block.own_chars < len(block.text) and block.tag in ("li", "div", "td")
-            return rotates or is_link or self.shared_by[block] >= (2 if few_constants else SURE_PAGES)
+            is_constant = self.shared_by[block] >= (2 if few_constants else SURE_PAGES)
+            return is_constant or rotates or is_link
 
         return [block for block in blocks if not is_template(block)]
 

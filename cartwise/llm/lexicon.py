@@ -1,4 +1,4 @@
-"""A weighted lexicon, matched by an Aho-Corasick automaton on text with its disguises folded away."""
+"""A weighted lexicon, matched by an Aho-Corasick automaton on text folded free of disguises."""
 
 import math
 import re
@@ -19,7 +19,7 @@ HOMOGLYPHS = {
 # Digits and signs written for letters. A 1 may be an i or an l, so those two letters fold together.
 SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 
-_BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-ɏ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _PLAIN = bytes.maketrans(b"l" + _SEPARATORS, b"i" + b" " * len(_SEPARATORS))

@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs provably reject few good documents.
 
 Fixed base rules fail texts that are too short or too repetitive. The other rules are tightened
-together along a ladder of cutoffs. On labelled documents, an exact binomial test certifies the rungs
-that reject at most a given share of a stratum's good ones (Angelopoulos et al., "Learn then Test",
-2021). Rungs are nested, so testing them from loose to strict needs no correction; the strata share
-the error probability by Bonferroni's. Everything here runs in the JVM.
+together along a ladder of cutoffs. On labelled documents, an exact binomial test certifies the
+rungs that reject at most a given share of a stratum's good ones (Angelopoulos et al., "Learn then
+Test", 2021). Rungs are nested, so testing them from loose to strict needs no correction; the strata
+share the error probability by Bonferroni's. Everything here runs in the JVM.
 """
 
 import math
@@ -144,7 +144,7 @@ def binomial_cdf(successes: Column, trials: Column, chance: Column) -> Column:
 
 
 def upper_bound(successes: Column, trials: Column, level: float) -> Column:
-    """Clopper and Pearson's bound: the chance at which so few successes have probability ``level``."""
+    """The Clopper-Pearson bound: the chance that gives so few successes probability ``level``."""
 
     def halve(bound: Column, step: Column) -> Column:
         lower = bound - F.pow(F.lit(0.5), step)
@@ -170,10 +170,10 @@ def calibrate(
 
     ``labels`` gives ``quality`` 1 or 0 by ``doc_id``. The ladder is fixed beforehand, so all labels
     are held out from it. With probability ``confidence``, in all strata at once, at most
-    ``risk_bound`` of the good texts that pass the base rules are rejected, and that bound is at most
-    ``max_false_rejection``. Strata with too few labels to prove this are ``pooled`` and share one
-    guarantee. Of the certified rungs, the one with the fewest labelled errors is taken, the looser
-    one in a tie. Copies of a text count once, as good if any is; null labels are ignored.
+    ``risk_bound`` of the good texts that pass the base rules are rejected, and that bound is at
+    most ``max_false_rejection``. Strata with too few labels to prove this are ``pooled`` and share
+    one guarantee. Of the certified rungs, the one with the fewest labelled errors is taken, the
+    looser one in a tie. Copies of a text count once, as good if any is; null labels are ignored.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("the false rejection rate and the confidence must lie between 0 and 1")
@@ -235,12 +235,12 @@ def apply_cutoffs(
 ) -> DataFrame:
     """Add ``kept``, the ``failed_rules`` and the stratum's ``risk_bound`` to measured rows.
 
-    A ratio equal to its cutoff passes. A stratum without certified cutoffs is held to the base rules
-    alone and has a null bound. Repeated rows are judged alike, an empty table stays empty, and input
-    columns with the names of the results are replaced.
+    A ratio equal to its cutoff passes. A stratum without certified cutoffs is held to the base
+    rules alone and has a null bound. Repeated rows are judged alike, an empty table stays empty,
+    and input columns with the names of the results are replaced.
     """
     key, chosen = unused_name("stratum", measured), unused_name("chosen", measured)
-    table = cutoffs.select(F.col("stratum").alias(key), F.struct("rung", "risk_bound").alias(chosen))
+    table = cutoffs.select("stratum", F.struct("rung", "risk_bound")).toDF(key, chosen)
     found = lookup(measured.withColumn(key, _stratum(strata)), table, [key], "left")
     verdicts = [F.when(r.first_rung() <= F.col(chosen)["rung"], F.lit(r.name)) for r in rules]
     failed = F.array_compact(F.array(*verdicts))

@@ -29,7 +29,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its site's template and furniture."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.drop("host").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = quality.calibrate(measured, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdict = ["base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules")]
-    return quality.apply_cutoffs(measured, cutoffs).select("doc_id", *counts, *verdict, "risk_bound")
+    judged = quality.apply_cutoffs(measured, cutoffs)
+    return judged.select("doc_id", *counts, *verdict, "risk_bound")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the pages with each payload stored once, and describe the records as they read back."""
+    """Archive the pages with each payload stored once, and read the records back."""
     crawl, output = scratch_path(spark, "crawl"), output or scratch_path(spark, "archives")
     warc.write_pages(read_table(spark, data_dir, "pages"), crawl)
     warc.deduplicate(spark, crawl, output)
@@ -59,7 +60,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of the fixed patterns' finds."""
+    """Where each document holds credentials, with a digest of the fixed patterns' finds."""
     docs = read_table(spark, data_dir, "documents")
     scanned = secret_scan.scan_secrets(docs, secret_scan.train_tagger(docs))
 

@@ -43,12 +43,13 @@ PASSWORD_SETTINGS = (
 HARMLESS = (
     "<h8>-<h4>-<h4>-<h4>-<h12>", "commit <h7-12>", "<l3-9>.<d2>@<l4><d1>.example.com", "<d4-19>",
     "<d13-16>", "<d1-3>.<d1-3>.<d1-3>.<d1-3>", "+<d1> (<d3>) <d3>-<d4>", "<d4>-<d2>-<d2>T<d2>:<d2>",
-    "https://<l5-9>.example.org/<l4>/<d4>?page=<d1>", "http://<l5-9>:<d4>/<l4>", "#<h6>", "<U2><d6>",
+    "https://<l5-9>.example.org/<l4>/<d4>?page=<d1>", "http://<l5-9>:<d4>/<l4>", "#<h6>",
     "get<U1><l4-8><U1><l4-9><U1><l3-7>", "version <d1>.<d1-2>", "<l3-6><d1-3>", "<l14-30>",
     "<U12-26>", "<U1><l12-24>", "<U1><l4-8><d1-4>", "name = <l4-9>", 'host: "<l5-9><d1>"',
     "timeout = <d2-4>", "user=<l4-7><d2>", "the password is required", "my password is too short",
     "a secret <l4-9>", "the access token is missing", "use the key <l3-8>", "token count: <d2-4>",
     "log in with password <l5-10>", "the bearer of <l4-8>", "password: ${<U6-9>}", "<l4>_<l5>_<l3>",
+    "<U2><d6>",
 )
 PLAIN_LINES = (
     "Please read the notes before you start, and tell us what you think.",

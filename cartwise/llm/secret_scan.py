@@ -62,9 +62,9 @@ def train_tagger(
 ) -> SecretTagger:
     """Train a tagger that knows what ordinary text looks like in ``docs``.
 
-    It learns from at most ``max_lines`` short lines of the corpus, drawn by hash and labelled by the
-    fixed patterns, from random credentials set in those lines, and from any ``labelled`` texts with
-    spans. An empty corpus still gives a working tagger.
+    It learns from at most ``max_lines`` short lines of the corpus, drawn by hash and labelled by
+    the fixed patterns, from random credentials set in those lines, and from any ``labelled`` texts
+    with spans. An empty corpus still gives a working tagger.
     """
     some = bounded_sample(docs.select("doc_id", "text"), F.col("doc_id"), max_lines)
     pieces = F.regexp_extract_all(text_of("text"), F.lit(rf"(?<!\S)\S.{{0,{LINE_CHARS}}}(?!\S)"), 0)
@@ -79,8 +79,8 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger, text: str = "text") -> D
     """Add ``secrets``: kind, start and exclusive end, in code points, of each secret in the text.
 
     Whole texts are scanned, without a shuffle. Spans of different kinds may overlap; those with the
-    same start follow the order of `KINDS`. Null and empty texts have none. Repeated rows are scanned
-    alike, an empty table stays empty, and an input column ``secrets`` is replaced.
+    same start follow the order of `KINDS`. Null and empty texts have none. Repeated rows are
+    scanned alike, an empty table stays empty, and an input column ``secrets`` is replaced.
     """
     shared = share(docs.sparkSession, tagger)
     scan = per_value(
@@ -94,7 +94,7 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger, text: str = "text") -> D
 def redact_secrets(
     docs: DataFrame, tagger: SecretTagger, placeholder: str = PLACEHOLDER, text: str = "text"
 ) -> DataFrame:
-    """Replace each stretch of secrets by ``placeholder``. Other texts, null too, stay as they are."""
+    """Replace each stretch of secrets by ``placeholder``. Other texts, null too, are unchanged."""
     shared = share(docs.sparkSession, tagger)
 
     def redacted(raw: bytes) -> str | None:

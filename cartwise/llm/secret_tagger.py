@@ -37,8 +37,10 @@ def shape_of(token: str) -> tuple[int, str, int]:
     if core.isalpha():
         if core.islower() or core.istitle() or not core.isascii():
             kind = "word"
+        elif core.isupper():
+            kind = "upper"
         else:
-            kind = "upper" if core.isupper() else "camel" if _CAMEL_CASE.fullmatch(core) else "mixed"
+            kind = "camel" if _CAMEL_CASE.fullmatch(core) else "mixed"
     elif core.isdigit():
         kind = "digits"
     elif not core.isalnum():

@@ -1,9 +1,9 @@
 """Near-duplicate groups by SimHash, with candidates from deletion-variant signatures.
 
 Two fingerprints within three bits of each other differ by at most one bit in one of their two
-halves. Each distinct half is indexed under its variants with one bit made a wildcard, so an equality
-join finds the halves one bit apart (Zhang et al., "HmSearch", 2013). A signature belongs to two
-halves at most, so that join has no hot keys.
+halves. Each distinct half is indexed under its variants with one bit made a wildcard, so an
+equality join finds the halves one bit apart (Zhang et al., "HmSearch", 2013). A signature belongs
+to two halves at most, so that join has no hot keys.
 
 Fingerprints with the same or a neighbouring half form a bucket, in which distances are verified.
 A crowded bucket is cut again in the same way on its other half. That loses no link, and ends at the
@@ -132,7 +132,9 @@ def near_duplicate_groups(
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    simhash = per_value(docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "long")
+    simhash = per_value(
+        docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "long"
+    )
     printed = materialize(docs.select("doc_id", simhash(bytes_of("text")).alias("fingerprint")))
     tallies = [F.min("doc_id").alias("first_id"), F.count("*").alias("copies")]
     distinct = materialize(printed.groupBy("fingerprint").agg(*tallies))

@@ -25,7 +25,7 @@ _FIELD = 32
 
 
 class WordPieces:
-    """A longest-match automaton over the pieces that may start a word and those that continue it."""
+    """A longest-match automaton over the pieces that start a word and those that continue it."""
 
     def __init__(self, starting: Iterable[bytes], continuing: Iterable[bytes]):
         self._children: list[dict[int, int]] = [{}, {}]

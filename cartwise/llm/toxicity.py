@@ -63,13 +63,13 @@ def learn_lexicon(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Learn terms, exceptions and weights from the ``docs`` whose ``toxic`` is 0 or 1 in ``labels``.
+    """Learn a lexicon from the ``docs`` that ``labels`` marks ``toxic`` or not.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of ``doc_id``; near copies
-    among them count once. Spark finds the ``max_terms`` words and stems that tell most, and the
-    phrases around them that only clean texts use, which join the given ``exceptions``. A logistic
-    regression without negative weights then weighs the hits. Without toxic examples the lexicon is
-    empty and rejects nothing.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of ``doc_id``; near
+    copies among them count once. Spark finds the ``max_terms`` words and stems that tell most, and
+    the phrases around them that only clean texts use, which join the given ``exceptions``. A
+    logistic regression without negative weights then weighs the hits. Without toxic examples the
+    lexicon is empty and rejects nothing.
     """
     with materialized(_examples(docs, labels, max_examples)) as examples:
         terms = _telling_terms(examples, max_terms)
@@ -106,7 +106,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     counts = held.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     lift = (toxic / (n_toxic + 1)) / ((clean + 0.5) / (n_clean + 1))
-    telling = counts.where((F.col("term") != "") & (toxic >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
+    telling = counts.where("term != ''").where((toxic >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
     best = telling.orderBy(F.desc(toxic * F.log(lift)), "term").limit(limit)
     return [row.term for row in best.collect()]
 
@@ -152,7 +152,7 @@ def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, flo
 def _regress(
     rows: np.ndarray, terms: np.ndarray, values: np.ndarray, toxic: np.ndarray, n_terms: int
 ) -> tuple[np.ndarray, float]:
-    """Accelerated projected gradient descent, with each weight's step set by its curvature bound."""
+    """Accelerated projected gradient descent, with steps set by bounds on the curvature."""
     row_sums = 1 + np.bincount(rows, values, len(toxic))
     curvature = np.append(np.bincount(terms, values * row_sums[rows], n_terms), row_sums.sum()) / 4
     current = ahead = np.zeros(n_terms + 1)

@@ -19,7 +19,7 @@ from cartwise.llm import warc_format
 from cartwise.llm.columns import bytes_of
 from cartwise.llm.tasks import per_partition
 from cartwise.llm.warc_format import Record, digest_field, read_archive, record_id, write_archive
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import few_among, lookup
 from cartwise.session import shuffle_partitions
 from cartwise.sources import folders
 from cartwise.sources.scratch import materialize
@@ -33,14 +33,16 @@ HEADERS = (
     "payload_bytes long"
 )
 _WRITTEN = "archive string, n_records long"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's archives, dealt out to tasks by size. No content is read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select(F.col("_metadata.file_path").alias("archive"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    return files.load(folder).select(F.col("_metadata.file_path").alias("archive"))
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
@@ -56,8 +58,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
     """Archive each row's ``html`` as a response, in one file per partition, and list the files.
 
     ``page_id`` goes into the field ``WARC-Page-ID``, which a null id lacks. Null html is an empty
-    payload, and a null or empty ``url`` becomes ``about:blank``. Repeated rows each get a record, an
-    empty table gives no file, and other columns are ignored.
+    payload, and a null or empty ``url`` becomes ``about:blank``. Repeated rows each get a record,
+    an empty table gives no file, and other columns are ignored.
     """
     target = _new_folder(pages.sparkSession, folder)
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
@@ -68,7 +70,9 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
         records = (_response(record_id(archive, n), date, **row) for n, row in enumerate(rows))
         yield archive, write_archive(archive, records)
 
-    contents = pages.select("page_id", bytes_of("url").alias("url"), bytes_of("html").alias("payload"))
+    contents = pages.select(
+        "page_id", bytes_of("url").alias("url"), bytes_of("html").alias("payload")
+    )
     return materialize(per_partition(contents, write, _WRITTEN).where("n_records > 0"))
 
 
@@ -119,9 +123,9 @@ def deduplicate(
     """Copy the archives in ``source`` to ``folder`` with repeats as revisits, and list the files.
 
     Of responses with the same payload of ``min_payload_bytes`` or more, the one with the largest
-    page id stays; null ids lose, and of equal ones the last by file and position stays. Revisits that
-    the source already has are pointed to it too. Each new revisit gets a fresh id, length and block
-    digest. Other records keep their ids, so references from elsewhere stay valid.
+    page id stays; null ids lose, and of equal ones the last by file and position stays. Revisits
+    that the source already has are pointed to it too. Each new revisit gets a fresh id, length and
+    block digest. Other records keep their ids, so references from elsewhere stay valid.
     """
     folders.require_apart(spark, folder, source)
     target = _new_folder(spark, folder)
@@ -179,13 +183,14 @@ def _revisit(record: Record, own_id: str, original: dict) -> Record:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit its response's size and any ``payload``, and its page id as ``refers_to``.
 
-    The response is the one that the revisit names, provided that the digests agree, or else any with
-    its digest, by largest page id. A revisit without one keeps nulls there, and ``resolved`` is false.
+    The response is the one that the revisit names, provided that the digests agree, or else any
+    with its digest, by largest page id. A revisit without one keeps nulls there, and ``resolved``
+    is false.
     """
     records = materialize(records)
     revisits = records.where("record_type = 'revisit'")
     responses = records.where("record_type = 'response'")
-    wanted = materialize(lookup(responses, revisits.select("payload_digest"), ["payload_digest"], "left_semi"))
+    wanted = materialize(few_among(responses, revisits, ["payload_digest"]))
 
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
     content = F.max(F.struct("page_id", *inherited))

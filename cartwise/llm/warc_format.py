@@ -1,4 +1,4 @@
-"""Reading and writing WARC 1.1 files one record at a time, on any file system that Arrow reaches."""
+"""Reading and writing WARC 1.1 files one record at a time, on any of Arrow's file systems."""
 
 import base64
 import hashlib
@@ -38,7 +38,7 @@ class Record:
 
     def with_fields(self, changes: dict[str, str | None], block: bytes) -> "Record":
         """A record around ``block``, with its length and digest. None removes a field."""
-        changes = {**changes, "WARC-Block-Digest": digest_field(block), "Content-Length": len(block)}
+        changes = changes | {"WARC-Block-Digest": digest_field(block), "Content-Length": len(block)}
         replaced = {name.lower() for name in changes}
         kept = [field for field in self.fields if field[0].lower() not in replaced]
         added = [(name, str(value)) for name, value in changes.items() if value is not None]
@@ -98,11 +98,11 @@ def write_archive(uri: str, records: Iterable[Record]) -> int:
         return 0
     file_system, path = FileSystem.from_uri(uri)
     unfinished = f"{path}.{uuid.uuid4().hex}.open"
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as target:
+    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
         for count, record in enumerate(chain([first], records), 1):
             head = "\r\n".join(["WARC/1.1", *map(": ".join, record.fields)]).encode()
             member = zlib.compressobj(_FAST_COMPRESSION, wbits=_GZIP)
-            target.write(member.compress(head + _BLANK_LINE + record.block + _BLANK_LINE))
-            target.write(member.flush())
+            file.write(member.compress(head + _BLANK_LINE + record.block + _BLANK_LINE))
+            file.write(member.flush())
     file_system.move(unfinished, path)
     return count

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two words",
-    "no break em\x85next\x1cfile\x00nul",
-    "ΟΔΥΣΣΕΥΣ İstanbul Straße ǅ é J̌ ﬁ 東京 😀😀",
+    "no\u00a0break\u2003em\x85next\x1cfile\x00nul",
+    "ΟΔΥΣΣΕΥΣ İstanbul Straße ǅ e\u0301 J\u030c ﬁ 東京 😀😀",
     "x" * 3_000,
     "again " * 70_000,
 ]
@@ -47,7 +47,9 @@ def stored(data_dir: str, name: str) -> list[dict]:
 def prose(seed: int, words: int) -> str:
     random = Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgkprstv" for vowel in "aeou"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words)
+    )
 
 
 def assert_native(rows: DataFrame) -> None:

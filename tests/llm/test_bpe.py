@@ -48,7 +48,9 @@ def test_odd_texts_and_special_tokens(spark, own, library):
 
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark, own):
-    docs = table(spark, [(None, "A", "old", 1)] * 2, "doc_id long, text string, ids string, decoded int")
+    docs = table(
+        spark, [(None, "A", "old", 1)] * 2, "doc_id long, text string, ids string, decoded int"
+    )
     assert bpe.decode(bpe.encode(docs, own), own).collect() == [(None, "A", [320], "a</w>")] * 2
     assert bpe.encode(docs.limit(0), own).collect() == []
 

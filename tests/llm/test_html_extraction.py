@@ -24,20 +24,23 @@ def paragraphs(texts: list[str]) -> str:
         ("<p>a <b>b</b>c<br>d<p>\n e &amp;amp; &#x1F600;&lt;i&gt;", ["a bc d", "e &amp; 😀<i>"]),
         ('<title>t</title><script>x="</p>"</script><!-- c --><style>p{}</style>seen', ["seen"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div>e", ["a", "b", "c", "d", "e"]),
-        ("<p hidden>a</p><div class=cookieNotice>b</div><form>c</form><p>d<button>e</button>", ["d"]),
+        ("<p hidden>a</p><div class=cookieBar>b</div><form>c</form><p>d<button>e</button>", ["d"]),
         ("<form><div class=sidebar-left><h1>a</h1><p>b</div></form>", ["a", "b"]),
         ("<header>site</header><article><header><h1>a</h1></header>b</article>", ["a", "b"]),
         ("<div>" * 5_000 + "deep<![x]>", ["deep"]),
         ("<div class='text has-comments'>a<br> <br>b</div>", ["a", "b"]),
         ("<pre>x <span class=comment># y</span></pre><span class=ad>z</span>", ["x # y"]),
+        ("<div>a<button><div>b</div>c</div><svg><svg></svg>d</svg><p>e", ["a", "e"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in parse(markup).blocks()] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x9", "<p", "</p>", "<li>", "<svg>", "<!--", "<td>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x9", "<p", "</p>", "<li>", "<svg>", "<!--", "<td>"]))
+)
 def test_any_markup_can_be_parsed(pieces):
     assert all(block.text == block.text.strip() for block in parse("".join(pieces)).blocks())
 
@@ -88,7 +91,9 @@ def test_articles_are_told_from_unmarked_comments_asides_and_adverts(spark):
     rows, expected = [], []
     for number in range(12 * len(LAYOUTS)):
         title, *body = (prose(10 * number + k, 40 if k else 5) for k in range(3 + number % 3))
-        remarks = (f"<div><b>{prose(-k, 1)}</b><p>{prose(number * k, 35)}</div>" for k in (997, 991))
+        remarks = (
+            f"<div><b>{prose(-k, 1)}</b><p>{prose(number * k, 35)}</div>" for k in (997, 991)
+        )
         parts = {
             "title": f"<h1>{title}</h1>",
             "body": paragraphs(body),
@@ -108,9 +113,13 @@ def test_articles_are_told_from_unmarked_comments_asides_and_adverts(spark):
 def test_copies_lone_pages_and_odd_rows_keep_their_text(spark):
     story = [prose(n, 30) for n in range(3)]
     long = [prose(n, 8) for n in range(4_000)]
-    rows = [(n, "http://a.example", f"<nav>{n}</nav><div>{paragraphs(story)}</div>") for n in range(9)]
+    rows = [
+        (n, "http://a.example", f"<nav>{n}</nav><div>{paragraphs(story)}</div>") for n in range(9)
+    ]
     rows += [(None, None, paragraphs(story))] * 2 + [(10, "http://b.example", paragraphs(long))]
-    rows += [(11, "", None), (12, "http://a.example", ""), (13, "?", "<div>tie</div><div>too</div>")]
+    rows += [
+        (11, "", None), (12, "http://a.example", ""), (13, "?", "<div>tie</div><div>too</div>")
+    ]
     pages = table(spark, rows, PAGES).selectExpr("*", "1 AS host", "2 AS text", "3 AS pattern")
     texts = ["\n\n".join(story)] * 11 + ["\n\n".join(long), "", "", "tie\n\ntoo"]
     expected = [(row[0], text) for row, text in zip(rows, texts)]

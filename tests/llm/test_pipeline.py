@@ -20,7 +20,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     question, secret = prose(999, 25), "9f8e7d6c" * 5
     clean = {n: prose(n, 60) for n in range(10, 110)} | {110: None, 111: prose(111, 20_000)}
     toxic = {n: f"{prose(n, 40)} idiot {prose(n + 1_000, 9)} idiot" for n in range(200, 230)}
-    others = {300: clean[10], 301: f"{clean[111]} end", 302: "", 303: f"{prose(303, 50)} {question}"}
+    others = {
+        300: clean[10], 301: f"{clean[111]} end", 302: "", 303: f"{prose(303, 50)} {question}"
+    }
     texts = clean | toxic | others | {304: f'{prose(304, 50)} token = "{secret}"'}
     data_dir = write_corpus(
         spark,
@@ -35,8 +37,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     redacted = [(n, text, None, "web", len(text or "")) for n, text in kept.items()]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/secrets"), redacted)
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BPE_VOCABULARY))
-    assert_rows(result.select("doc_id", "ids"), [(n, tokenizer.encode(t or "").ids) for n, t in kept.items()])
-    sizes = [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name, _ in corpus_pipeline.STAGES]
+    ids = [(n, tokenizer.encode(text or "").ids) for n, text in kept.items()]
+    assert_rows(result.select("doc_id", "ids"), ids)
+    sizes = [
+        spark.read.parquet(f"{tmp_path}/out/{name}").count() for name, _ in corpus_pipeline.STAGES
+    ]
     assert sizes == [107, 104, 103, 103, 103]
 
 

@@ -18,15 +18,17 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if re.search(quality.WORD, line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = len({at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(5)})
+    repeated = len(
+        {at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(5)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def plain_cdf(successes: int, trials: int, chance: float) -> float:
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(successes + 1))
-    return sum(terms)
+    outcomes = range(successes + 1)
+    return sum(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in outcomes)
 
 
 def test_counts_equal_a_plain_count(spark):
@@ -53,8 +55,12 @@ def test_binomial_tails_and_bounds_are_exact(spark):
 def test_cutoffs_spare_a_stratum_whose_good_texts_look_bad_elsewhere(spark):
     kinds = [("prose", 0, 1)] * 150 + [("prose", 20, 0)] * 40
     kinds += [("markup", 20, 1)] * 30 + [("markup", 0, 1)] * 120 + [("markup", 20, 0)] * 90
-    kinds += [("markup", 60, 0)] * 10 + [(None, 0, 1)] * 60 + [("rare", 0, 1)] * 60 + [(None, 20, 0)]
-    rows = [(n, lang, prose(n, 40) + "#" * symbols, good) for n, (lang, symbols, good) in enumerate(kinds)]
+    kinds += [("markup", 60, 0)] * 10
+    kinds += [(None, 0, 1)] * 60 + [("rare", 0, 1)] * 60 + [(None, 20, 0)]
+    rows = [
+        (n, lang, prose(n, 40) + "#" * symbols, good)
+        for n, (lang, symbols, good) in enumerate(kinds)
+    ]
     docs = table(spark, rows, "doc_id long, lang string, text string, quality int")
     measured = quality.measure(docs)
     cutoffs = quality.calibrate(measured, docs)
@@ -70,7 +76,8 @@ def test_without_enough_labels_only_the_base_rules_apply(spark):
     noisy = prose(1, 40) + "#" * 90
     rows = [(n, None, prose(2, 40), "old", 7) for n in range(200)]
     rows += [(None, "en", noisy, "old", 7)] * 2 + [(200, None, None, "old", 7)]
-    measured = quality.measure(table(spark, rows, "doc_id long, lang string, text string, kept string, stratum int"))
+    schema = "doc_id long, lang string, text string, kept string, stratum int"
+    measured = quality.measure(table(spark, rows, schema))
     labels = table(spark, [(n, 1) for n in range(200)] + [(0, None)], "doc_id long, quality int")
     cutoffs = quality.calibrate(measured, labels)
     assert cutoffs.isEmpty(), "copies of one text are one piece of evidence"

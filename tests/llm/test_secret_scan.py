@@ -16,7 +16,9 @@ HEX = "0123456789abcdef" * 2
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    texts = [*ODD_TEXTS, *(f"{prose(n, 12).capitalize()}, {prose(n + 500, 9)}." for n in range(300))]
+    texts = [
+        *ODD_TEXTS, *(f"{prose(n, 12).capitalize()}, {prose(n + 500, 9)}." for n in range(300))
+    ]
     return secret_scan.train_tagger(documents(spark, texts))
 
 
@@ -33,14 +35,16 @@ def test_decoding_finds_the_best_of_all_paths():
 
         short = random.normal(size=(4, 3))
         scores = {
-            path: short[range(4), path].sum() + sum(model.transitions[m] for m in pairwise([0, *path, 0]))
+            path: short[range(4), path].sum()
+            + sum(model.transitions[m] for m in pairwise([0, *path, 0]))
             for path in product(crf.TAGS, repeat=4)
         }
         assert tuple(model.best_tags(short)) == max(scores, key=scores.get)
 
 
 def test_fixed_patterns():
-    text = f"😀 API_KEY' :  '{HEX}' token=short passwd=AKIA{'Q' * 16} AKIA123 {'f' * 23} toKen=abcdefg"
+    text = f"😀 API_KEY' :  '{HEX}' token=short passwd=AKIA{'Q' * 16} AKIA123"
+    text += f" {'f' * 23} to\N{KELVIN SIGN}en=abcdefg"
     spans = [(kind, text[start:end]) for kind, start, end in secret_scan.pattern_spans(text)]
     access = f"AKIA{'Q' * 16}"
     assert spans == [("assign", HEX), ("assign", access), ("access", access), ("hex", HEX)]

@@ -1,7 +1,6 @@
 import re
 from collections import Counter
 from itertools import combinations
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -41,8 +40,8 @@ def test_fingerprints_of_odd_texts(text):
     assert simhash.fingerprint((text or "").encode()) % 2**64 == plain_fingerprint(text)
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, sample_data):
-    data_dir = str(Path(sample_data).with_name("sf0.1"))
+def test_groups_equal_those_of_comparing_all_pairs(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
     texts = {doc["doc_id"]: doc["text"] for doc in stored(data_dir, "documents")}
     prints = {doc: simhash.fingerprint(text.encode()) % 2**64 for doc, text in texts.items()}
     assert all(prints[doc] == plain_fingerprint(texts[doc]) for doc in list(texts)[:100])

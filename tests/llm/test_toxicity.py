@@ -13,7 +13,8 @@ LEXICON = Lexicon({"idiot": 6.0, "loser": 6.0, "trash": 6.0, "stupid*": 6.0}, ["
 
 
 @pytest.mark.parametrize(
-    "text", ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id​iot", "«1o$er»", "loser$$$", "stupidly"]
+    "text",
+    "IDIOT!! 1d10t id!ot іdіоt ｉｄｉｏｔ id\u200biot «1o$er» loser$$$ stupidly".split(),
 )
 def test_disguised_terms_are_found(text):
     assert LEXICON.score(f"you {text}") == LEXICON.score("you idiot")

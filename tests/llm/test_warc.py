@@ -27,15 +27,20 @@ def test_payloads_survive_and_large_ones_are_stored_once(spark, tmp_path, reques
 
     payloads = [(page_id, (html or "").encode()) for page_id, _, html, _ in rows]
     expected = [(page_id, raw, len(raw), sha1(raw).hexdigest()) for page_id, raw in payloads]
-    assert_rows([(r.page_id, bytes(r.payload), r.payload_bytes, r.payload_digest) for r in records], expected)
-    assert_rows([(r.page_id,) for r in records if r.record_type == "response"], zip([1, 2, 3, 4, 5, 39]))
+    found = [(r.page_id, bytes(r.payload), r.payload_bytes, r.payload_digest) for r in records]
+    assert_rows(found, expected)
+    assert_rows(
+        [(r.page_id,) for r in records if r.record_type == "response"], zip([1, 2, 3, 4, 5, 39])
+    )
     assert {(r.record_type, r.refers_to) for r in records} == {("response", None), ("revisit", 39)}
     assert len({r.record_id for r in records}) == len(rows) == sum(n for _, n in written)
 
     for archive, _ in written:
         for record in read_archive(archive):
             assert record.by_name()["warc-block-digest"] == digest_field(record.block)
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "the output").iterdir())
+    plain = b"".join(
+        gzip.decompress(file.read_bytes()) for file in (tmp_path / "the output").iterdir()
+    )
     assert plain.count(LARGE.encode()) == 1
 
 
@@ -49,8 +54,10 @@ def test_archives_of_other_writers_can_be_deduplicated(spark, tmp_path):
         return record("revisit", number, "", more)
 
     (tmp_path / "in").mkdir()
-    responses = record("warcinfo", 0, "x") + record("response", 1, "same") + record("response", 2, "same")
-    (tmp_path / "in/old.warc").write_bytes((responses + revisit(3, b"same") + revisit(4, b"lost")).encode())
+    responses = record("warcinfo", 0, "x") + "".join(record("response", n, "same") for n in (1, 2))
+    (tmp_path / "in/old.warc").write_bytes(
+        (responses + revisit(3, b"same") + revisit(4, b"lost")).encode()
+    )
     warc.deduplicate(spark, f"{tmp_path}/in", f"{tmp_path}/out", min_payload_bytes=1)
     records = warc.resolve_revisits(warc.read_records(spark, f"{tmp_path}/out"))
     assert_rows(
@@ -69,7 +76,9 @@ def test_archives_of_other_writers_can_be_deduplicated(spark, tmp_path):
 
 def test_damage_is_reported_and_leaves_no_archive(tmp_path):
     # An archive that is cut short on purpose.
-    (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 0\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\nx")
+    (tmp_path / "cut.warc").write_bytes(
+        b"WARC/1.1\r\nContent-Length: 0\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\nx"
+    )
     with pytest.raises(ValueError, match="cut short"):
         write_archive(f"{tmp_path}/copy.warc.gz", read_archive(f"{tmp_path}/cut.warc"))
     assert not (tmp_path / "copy.warc.gz").exists()
