@@ -4,12 +4,15 @@ Each stage takes what the one before kept. Its result is written as Parquet and
 executor costs at most the stage in progress.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import bpe, decontamination, queries, secret_scan, simhash, toxicity
 from cartwise.llm.tables import read_table
 from cartwise.llm.vocabularies import tokenizer_file
+from cartwise.session import build_session
 from cartwise.sources.scratch import scratch_path, scratch_scope
 from cartwise.sources.tables import save
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         with scratch_scope(spark):
             docs = save(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="gets one table per stage")
+    arguments = parser.parse_args()
+    encoded = run(build_session(), arguments.data_dir, arguments.output)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
