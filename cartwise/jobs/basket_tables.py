@@ -35,8 +35,8 @@ class WeeklyBasketTable:
     def load(self, log: DataFrame, catalog: DataFrame) -> None:
         """Merge the weeks of ``log`` from the last finished one on, oldest first.
 
-        That week is merged again, since more of it may have arrived. Earlier weeks are closed: a log
-        that has more rows for one of them than when it was loaded is refused.
+        That week is merged again, since more of it may have arrived. Earlier weeks are closed: a
+        log that has more rows for one of them than when it was loaded is refused.
         """
         spark = log.sparkSession
         pending = in_sessions(log).withColumn("week", week_start("arrived_at"))
@@ -44,7 +44,9 @@ class WeeklyBasketTable:
         first_open = max(self.finished_weeks(), default=min(sizes, default=None))
         for week in (week for week in sizes if week < first_open):
             if sizes[week] > self._rows_loaded(week):
-                raise ValueError(f"the week of {week} has grown, but later weeks are already loaded")
+                raise ValueError(
+                    f"the week of {week} has grown, but later weeks are already loaded"
+                )
 
         events = family_events(pending.where(F.col("week") >= first_open), catalog)
         folder = scratch_path(spark, "weeks")

@@ -42,12 +42,13 @@ def _checked_numbers(id_list: str, prefix: str, separators: str) -> tuple[Column
 def _family_baskets(spark: SparkSession, path: str, screen: Screen, wanted: Column) -> Baskets:
     """Every prepared transaction with five fields is a basket."""
     items, all_usable = _checked_numbers("families", FAMILY_PREFIX, "; ")
-    rows = screen.watch("transactions", TRANSACTIONS.read_lines(spark, path), is_sound() & all_usable)
+    lines = TRANSACTIONS.read_lines(spark, path)
+    rows = screen.watch("transactions", lines, is_sound() & all_usable)
     return Baskets.of_rows(rows.where(is_sound() & wanted), items)
 
 
 def logged_products(spark: SparkSession, path: str, screen: Screen) -> DataFrame:
-    """Each line of a raw log once per product number, ``item``. Any white space parts its fields."""
+    """Each line of a raw log once per product number, ``item``. White space parts its fields."""
     items, all_usable = _checked_numbers("products", PRODUCT_PREFIX, ",")
     rows = log_records(read_lines(spark, path), separator=r"\s+")
     return screen.watch("log lines", rows, all_usable).withColumn("item", F.explode(items))
@@ -101,7 +102,9 @@ def mine_rules(
     write_rules(confident(rules, min_confidence) if min_confidence else rules, output_path)
     if plain_folders:
         for level in folders.names_in(spark, output_path, "k=*"):
-            folders.move(spark, f"{output_path}/{level}", f"{output_path}/{level.removeprefix('k=')}")
+            folders.move(
+                spark, f"{output_path}/{level}", f"{output_path}/{level.removeprefix('k=')}"
+            )
     return screen.counts()
 
 

@@ -42,6 +42,10 @@ FIRED_SCHEMA = (
 RECOMMENDATION_SCHEMA = "user_id string, recommended array<bigint>, unowned array<bigint>"
 
 
+def _read_histories(spark: SparkSession, path: str, screen: Screen) -> DataFrame:
+    return screen.keep("histories", HISTORIES.read_lines(spark, path), is_sound())
+
+
 def fire_rules(
     spark: SparkSession,
     rule_path: str,
@@ -60,7 +64,7 @@ def fire_rules(
     require_apart(spark, output_path, rule_path, history_path)
     screen = Screen(strict)
     rules = screen.keep("rules", RULES.read_lines(spark, rule_path), is_sound() & has_itemsets())
-    histories = screen.keep("histories", HISTORIES.read_lines(spark, history_path), is_sound())
+    histories = _read_histories(spark, history_path, screen)
     write = delimited.write_for_campaigns if bracketed else FIRED_RULES.write
     write(fire_written_rules(rules, histories, ITEM_PREFIXES[items]), output_path)
     return screen.counts()
@@ -87,7 +91,7 @@ def consolidate_recommendations(
     else:
         records, is_usable = FIRED_RULES.read_lines(spark, input_path), is_usable & is_sound()
     fired = screen.keep("fired rules", records, is_usable)
-    owned = owned_path and screen.keep("histories", HISTORIES.read_lines(spark, owned_path), is_sound())
+    owned = _read_histories(spark, owned_path, screen) if owned_path else None
     lists = consolidate(fired, owned).withColumn("items", F.array_join("items", " "))
     delimited.write_bracketed(lists, output_path)
     return screen.counts()

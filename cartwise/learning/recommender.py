@@ -46,9 +46,9 @@ class Recommender:
 
         def neighbours() -> DataFrame:
             closest = top_partners(histories, neighbours_each)
-            weighted = closest.where(F.col("shared_baskets") >= min_shared_buyers).selectExpr(
-                "item", "partner AS family_no", f"shared_baskets / (support + {SHRINKAGE}) AS weight"
-            )
+            linked = closest.where(F.col("shared_baskets") >= min_shared_buyers)
+            weight = f"shared_baskets / (support + {SHRINKAGE}) AS weight"
+            weighted = linked.selectExpr("item", "partner AS family_no", weight)
             return save(weighted, f"{model_path}/neighbours")
 
         def popularity() -> DataFrame:

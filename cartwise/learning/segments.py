@@ -49,7 +49,7 @@ def rules_per_segment(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _profiles(counts: DataFrame, axes: DataFrame) -> DataFrame:
-    """Sparse vectors with an axis per category. SQL cannot build them, but Parquet can read them."""
+    """Sparse vectors with an axis per category. They are written as structs and read back."""
     users = lookup(counts, axes, ["category"]).groupBy("user_id").agg(
         F.sum("products").alias("total"), sorted_list(F.struct("axis", "products")).alias("used")
     )

@@ -116,7 +116,8 @@ class Baskets:
     def labelled(self, labels: DataFrame) -> "Baskets":
         """The same baskets, with the columns that ``labels`` has per scope as part of the scope."""
         added = tuple(name for name in labels.columns if name not in self.scope)
-        short, long = (part and lookup(part, labels, self.scope) for part in (self.short, self.long))
+        short = lookup(self.short, labels, self.scope)
+        long = self.long and lookup(self.long, labels, self.scope)
         return Baskets((*added, *self.keys), short, long, (*added, *self.scope))
 
     def keeping(self, items: DataFrame) -> "Baskets":
@@ -135,8 +136,8 @@ def _unfolded(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
 def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather each basket's distinct items, which are read twice but shuffled only once.
 
-    A first pass counts rows. A basket with many is cut by item into numbered ``block`` rows, and all
-    others become one row without a number.
+    A first pass counts rows. A basket with many is cut by item into numbered ``block`` rows, and
+    all others become one row without a number.
     """
     counts = items.groupBy(*keys).agg(F.ceil(F.count("*") / SHORT_BASKET).alias("blocks"))
     crowded = materialize(counts.where("blocks > 1"))
@@ -145,7 +146,8 @@ def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     if crowded.isEmpty():
         return as_arrays(items, keys).withColumn("block", F.lit(None).cast("bigint"))
     cut = lookup(items, crowded, keys, "left")
-    return as_arrays(cut.withColumn("block", F.pmod(F.xxhash64("item"), "blocks")), [*keys, "block"])
+    block = F.pmod(F.xxhash64("item"), "blocks")
+    return as_arrays(cut.withColumn("block", block), [*keys, "block"])
 
 
 def as_arrays(items: DataFrame, keys: Sequence[str]) -> DataFrame:

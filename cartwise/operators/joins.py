@@ -46,7 +46,8 @@ def lookup(
         only_keys_matter = how in ("left_semi", "left_anti")
         table = sized(table.select(*on).distinct() if only_keys_matter else table)
         if not fits_broadcast(table):
-            return _salted_join(rows, table, list(on), how, hot_keys(typical or rows, on), min_salts)
+            hot = hot_keys(typical or rows, on)
+            return _salted_join(rows, table, list(on), how, hot, min_salts)
     return rows.join(F.broadcast(table), list(on), how)
 
 

@@ -23,7 +23,8 @@ def versions_for(
         typed = (F.col(name).cast(stored.schema[name].dataType) for name in key)
         wanted = changes.select(F.xxhash64(*typed).alias("key_hash"))
         entries = few_among(table.key_index(key, before), wanted, ["key_hash"])
-        stored = table.versions_in([file for (file,) in entries.select("file").distinct().collect()])
+        touched = entries.select("file").distinct().collect()
+        stored = table.versions_in([file for (file,) in touched])
     return few_among(stored, changes, key)
 
 

@@ -6,8 +6,8 @@ basket extends each of its sets by its later items, and only counts are ever shu
 and always for long baskets, the sets of a basket that share a prefix are regrouped; their last
 members form a smaller basket, whose pairs are the next level.
 
-Long baskets that are too few to make a set frequent by themselves are not searched at all. Each item
-has a bit for each of them, and a set is in those whose bits all its members share.
+Long baskets that are too few to make a set frequent by themselves are not searched at all. Each
+item has a bit for each of them, and a set is in those whose bits all its members share.
 """
 
 from collections.abc import Sequence
@@ -52,7 +52,8 @@ class MinSupport:
             return baskets, F.lit(self.among(baskets.count))
         share = f"(count + {self.one_in - 1}) DIV {self.one_in}" if self.one_in else "0"
         minimum = f"greatest({self.among(0)}, {share}) AS minimum"
-        return baskets.labelled(baskets.scopes.selectExpr(*baskets.scope, minimum)), F.col("minimum")
+        minimums = baskets.scopes.selectExpr(*baskets.scope, minimum)
+        return baskets.labelled(minimums), F.col("minimum")
 
 
 DEFAULT_SUPPORT = MinSupport(floor=7, one_in=5_000)

@@ -1,8 +1,8 @@
 """Users with nearly the same purchase history, found by MinHash without comparing all users.
 
 In each tree of an LSH forest (Bawa, Condie and Ganesan, 2005) users are sorted by a row of hashes
-and compared with the next few. That compares all pairs of a small bucket, and parts a crowded one by
-its further hashes. The more hashes it takes to part a user from the crowd, the likelier a true
+and compared with the next few. That compares all pairs of a small bucket, and parts a crowded one
+by its further hashes. The more hashes it takes to part a user from the crowd, the likelier a true
 neighbour is missed, so such users get further rounds with fresh hashes. Recall therefore does not
 fall as the data grows.
 """
@@ -32,9 +32,9 @@ def similar_users(
 ) -> DataFrame:
     """A neighbour for nearly every user who has one with Jaccard similarity ``min_similarity``.
 
-    The search for a user ends once a neighbour would have been missed with a chance of ``miss_rate``
-    at most. It ends for all once those still open are at most that share of the users found. The
-    reported ``similarity`` is exact; ``suggestions`` are the neighbour's other families.
+    The search for a user ends once a neighbour would have been missed with a chance of
+    ``miss_rate`` at most. It ends for all once those still open are at most that share of the users
+    found. The reported ``similarity`` is exact; ``suggestions`` are the neighbour's other families.
     """
     items = materialize(owned.select("user_id", "family_no").distinct())
     sizes = items.groupBy("user_id").count().where(F.col("count") >= min_families)
@@ -58,20 +58,22 @@ def _profiles(items: DataFrame, min_families: int, round_no: int) -> DataFrame:
     drawn = items.select("user_id", F.xxhash64(F.lit(str(round_no)), "family_no").alias("drawn"))
     minima = ", ".join(f"min(hash(drawn, {seed})) & 1023" for seed in range(HASHES))
     users = drawn.groupBy("user_id").agg(F.expr("count(*) size"), F.expr(f"array({minima}) hashes"))
-    low, high = (f"aggregate(hashes, 0L, (s, h) -> shiftleft(s, 1) | bit_get(h, {n}))" for n in (8, 9))
+    low, high = (
+        f"aggregate(hashes, 0L, (s, h) -> shiftleft(s, 1) | bit_get(h, {n}))" for n in (8, 9)
+    )
     own = f"struct(user_id, size, {low} AS low, {high} AS high) AS own"
     return materialize(users.where(F.col("size") >= min_families).selectExpr(own, "hashes"))
 
 
 def _encounters(profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Each user's plausible ``partners``, and the mean ``depth`` at which the user's bucket is small."""
+    """Each user's plausible ``partners``, and the mean ``depth`` at which few others remain."""
     chance = min_similarity + (1 - min_similarity) / 4
     differing = HASHES * (1 - chance) + SIGNATURE_SLACK * math.sqrt(HASHES * chance * (1 - chance))
     order = Window.partitionBy("range", "tree").orderBy("key", "lot")
 
     def partner(other: str) -> str:
         return f"""if(bit_count(own.low ^ {other}.low | own.high ^ {other}.high) <= {differing}
-            AND least(own.size, {other}.size) >= {min_similarity} * greatest(own.size, {other}.size),
+            AND least(own.size / {other}.size, {other}.size / own.size) >= {min_similarity},
             {other}.user_id, NULL)"""
 
     following = {f"next_{n}": F.lead("own", n).over(order) for n in range(1, COMPARED + 1)}
@@ -79,13 +81,13 @@ def _encounters(profiles: DataFrame, min_similarity: float) -> DataFrame:
     shared_bytes = (f"(64 - length(bin(key ^ {side}))) DIV 8" for side in beyond)
 
     key = " | ".join(
-        f"shiftleft(hashes[(tree * {HASHES // TREES} + {step}) % {HASHES}] & 255L, {56 - 8 * place})"
-        for place, step in enumerate(KEY_HASHES)
+        f"shiftleft(hashes[(tree * {HASHES // TREES} + {step}) % {HASHES}] & 255L, {56 - 8 * at})"
+        for at, step in enumerate(KEY_HASHES)
     )
     seats = profiles.selectExpr("*", f"explode(sequence(0, {TREES - 1})) AS tree")
     seats = seats.selectExpr("own", "tree", f"{key} AS key", "hash(tree, own.user_id) AS lot")
-    ranges = seats.repartitionByRange("tree", "key", "lot").withColumn("range", F.spark_partition_id())
-    with materialized(ranges) as stored:
+    ranges = seats.repartitionByRange("tree", "key", "lot")
+    with materialized(ranges.withColumn("range", F.spark_partition_id())) as stored:
         met = stored.withColumns(following | beyond).selectExpr(
             "own.user_id",
             f"array_compact(array({', '.join(map(partner, following))})) AS partners",

@@ -72,7 +72,7 @@ def pairs_within(short: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def new_pairs_within(short: DataFrame, new_detail: Column | int) -> DataFrame:
-    """The pairs of each short basket that hold an item with ``new_detail``. No others are formed."""
+    """The pairs of each short basket that hold an item with ``new_detail``, and no others."""
     members = short.select("*", F.posexplode("items").alias("i", "one"))
     new = members.where(F.expr("details[i]") == new_detail)
     pairs = new.select("*", F.posexplode("items").alias("j", "other"))

@@ -20,8 +20,8 @@ LONGEST = 2**31 - 1
 def prefix_pairs(baskets: Baskets, min_support: int, share: Fraction) -> DataFrame:
     """The pairs that may be similar, with their items' supports and the ``most`` they can share.
 
-    An item shares at least ``share`` of its baskets with a similar one, so the two meet even if each
-    ignores just under that many: its largest, where nearly all pairs arise. This is the prefix
+    An item shares at least ``share`` of its baskets with a similar one, so the two meet even if
+    each ignores just under that many: its largest, where nearly all pairs arise. This is the prefix
     filter of Chaudhuri, Ganti and Kaushik (2006), with baskets ordered by size.
     """
     keys, part, whole = baskets.keys, share.numerator, share.denominator
@@ -37,7 +37,7 @@ def prefix_pairs(baskets: Baskets, min_support: int, share: Fraction) -> DataFra
     few_enough = f"ignored < {min_support} OR ignored * {whole} < support * {part}"
     options = histogram.where(f"support >= {min_support} AND ({few_enough})").groupBy("item")
     cuts = materialize(options.agg(F.expr("min(struct(size, support, ignored)) AS detail")))
-    kept = lookup(members.select(*keys, "item", "size"), cuts, ["item"]).where("size <= detail.size")
+    kept = lookup(members, cuts, ["item"]).where("size <= detail.size")
 
     met = count_pairs(Baskets.pack(kept, keys), [], min_support=1).occurrences.selectExpr(
         "left",

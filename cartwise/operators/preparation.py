@@ -115,14 +115,16 @@ def sale_chunks(transactions: DataFrame) -> DataFrame:
     day_no = day_number("day_id")
     sale = F.struct(F.isnull(day_no).alias("undated"), day_no.alias("day_no"), "families")
     sales = purchases(transactions).where(is_present("families")).distinct()
-    ordered = sales.select("user_id", sale.alias("sale"), F.hash("day_id", "session_id").alias("lot"))
-    ranges = ordered.repartitionByRange(*ordered.columns).withColumn("chunk_no", F.spark_partition_id())
+    lot = F.hash("day_id", "session_id").alias("lot")
+    ordered = sales.select("user_id", sale.alias("sale"), lot)
+    ranges = ordered.repartitionByRange(*ordered.columns)
+    ranges = ranges.withColumn("chunk_no", F.spark_partition_id())
     chunks = materialize(ranges).groupBy("user_id", "chunk_no")
     return chunks.agg(sorted_list("sale")["families"].alias("transactions"))
 
 
 def sale_transactions(chunks: DataFrame) -> DataFrame:
-    """Each user's `sale_chunks` laid end to end. Read the chunks where a row cannot hold them all."""
+    """Each user's `sale_chunks` laid end to end. They must fit into one row."""
     in_order = sorted_list(F.struct("chunk_no", "transactions"))["transactions"]
     joined = chunks.groupBy("user_id").agg(F.flatten(in_order).alias("transactions"))
     return joined.withColumn("transaction_count", F.size("transactions").cast("bigint"))

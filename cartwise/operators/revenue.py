@@ -15,7 +15,7 @@ from cartwise.sources.scratch import materialize
 
 
 def high_revenue_itemsets(lines: DataFrame, key: str, min_support: int, one_in: int) -> DataFrame:
-    """The sets, of any size, in ``min_support`` baskets that earn one in ``one_in`` of all ``cents``.
+    """All sets in ``min_support`` baskets that earn one in ``one_in`` of all ``cents``.
 
     ``lines`` has the basket's ``key``, an ``item`` and its positive ``cents``; repeats add up. A
     set's ``revenue_cents`` are those of its own items in the baskets that hold all of them.
@@ -29,7 +29,7 @@ def high_revenue_itemsets(lines: DataFrame, key: str, min_support: int, one_in:
         return exact_product(cents, F.lit(one_in)) >= total
 
     start = ["slice(array(item), 1, 0) AS itemset", "0L AS cents"]
-    later_sums = "aggregate(reverse(details), array(0L), (sums, n) -> array_prepend(sums, sums[0] + n))"
+    later_sums = "aggregate(reverse(details), array(0L), (s, n) -> array_prepend(s, s[0] + n))"
     short = baskets.short.selectExpr("*", "items[0] AS item", f"{later_sums} AS from_here")
     short = materialize(short).selectExpr("items", "details", "from_here", "-1 AS position", *start)
     long = baskets.long and baskets.long.selectExpr(key, *start).distinct()
@@ -46,7 +46,8 @@ def high_revenue_itemsets(lines: DataFrame, key: str, min_support: int, one_in:
             F.sum("cents").alias("revenue_cents"),
             F.sum("bound").alias("bound"),
         )
-        levels.append(materialize(sums.where((F.col("support") >= min_support) & suffices("bound"))))
+        promising = sums.where((F.col("support") >= min_support) & suffices("bound"))
+        levels.append(materialize(promising))
     found = union_all(levels).where(suffices("revenue_cents"))
     return found.select(F.size("itemset").alias("k"), "itemset", "support", "revenue_cents")
 

@@ -85,8 +85,8 @@ def significant_rules(
     """The rules whose lift passes Fisher's exact test, with the ``log10_p`` of that test.
 
     The bar is set by Benjamini and Hochberg's procedure. Mining in effect tried every frequent set
-    below ``max_k`` with every other frequent item, so all those count as tests. The ones that gave no
-    frequent set cannot pass, so they are only counted and never formed.
+    below ``max_k`` with every other frequent item, so all those count as tests. The ones that gave
+    no frequent set cannot pass, so they are only counted and never formed.
     """
     if not 0 < false_discovery_rate <= 0.25:
         raise ValueError("the false discovery rate must be above 0 and at most 0.25")
@@ -97,8 +97,8 @@ def significant_rules(
     tested = materialize(positive.withColumn("log10_p", log10_coincidence(*counts, F.lit(baskets))))
 
     allowance = F.log10("position") + math.log10(false_discovery_rate / max(1, tests))
-    passing = with_position(tested.select("log10_p"), ["log10_p"]).where(F.col("log10_p") <= allowance)
-    (bar,) = passing.select(F.max("log10_p")).first()
+    ranked = with_position(tested.select("log10_p"), ["log10_p"])
+    (bar,) = ranked.where(F.col("log10_p") <= allowance).select(F.max("log10_p")).first()
     return tested.where(F.col("log10_p") <= F.lit(bar))
 
 

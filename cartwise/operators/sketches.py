@@ -35,7 +35,7 @@ def merged_audience(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_pairs(baskets: Baskets, one_in: int) -> DataFrame:
-    """The pairs that make up at least one in ``one_in`` of all pair occurrences, counted exactly."""
+    """The pairs that make up one in ``one_in`` of all pair occurrences, counted exactly."""
     total = baskets.sizes().selectExpr("sum(CAST(size AS decimal(18, 0)) * (size - 1))").first()[0]
     needed = max(1, -(-int(total or 0) // (2 * one_in)))
     counts = suspected_pairs(baskets, needed, one_in * COUNTERS_PER_HEAVY_PAIR)
@@ -47,9 +47,9 @@ def heavy_pairs(baskets: Baskets, one_in: int) -> DataFrame:
 def suspected_pairs(baskets: Baskets, needed: int, counters: int) -> DataFrame:
     """The ``support`` in short baskets of the pairs that may reach ``needed`` in all baskets.
 
-    A first pass hashes pairs into a fixed number of counters (Park, Chen and Yu, 1995), and a second
-    counts only the pairs behind heavy ones. Long baskets list only the pairs of the few items that
-    many of them hold; what they can add to any other pair is taken off the bar instead.
+    A first pass hashes pairs into a fixed number of counters (Park, Chen and Yu, 1995), and a
+    second counts only the pairs behind heavy ones. Long baskets list only the pairs of the few
+    items that many of them hold; what they can add to any other pair is taken off the bar instead.
     """
     short = listed = pairs_within(baskets.short, [])
     bar = needed

@@ -25,8 +25,8 @@ def clicked_product(props: str) -> Column:
 def sessionize(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """Each user's visits, numbered from 0, with their times, ``products`` and those ``bought``.
 
-    A pause of more than ``idle_minutes`` starts a new visit. Events are first gathered into cells of
-    that length, within which no such pause fits. So a user's task sees one row per cell, however
+    A pause of more than ``idle_minutes`` starts a new visit. Events are first gathered into cells
+    of that length, within which no such pause fits. So a user's task sees one row per cell, however
     many events the user has.
     """
     idle = idle_minutes * 60_000_000
@@ -37,7 +37,7 @@ def sessionize(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame
         clicked_product("props").alias("product"),
         F.col("event_type").eqNullSafe(PURCHASE).alias("bought"),
     )
-    summary = [F.min("first").alias("first"), F.max("last").alias("last"), F.max("bought").alias("bought")]
+    summary = [F.min("first").alias("first"), *(F.max(c).alias(c) for c in ("last", "bought"))]
     timed = timed.withColumns({"first": F.col("ts"), "last": F.col("ts")})
     touched = materialize(timed.groupBy("user_id", "cell", "product").agg(*summary))
 

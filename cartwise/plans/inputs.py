@@ -69,8 +69,8 @@ class Shop:
 
     def brand_lines(self) -> DataFrame:
         """The warehouse's order lines that have a brand, with its number as ``item``."""
-        parts = self.table("part").select("p_partkey", brand_number("p_brand"))
-        return lookup(self.table("lineitem"), parts.toDF("l_partkey", "item").dropna(), ["l_partkey"])
+        parts = self.table("part").select("p_partkey", brand_number("p_brand")).dropna()
+        return lookup(self.table("lineitem"), parts.toDF("l_partkey", "item"), ["l_partkey"])
 
     def line_files(self, name: str) -> str:
         """Unload a table of lines as the text files that the file jobs read."""

@@ -74,7 +74,7 @@ def user_sale_transactions(
 def sessionize_click_events(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Click events cut into visits at pauses of over half an hour, and written for the mining job."""
+    """Click events cut into visits at pauses of over half an hour, and written for mining."""
     sessions = materialize(visits.sessionize(Shop(spark, data_dir).table("events")))
     TRANSACTIONS.write(visits.as_transactions(sessions), output or scratch_path(spark))
     return sessions

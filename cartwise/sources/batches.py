@@ -96,7 +96,7 @@ class BatchTable:
         return self._scan("changes", batch_ids)
 
     def key_index(self, key: Sequence[str], before: int | None = None) -> DataFrame:
-        """The ``file`` of each ``key_hash`` in `versions`. A batch is indexed once, on first use."""
+        """The ``file`` of each ``key_hash`` in `versions`. A batch is indexed on first use."""
         snapshot, later = self._needed(before)
         batches = [f"snapshots/batch={n}" for n in snapshot] + [f"changes/batch={n}" for n in later]
         indexes = [f"{self.path}/{batch}/_index-{'-'.join(key)}" for batch in batches]

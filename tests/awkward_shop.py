@@ -30,7 +30,9 @@ ODD_LISTS = [None, "", "[]", "[1,2]", "[1, 2", "[f-1]", "[3, 3]", "[01]", "[1, 2
 ODD_CONFIDENCES = [None, "", "NaN", "62,5", "8.5E-4", "0", "100", "250.0", "-1", "80"]
 ODD_PRICES = [None, float("nan"), 0.0, -5.0, 1e9, 0.004, 0.125]
 ODD_PROPS = [None, "", "[1]", '{"k": "7"}', '{"k": -7}', '{"k": 7.0}', '{"k": 7', '{"k": 7} x']
-ODD_PROPS += ['{"a": {"k": 7}}', '{"K": 7}', '{"k": 07}', '{"k": 1000000000000000000}', '{"k": [7]}']
+ODD_PROPS += [
+    '{"a": {"k": 7}}', '{"K": 7}', '{"k": 07}', '{"k": 1000000000000000000}', '{"k": [7]}'
+]
 
 
 def write_rows(file: str, table: str, rows: list[tuple]) -> None:
@@ -113,7 +115,7 @@ class AwkwardShop:
 
     def order_lines(self) -> list[tuple]:
         return [
-            (order, self.usually(part, [None, 99]), self.usually(0.25 * 4 ** (part % 7), ODD_PRICES))
+            (order, self.usually(part, [None, 99]), self.usually(4 ** (part % 7) / 4, ODD_PRICES))
             for order in range(90)
             for part in self.picks()
         ]

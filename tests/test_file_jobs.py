@@ -95,7 +95,9 @@ def test_the_jobs_chain_from_raw_files_to_recommendations(run):
     run("fire @rules @histories @fired --bracketed")
     assert lines_in("fired")[-2:] == ["(u-5,f-20,f-10 f-20)", "(u-5,f-20,f-20 f-30)"]
     run("consolidate @fired @new --bracketed --owned @histories")
-    assert lines_in("new") == ["(u-1,)", "(u-2,)", "(u-3,f-10)", "(u-4,f-20 f-30)", "(u-5,f-10 f-30)"]
+    assert lines_in("new") == [
+        "(u-1,)", "(u-2,)", "(u-3,f-10)", "(u-4,f-20 f-30)", "(u-5,f-10 f-30)"
+    ]
 
 
 def test_the_file_chain_counts_only_what_each_user_bought(spark, tmp_path):

@@ -65,7 +65,9 @@ def test_a_small_batch_neither_reads_nor_shuffles_the_stored_table(
     assert shuffles(scan) == 0
 
 
-def test_log_ingest_finds_its_rejects_without_shuffling_lines(spark, tiny_data, tmp_path, monkeypatch):
+def test_log_ingest_finds_its_rejects_without_shuffling_lines(
+    spark, tiny_data, tmp_path, monkeypatch
+):
     plans = {}
 
     def save_and_record(rows, path, *layout):

@@ -55,7 +55,9 @@ def test_one_users_sales_are_sorted_in_many_chunks(spark, uncoalesced):
     )
     chunks = sale_chunks(sales)
     assert max(len(chunk.transactions) for chunk in chunks.collect()) < 1_000
-    assert_rows(sale_transactions(chunks), [("u-0", [f"f-{n // 400}" for n in range(4_000)], 4_000)])
+    assert_rows(
+        sale_transactions(chunks), [("u-0", [f"f-{n // 400}" for n in range(4_000)], 4_000)]
+    )
 
 
 def test_only_a_table_measured_small_is_broadcast(spark, skewed):

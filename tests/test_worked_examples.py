@@ -20,7 +20,9 @@ def visits(count: int, families: list[int], event: str = "SALE", day: int = 0, n
     """Log rows of ``count`` users with one session each. The same ``name`` gives the same users."""
     name, products = name or f"{families} {day}", ",".join(f"p-{n}" for n in families)
     return [
-        (f"d-{day}", f"{name} {n}", f"{name} {n} {day}", products, event, START) for n in range(count)
+        (
+            f"d-{day}", f"{name} {n}", f"{name} {n} {day}", products, event, START
+        ) for n in range(count)
     ]
 
 
@@ -35,7 +37,9 @@ def check(spark, tmp_path):
 
     def check_analyses(tables: dict[str, list[tuple]], **expected: list[tuple]) -> None:
         data_dir = write_tables(str(tmp_path), {"product_catalog": CATALOG, **tables})
-        results = together(spark, *(partial(analyses()[name], spark, data_dir) for name in expected))
+        results = together(
+            spark, *(partial(analyses()[name], spark, data_dir) for name in expected)
+        )
         for result, rows in zip(results, expected.values()):
             assert_rows(result, rows)
 
@@ -106,7 +110,9 @@ def test_views_against_sales(check):
         family_conversion=[(1, 10, 0, 0, 0.0), (2, 8, 7, 7, 0.875)],
         view_to_sale_rules=[(1, 2, 7, 10, 70.0)],
         substitute_families=[(1, 2, 8, 7, 0)],
-        rules_by_event_type=[("VIEW", 2, "[1]", "[1, 2]", 80.0), ("VIEW", 2, "[2]", "[1, 2]", 100.0)],
+        rules_by_event_type=[
+            ("VIEW", 2, "[1]", "[1, 2]", 80.0), ("VIEW", 2, "[2]", "[1, 2]", 100.0)
+        ],
     )
 
 
@@ -119,7 +125,8 @@ def test_sequences_need_later_days(check):
 
 def test_trends_and_folds(check):
     # Days 0 and 8 lie in weeks 0 and 1 and in folds 0 and 3. Day 14 has no pair.
-    log = visits(8, [1, 2]) + visits(7, [1, 2], day=8) + visits(7, [1], day=8) + visits(1, [3], day=14)
+    log = visits(8, [1, 2]) + visits(7, [1, 2], day=8) + visits(7, [1], day=8)
+    log += visits(1, [3], day=14)
     check(
         {"shop_log": log},
         weekly_rule_trends=[
@@ -142,7 +149,9 @@ def test_backtest(check):
 
 
 def test_offers_from_stored_rules(check):
-    rules = [rule([1], 2, 90), rule([2], 77, 85), rule([1, 3], 4, 20), rule([1], 2, 70, "candidate")]
+    rules = [
+        rule([1], 2, 90), rule([2], 77, 85), rule([1, 3], 4, 20), rule([1], 2, 70, "candidate")
+    ]
     tables = {
         "stored_rules": rules,
         "stored_histories": [("a 0", "f-1 f-3"), ("b", "f-2 f-3"), ("c", None)],
@@ -164,7 +173,9 @@ def test_offers_from_stored_rules(check):
             for slot, family in enumerate(offered + popular, start=1)
         ],
         chained_recommendations=[("a 0", 2, 1), ("a 0", 77, 2), ("b", 77, 1)],
-        resolve_offers_to_products=[("a 0", 2, "p-20", 2), ("a 0", 4, "p-10", 0), ("b", 77, None, None)],
+        resolve_offers_to_products=[
+            ("a 0", 2, "p-20", 2), ("a 0", 4, "p-10", 0), ("b", 77, None, None)
+        ],
         rule_uptake=[
             ("[1]", "[1, 2]", 1, 1, 100.0),
             ("[2]", "[2, 77]", 1, 0, 0.0),
