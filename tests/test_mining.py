@@ -34,7 +34,8 @@ def test_falling_support_matches_an_exhaustive_count(spark, any_scale):
 
 def test_a_few_long_baskets_count_in_full_after_trimming(spark, long_baskets):
     short = [items for items in random_contents(seed=3, count=120) if len(items) <= 4]
-    contents = [*short, set(range(200)), set(range(1, 9)), {0, 1, *range(300, 310)}]
+    rare = [{item} for item in range(100, 250)]
+    contents = [*short, *rare, set(range(20)), set(range(1, 9)), {0, 1, *range(300, 310)}]
     found = frequent_itemsets(as_baskets(spark, contents), MinSupport(5))
     expected = frequent_sets(contents, [5, 4, 4, 3])
     assert max(map(len, expected)) == 4
