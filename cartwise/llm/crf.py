@@ -62,10 +62,15 @@ class ChainModel:
         return tags[::-1]
 
 
-def train(sequences: Sequence[tuple[np.ndarray, np.ndarray]], n_features: int) -> ChainModel:
-    """Maximise the likelihood of (features by template and token, tags) pairs with AdaGrad."""
+def train(
+    sequences: Sequence[tuple[np.ndarray, np.ndarray]], n_features: int, never_inside: list[int]
+) -> ChainModel:
+    """Maximise the likelihood of (features by template and token, tags) pairs with AdaGrad.
+
+    A token with one of the features ``never_inside`` cannot continue a span.
+    """
     model = ChainModel(np.zeros((n_features, len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
-    model.transitions[OUTSIDE, INSIDE] = _IMPOSSIBLE
+    model.transitions[OUTSIDE, INSIDE] = model.weights[never_inside, INSIDE] = _IMPOSSIBLE
     by_length = sorted((s for s in sequences if len(s[1])), key=lambda sequence: len(sequence[1]))
     firsts = range(0, len(by_length), BATCH_SEQUENCES)
     batches = [_padded(by_length[first : first + BATCH_SEQUENCES]) for first in firsts]

@@ -20,6 +20,7 @@ ALPHABETS = {
     "m": string.ascii_lowercase + string.digits,
     "a": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
+    "p": string.punctuation.replace("{", "") + "«»—…•“”’©→",
     "u": string.ascii_letters + string.digits + "-_",
 }
 # Formats that give a secret away wherever it stands.
@@ -51,6 +52,17 @@ HARMLESS = (
     "log in with password <l5-10>", "the bearer of <l4-8>", "password: ${<U6-9>}", "<l4>_<l5>_<l3>",
     "<U2><d6>",
 )
+# Harmless lines of source code and markup.
+CODE = (
+    "def __<l3-6>__(self, <l4>):", "__<l3-7>__ = ['<U3-5><l4-8>', '<l5>']", "class <U3-6><l4-9>:",
+    "<l3-6><U1><l1-2><U1><l4-8>(<l3>)", "`<l3-6><U1><l3-6>` <l4>", "<U1><l3-8><U3-5><l4-8><U1><l5>",
+    "<l4-8> = <l3-8>.<l3-8>(<l1>, <d1>)", 'self.<l3-8> = "<l3-9>"', "<U3-8>_<U3-8> = <d1-5>",
+    "if <l3-6> == <d1-3>:", "# <l3-9> <l2-7>", "<p1-3>", "<p2-9>", "<l3-8><p1-3><l3-8>", "0x<H2-8>",
+    "/<l3>/<l5><d1>/<l4>_<l3>.<l2-3>", "<l4>: <U1><l4-8>", "<l3-6><d2>.<l4>(<l3>)",
+    "password = <l4-7>.<l3-8>()", "token = <l3-5>_token(<l4>)", '"<l3-8>": "<U1><l3-8>-<U1><l4-7>"',
+    r"'<l4>\r\n<U1><l2>-<l5>'", r"[\x<h2>-\x<h2>]", "[0-9a-fA-F]", "[a-zA-Z0-9]", "</<l1-4>>",
+    "key = <l3-7>[<d1>]", *(mark * length for mark in "-_=*/+" for length in (2, 5, 24)),
+)
 PLAIN_LINES = (
     "Please read the notes before you start, and tell us what you think.",
     "The meeting was moved to Tuesday. Nobody had told the caterers about it!",
@@ -73,8 +85,9 @@ def _snippet(random: Random) -> tuple[str, str, str]:
         (KEY_SETTINGS, BRANDED + OPAQUE + OPAQUE),
         (PASSWORD_SETTINGS, PASSWORDS),
         (HARMLESS, ("",)),
+        (CODE, ("",)),
     ]
-    settings, secrets = random.choices(choices, weights=(1, 2, 2, 6))[0]
+    settings, secrets = random.choices(choices, weights=(1, 2, 2, 5, 4))[0]
     setting = _filled(random.choice(settings), random)
     before, _, after = (setting.upper() if random.random() < 0.15 else setting).partition("{}")
     return before, _filled(random.choice(secrets), random), after

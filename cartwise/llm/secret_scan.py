@@ -13,7 +13,7 @@ from cartwise.llm.secret_tagger import SecretTagger
 from cartwise.llm.tasks import per_value, share
 
 MAX_LINES = 1_000
-INVENTED_EXAMPLES = 4_000
+INVENTED_EXAMPLES = 5_000
 LINE_CHARS = 100
 PLACEHOLDER = "[SECRET]"
 

@@ -1,6 +1,7 @@
 """Tagging tokens as the beginning, inside or outside of a secret."""
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable
 from itertools import accumulate
@@ -15,12 +16,15 @@ from cartwise.llm.tasks import Memo
 SHAPE_OFFSETS = (-2, -1, 0, 1)
 WORD_OFFSETS = (-5, -4, -3, -2, -1, 0, 1)
 MIN_WORD_COUNT = 8
+MIN_SECRET_CHARS = 6
 FILE_KINDS = PROSE, SETTINGS, CODE = range(3)
 
 # A run of letters and digits, or one other character, with the white space before it.
 _TOKEN = re.compile(r"\s*(?:[^\W_]+|\S)")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-_CAMEL_CASE = re.compile(r"[a-z]*(?:[A-Z][a-z]{2,})+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+# The words of a compound name are on average at least this long. Random text changes more often.
+_NAME_PART_CHARS = 3.5
 _SETTING = re.compile(r"""[\s"-]{0,20}[\w.-]{1,80}"? ?[:=]""")
 _MARGIN = max(map(abs, SHAPE_OFFSETS + WORD_OFFSETS))
 _SHAPE_BITS = 20
@@ -34,21 +38,20 @@ def shape_of(token: str) -> tuple[int, str, int]:
     """What parts a token from the one before, what it is made of, and its rough length."""
     core = token.lstrip()
     gap = (len(core) < len(token)) + ("\n" in token)
-    if core.isalpha():
-        if core.islower() or core.istitle() or not core.isascii():
-            kind = "word"
-        elif core.isupper():
-            kind = "upper"
-        else:
-            kind = "camel" if _CAMEL_CASE.fullmatch(core) else "mixed"
+    if core.isalpha() and (core.islower() or core.istitle() or not core.isascii()):
+        kind = "word"
+    elif core.isalpha() and core.isupper():
+        kind = "upper"
     elif core.isdigit():
         kind = "digits"
     elif not core.isalnum():
-        kind = core
+        kind = core if core in string.punctuation else "sign"
     elif _HEX.fullmatch(core):
         kind = "hex"
+    elif len(core) < _NAME_PART_CHARS * len(_NAME_PART.findall(core.rstrip(string.digits))):
+        kind = "mixed"
     else:
-        kind = "numbered" if core.rstrip("0123456789").isalpha() else "mixed"
+        kind = "numbered" if core[-1].isdigit() else "compound"
     return gap, kind, min(len(core).bit_length(), 6)
 
 
@@ -77,7 +80,10 @@ class SecretTagger:
             for text, tokens, spans in files
         ]
         templates = len(SHAPE_OFFSETS) + len(WORD_OFFSETS) + len(FILE_KINDS)
-        self.model = crf.train(sequences, templates * self._stride)
+        # White space ends a secret, so a run of odd words is never taken for one.
+        spaced = [number for (gap, *_), number in self._shapes.items() if gap]
+        never_inside = [kind * self._stride + number for kind in FILE_KINDS for number in spaced]
+        self.model = crf.train(sequences, templates * self._stride, never_inside)
         self._codes.clear()
 
     def _code(self, token: str) -> int:
@@ -108,7 +114,7 @@ class SecretTagger:
             continues = tags[at] == crf.INSIDE and spans and spans[-1][1] == ends[at - 1]
             start = spans.pop()[0] if continues else ends[at] - len(tokens[at].lstrip())
             spans.append((start, ends[at]))
-        return spans
+        return [(start, end) for start, end in spans if end - start >= MIN_SECRET_CHARS]
 
 
 def _tags_of(tokens: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
@@ -116,5 +122,6 @@ def _tags_of(tokens: list[str], spans: list[tuple[int, int]]) -> np.ndarray:
     tags = np.full(len(tokens), crf.OUTSIDE)
     for start, end in spans:
         first, last = np.searchsorted(ends, (start + 1, end))
-        tags[first], tags[first + 1 : last + 1] = crf.BEGIN, crf.INSIDE
+        for at in range(first, last + 1):
+            tags[at] = crf.BEGIN if at == first or tokens[at][0].isspace() else crf.INSIDE
     return tags

@@ -63,6 +63,11 @@ def test_the_tagger_adds_what_the_patterns_miss(tagger, setting, secret):
     assert found(setting.format(secret), tagger) == [("tagged", secret)]
 
 
+def test_ordinary_source_code_is_left_alone(tagger):
+    code = "__all__ = ['HTTPServer']\n# ---------\nrows = df.mapInPandas(f)  # a == b → `c`\n"
+    assert found(code, tagger) == found("incomprehensibilities " * 50, tagger) == []
+
+
 def test_held_out_accuracy(tagger):
     true, predicted = set(), set()
     for text, spans in invented_examples(600, [prose(n, 20) for n in range(900, 950)], seed=77):
