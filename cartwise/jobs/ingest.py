@@ -13,7 +13,7 @@ from cartwise.functions.text import is_present, matches, tokens, without
 from cartwise.operators.groups import union_all
 from cartwise.operators.joins import few_among, lookup
 from cartwise.session import together
-from cartwise.sources.delimited import RULES, is_sound, read_lines
+from cartwise.sources.delimited import RULES, folder_value, is_sound, read_lines
 from cartwise.sources.folders import require_apart
 from cartwise.sources.records import LOG_FIELDS, catalog_records, log_records, rule_records
 from cartwise.sources.scratch import materialize
@@ -22,9 +22,7 @@ from cartwise.sources.tables import save
 
 _PRODUCT = ids.PRODUCT_PREFIX + ids.NUMBER
 PRODUCT_LIST = f",*+{_PRODUCT}(?:,++{_PRODUCT})*+,*+"
-# A rule file's place: [rule_set=<name>/][k=]<k>/<file>. Spark writes an empty name as shown.
-RULE_FOLDERS = r"(?:/rule_set=([^/]*))?/(?:k=)?(-?[0-9]+)/[^/]*$"
-UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+LEVEL_FOLDER = r"/(?:k=)?(-?[0-9]+)/[^/]*$"
 
 
 def _publish(
@@ -124,11 +122,8 @@ def ingest_rules(
     A folder ``rule_set=<name>`` above those names the rule set; otherwise ``rule_set`` does.
     """
     require_apart(spark, output_path, input_path)
-    name, level = (F.regexp_extract("file_path", RULE_FOLDERS, group) for group in (1, 2))
-    # The name is escaped once as a folder and once more as part of a URI.
-    for _ in range(2):
-        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    name = F.when(name == "", rule_set).when(name != UNNAMED, name)
+    name = F.when(folder_value("rule_set") == "", rule_set).otherwise(folder_value("rule_set"))
+    level = F.regexp_extract("file_path", LEVEL_FOLDER, 1)
     lines = RULES.read_lines(spark, input_path)
     written = lines.withColumns({"rule_set": name, "k": level.try_cast("int")})
     original = F.struct(*RULES.fields, "rule_set", "k", "file_path")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.sources.scratch import materialize
-from cartwise.sources.sizing import is_stored, spread_if_small
+from cartwise.sources.sizing import is_regrouped, is_stored, spread_if_small
 
 SHORT_BASKET = 1_000
 
@@ -137,8 +137,10 @@ def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather each basket's distinct items, which are read twice but shuffled only once.
 
     A first pass counts rows. A basket with many is cut by item into numbered ``block`` rows, and
-    all others become one row without a number.
+    all others become one row without a number. Items that are costly to compute are stored first.
     """
+    if is_regrouped(items):
+        items = materialize(items.distinct())
     counts = items.groupBy(*keys).agg(F.ceil(F.count("*") / SHORT_BASKET).alias("blocks"))
     crowded = materialize(counts.where("blocks > 1"))
     if is_stored(items):

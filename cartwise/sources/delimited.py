@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cartwise.sources.tables import replacing
 
 LINE_END = "\n"
+# How Spark writes a null or empty value into a folder name.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _refusing(name: str, marks: str, what: str) -> Column:
@@ -37,22 +39,18 @@ class Layout:
     quoted: bool = True
 
     def read(self, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
-        """The fields of all files below ``path``, which must be sound. See `read_lines`."""
-        return self.read_lines(spark, path, folders).drop("file_path", "damage")
-
-    def read_lines(self, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
-        """Every line's fields, ``file_path`` and ``damage``: blank, short, long or null.
-
-        ``folders`` declares columns that are held in folder names.
-        """
-        reader = spark.read.schema(", ".join(["value string", *folders]))
-        lines = reader.text(path, lineSep=LINE_END, recursiveFileLookup=not folders)
-        split = lines.select("*", self._parts().alias("parts"), "_metadata.file_path")
+        """The fields of the sound files below ``path``, and those held in ``folders`` names."""
+        named = (folder_value(name).alias(name) for name in folders)
+        return self.read_lines(spark, path).select(*self.fields, *named)
+
+    def read_lines(self, spark: SparkSession, path: str) -> DataFrame:
+        """Every line's fields, ``file_path`` and ``damage``: blank, short, long or null."""
+        lines = spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True)
+        split = lines.select("value", self._parts().alias("parts"), "_metadata.file_path")
         found, wanted = F.size("parts"), len(self.fields)
         damage = F.when(F.col("value") == "", "blank").when(found < wanted, "short")
         return split.select(
             *(self._value(F.get("parts", at)).alias(name) for at, name in enumerate(self.fields)),
-            *lines.columns[1:],
             "file_path",
             damage.when(found > wanted, "long").alias("damage"),
         )
@@ -97,6 +95,15 @@ def is_sound() -> Column:
     return F.isnull("damage")
 
 
+def folder_value(name: str) -> Column:
+    """The value of the last folder ``<name>=<value>`` in ``file_path``; empty if there is none."""
+    value = F.regexp_extract("file_path", f"^.*/{name}=([^/]*)/", 1)
+    # The value is escaped once for the folder and once more as part of a URI.
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return F.nullif(value, F.lit(_NO_VALUE))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line below ``path``."""
     lines = spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True)

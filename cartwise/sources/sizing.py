@@ -1,5 +1,7 @@
 """Decisions that rest on how many bytes a DataFrame reads. None of them runs a job."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 
 # By default Spark gives each scan task at least this much of a file.
@@ -27,6 +29,19 @@ def is_stored(rows: DataFrame) -> bool:
     return _plan(rows).children().isEmpty()
 
 
+def is_regrouped(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a shuffle by key, broadcast tables aside."""
+
+    def regroups(step) -> bool:
+        if step.nodeName() == "BroadcastHashJoin":
+            return regroups(step.streamedPlan())
+        inputs = step.children()
+        is_shuffled = re.search("Join|Aggregate|Window", step.nodeName())
+        return bool(is_shuffled) or any(regroups(inputs.apply(i)) for i in range(inputs.size()))
+
+    return regroups(rows._jdf.queryExecution().sparkPlan())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, and the files it is made from, are within the broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

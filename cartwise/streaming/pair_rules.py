@@ -88,7 +88,7 @@ class PairRules(FamilyStreamJob):
         """Record the baskets that this batch makes long, and return them as they were before."""
         turned = lookup(long, self.long_baskets.read(batch_id), ["session_id"], "left_anti")
         self.long_baskets.write(batch_id, turned.select("session_id").distinct())
-        return as_arrays(turned.where(F.col("detail") < batch_id), ["session_id"])
+        return as_arrays(turned.where(F.col("detail") < batch_id).drop("detail"), ["session_id"])
 
 
 def _family_gains(baskets: Baskets, batch_id: int) -> DataFrame:

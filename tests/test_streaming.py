@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartwise.operators import baskets
 from cartwise.operators.mining import MinSupport
 from cartwise.operators.rule_sets import distinct_rules, scored_rules
 from cartwise.plans.definitions import sql_definitions
@@ -153,11 +154,13 @@ def test_rows_of_one_instant_act_together_across_batches(spark, tmp_path, catalo
     assert_rows(job.result(), [("s", 3, now), ("idle", 2, now), ("idle", 3, now)])
 
 
-def test_pairs_count_once_while_a_basket_turns_long(spark, tmp_path, catalog, long_baskets):
+def test_pairs_count_once_while_a_basket_turns_long(spark, tmp_path, catalog, monkeypatch):
+    monkeypatch.setattr(baskets, "SHORT_BASKET", 3)
     job = PairRules(*folders_in(spark, tmp_path), catalog, MinSupport(1))
     for products in ("p-1,p-2,p-3", "p-1,p-2", "p-4"):
         deliver(job, [event(products, "VIEW", START), event("p-1,p-2", "VIEW", START, session="t")])
 
+    assert_rows(job.long_baskets.read(), [("s",)])
     rules = job.result().where("antecedent = 1")
     assert_rows(rules, [(1, 2, 2, 100.0), (1, 3, 1, 50.0), (1, 4, 1, 50.0)])
 
