@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -26,8 +26,10 @@ MIN_LIFT = 2.0
 MIN_CLEAN_EXAMPLES = 5
 COPY_SHINGLE_WORDS = 5
 
-L1_PENALTY = 0.05
-L2_PENALTY = 0.01
+# A term with less evidence than this log-likelihood ratio is penalised the more, the less it has.
+FULL_EVIDENCE = 8.0
+L1_PENALTY = 0.005
+L2_PENALTY = 0.003
 STEPS = 600
 
 
@@ -75,9 +77,8 @@ def learn_lexicon(
         terms = _telling_terms(examples, max_terms)
         if not terms:
             return Lexicon({}, exceptions)
-        unweighted = dict.fromkeys(terms, 0.0)
-        phrases = {*exceptions, *_harmless_phrases(examples, Lexicon(unweighted), max_terms)}
-        weights, bias = _fit_weights(examples, Lexicon(unweighted, phrases))
+        phrases = {*exceptions, *_harmless_phrases(examples, Lexicon(terms), max_terms)}
+        weights, bias = _fit_weights(examples, Lexicon(terms, phrases))
     return Lexicon({t: float(w) for t, w in zip(terms, weights) if w > 0}, phrases, bias)
 
 
@@ -98,7 +99,8 @@ def _folded_with_key(raw: bytes) -> tuple[str, int]:
     return folded, min(map(xxh32_intdigest, map(b" ".join, shingles)), default=0)
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
+def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The words and stems with the most evidence of being toxic, each with a trust up to 1."""
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     stems = ", ".join(f"if(length(w) >= {n}, left(w, {n}) || '*', w)" for n in STEM_LENGTHS)
     terms = f"flatten(transform(array_distinct(split(folded, ' ')), w -> array(w, {stems})))"
@@ -106,9 +108,15 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
     counts = held.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     lift = (toxic / (n_toxic + 1)) / ((clean + 0.5) / (n_clean + 1))
-    telling = counts.where("term != ''").where((toxic >= MIN_TOXIC_EXAMPLES) & (lift >= MIN_LIFT))
-    best = telling.orderBy(F.desc(toxic * F.log(lift)), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    telling = counts.where(f"term != '' AND toxic >= {MIN_TOXIC_EXAMPLES}").where(lift >= MIN_LIFT)
+
+    def surprise(seen: Column, examples_of_kind: int) -> Column:
+        expected = F.col("all") * (examples_of_kind + 0.5) / (n_toxic + n_clean + 1)
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    evidence = (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("evidence")
+    best = telling.select("term", evidence).orderBy(F.desc("evidence"), "term").limit(limit)
+    return {term: min(1.0, evidence / FULL_EVIDENCE) for term, evidence in best.collect()}
 
 
 def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
@@ -132,7 +140,7 @@ def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, limit: int) -> list
 
 
 def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, float]:
-    """The examples' hits are gathered for the fit: one number per example and term at most."""
+    """Fit a factor for each term's given weight. One number per example and term is gathered."""
     shared = share(examples.sparkSession, lexicon)
     numbers = {term: number for number, term in enumerate(lexicon.weights)}
 
@@ -145,8 +153,11 @@ def _fit_weights(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, flo
     table = with_fields(examples, features("folded")).drop("folded").toArrow()
     table = table.sort_by([("copy_key", "ascending"), ("toxic", "ascending")])
     terms, values = (table[name].combine_chunks() for name in ("terms", "values"))
-    entries = terms.value_parent_indices(), terms.flatten(), values.flatten()
-    return _regress(*(part.to_numpy() for part in entries), table["toxic"].to_numpy(), len(numbers))
+    rows, terms = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+    trust = np.array(list(lexicon.weights.values()))
+    values = values.flatten().to_numpy() * trust[terms]
+    factors, bias = _regress(rows, terms, values, table["toxic"].to_numpy(), len(numbers))
+    return factors * trust, bias
 
 
 def _regress(
