@@ -46,12 +46,14 @@ class Baskets:
     ) -> "Baskets":
         """Gather ``rows``, which may repeat; a repeated item keeps its smallest ``detail``."""
         keys = [scope, key] if scope else [key]
-        details = [f"{detail} AS detail"] if detail else []
-        return cls.pack(rows.selectExpr(*keys, f"{item} AS item", *details), keys, scope)
+        if detail:
+            groups = rows.groupBy(*keys, F.expr(f"{item} AS item"))
+            return cls.pack(groups.agg(F.expr(f"min({detail}) AS detail")), keys, scope)
+        return cls.pack(rows.selectExpr(*keys, f"{item} AS item"), keys, scope)
 
     @classmethod
     def pack(cls, items: DataFrame, keys: Sequence[str], scope: str | None = None) -> "Baskets":
-        """Like `of`, for rows of keys, ``item`` and any ``detail``."""
+        """Like `of`, for rows of keys and ``item``. Rows with a ``detail`` must seldom repeat."""
         return cls.of_blocks(materialize(as_blocks(items, keys)), keys, scope)
 
     @classmethod
@@ -67,7 +69,7 @@ class Baskets:
         any_long, all_long = sizes.selectExpr("bool_or(is_long)", "bool_and(is_long)").first()
         items = _unfolded(cut, keys)
         if all_long:
-            return cls(keys, short, items, scopes)
+            return cls(keys, short, materialize(items), scopes)
         measured = lookup(items, materialize(sizes), keys)
         mended = materialize(as_arrays(measured.where("NOT is_long"), keys))
         long = materialize(measured.where("is_long").drop("is_long")) if any_long else None

@@ -1,7 +1,6 @@
 """Association rules between families, products, categories and brands."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwise.functions.ids import is_sale, is_view
 from cartwise.functions.itemsets import as_text
