@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.sources.scratch import materialize
-from cartwise.sources.sizing import is_regrouped, is_stored, spread_if_small
+from cartwise.sources.sizing import has_small_input, is_regrouped, spread_if_small
 
 SHORT_BASKET = 1_000
 
@@ -63,17 +63,16 @@ class Baskets:
         """The baskets in a stored result of `as_blocks`. Only distinct items make a basket long."""
         keys, scopes = tuple(keys), (scope,) if scope else ()
         short, cut = blocks.where("block IS NULL").drop("block"), blocks.where("block IS NOT NULL")
-        if cut.isEmpty():
+        (smallest,) = cut.selectExpr("min(size(items))").first()
+        if smallest is None:
             return cls(keys, short, None, scopes)
-        sizes = cut.groupBy(*keys).agg((F.sum(F.size("items")) > SHORT_BASKET).alias("is_long"))
-        any_long, all_long = sizes.selectExpr("bool_or(is_long)", "bool_and(is_long)").first()
-        items = _unfolded(cut, keys)
-        if all_long:
-            return cls(keys, short, materialize(items), scopes)
-        measured = lookup(items, materialize(sizes), keys)
+        if smallest > SHORT_BASKET:
+            return cls(keys, short, materialize(_unfolded(cut, keys)), scopes)
+        sizes = cut.groupBy(*keys).agg(F.expr(f"sum(size(items)) > {SHORT_BASKET} AS is_long"))
+        measured = materialize(lookup(_unfolded(cut, keys), materialize(sizes), keys))
         mended = materialize(as_arrays(measured.where("NOT is_long"), keys))
-        long = materialize(measured.where("is_long").drop("is_long")) if any_long else None
-        return cls(keys, short.unionByName(mended), long, scopes)
+        long = measured.where("is_long").drop("is_long")
+        return cls(keys, short.unionByName(mended), None if long.isEmpty() else long, scopes)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, items: Column, carry: Sequence[str] = ()) -> "Baskets":
@@ -136,20 +135,18 @@ def _unfolded(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather each basket's distinct items, which are read twice but shuffled only once.
+    """Gather each basket's distinct items in one shuffle. Possibly long ones get ``block`` numbers.
 
-    A first pass counts rows. A basket with many is cut by item into numbered ``block`` rows, and
-    all others become one row without a number. Items that are costly to compute are stored first.
+    Unless the whole input is small, a first pass counts rows, and a basket with many is cut by item
+    into several blocks. Items that are costly to compute twice are stored first.
     """
+    if has_small_input(items):
+        arrays = as_arrays(spread_if_small(items, *keys), keys)
+        return arrays.selectExpr("*", f"if(size(items) > {SHORT_BASKET}, 0L, NULL) AS block")
     if is_regrouped(items):
         items = materialize(items.distinct())
     counts = items.groupBy(*keys).agg(F.ceil(F.count("*") / SHORT_BASKET).alias("blocks"))
-    crowded = materialize(counts.where("blocks > 1"))
-    if is_stored(items):
-        items = spread_if_small(items, *keys)
-    if crowded.isEmpty():
-        return as_arrays(items, keys).withColumn("block", F.lit(None).cast("bigint"))
-    cut = lookup(items, crowded, keys, "left")
+    cut = lookup(items, materialize(counts.where("blocks > 1")), keys, "left")
     block = F.pmod(F.xxhash64("item"), "blocks")
     return as_arrays(cut.withColumn("block", block), [*keys, "block"])
 

@@ -26,8 +26,8 @@ MIN_CONFIDENCE = 60
 
 
 def _written_rules(spark: SparkSession, path: str, *scope: str) -> DataFrame:
-    written = RULES.read(spark, path, [*scope, "k"])
-    return written.selectExpr(*scope, "int(k)", "antecedent", "superset", "double(confidence)")
+    written = RULES.read(spark, path, [*(f"{name} string" for name in scope), "k int"])
+    return written.selectExpr(*scope, "k", "antecedent", "superset", "double(confidence)")
 
 
 def mine_family_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +15,9 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 def _refusing(name: str, marks: str, what: str) -> Column:
     """The column as text. One of the ``marks`` would damage its record, so it fails the write."""
-    text = F.col(name).cast("string")
-    refusal = F.raise_error(f"a value of {name} holds {what} and cannot be written in this layout")
-    return F.when(reduce(or_, map(text.contains, marks)), refusal).otherwise(text).alias(name)
+    harmful = " OR ".join(f"contains(string({name}), chr({ord(mark)}))" for mark in marks)
+    refusal = f"raise_error('a value of {name} holds {what} and cannot be written in this layout')"
+    return F.expr(f"if({harmful}, {refusal}, string({name})) AS {name}")
 
 
 def _on_one_line(name: str) -> Column:
@@ -38,46 +36,44 @@ class Layout:
     separator: str
     quoted: bool = True
 
+    def _options(self) -> dict[str, str]:
+        return {
+            "sep": self.separator,
+            "lineSep": LINE_END,
+            "quote": '"' * self.quoted,
+            "escape": '"',
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+        }
+
+    def _parsing(self) -> tuple[str, dict[str, str]]:
+        """No field can equal a line end, so as the null marker it keeps "" apart from null."""
+        schema = ", ".join(f"{name} string" for name in self.fields)
+        return schema, {**self._options(), "nullValue": LINE_END}
+
     def read(self, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
-        """The fields of the sound files below ``path``, and those held in ``folders`` names."""
-        named = (folder_value(name).alias(name) for name in folders)
-        return self.read_lines(spark, path).select(*self.fields, *named)
+        """Files that are known to be sound. ``folders`` declares columns held in folder names."""
+        schema, options = self._parsing()
+        reader = spark.read.schema(", ".join([schema, *folders])).options(**options)
+        return reader.option("recursiveFileLookup", not folders).csv(path)
 
     def read_lines(self, spark: SparkSession, path: str) -> DataFrame:
         """Every line's fields, ``file_path`` and ``damage``: blank, short, long or null."""
+        separator, wanted, bare = self.separator, len(self.fields) - 1, "value"
+        if self.quoted:
+            in_quotes = f'(?<![^{separator}])(?:"[^"]*+")++(?![^{separator}])'
+            bare = f"""if(contains(value, '"'), regexp_replace(value, '{in_quotes}', ''), value)"""
+        found = f"octet_length({bare}) - octet_length(replace({bare}, '{separator}'))"
+        damage = f"""CASE WHEN value = '' THEN 'blank'
+            ELSE element_at(array('short', NULL, 'long'), int(sign({found} - {wanted})) + 2) END"""
         lines = spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True)
-        split = lines.select("value", self._parts().alias("parts"), "_metadata.file_path")
-        found, wanted = F.size("parts"), len(self.fields)
-        damage = F.when(F.col("value") == "", "blank").when(found < wanted, "short")
-        return split.select(
-            *(self._value(F.get("parts", at)).alias(name) for at, name in enumerate(self.fields)),
-            "file_path",
-            damage.when(found > wanted, "long").alias("damage"),
-        )
-
-    def _parts(self) -> Column:
-        line, separator = F.col("value"), self.separator
-        if not self.quoted:
-            return F.split(line, separator)
-        field = rf'{separator}((?:"[^"]*+")++(?={separator}|\z)|[^{separator}]*+)'
-        careful = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
-        return F.when(line.contains('"'), careful).otherwise(F.split(line, separator))
-
-    def _value(self, part: Column) -> Column:
-        is_quoted = F.lit(self.quoted) & part.like('"%"')
-        inner = F.replace(F.substr(part, F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
-        return F.when(is_quoted, inner).when(part != "", part)
+        record = F.from_csv("value", *self._parsing()).alias("record")
+        parsed = lines.select(record, "_metadata.file_path", F.expr(f"{damage} AS damage"))
+        return parsed.select("record.*", "file_path", "damage")
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         records = rows.select(*map(_on_one_line, self.fields), *partition_by)
-        replacing(records, partition_by).csv(
-            path,
-            sep=self.separator,
-            lineSep=LINE_END,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        replacing(records, partition_by).options(**self._options()).csv(path)
 
 
 # d-0,u-17,u-17_0,f-6;f-12,SALE

@@ -42,11 +42,19 @@ def is_regrouped(rows: DataFrame) -> bool:
     return regroups(rows._jdf.queryExecution().sparkPlan())
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return max(min(limit, NEVER_BROADCAST_BYTES), ALWAYS_BROADCAST_BYTES)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` is computed from is within the broadcast threshold."""
+    return input_bytes(rows) <= _broadcast_limit(rows)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, and the files it is made from, are within the broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = max(_plan(table).stats().sizeInBytes(), input_bytes(table))
-    return size <= max(min(limit, NEVER_BROADCAST_BYTES), ALWAYS_BROADCAST_BYTES)
+    return max(_plan(table).stats().sizeInBytes(), input_bytes(table)) <= _broadcast_limit(table)
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str, worth_bytes: int = 128 << 10) -> DataFrame:

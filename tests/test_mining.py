@@ -42,6 +42,14 @@ def test_a_few_long_baskets_count_in_full_after_trimming(spark, long_baskets):
     assert by_itemset(found) == expected
 
 
+def test_large_inputs_are_cut_by_rows_but_measured_by_distinct_items(
+    spark, long_baskets, no_broadcast
+):
+    baskets = as_baskets(spark, [[1, 2], [1, 2, 3] * 9, [*range(7)] * 3])
+    assert_rows(baskets.short, [(0, [1, 2]), (1, [1, 2, 3])])
+    assert_rows(baskets.long, [(2, item) for item in range(7)])
+
+
 def test_any_number_of_scopes_is_mined_with_their_own_minimum(spark):
     small = spark.range(3_000).selectExpr("id AS store", "0L AS basket", "7L AS family_no")
     large = spark.range(8).selectExpr("-1L AS store", "id AS basket", "least(id, 4) AS family_no")
