@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from cartwise.llm.columns import bytes_of
-from cartwise.llm.tasks import Memo, per_value, share
+from cartwise.llm.tasks import MEMO_ENTRIES, Memo, per_value, share
 from cartwise.llm.vocabularies import read_tokenizer, token_bytes
 
 _SYMBOL_RANK = -1
@@ -48,7 +48,7 @@ class PrefixEncoder:
         for token in self._ranks:
             self._suffixes.add_word(spellings[token], token)
         self._suffixes.make_automaton()
-        self._compatible = Memo(self._stay_apart)
+        self._compatible = Memo(self._stay_apart, MEMO_ENTRIES // 2)
 
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Undo both tokens' merges, latest first, and look for an earlier one across the seam."""
@@ -124,23 +124,23 @@ class WordBpe:
         self._latin_word = regex.compile(pattern)
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        self._word_ids = Memo(self._encode_word)
         self._chunk_ids = Memo(self._encode_chunk)
 
-    def _words(self, chunk: str) -> list[str]:
-        """Unicode versions differ beyond Latin, so there the tables of ``tokenizers`` decide."""
-        if max(chunk) > _LAST_LATIN:
-            normalized = self._normalizer.normalize_str(chunk)
-            return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
-        lowered = chunk.lower()
-        return [lowered] if lowered.isalpha() else self._latin_word.findall(lowered)
-
     def _encode_word(self, word: str) -> bytes:
         return _packed(self._encoder.encode(_symbols(word.encode(), True)))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        words = self._words(chunk.decode(errors="replace"))
-        return b"".join(map(self._word_ids.__getitem__, words))
+        text = chunk.decode(errors="replace")
+        if max(text) > _LAST_LATIN:
+            # Unicode versions differ beyond Latin, so there the tables of `tokenizers` decide.
+            words = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))
+            return b"".join(self._encode_word(word) for word, _ in words)
+        lowered = text.lower()
+        words = [lowered] if lowered.isalpha() else self._latin_word.findall(lowered)
+        if words == [text]:
+            return self._encode_word(text)
+        # Each word is a chunk in its own right, so one memo serves both.
+        return b"".join([self._chunk_ids[word.encode()] for word in words])
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text. No token spans white space, so chunks are encoded alone."""

@@ -52,13 +52,13 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
 class Memo(dict):
     """The results of a function of short keys. It starts afresh when it is full."""
 
-    def __init__(self, function: Callable[[Any], Any]):
-        self.function = function
+    def __init__(self, function: Callable[[Any], Any], entries: int = MEMO_ENTRIES):
+        self.function, self.entries = function, entries
 
     def __missing__(self, key: Hashable) -> Any:
         value = self.function(key)
         if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
+            if len(self) >= self.entries:
                 self.clear()
             self[key] = value
         return value
