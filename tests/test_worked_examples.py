@@ -63,6 +63,55 @@ def test_quality_reports(check):
     )
 
 
+def test_the_log_unfolds_without_repeats(check):
+    row = ("d-0", "u-1", "a", "p-2,p-1,p-2,,p-77", "SALE")
+    check(
+        {"shop_log": [(*row, START), (*row, START + timedelta(days=1))]},
+        distinct_log_items=[(*row[:3], "SALE", f"p-{n}") for n in (1, 2, 77)],
+        transaction_families=[(*row, ["f-1", "f-2"])],
+        user_product_baskets=[("u-1", [1, 2, 77], 3)],
+    )
+
+
+def test_triples_and_their_rules(check):
+    # Each pair of 4, 5 and 6 is in six baskets, but all three are in just one.
+    log = visits(7, [1, 2, 3]) + visits(7, [1]) + visits(1, [4, 5, 6])
+    log += visits(5, [4, 5]) + visits(5, [4, 6]) + visits(5, [5, 6])
+    counts = {(1, 1): (6, 6, 0), (1, 2): (3, 6, 12), (1, 3): (1, 1, 3), (2, 1): (1, 1, 0)}
+    check(
+        {"shop_log": log},
+        candidate_itemsets=[(3, "[1, 2, 3]", 7, 0), (3, "[4, 5, 6]", 1, 5)],
+        multi_consequent_rules=[
+            ("[1]", "[2, 3]", 7, 50.0),
+            ("[2]", "[1, 3]", 7, 100.0),
+            ("[3]", "[1, 2]", 7, 100.0),
+        ],
+        support_threshold_sweep=[
+            (factor, k, 7 * factor, *counts.get((factor, k), (0, 0, 0)))
+            for factor in (1, 2, 4, 8)
+            for k in range(1, 5)
+        ],
+    )
+
+
+def test_rules_measured_on_other_data(check):
+    # Day 4 is held out, and there half the baskets with family 1 lack family 2.
+    tables = {
+        "shop_log": visits(8, [1, 2]) + visits(8, [1, 2], day=4) + visits(8, [1], day=4),
+        "stored_rules": [rule([1], 2, 90), rule([5], 6, 10)],
+        "stored_histories": [("a", "f-1"), ("b", "f-1 f-2")],
+    }
+    check(
+        tables,
+        validate_on_holdout=[(2, 2, 2, 50.0)],
+        recount_stored_rules=[
+            ("[1]", "[1, 2]", 24, 16, 90.0, 200 / 3),
+            ("[5]", "[5, 6]", 0, 0, 10.0, None),
+        ],
+        recommendation_reach=[("[1]", "[1, 2]", 2, 1), ("[5]", "[5, 6]", 0, 0)],
+    )
+
+
 def test_measures_of_a_pair_rule(check):
     # Of 40 baskets, 10 hold family 1, 16 hold family 2, and 8 hold both.
     log = visits(8, [1, 2]) + visits(2, [1]) + visits(8, [2]) + visits(22, [3])
@@ -194,7 +243,11 @@ def test_a_set_can_earn_enough_although_its_members_do_not(check):
     # The bar is 1,000.7 cents. Brand 3 is far above it, but in too few orders.
     lines = [(order, part, 1.0) for order in range(7) for part in (1, 2)] + [(9, 3, 20_000.0)]
     tables = {"lineitem": lines, "part": [(n, f"Brand#{n}") for n in (1, 2, 3)]}
-    check(tables, high_revenue_itemsets=[(2, "[1, 2]", 7, 1_400)])
+    check(
+        tables,
+        high_revenue_itemsets=[(2, "[1, 2]", 7, 1_400)],
+        order_brand_rules=[(2, "[1]", "[1, 2]", 100.0), (2, "[2]", "[1, 2]", 100.0)],
+    )
 
 
 def test_a_visit_ends_after_more_than_half_an_hour(check):
