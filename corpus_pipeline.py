@@ -5,16 +5,23 @@ executor costs at most the stage in progress.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import bpe, decontamination, queries, secret_scan, simhash, toxicity
-from cartwise.llm.tables import read_table
+from cartwise.llm.tables import SCHEMAS, read_table
 from cartwise.llm.vocabularies import tokenizer_file
 from cartwise.session import build_session
 from cartwise.sources.scratch import scratch_path, scratch_scope
-from cartwise.sources.tables import save
+from cartwise.sources.stages import Stages
+from cartwise.sources.tables import table_path
+
+ENCODED_SCHEMA = (
+    "doc_id bigint, lang string, source string, ids array<int>, n_tokens bigint, "
+    "ids_sha256 string, decoded_sha256 string"
+)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +63,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply `STAGES` to the folder's documents, writing each result to ``output/<stage>``."""
-    output = output or scratch_path(spark, "corpus")
+    """Apply `STAGES` to the folder's documents, writing each result to ``output/<stage>``.
+
+    Started again on the same output, the pipeline skips the finished stages. It refuses an output
+    that was made from other input files.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    results = Stages(spark, output or scratch_path(spark, "corpus"), inputs)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        schema = ENCODED_SCHEMA if stage is encode else SCHEMAS["documents"]
         with scratch_scope(spark):
-            docs = save(stage(spark, docs, sf_dir), f"{output}/{name}")
+            docs = results.table(name, schema, partial(stage, spark, docs, sf_dir))
     return docs
 
 
