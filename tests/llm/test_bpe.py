@@ -26,7 +26,7 @@ def round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
     return ids, library.decode(ids, skip_special_tokens=False)
 
 
-@settings(max_examples=400, deadline=None)
+@settings(max_examples=400)
 @given(st.text() | st.text("aeinorst!.'o ", max_size=60))
 def test_ids_equal_those_of_merging(own, library, text):
     assert own.encode(text.encode()).tolist() == round_trip(library, text)[0]

@@ -44,6 +44,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ]
     assert sizes == [107, 104, 103, 103, 103]
 
+    finished = set(tmp_path.glob("out/*/part-*"))
+    assert corpus_pipeline.run(spark, data_dir, output=f"{tmp_path}/out").count() == len(kept)
+    assert set(tmp_path.glob("out/*/part-*")) == finished
+
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, documents=[], labels=[], benchmark=[])
