@@ -17,8 +17,8 @@ from cartwise.llm.columns import bytes_of, with_fields
 from cartwise.llm.html_tree import Node, match_trees, parse, runs
 from cartwise.llm.html_wrapper import SURE_PAGES, main_text
 from cartwise.llm.tasks import per_value
-from cartwise.operators.groups import sorted_list, top_per_group
-from cartwise.operators.joins import lookup
+from cartwise.operators.groups import sorted_list
+from cartwise.operators.joins import few_among, lookup
 from cartwise.sources.scratch import materialize
 
 # Bounds on a pattern. A node that finds no place in it shares the slot of its parent.
@@ -63,14 +63,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def induce_patterns(pages: DataFrame) -> DataFrame:
-    """The ``pattern`` tree of each ``host``. Seeds are chosen by id, so that no html is sorted."""
-    spark = pages.sparkSession
+    """The ``pattern`` tree of each ``host``.
+
+    Pages are dealt into lots by a hash of their id, and each lot's first is a seed. That is a plain
+    minimum, so a host with many pages is reduced before the shuffle and no html is sorted.
+    """
+    spark, lot = pages.sparkSession, F.pmod("draw", F.lit(SEED_PAGES))
     drawn = pages.where("host IS NOT NULL").withColumn("draw", F.xxhash64("page_id", "url"))
-    seeds = top_per_group(drawn.select("host", "draw"), ["host"], ["draw"], SEED_PAGES)
-    seeded = lookup(drawn, seeds.select("draw"), ["draw"], "left_semi")
+    seeds = drawn.groupBy("host", lot).agg(F.min("draw").alias("draw"))
+    seeded = few_among(drawn, seeds, ["draw"])
     skeleton = per_value(spark, lambda html: _merged([_parsed(html)]).to_json(), "string")
-    layouts = seeded.select("host", skeleton("html").alias("layout")).distinct()
-    few = top_per_group(layouts, ["host"], ["layout"], SEED_PAGES)
+    layouts = seeded.withColumn("layout", skeleton("html"))
+    few = layouts.groupBy("host", lot).agg(F.min("layout").alias("layout"))
     merge = per_value(spark, lambda trees: _merged(map(Node.from_json, trees)).to_json(), "string")
     gathered = few.groupBy("host").agg(sorted_list("layout").alias("layouts"))
     return materialize(gathered.select("host", merge("layouts").alias("pattern")))
