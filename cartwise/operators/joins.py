@@ -1,10 +1,11 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, DataType
 
 from cartwise.session import shuffle_partitions
 from cartwise.sources.scratch import materialize
@@ -40,14 +41,16 @@ def lookup(
 
     ``how`` is an inner or any left join. Finding the keys to salt takes a pass over ``rows``; where
     that is costly, or impossible as for a stream, give ``typical`` rows with the same hot keys.
-    Where even those are lacking, ``min_salts`` spreads every key.
+    Where even those are lacking, ``min_salts`` spreads every key. An inner join also splits keys
+    that are hot in the table.
     """
     if not fits_broadcast(table):
         only_keys_matter = how in ("left_semi", "left_anti")
         table = sized(table.select(*on).distinct() if only_keys_matter else table)
         if not fits_broadcast(table):
-            hot = hot_keys(typical or rows, on)
-            return _salted_join(rows, table, list(on), how, hot, min_salts)
+            # A left join must see all of a key's table rows together to tell that there are none.
+            sides = [typical or rows, table] if how == "inner" else [typical or rows]
+            return _salted_join(rows, table, list(on), how, hot_keys(sides, on), min_salts)
     return rows.join(F.broadcast(table), list(on), how)
 
 
@@ -71,33 +74,55 @@ def few_among(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame
     return lookup(rows, known, on, "left_semi")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys that would fill more than one shuffle partition, with how many (``_salts``).
+def hot_keys(sides: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Keys that would fill more than one shuffle partition, with how many per side (``_salts``).
 
-    There are fewer such keys than partitions, whatever the data.
+    Each side has fewer such keys than there are partitions, whatever the data.
     """
-    counts = materialize(rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count())
-    (sampled,) = counts.selectExpr("nvl(sum(count), 0)").first()
-    fair_share = max(1, sampled / shuffle_partitions(rows.sparkSession))
-    salts = F.ceil(F.col("count") / fair_share).cast("int")
-    return counts.select(*on, salts.alias("_salts")).where("_salts > 1")
+    tallies = [f"_count_{number}" for number in range(len(sides))]
+    samples = (
+        side.select(*on, F.lit(tally).alias("_side")).sample(HOT_KEY_SAMPLE, seed=0)
+        for side, tally in zip(sides, tallies)
+    )
+    per_side = (F.count_if(F.col("_side") == tally).alias(tally) for tally in tallies)
+    counts = materialize(reduce(lambda a, b: a.union(b), samples).groupBy(*on).agg(*per_side))
+    sampled = counts.selectExpr(*(f"nvl(sum({tally}), 0)" for tally in tallies)).first()
+    fair_shares = (max(1, total / shuffle_partitions(counts.sparkSession)) for total in sampled)
+    salts = [F.ceil(F.col(tally) / share).cast("int") for tally, share in zip(tallies, fair_shares)]
+    return counts.select(*on, F.array(salts).alias("_salts")).where("array_max(_salts) > 1")
+
+
+def _stripe(side: DataFrame, stripes: Column) -> Column:
+    """Its values part the rows of one input partition, and its partition parts identical rows."""
+    hashable = [f"`{field.name}`" for field in side.schema if _is_hashable(field.dataType)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), stripes).cast("int")
+
+
+def _is_hashable(kind: DataType) -> bool:
+    return isinstance(kind.elementType if isinstance(kind, ArrayType) else kind, AtomicType)
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame, min_salts: int
 ) -> DataFrame:
-    """Spread each hot key's rows over its salts, and copy its table rows to all of them."""
-    key, count, salt = (unused_name(name, rows, table) for name in ("_key", "_salts", "_salt"))
-    salts = F.greatest(count, F.lit(min_salts))
+    """Lay each hot key out as a grid, in which any two of its rows meet in exactly one cell.
+
+    Each side is dealt into stripes of its own and copied across those of the other.
+    """
+    names = ("_key", "_salts", "_salt", "_table_salt")
+    key, counts, row_salt, table_salt = (unused_name(name, rows, table) for name in names)
+    stripes = {
+        row_salt: F.greatest(F.get(counts, 0), F.lit(min_salts)),
+        table_salt: F.greatest(F.get(counts, 1), F.lit(1)),
+    }
     # As a struct, a hot null key finds its salts like any other.
-    hot = F.broadcast(hot.select(F.struct(*on).alias(key), F.col("_salts").alias(count)))
+    hot = F.broadcast(hot.select(F.struct(*on).alias(key), F.col("_salts").alias(counts)))
 
-    def salted(side: DataFrame, value: Column) -> DataFrame:
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         marked = side.withColumn(key, F.struct(*on)).join(hot, key, "left")
-        return marked.withColumn(salt, value).drop(key, count)
+        dealt = marked.withColumn(own, _stripe(side, stripes[own]))
+        copies = F.explode(F.sequence(F.lit(0), stripes[other] - 1))
+        return dealt.withColumn(other, copies).drop(key, counts)
 
-    # Its values part the rows of one input partition, and its partition parts identical rows.
-    plain = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, AtomicType)]
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts).cast("int"))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, salt], how).drop(salt)
+    cell = [row_salt, table_salt]
+    return salted(rows, *cell).join(salted(table, *cell[::-1]), on + cell, how).drop(*cell)

@@ -25,7 +25,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
 
 
 def test_hot_keys_are_spread_over_partitions(spark, skewed, no_broadcast, uncoalesced):
-    assert dict(hot_keys(skewed, ["key"]).collect()).keys() == {0, None}
+    assert dict(hot_keys([skewed], ["key"]).collect()).keys() == {0, None}
     table = spark.range(101).selectExpr("id AS key", "id AS found")
     joined = lookup(skewed, table, ["key"], "left")
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("found") == 0))
@@ -39,6 +39,19 @@ def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, no_broadcast,
     assert max(load for _, load in loads.collect()) <= 4_000
 
 
+def test_a_key_that_is_hot_in_the_table_is_spread(spark, no_broadcast, uncoalesced):
+    table = spark.range(8_000, numPartitions=1).selectExpr("0L AS key", "array(id) AS found")
+    joined = lookup(spark.range(101).toDF("key"), table, ["key"])
+    loads = dict(joined.groupBy(F.spark_partition_id()).agg(F.count("found")).collect()).values()
+    assert sum(loads) == 8_000 and max(loads) <= 4_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_keys_that_are_hot_on_both_sides_meet_once(spark, skewed, no_broadcast, how):
+    table = spark.range(12).selectExpr("int(nullif(id DIV 8, 1)) AS key", "id % 5 AS found")
+    assert_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
+
+
 def test_a_bloom_filter_keeps_all_known_keys_and_few_others(spark):
     passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 10), ["id"])
     assert passed.where("id % 10 = 0").count() == 20_000
