@@ -4,10 +4,12 @@ Both sides become templates, with a typed placeholder in each such slot. Windows
 template are hash-joined to those of the items. Windows that agree on an item and an offset form an
 alignment, which counts only if it fills the slots consistently: the same value wherever the item
 repeats one, and different values where it does not. Windows copied word for word always count.
+Documents that share just the same windows with the benchmark are aligned once for all of them.
 Everything here runs in the JVM.
 """
 
 from functools import reduce
+from itertools import product
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +28,11 @@ MIN_MATCHED_TOKENS = 13
 MIN_COVERAGE = 0.8
 MIN_CONSISTENCY = 0.8
 
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve fifteen twenty thirty forty
-    fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+ROUND_NUMBERS = "zero dozen hundred thousand million billion".split()
+NUMBER_WORDS = [*ONES, *TEENS, *TENS, *ROUND_NUMBERS, *map("-".join, product(TENS, ONES))]
 # Units of length, mass, volume, time, money and speed. The words also match with a plural s.
 UNIT_WORDS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
@@ -54,10 +57,14 @@ _NAME = (
     rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+(?! {_CAPITALISED})"
 )
 _OPEN, _CLOSE = "\x02", "\x03"
-_TOKEN = rf"[\p{{L}}\p{{M}}]++|{_OPEN}[\p{{L}}\p{{M}} ]++{_CLOSE}|\d++(?:[.,]\d++){{0,8}}+"
+# A hyphen ends a word, except in a number like twenty-one.
+_WORD = rf"[\p{{L}}\p{{M}}]++(?:-(?<=\b(?:{'|'.join(TENS)})-)(?:{'|'.join(ONES)})\b)?+"
+_TOKEN = rf"{_WORD}|{_OPEN}[\p{{L}}\p{{M}} ]++{_CLOSE}|\d++(?:[.,]\d++){{0,8}}+"
 
 # Windows are unfolded a block at a time, so no row that is multiplied holds a whole document.
 _BLOCK_WINDOWS = 128
+# The columns that name a document together with one form of an item.
+_PAIR = ["representative", "item_id", "form", "length"]
 
 
 def tokens_of(text: Column) -> Column:
@@ -129,6 +136,39 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.select("key", "item_id", "form", "length", "width", *_contents("item"))
 
 
+def _representatives(shared: DataFrame) -> DataFrame:
+    """For each ``document``, the first one with the same windows at the same distances apart.
+
+    The two leak the same items. So a stock phrase that many documents and many items hold meets
+    those items once, and not once per document.
+    """
+    starts = shared.groupBy("document").agg(F.min("doc_position").alias("origin"))
+    content = ["doc_tokens", "doc_template", F.col("doc_position") - F.col("origin")]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(28)")) for seed in range(2))
+    placed = lookup(shared, starts, ["document"])
+    digests = materialize(placed.groupBy("document").agg(F.array(*sums).alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("document").alias("representative"))
+    return materialize(lookup(digests, firsts, ["digest"]).drop("digest"))
+
+
+def window_hits(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The equal windows of items and representative documents, and whom the latter stand for.
+
+    Ids are wrapped in a struct, so that a null id joins like any other.
+    """
+    items = materialize(_item_windows(benchmark, window))
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
+    windows = _windows(docs.select("doc_id", "text"), F.lit(widths), window)
+    columns = ["key", F.struct("doc_id").alias("document"), *_contents("doc")]
+    suspects = materialize(probably_among(windows, items, ["key"]).select(columns))
+    shared = lookup(suspects, items, ["key"], "left_semi")
+
+    members = _representatives(shared)
+    chosen = lookup(shared, members.where("document = representative"), ["document"], "left_semi")
+    hits = lookup(chosen.withColumnRenamed("document", "representative"), items, ["key"])
+    return hits.where("doc_template = item_template"), members
+
+
 def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
     """The item's ``positions`` that count at one offset, and how one-to-one their slot values are.
 
@@ -138,7 +178,7 @@ def _alignments(hits: DataFrame, min_consistency: float) -> DataFrame:
                          slot -> startswith(slot.item_template, '<'))"""
     covered = "sequence(item_position, item_position + width - 1)"
     offset = F.col("doc_position") - F.col("item_position")
-    aligned = hits.groupBy("doc_id", "item_id", "form", "length", offset.alias("offset")).agg(
+    aligned = hits.groupBy(*_PAIR, offset.alias("offset")).agg(
         F.expr(f"collect_set({covered}) AS windows"),
         F.expr(f"collect_set({covered}) FILTER (WHERE item_tokens = doc_tokens) AS verbatim"),
         F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS slots"),
@@ -167,14 +207,9 @@ def find_leaks(
     empty texts match nothing, on either side. Rows that share an id, null included, count as one
     document or item. An empty table gives no rows, and other columns are ignored.
     """
-    items = materialize(_item_windows(benchmark, window))
-    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [window]
-    windows = _windows(docs.select("doc_id", "text"), F.lit(widths), window)
-    suspects = probably_among(windows, items, ["key"]).select("key", "doc_id", *_contents("doc"))
-    hits = lookup(materialize(suspects), items, ["key"]).where("doc_template = item_template")
-
+    hits, members = window_hits(docs, benchmark, window)
     positions = _alignments(hits, min_consistency).withColumn("position", F.explode("positions"))
-    matches = positions.groupBy("doc_id", "item_id", "form", "length").agg(
+    matches = positions.groupBy(*_PAIR).agg(
         F.count_distinct("position").alias("matched_tokens"),
         F.max("changed").alias("changed_slots"),
         F.min("consistency").alias("slot_consistency"),
@@ -182,9 +217,10 @@ def find_leaks(
     matches = matches.withColumn("coverage", F.col("matched_tokens") / F.col("length"))
     enough = (F.col("matched_tokens") >= min_matched_tokens) | (F.col("coverage") >= min_coverage)
     order = [F.desc("coverage"), "changed_slots", "form"]
-    return top_per_group(matches.where(enough), ["doc_id", "item_id"], order, 1).select(
-        "doc_id", "item_id", "matched_tokens", "coverage", "changed_slots", "slot_consistency"
-    )
+    best = top_per_group(matches.where(enough), ["representative", "item_id"], order, 1)
+    findings = ["item_id", "matched_tokens", "coverage", "changed_slots", "slot_consistency"]
+    leaks = materialize(best.select("representative", *findings))
+    return lookup(members, leaks, ["representative"]).select("document.doc_id", *findings)
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

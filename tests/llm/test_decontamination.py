@@ -26,6 +26,7 @@ def test_copies_and_reparameterised_questions_are_found(spark, request, route):
     cases = [
         (f"{prose(1, 120)} {ORIGINAL} {prose(2, 40)}", (1, 0)),
         (QUESTION.format("Mary Ann", "Иван", "1,200.5", "7", "km"), (1, 5)),
+        (QUESTION.format("Eve", "Joe", "forty-two", "sixteen", "yards"), (1, 5)),
         (ORIGINAL.upper().replace(" ", " | "), (1, 0)),
         (ORIGINAL.title(), (1, 0)),
         ("word " * 30_000 + " ".join(ORIGINAL.split()[6:22]), (1, 0)),
@@ -55,6 +56,20 @@ def test_ties_repeated_rows_and_clashing_columns(spark):
     assert_rows(decontamination.drop_leaks(docs, leaks), rows[2:])
 
 
+def test_a_stock_phrase_meets_its_items_once_for_all_documents(spark):
+    phrase = "pick the best answer to the question that follows below"
+    items = [(n, f"{phrase} qq{prose(n, 20)}") for n in range(40)]
+    texts = [f"{prose(100 + n, n)} {phrase} {prose(-n - 900, 9)}" for n in range(300)]
+    docs = documents(spark, [*texts, items[7][1], f"{prose(99, 200)} {items[7][1]}", items[8][1]])
+    benchmark = table(spark, items, BENCHMARK)
+
+    hits, members = decontamination.window_hits(docs, benchmark, decontamination.WINDOW_TOKENS)
+    assert members.count() == 303
+    assert_rows(hits.select("representative.doc_id").distinct(), [(0,), (300,), (302,)])
+    leaks = decontamination.find_leaks(docs, benchmark)
+    assert_rows(leaks.select("doc_id", "item_id"), [(300, 7), (301, 7), (302, 8)])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [ORIGINAL]), table(spark, ITEMS, BENCHMARK)
     assert decontamination.find_leaks(docs.limit(0), benchmark).isEmpty()
