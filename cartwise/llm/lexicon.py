@@ -16,10 +16,13 @@ HOMOGLYPHS = {
     **dict(zip("αβγεηικμνορτυχω", "abyenikmvoptuxw")),
     **dict(zip("ɑɡɩɪʟᴏᴜ", "agiilou")),
 }
+# Greek capitals that pass for another Latin letter than their lower case does.
+CAPITAL_HOMOGLYPHS = dict(zip("ΖΗΝΥ", "ZHNY"))
 # Digits and signs written for letters. A 1 may be an i or an l, so those two letters fold together.
 SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 
 _BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
+_CAPITAL_AMID_LATIN = re.compile(f"[{''.join(CAPITAL_HOMOGLYPHS)}](?:(?<=[A-Za-z].)|(?=[A-Za-z]))")
 _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _PLAIN = bytes.maketrans(b"l" + _SEPARATORS, b"i" + b" " * len(_SEPARATORS))
@@ -43,7 +46,8 @@ def _as_letters(run: re.Match) -> str:
 
 def fold(text: str) -> str:
     """The text's words without case, invisible characters or look-alikes, one space apart."""
-    folded = unicodedata.normalize("NFKC", f" {text} ").casefold()
+    plain = unicodedata.normalize("NFKC", f" {text} ")
+    folded = _CAPITAL_AMID_LATIN.sub(lambda found: CAPITAL_HOMOGLYPHS[found[0]], plain).casefold()
     folded = _SUBSTITUTE_RUN.sub(_as_letters, _BEYOND_LATIN.sub(_as_latin, folded))
     return b" ".join(folded.encode().translate(_PLAIN).split()).decode()
 

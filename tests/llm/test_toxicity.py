@@ -21,6 +21,11 @@ def test_disguised_terms_are_found(text):
     assert LEXICON.score(text)[1] == 1
 
 
+def test_greek_capitals_fold_by_their_look_only_in_latin_words():
+    assert fold("TRAS\u0397 \u039dast\u03a5") == fold("trash nasty")
+    assert fold("ΝΙΚΗ") == fold("νικη")
+
+
 @pytest.mark.parametrize("text", ["closer", "idiotype", "the TRASH-can", "room 10537", ""])
 def test_other_words_and_exception_phrases_do_not_count(text):
     assert LEXICON.score(text) == (pytest.approx(0.018, abs=0.001), 0)
