@@ -1,7 +1,9 @@
 """Extracting the main text of web pages by wrapper induction.
 
-1. A few pages of each host are merged into a pattern tree, whose nodes are the host's slots.
-2. Every page is aligned with its host's pattern, which gives each block of text a slot.
+1. Every page is parsed once. The pages of a host are told apart into layouts, by where in the tree
+   most of their text lies.
+2. A few pages of each layout are merged into a pattern tree, whose nodes are the layout's slots.
+   Every page is aligned with its pattern, which gives each block of text a slot.
 3. Spark counts, over all pages, which texts are constant in their slot: they are the template. What
    varies is content, and each slot gets the mean length of its content.
 4. In each page, the article is the part of the tree around its slots with the most content.
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.columns import bytes_of, with_fields
-from cartwise.llm.html_tree import Node, match_trees, parse, runs
-from cartwise.llm.html_wrapper import SURE_PAGES, main_text
+from cartwise.llm.html_tree import Node, match_trees, parse, runs, text_by_path
+from cartwise.llm.html_wrapper import SURE_PAGES, SURE_PARAGRAPH_PAGES, main_text
 from cartwise.llm.tasks import per_value
 from cartwise.operators.groups import sorted_list
 from cartwise.operators.joins import few_among, lookup
@@ -27,61 +29,95 @@ MAX_SLOTS = 500
 MAX_CHILDREN = 50
 
 # A text is constant if it fills its slot in this share of the pages that use the slot, and in this
-# share of all pages of the host.
+# share of all pages of the layout.
 CONSTANT_IN_SLOT = 0.8
-CONSTANT_IN_HOST = 0.2
+CONSTANT_IN_LAYOUT = 0.2
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _WHOLE_PAGE = -1
+# The columns that decide a page's layout.
+_PLACE = ["host", "main_path"]
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, seed_pages: int = SEED_PAGES) -> DataFrame:
     """Each row's ``page_id``, ``url``, ``host`` and the main ``text`` of its whole ``html``.
 
     Blocks are joined in page order by an empty line, with single spaces inside them. Null or empty
     html gives the empty text. A page without a host, or alone on it, is judged by itself. Repeated
     rows each get their text but count once for the template. Of two parts of a page with equally
     much content, both are kept. An empty table gives no rows, and other columns are ignored.
+
+    Up to ``seed_pages`` pages give each layout's pattern its shape. What is template and what is
+    content is counted over all pages.
     """
     spark = pages.sparkSession
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), bytes_of("html").alias("html"))
+    read = per_value(spark, _read, "tree string, paths array<long>, main_path long")
+    trees = materialize(with_fields(pages, read("html")).drop("html"))
+
+    layouts = find_layouts(trees)
+    patterns = materialize(lookup(layouts, induce_patterns(trees, layouts, seed_pages), ["layout"]))
+    list_blocks = per_value(
+        spark,
+        lambda page: sorted({(b.slot, b.digest, b.own_chars) for b in _aligned(**page).blocks()}),
+        "array<struct<slot: int, digest: long, chars: long>>",
+    )
+    blocks = list_blocks(F.struct("tree", "pattern")).alias("blocks")
+    wrappers = induce_wrappers(lookup(trees, patterns, _PLACE).select("layout", blocks))
 
-    align = per_value(
+    extract = per_value(
         spark,
-        lambda page: _aligned(**page),
-        "tree string, blocks array<struct<slot: int, digest: long, chars: long>>",
+        lambda page: main_text(_aligned(page["tree"], page["pattern"]), page["wrapper"]),
+        "string",
     )
-    with_pattern = lookup(pages, induce_patterns(pages), ["host"], "left")
-    aligned = with_fields(with_pattern, align(F.struct("html", "pattern")))
-    aligned = materialize(aligned.drop("html", "pattern"))
+    known = materialize(lookup(patterns, wrappers, ["layout"], "left"))
+    text = extract(F.struct("tree", "pattern", "wrapper")).alias("text")
+    return lookup(trees, known, _PLACE, "left").select("page_id", "url", "host", text)
 
-    extract = per_value(spark, lambda page: main_text(**page), "string")
-    with_wrapper = lookup(aligned.drop("blocks"), induce_wrappers(aligned), ["host"], "left")
-    text = extract(F.struct("tree", "wrapper")).alias("text")
-    return with_wrapper.select("page_id", "url", "host", text)
 
+def _read(html: bytes) -> tuple[str, list[int], int | None]:
+    page = parse(html.decode(errors="replace"))
+    held = text_by_path(page)
+    return page.to_json(), list(held), max(held, key=held.get, default=None)
 
-def induce_patterns(pages: DataFrame) -> DataFrame:
-    """The ``pattern`` tree of each ``host``.
 
-    Pages are dealt into lots by a hash of their id, and each lot's first is a seed. That is a plain
-    minimum, so a host with many pages is reduced before the shuffle and no html is sorted.
+def find_layouts(trees: DataFrame) -> DataFrame:
+    """The ``layout`` of the pages of a ``host`` that have most of their text at ``main_path``.
+
+    They have a layout of their own if at most half of the host's pages have text there, and if they
+    are enough to prove a template. All others share the host's usual layout. Copies count once.
     """
-    spark, lot = pages.sparkSession, F.pmod("draw", F.lit(SEED_PAGES))
-    drawn = pages.where("host IS NOT NULL").withColumn("draw", F.xxhash64("page_id", "url"))
-    seeds = drawn.groupBy("host", lot).agg(F.min("draw").alias("draw"))
-    seeded = few_among(drawn, seeds, ["draw"])
-    skeleton = per_value(spark, lambda html: _merged([_parsed(html)]).to_json(), "string")
-    layouts = seeded.withColumn("layout", skeleton("html"))
-    few = layouts.groupBy("host", lot).agg(F.min("layout").alias("layout"))
-    merge = per_value(spark, lambda trees: _merged(map(Node.from_json, trees)).to_json(), "string")
-    gathered = few.groupBy("host").agg(sorted_list("layout").alias("layouts"))
-    return materialize(gathered.select("host", merge("layouts").alias("pattern")))
+    with_text = trees.dropna(subset=_PLACE)
+    versions = with_text.select(*_PLACE, "paths", F.xxhash64("tree")).distinct()
+    uses = versions.selectExpr(*_PLACE, f"explode(array_append(paths, {_WHOLE_PAGE})) AS path")
+    tallies = [F.count("*").alias("pages"), F.expr("count_if(path = main_path) AS main_in")]
+    paths = materialize(uses.groupBy("host", "path").agg(*tallies))
 
+    hosts = paths.where(f"path = {_WHOLE_PAGE}").selectExpr("host", "pages AS host_pages")
+    stands_apart = f"2 * pages <= host_pages AND main_in >= {SURE_PARAGRAPH_PAGES}"
+    layout = f"xxhash64(host, if({stands_apart}, path, {_WHOLE_PAGE})) AS layout"
+    places = lookup(paths.where("main_in > 0"), hosts, ["host"])
+    return materialize(places.selectExpr("host", "path AS main_path", layout))
+
+
+def induce_patterns(trees: DataFrame, layouts: DataFrame, seed_pages: int) -> DataFrame:
+    """The ``pattern`` tree of each ``layout``.
+
+    Pages are dealt into lots by a hash of their id, and each lot's first is a seed. That is a plain
+    minimum, so a host with many pages is reduced before the shuffle and no tree is sorted.
+    """
+    spark, lot = trees.sparkSession, F.pmod("draw", F.lit(seed_pages))
+    merge = per_value(spark, lambda pages: _merged(map(Node.from_json, pages)).to_json(), "string")
+    drawn = trees.dropna(subset=_PLACE).withColumn("draw", F.xxhash64("page_id", "url"))
+    firsts = drawn.groupBy(*_PLACE, lot).agg(F.min("draw").alias("draw"))
+    shape = merge(F.array("tree")).alias("shape")
+    shapes = materialize(few_among(drawn, firsts, ["draw"]).select(*_PLACE, "draw", shape))
 
-def _parsed(html: bytes) -> Node:
-    return parse(html.decode(errors="replace"))
+    first_shape = F.min(F.struct("draw", "shape"))["shape"].alias("shape")
+    seeds = lookup(shapes, layouts, _PLACE).groupBy("layout", lot).agg(first_shape)
+    gathered = seeds.groupBy("layout").agg(sorted_list("shape").alias("shapes"))
+    return materialize(gathered.select("layout", merge("shapes").alias("pattern")))
 
 
 def _merged(pages: Iterable[Node]) -> Node:
@@ -106,42 +142,42 @@ def _merged(pages: Iterable[Node]) -> Node:
 _pattern_from_json = lru_cache(maxsize=256)(Node.from_json)
 
 
-def _aligned(html: bytes, pattern: str | None) -> tuple[str, list[tuple[int, int, int]]]:
-    page = _parsed(html)
+def _aligned(tree: str, pattern: str | None) -> Node:
+    """The page with a slot for each of its nodes."""
+    page = Node.from_json(tree)
     pairs = match_trees(_pattern_from_json(pattern), page) if pattern else []
     slots = {own: place.slot for place, own in pairs}
     for node in page.walk():
         for run in runs(node):
             for child in run:
                 child.slot = slots.get(run[0], node.slot)
-    return page.to_json(), sorted({(b.slot, b.digest, b.own_chars) for b in page.blocks()})
+    return page
 
 
 def induce_wrappers(aligned: DataFrame) -> DataFrame:
-    """The ``wrapper`` of each ``host``: its slots' constant texts and mean lengths of content.
+    """The ``wrapper`` of each ``layout``: its slots' constant texts and mean lengths of content.
 
     A slot whose other texts nearly all recur on several pages, as adverts do, is said to rotate.
-    A host has at most `MAX_SLOTS` slots, and about as many constants as one of its pages has
+    A layout has at most `MAX_SLOTS` slots, and about as many constants as one of its pages has
     blocks.
     """
-    versions = aligned.where("host IS NOT NULL AND size(blocks) > 0").select("host", "blocks")
-    versions = materialize(versions.distinct())
+    versions = materialize(aligned.distinct())
     used = f"explode(array_append(array_distinct(blocks.slot), {_WHOLE_PAGE})) AS slot"
-    blocks = versions.selectExpr("host", "inline(blocks)")
-    uses = versions.selectExpr("host", used, "1 AS pages").unionByName(blocks, True)
+    blocks = versions.selectExpr("layout", "inline(blocks)")
+    uses = versions.selectExpr("layout", used, "1 AS pages").unionByName(blocks, True)
     sums = [F.sum("pages").alias("slot_pages"), F.sum("chars").alias("slot_chars")]
-    slots = uses.groupBy("host", "slot").agg(*sums)
-    slots = slots.selectExpr("*", "max(slot_pages) OVER (PARTITION BY host) AS host_pages")
-    slots = materialize(slots.where(f"slot != {_WHOLE_PAGE} AND host_pages > 1"))
+    slots = uses.groupBy("layout", "slot").agg(*sums)
+    slots = slots.selectExpr("*", "max(slot_pages) OVER (PARTITION BY layout) AS all_pages")
+    slots = materialize(slots.where(f"slot != {_WHOLE_PAGE} AND all_pages > 1"))
 
-    texts = blocks.groupBy("host", "slot", "digest").agg(
+    texts = blocks.groupBy("layout", "slot", "digest").agg(
         F.count("*").alias("pages"), F.sum("chars").alias("chars")
     )
     constant = (
-        f"pages >= {CONSTANT_IN_SLOT} * slot_pages AND pages >= {CONSTANT_IN_HOST} * host_pages"
+        f"pages >= {CONSTANT_IN_SLOT} * slot_pages AND pages >= {CONSTANT_IN_LAYOUT} * all_pages"
     )
-    recurring = lookup(texts.where("pages > 1"), slots, ["host", "slot"])
-    template = recurring.groupBy("host", "slot").agg(
+    recurring = lookup(texts.where("pages > 1"), slots, ["layout", "slot"])
+    template = recurring.groupBy("layout", "slot").agg(
         F.expr(f"collect_list(array(digest, pages)) FILTER (WHERE {constant}) AS constants"),
         F.expr(f"sum(chars) FILTER (WHERE {constant}) AS constant_chars"),
         F.expr(f"sum(chars) FILTER (WHERE pages >= {SURE_PAGES} AND NOT ({constant})) AS recur"),
@@ -149,6 +185,6 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     varying = "slot_chars - nvl(constant_chars, 0)"
     content = F.expr(f"({varying}) / slot_pages AS content")
     rotates = F.expr(f"recur >= {CONSTANT_IN_SLOT} * ({varying}) AS rotates")
-    described = slots.join(template, ["host", "slot"], "left").groupBy("host")
+    described = slots.join(template, ["layout", "slot"], "left").groupBy("layout")
     wrapper = F.to_json(F.collect_list(F.struct("slot", content, rotates, "constants")))
     return materialize(described.agg(wrapper.alias("wrapper")))

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -222,6 +223,21 @@ def _wraps_article(node: Node, page_chars: int) -> bool:
     return "main" in tags or "h1" in tags and ("article" in tags or 2 * _chars(node) > page_chars)
 
 
+def text_by_path(page: Node) -> Counter[int]:
+    """The characters outside links in each container with text, by a digest of its path.
+
+    Paragraphs and lists count for the container around them. A table is a container itself.
+    """
+    held, waiting = Counter(), [(page, 0)]
+    for node, path in waiting:
+        if node.tag == "table" or node.tag not in RUNNING_TEXT:
+            path = xxh64_intdigest(f"{node.tag}.{node.style}".encode(), path) >> 1
+        if node.text:
+            held[path] += node.own_chars
+        waiting += [(child, path) for child in node.children]
+    return held
+
+
 def runs(node: Node) -> list[list[Node]]:
     """The children, with like leaves in a row taken together, since their number varies."""
     alike = groupby(node.children, lambda n: n if n.children else (n.tag, n.style))

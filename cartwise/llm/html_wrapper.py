@@ -1,4 +1,4 @@
-"""Applying what is known about a host's slots to one of its aligned pages."""
+"""Applying what is known about a layout's slots to one of its aligned pages."""
 
 import json
 from collections import Counter
@@ -34,9 +34,9 @@ def _wrapper_from_json(written: str) -> Wrapper:
     )
 
 
-def main_text(tree: str, wrapper: str | None) -> str:
+def main_text(aligned: Node, wrapper: str | None) -> str:
     """The blocks of the page's article that are not template, an empty line apart."""
-    page = _WeighedPage(Node.from_json(tree), _wrapper_from_json(wrapper or "[]"))
+    page = _WeighedPage(aligned, _wrapper_from_json(wrapper or "[]"))
     return "\n\n".join(block.text for block in page.content())
 
 

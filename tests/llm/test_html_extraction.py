@@ -110,6 +110,37 @@ def test_articles_are_told_from_unmarked_comments_asides_and_adverts(spark):
     assert {number // 12 for number, text in enumerate(texts) if text != expected[number]} == set()
 
 
+@pytest.mark.parametrize("route", ["spark", "no_broadcast"])
+def test_each_layout_of_a_host_gets_its_template_however_rare(spark, request, route):
+    request.getfixturevalue(route)
+    pages_by_layout = {
+        "<div class=story>{}<div class=end>Print this story</div></div>": 300,
+        "<div class=recipe><div class=top>Cook along with us</div>{}</div>": 6,
+        "<section class=letter>{}<p>Letters may be shortened.</p></section>": 6,
+        "<table><tr><td><div>From our archive</div>{}</table>": 5,
+    }
+    layouts = [layout for layout, pages in pages_by_layout.items() for _ in range(pages)]
+    articles = [[prose(10 * n + k, 30) for k in range(2 + n % 3)] for n in range(len(layouts))]
+    rows = [
+        (number, f"https://one.example/{number}", layout.format(paragraphs(article)))
+        for number, (layout, article) in enumerate(zip(layouts, articles))
+    ]
+    texts = by_id(extract_main_text(table(spark, rows, PAGES)), "text")
+    assert [n for n, text in enumerate(texts) if text != "\n\n".join(articles[n])] == []
+
+
+def test_copies_of_an_unusual_page_still_lose_the_template_of_their_host(spark):
+    frame = "<article><h1>{}</h1>{}<div>Print this</div></article>"
+    bodies = [(f"No. {n}", "<p>{}</p>", prose(n, 30)) for n in range(12)]
+    bodies += [("Figures", "<table><tr><td>{}</table>", prose(99, 30))] * 8
+    rows = [
+        (number, "one.example", frame.format(title, markup.format(text)))
+        for number, (title, markup, text) in enumerate(bodies)
+    ]
+    texts = by_id(extract_main_text(table(spark, rows, PAGES)), "text")
+    assert texts == [f"{title}\n\n{text}" for title, _, text in bodies]
+
+
 def test_copies_lone_pages_and_odd_rows_keep_their_text(spark):
     story = [prose(n, 30) for n in range(3)]
     long = [prose(n, 8) for n in range(4_000)]
