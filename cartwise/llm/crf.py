@@ -4,7 +4,7 @@ A token is a row of feature numbers, and its score for a tag is the sum of those
 Every sequence starts and ends outside.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def emissions(self, features: Sequence[np.ndarray]) -> np.ndarray:
+    def emissions(self, features: Iterable[np.ndarray]) -> np.ndarray:
         """Each token's score for each tag. ``features`` holds one array per feature template."""
         return sum(self.weights.take(numbers, axis=0) for numbers in features)
 

@@ -3,8 +3,8 @@
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -21,6 +21,8 @@ FILE_KINDS = PROSE, SETTINGS, CODE = range(3)
 
 # A run of letters and digits, or one other character, with the white space before it.
 _TOKEN = re.compile(r"\s*(?:[^\W_]+|\S)")
+# So much of a text is held as tokens at a time. A block runs on to the end of a token.
+_BLOCK = re.compile(rf"(?s).{{1,65536}}(?:{_TOKEN.pattern})?")
 _HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 # The words of a compound name are on average at least this long. Random text changes more often.
@@ -30,8 +32,9 @@ _MARGIN = max(map(abs, SHAPE_OFFSETS + WORD_OFFSETS))
 _SHAPE_BITS = 20
 
 
-def tokens_of(text: str) -> list[str]:
-    return _TOKEN.findall(text.rstrip())
+def tokens_of(text: str) -> Iterator[str]:
+    blocks = _BLOCK.finditer(text.rstrip())
+    return chain.from_iterable(_TOKEN.findall(block[0]) for block in blocks)
 
 
 def shape_of(token: str) -> tuple[int, str, int]:
@@ -66,7 +69,7 @@ class SecretTagger:
     """A conditional random field trained on texts with the spans of their secrets."""
 
     def __init__(self, examples: Iterable[Example]):
-        files = [(text, tokens_of(text), spans) for text, spans in examples]
+        files = [(text, list(tokens_of(text)), spans) for text, spans in examples]
         seen = [token for _, tokens, _ in files for token in tokens]
         words = Counter(token.lstrip().lower() for token in seen)
         common = sorted(word for word, count in words.items() if count >= MIN_WORD_COUNT)
@@ -76,7 +79,7 @@ class SecretTagger:
         self._stride = max(len(self._words), len(self._shapes)) + 2
         self._codes = Memo(self._code)
         sequences = [
-            (np.stack(self._features(text, tokens)), _tags_of(tokens, spans))
+            (np.stack(list(self._features(text))), _tags_of(tokens, spans))
             for text, tokens, spans in files
         ]
         templates = len(SHAPE_OFFSETS) + len(WORD_OFFSETS) + len(FILE_KINDS)
@@ -90,30 +93,30 @@ class SecretTagger:
         word = self._words.get(token.lstrip().lower(), 1)
         return word << _SHAPE_BITS | self._shapes.get(shape_of(token), 1)
 
-    def _features(self, text: str, tokens: list[str]) -> list[np.ndarray]:
-        """Nearby shapes, nearby words, and the token's shape in this kind of file."""
-        codes = np.zeros(len(tokens) + 2 * _MARGIN, np.intp)
-        codes[_MARGIN:-_MARGIN] = np.fromiter(map(self._codes.__getitem__, tokens), np.intp)
-        words, shapes = np.divmod(codes, 1 << _SHAPE_BITS)
+    def _features(self, text: str) -> Iterator[np.ndarray]:
+        """Nearby shapes, nearby words, and the token's shape in this kind of file, one by one."""
+        own = np.fromiter(map(self._codes.__getitem__, tokens_of(text)), np.intp)
+        words, shapes = np.zeros((2, len(own) + 2 * _MARGIN), np.int32)
+        words[_MARGIN:-_MARGIN], shapes[_MARGIN:-_MARGIN] = np.divmod(own, 1 << _SHAPE_BITS)
         views = [(shapes, offset) for offset in SHAPE_OFFSETS]
         views += [(words, offset) for offset in WORD_OFFSETS]
         templates = [*enumerate(views, len(FILE_KINDS)), (file_kind(text), (shapes, 0))]
-        return [
-            values[_MARGIN + offset : _MARGIN + offset + len(tokens)] + template * self._stride
-            for template, (values, offset) in templates
-        ]
+        for template, (values, offset) in templates:
+            yield values[_MARGIN + offset : _MARGIN + offset + len(own)] + template * self._stride
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Start and end, in code points, of each secret on the most probable path."""
-        tokens = tokens_of(text)
-        tags = self.model.best_tags(self.model.emissions(self._features(text, tokens)))
+        tags = self.model.best_tags(self.model.emissions(self._features(text)))
         tagged = np.flatnonzero(tags != crf.OUTSIDE)
-        ends = list(accumulate(map(len, tokens))) if len(tagged) else []
+        if not len(tagged):
+            return []
+        edges = np.fromiter(chain([0], map(len, tokens_of(text))), np.intp).cumsum()
         spans = []
         for at in tagged:
-            continues = tags[at] == crf.INSIDE and spans and spans[-1][1] == ends[at - 1]
-            start = spans.pop()[0] if continues else ends[at] - len(tokens[at].lstrip())
-            spans.append((start, ends[at]))
+            before, end = edges[at : at + 2].tolist()
+            continues = tags[at] == crf.INSIDE and spans and spans[-1][1] == before
+            start = spans.pop()[0] if continues else end - len(text[before:end].lstrip())
+            spans.append((start, end))
         return [(start, end) for start, end in spans if end - start >= MIN_SECRET_CHARS]
 
 

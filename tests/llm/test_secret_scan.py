@@ -1,6 +1,7 @@
 """Every credential here is made up for these tests and opens nothing."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 from itertools import pairwise, product
 
@@ -9,6 +10,7 @@ import pytest
 
 from cartwise.llm import crf, queries, secret_scan
 from cartwise.llm.secret_examples import invented_examples
+from cartwise.llm.secret_tagger import tokens_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, table
 
 HEX = "0123456789abcdef" * 2
@@ -76,6 +78,23 @@ def test_held_out_accuracy(tagger):
     assert len(true & predicted) >= 0.93 * max(len(true), len(predicted))
 
 
+@pytest.mark.parametrize("shift", range(8))
+def test_tokens_are_whole_wherever_a_long_text_is_cut(shift):
+    tokens = ["-"] * shift + ["  abc", "_", "\n!"] * 20_000
+    assert list(tokens_of("".join(tokens) + "  ")) == tokens
+
+
+def test_a_long_text_is_tagged_in_a_small_multiple_of_its_size(tagger):
+    secret = "q8Zr2LmX0vB7nT4kWd9sYh3C"
+    text = f"{prose(1, 1_000)} " * 200 + f"Authorization: Bearer {secret} and so on"
+    tracemalloc.start()
+    spans = found(text, tagger)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert spans == [("tagged", secret)]
+    assert peak / len(text) < 25
+
+
 def test_odd_rows(spark, tagger):
     texts = [*ODD_TEXTS, "word " * 50_000 + HEX]
     spans = by_id(secret_scan.scan_secrets(documents(spark, texts), tagger), "secrets")
