@@ -23,16 +23,25 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("greek", "male"): "Γεώργιος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
 }
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Forms of address by gender, and those that tell none.
+GENDERED_TITLES = {
+    "female": "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora Госпожа Κυρία".split(),
+    "male": "Mr Herr Monsieur Sr Señor Господин Κύριος".split(),
+}
+TITLES = [*GENDERED_TITLES["female"], *GENDERED_TITLES["male"], "Dr", "Prof"]
 # Countries whose bank account numbers are recognised.
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+_GROUPS = rf"{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{0,5}}"
 _NUMBER_END = r"(?![\p{L}\p{N}]|\.\d)"
 # The formats of entities other than names, in the order in which they are tried.
 FORMATS = {
     "email": r"[\p{L}\p{N}._+-]{1,128}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]*[\p{L}\p{N}]){1,8}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
+    "ipv6": rf"(?={_HEX}{{4}}:)(?:{_HEX}{{4}}(?::{_HEX}{{1,4}}){{7}}|{_GROUPS}::{_GROUPS})",
+    "mac": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": (
@@ -46,7 +55,7 @@ COUNTRY_CODE = r"^\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)"
 _ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
 _WORD_START = r"(?<![\p{L}\p{N}])"
 _NUMBERS = "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email")
-_FORMATTED = rf"{FORMATS['email']}|(?=[\d+(A-Z])(?<!\d\.)(?:{_NUMBERS}){_NUMBER_END}"
+_FORMATTED = rf"{FORMATS['email']}|(?=[\d+(A-Za-f])(?<!\d\.)(?:{_NUMBERS}){_NUMBER_END}"
 _NAME_PART = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{L}*+(?:-\p{Lu}\p{Ll}++)?"
 # A capitalised word alone is no evidence: a person is introduced by a title or a known given name.
 _PERSON = (
@@ -70,6 +79,13 @@ def mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{_WORD_START}(?:{_FORMATTED}|(?:"), names, F.lit(r")(?!\p{L}))"))
 
 
+def titled_given_names(text: Column, gender: str) -> Column:
+    """The first of two names after each title of that gender, as in Mrs Dr Zelda Brook."""
+    titles = rf"(?:{'|'.join(GENDERED_TITLES[gender])})\.? (?:(?:{'|'.join(TITLES)})\.? ){{0,2}}+"
+    pattern = f"{_WORD_START}{titles}({_NAME_PART}) {_NAME_PART}"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+
+
 def kind_of(mention: Column) -> Column:
     kinds = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in FORMATS.items()]
     given = F.when(F.lower(mention).isin([name.lower() for name in _ALL_GIVEN]), "given_name")

@@ -7,6 +7,7 @@ entities share one. Everything here runs in the JVM.
 
 import hashlib
 import string
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,23 @@ from cartwise.operators.joins import lookup, unused_name
 from cartwise.sources.scratch import materialize
 
 MAX_ATTEMPTS = 60
-# After so many collisions, an address or surname is drawn longer, so that there is always room.
+# After so many collisions, an address or name is drawn longer, so that there is always room.
 ATTEMPTS_PER_LENGTH = 3
 
-# For each script: its consonants and vowels, and the endings of male and female surnames.
+
+class Script(NamedTuple):
+    """What invented names are made of. Endings are for men and for women."""
+
+    consonants: str
+    vowels: str
+    surname_endings: tuple[str, str]
+    given_name_endings: tuple[str, str]
+
+
 SCRIPTS = {
-    r"\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу", "нов", "нова"),
-    r"\p{IsGreek}": ("βγδκλμνπρστ", "αειο", "κης", "κου"),
-    r"\p{L}": ("bcdfghklmnprstvw", "aeiou", "n", "n"),
+    r"\p{IsCyrillic}": Script("бвгдзклмнпрст", "аеиоу", ("нов", "нова"), ("мир", "на")),
+    r"\p{IsGreek}": Script("βγδκλμνπρστ", "αειο", ("κης", "κου"), ("νος", "να")),
+    r"\p{L}": Script("bcdfghklmnprstvw", "aeiou", ("n", "n"), ("no", "na")),
 }
 _FEMALE_ENDING = "(?:а|я|ου|η|α)$"
 
@@ -50,25 +60,43 @@ def _scrambled(seed: Column, value: Column) -> Column:
     def other(char: Column, at: Column) -> Column:
         digit = F.when(char.rlike(r"\p{N}"), _pick(seed, at, string.digits))
         letters = (
-            F.when(char.rlike(script), _pick(seed, at, consonants + vowels))
-            for script, (consonants, vowels, *_) in SCRIPTS.items()
+            F.when(char.rlike(letter), _pick(seed, at, script.consonants + script.vowels))
+            for letter, script in SCRIPTS.items()
         )
         return F.coalesce(digit, *letters, char)
 
     return F.concat_ws("", F.transform(F.split(value, ""), other))
 
 
-def _surname(seed: Column, name: Column, longer: int) -> Column:
-    def invented(consonants: str, vowels: str, male: str, female: str) -> Column:
+def _name(seed: Column, kind: Column, name: Column, longer: int) -> Column:
+    """Invented syllables in the name's script, with an ending of its kind and gender."""
+    is_surname = kind == "surname"
+    is_female = F.when(is_surname, name.rlike(_FEMALE_ENDING)).otherwise(kind == "female_name")
+
+    def invented(script: Script) -> Column:
         def letter(at: Column) -> Column:
-            vowel, consonant = _pick(seed, at, vowels), _pick(seed, at, consonants)
+            vowel, consonant = _pick(seed, at, script.vowels), _pick(seed, at, script.consonants)
             return F.when(at % 2 == 0, vowel).otherwise(consonant)
 
+        def gendered(male: str, female: str) -> Column:
+            return F.when(is_female, female).otherwise(male)
+
         syllables = F.greatest(F.least(F.length(name) / 2, F.lit(4)).cast("int"), F.lit(2)) + longer
         stem = F.transform(F.sequence(F.lit(1), 2 * syllables), letter)
-        return F.concat_ws("", stem, F.when(name.rlike(_FEMALE_ENDING), female).otherwise(male))
+        ending = F.when(is_surname, gendered(*script.surname_endings))
+        return F.concat_ws("", stem, ending.otherwise(gendered(*script.given_name_endings)))
+
+    return F.coalesce(*(F.when(name.rlike(letter), invented(s)) for letter, s in SCRIPTS.items()))
+
 
-    return F.coalesce(*(F.when(name.rlike(s), invented(*sounds)) for s, sounds in SCRIPTS.items()))
+def _hexadecimal(seed: Column, address: Column) -> Column:
+    """The first group stays, since it tells what sort of address this is."""
+
+    def other(char: Column, at: Column) -> Column:
+        stays = (char == ":") | (at < F.instr(address, ":"))
+        return F.when(stays, char).otherwise(_pick(seed, at, "0123456789abcdef"))
+
+    return F.concat_ws("", F.transform(F.split(address, ""), other))
 
 
 def _email(key: str, seed: Column, address: Column, longer: int) -> Column:
@@ -117,9 +145,10 @@ def _draw(key: str, attempt: int) -> Column:
             return F.format_string(layout, *(_below(seed, *step) + 1 for step in enumerate(limits)))
 
         return (
-            F.when(kind == "surname", _surname(seed, identity, longer))
+            F.when(kind.endswith("name"), _name(seed, kind, identity, longer))
             .when(kind == "email", _email(key, seed, identity, longer))
             .when(kind == "ip", numbers("%d.%d.%d.%d", 223, 254, 254, 254))
+            .when(kind.isin("ipv6", "mac"), _hexadecimal(seed, identity))
             .when(kind == "ssn", numbers("%03d%02d%04d", 899, 99, 9999))
             .when(kind == "card", _card(seed, identity))
             .when(kind == "iban", _iban(seed, identity))
@@ -143,8 +172,8 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each ``kind`` and ``identity`` in ``found``, and each given name.
 
     A draw is refused if it is a real entity of the corpus or already stands for another one; of
-    entities that draw the same value, the smallest keeps it. The others draw again. Given names
-    are permuted among themselves instead, so that they stay real names.
+    entities that draw the same value, the smallest keeps it. The others draw again. Listed given
+    names are permuted among themselves instead, so that they stay real names.
     """
     entity = ["kind", "identity"]
     real = materialize(found.where("kind != 'given_name'").select(*entity).distinct())
@@ -175,15 +204,36 @@ def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     letters = F.split(surrogate, "")
     separators = F.split(F.regexp_replace(mention, entities.COUNTRY_CODE, ""), "[A-Z0-9]")
     country_code = F.regexp_extract(mention, entities.COUNTRY_CODE, 0)
-    name = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+    capitals = F.when(mention == F.upper(mention), F.upper(surrogate))
     return (
-        F.when(kind.isin("given_name", "surname"), name)
+        F.when(kind.endswith("name"), capitals.otherwise(F.initcap(surrogate)))
+        .when(kind.isin("ipv6", "mac"), cased(mention, surrogate))
         .when(kind == "email", F.concat_ws("", F.zip_with(F.split(mention, ""), letters, cased)))
         .when(kind == "ip", surrogate)
         .otherwise(F.concat(country_code, _interleaved(separators, letters)))
     )
 
 
+def _with_genders(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Make a ``female_name`` or ``male_name`` of each unlisted given name that has a title.
+
+    The titles of all distinct texts decide, so a name is of one kind everywhere; a tie is female.
+    """
+    votes = [
+        texts.select(
+            F.xxhash64("text").alias("text_hash"),
+            F.explode_outer(entities.titled_given_names(F.col("text"), gender)).alias("name"),
+            F.lit(f"{gender}_name").alias("vote"),
+        )
+        for gender in entities.GENDERED_TITLES
+    ]
+    by_name = union_all(votes).dropna().distinct().groupBy(F.lower("name").alias("identity"))
+    genders = by_name.agg(F.mode("vote", deterministic=True).alias("gendered"))
+    genders = materialize(genders.withColumn("kind", F.lit("surname")))
+    known = lookup(mentions, genders, ["kind", "identity"], "left")
+    return known.withColumn("kind", F.coalesce("gendered", "kind")).drop("gendered")
+
+
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Rewrite ``text`` with surrogates, and list them in order as ``replacements`` (kind, value).
 
@@ -204,6 +254,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     mentions = affected.select(digest, listed.alias("position", "mention")).dropna().distinct()
     mentions = mentions.withColumn("kind", entities.kind_of(mention))
     mentions = materialize(mentions.withColumn("identity", entities.identity_of(kind, mention)))
+    mentions = _with_genders(mentions, affected.select(whole.alias("text")))
 
     replaced = lookup(mentions, assign_surrogates(mentions, key), ["kind", "identity"])
     value = _written_like(kind, mention, F.col("surrogate")).alias("value")

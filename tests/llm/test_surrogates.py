@@ -1,6 +1,7 @@
 """All people, addresses and numbers here are made up for these tests."""
 
 import re
+from ipaddress import ip_address
 from itertools import product
 
 import pytest
@@ -17,12 +18,16 @@ TEXTS = {
     ),
     "elsewhere": "Ask Ms Okafor.",
     "cyrillic": "Ольга Петрова и Иван Сидоров",
+    "unlisted": "Mrs. Zelda Brook and Herr Dr. Quirin Brook; Госпожа Злата Орлова",
+    "untitled": "Prof Zelda Brook",
+    "hexadecimal": "2001:db8::7 2001:DB8::7 fe80:0:0:0:a:bb:ccc:dddd 00:00:5E:00:53:AF.",
     "phones": "+1 (202) 555-0143; 202-555-0143; 202.555.0199",
     "emails": "Jo.Doe7@example.com, jo.doe7@example.com, петя@example.com.",
     "numbers": (
         "4111 1111 1111 1111;4111111111111111;192.0.2.17;078-05-1120;DE89 3704 0044 0532 0130 00"
     ),
     "harmless": "Anna went to New York in 2024. Version 1.2.3.4.5 costs 3.14159265358979323.",
+    "code": "At 12:30:45, std::add and a::b met in face::decade.",
     "titles only": "Dear Herr Prof",
     "long": "word " * 50_000 + "192.0.2.17",
 }
@@ -57,6 +62,20 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert her in names("cyrillic", "female") and him in names("cyrillic", "male")
 
 
+def test_unlisted_given_names_take_their_gender_from_a_title_anywhere(rewritten):
+    couple = r"Mrs\. ([A-Z][a-z]+na) (\w+) and Herr Dr\. [A-Z][a-z]+no \2"
+    found = re.fullmatch(f"{couple}; Госпожа [А-Я][а-я]+на [А-Я][а-я]+ова", rewritten["unlisted"])
+    assert rewritten["untitled"] == f"Prof {found[1]} {found[2]}"
+
+
+def test_hexadecimal_addresses_keep_their_sort_case_and_groups(rewritten):
+    short, shouted, full, hardware = addresses = rewritten["hexadecimal"].split()
+    assert not set(addresses) & set(TEXTS["hexadecimal"].split())
+    assert ip_address(short) == ip_address(shouted) and shouted == short.upper()
+    assert ip_address(full).is_link_local
+    assert re.fullmatch(r"00(:[0-9A-F]{2}){5}\.", hardware)
+
+
 def test_formats_are_kept_and_spellings_of_one_entity_agree(rewritten):
     assert layout(rewritten["phones"]) == layout(TEXTS["phones"])
     assert "0143" not in rewritten["phones"]
@@ -79,7 +98,7 @@ def test_numbers_have_valid_check_digits(rewritten):
     assert rewritten["long"] == "word " * 50_000 + address
 
 
-@pytest.mark.parametrize("name", ["harmless", "titles only"])
+@pytest.mark.parametrize("name", ["harmless", "code", "titles only"])
 def test_look_alikes_stay_as_they_are(rewritten, name):
     assert rewritten[name] == TEXTS[name]
 
