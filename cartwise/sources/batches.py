@@ -105,7 +105,7 @@ class BatchTable:
                 rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{batch}")
                 file = F.regexp_extract("_metadata.file_path", f".*/({batch}/.*)", 1)
                 entries = rows.select(F.xxhash64(*key).alias("key_hash"), file.alias("file"))
-                replacing(entries.distinct()).parquet(index)
+                replacing(entries.distinct(), index).parquet(index)
         reader = self.spark.read.schema("key_hash bigint, file string")
         return reader.parquet(*(f"{index}/part-*" for index in indexes))
 
@@ -138,7 +138,8 @@ class BatchTable:
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields))
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        replacing(rows, self.partition_by).parquet(f"{self.path}/{part}/batch={batch_id}")
+        folder = f"{self.path}/{part}/batch={batch_id}"
+        replacing(rows, folder, self.partition_by).parquet(folder)
 
     def _scan(self, part: str, batch_ids: Sequence[int]) -> DataFrame:
         return self._read(part, [f"{part}/batch={n}" for n in batch_ids])

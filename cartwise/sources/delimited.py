@@ -73,7 +73,7 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         records = rows.select(*map(_on_one_line, self.fields), *partition_by)
-        replacing(records, partition_by).options(**self._options()).csv(path)
+        replacing(records, path, partition_by).options(**self._options()).csv(path)
 
 
 # d-0,u-17,u-17_0,f-6;f-12,SALE
@@ -108,7 +108,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     records = lines.select(_on_one_line("line_text"), *partition_by)
-    replacing(records, partition_by).text(path, lineSep=LINE_END)
+    replacing(records, path, partition_by).text(path, lineSep=LINE_END)
 
 
 def write_bracketed(rows: DataFrame, path: str) -> None:

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+# What a Spark write that was cut short can leave: data files, partition folders and working files.
+_LEFT_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging-")
 
 
 def resolve(spark: SparkSession, path: str):
@@ -36,6 +38,18 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse an output that is neither new, empty nor an earlier Spark write, finished or not."""
+    file_system, location = resolve(spark, output)
+    if not file_system.exists(location) or is_finished(spark, output):
+        return
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not _LEFT_BY_SPARK.match(name):
+            raise FileExistsError(f"{output} is not an earlier output: it holds {name}")
+
+
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers n, ascending, for which ``<folder>/<name>=<n>`` is a finished write."""
     file_system, pattern = resolve(spark, f"{folder}/{name}=*/{FINISHED_MARKER}")

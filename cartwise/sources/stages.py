@@ -47,5 +47,5 @@ class Stages:
         folder = f"{self.path}/{name}"
         if not folders.is_finished(self.spark, folder):
             rows = compute().select(*StructType.fromDDL(schema).names)
-            replacing(rows, partition_by).parquet(folder)
+            replacing(rows, folder, partition_by).parquet(folder)
         return self.spark.read.schema(schema).parquet(folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwise.sources.folders import require_replaceable
 from cartwise.sources.sizing import spread_if_small
 
 # The columns that the library reads from each input table.
@@ -71,8 +72,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces the whole output and marks it finished, whatever the session says."""
+def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces the whole output and marks it finished, whatever the session says.
+
+    Only an earlier output is replaced, so a mistyped ``path`` is refused instead of emptied.
+    """
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     return writer.partitionBy(*partition_by) if partition_by else writer
@@ -80,6 +85,6 @@ def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWri
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` by ``rows`` and return it as it now reads."""
-    replacing(rows, partition_by).parquet(path)
+    replacing(rows, path, partition_by).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return table.select(*rows.columns) if partition_by else table

@@ -113,7 +113,7 @@ class StreamJob(ABC):
     @staticmethod
     def write_delivery(rows: DataFrame, path: str) -> None:
         """Write rows in the form that `arrivals` reads."""
-        replacing(rows).parquet(path)
+        replacing(rows, path).parquet(path)
 
     def table(self, name: str, schema: str, **layout) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/{name}", schema, **layout)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.itemsets import parse_itemset
 from cartwise.sources import batches, delimited, scratch
 from cartwise.sources.batches import BatchTable, combined, latest
+from cartwise.sources.tables import save
 from tests.comparison import assert_rows
 
 # Made-up values that a careless reader or writer would alter.
@@ -35,6 +36,24 @@ def test_a_line_break_in_a_value_is_refused(spark, tmp_path):
         delimited.HISTORIES.write(rows, str(tmp_path))
 
 
+@pytest.mark.parametrize("target", [".", "letters", "letters/notes.txt"])
+def test_other_files_are_never_replaced_by_an_output(spark, tmp_path, target):
+    notes = tmp_path / "letters/notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        save(spark.range(1), str(tmp_path / target))
+    assert notes.read_text() == "keep me"
+
+
+@pytest.mark.parametrize("partition_by", [[], ["k"]])
+def test_an_unfinished_output_is_replaced(spark, tmp_path, partition_by):
+    rows = spark.range(2).withColumn("k", F.col("id"))
+    save(rows, str(tmp_path), partition_by)
+    (tmp_path / "_SUCCESS").unlink()
+    assert_rows(save(rows.where("id = 1"), str(tmp_path), partition_by), [(1, 1)])
+
+
 def test_itemsets_parse_whole_however_long(spark):
     long = list(range(20_000))
     texts = [(str(long[::-1]),), ("[2, 01, 2]",), ("[1]\n",), ("[1,2]",), ("[]",), (None,)]
