@@ -11,6 +11,7 @@ from cartwise.operators.joins import lookup
 from cartwise.operators.mining import frequent_itemsets
 from cartwise.operators.rules import association_rules
 from cartwise.session import together
+from cartwise.sources.folders import require_replaceable
 from cartwise.sources.scratch import materialize, scratch_path
 from cartwise.sources.tables import empty_table, save
 
@@ -21,6 +22,8 @@ def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFram
     A profile gives each ``category`` its share of the user's distinct products. The k-means model,
     its axes and the mean profiles are saved below ``model_path``.
     """
+    k_means_path = f"{model_path}/kmeans"
+    require_replaceable(events.sparkSession, k_means_path, own_names=("data", "metadata"))
     products = events.select("user_id", "product_id", "category").distinct()
     counts = products.groupBy("user_id", "category").agg(F.count("*").alias("products"))
     counts = materialize(counts)
@@ -36,7 +39,7 @@ def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFram
     users, _ = together(
         events.sparkSession,
         lambda: materialize(model.transform(profiles).drop("features")),
-        lambda: model.write().overwrite().save(f"{model_path}/kmeans"),
+        lambda: model.write().overwrite().save(k_means_path),
     )
     return _with_distances(users, counts, f"{model_path}/mean_profiles")
 

@@ -1,11 +1,12 @@
 """Small file operations on whatever file system a path names (HDFS, an object store, local)."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
-# What a Spark write that was cut short can leave: data files, partition folders and working files.
+# What a Spark write leaves, finished or not: data files, partition folders and working files.
 _LEFT_BY_SPARK = re.compile(r"\.?part-|\w+=|\.?_|\.spark-staging-")
 
 
@@ -38,16 +39,19 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
-def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Refuse an output that is neither new, empty nor an earlier Spark write, finished or not."""
+def require_replaceable(spark: SparkSession, output: str, own_names: Collection[str] = ()) -> None:
+    """Refuse an output whose top level holds more than ``own_names`` and an earlier Spark write.
+
+    A finished write may have partition folders that are named by their number alone.
+    """
     file_system, location = resolve(spark, output)
-    if not file_system.exists(location) or is_finished(spark, output):
+    if not file_system.exists(location):
         return
-    listing = file_system.listStatusIterator(location)
+    finished, listing = is_finished(spark, output), file_system.listStatusIterator(location)
     while listing.hasNext():
         name = listing.next().getPath().getName()
-        if not _LEFT_BY_SPARK.match(name):
-            raise FileExistsError(f"{output} is not an earlier output: it holds {name}")
+        if not (_LEFT_BY_SPARK.match(name) or name in own_names or finished and name.isdecimal()):
+            raise FileExistsError(f"{output} holds {name}, which is no part of an earlier output")
 
 
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:

@@ -115,6 +115,19 @@ def test_segments_have_an_axis_for_every_category(spark, tmp_path):
     assert all(total == pytest.approx(1) for _, total in totals.collect())
 
 
+def test_segments_replace_their_own_model_but_no_other_files(spark, tmp_path):
+    rows = [("u-1", "p-1", "boots"), ("u-2", "p-2", "hats")]
+    events = spark.createDataFrame(rows, "user_id string, product_id string, category string")
+    for _ in range(2):
+        assert segments.segment_users(events, 2, str(tmp_path)).count() == 2
+
+    notes = tmp_path / "kmeans/notes.txt"
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        segments.segment_users(events, 2, str(tmp_path))
+    assert notes.read_text() == "keep me"
+
+
 def test_each_segment_is_mined_on_its_own(spark):
     sessions = [("a", [1, 2])] * 7 + [("a", [1])] * 7 + [("b", [1, 2])] * 8 + [("c", [1, 3])] * 5
     rows = [(user, n, family) for n, (user, families) in enumerate(sessions) for family in families]

@@ -46,6 +46,24 @@ def test_other_files_are_never_replaced_by_an_output(spark, tmp_path, target):
     assert notes.read_text() == "keep me"
 
 
+def test_a_file_added_to_a_finished_output_stops_the_rerun(spark, tmp_path):
+    first = save(spark.range(1), str(tmp_path))
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        save(spark.range(2), str(tmp_path))
+    assert notes.read_text() == "keep me"
+    assert_rows(first, [(0,)])
+
+
+def test_numbered_folders_are_replaced_only_in_a_finished_output(spark, tmp_path):
+    (tmp_path / "2").mkdir()
+    with pytest.raises(FileExistsError):
+        save(spark.range(1), str(tmp_path))
+    (tmp_path / "_SUCCESS").touch()
+    assert_rows(save(spark.range(1), str(tmp_path)), [(0,)])
+
+
 @pytest.mark.parametrize("partition_by", [[], ["k"]])
 def test_an_unfinished_output_is_replaced(spark, tmp_path, partition_by):
     rows = spark.range(2).withColumn("k", F.col("id"))
