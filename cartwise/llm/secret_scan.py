@@ -36,11 +36,14 @@ class Span(NamedTuple):
     end: int
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Values assigned to a telling name, cloud access keys and long hexadecimal strings."""
+def pattern_spans(text: str, with_names: bool = False) -> list[Span]:
+    """Values assigned to a telling name, cloud access keys and long hexadecimal strings.
+
+    ``with_names``, the span of an assignment begins at the name instead of the value.
+    """
     assigns = ":" in text or "=" in text
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if with_names else 1))
         for kind, pattern, shortest in _PATTERNS
         if assigns or pattern is not _ASSIGNED
         for match in pattern.finditer(text)
@@ -48,9 +51,9 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
-def secret_spans(text: str, tagger: SecretTagger) -> list[Span]:
+def secret_spans(text: str, tagger: SecretTagger, with_names: bool = False) -> list[Span]:
     """The patterns' spans and the tagged ones that cover anything more, by start and kind."""
-    spans, covered = pattern_spans(text), bytearray(len(text))
+    spans, covered = pattern_spans(text, with_names), bytearray(len(text))
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)
     spans += [Span("tagged", *span) for span in tagger.spans(text) if 0 in covered[slice(*span)]]
@@ -75,17 +78,20 @@ def train_tagger(
     return SecretTagger([*labelled, *(example for example in weak if example[1]), *invented])
 
 
-def scan_secrets(docs: DataFrame, tagger: SecretTagger, text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: SecretTagger, text: str = "text", with_names: bool = False
+) -> DataFrame:
     """Add ``secrets``: kind, start and exclusive end, in code points, of each secret in the text.
 
     Whole texts are scanned, without a shuffle. Spans of different kinds may overlap; those with the
     same start follow the order of `KINDS`. Null and empty texts have none. Repeated rows are
     scanned alike, an empty table stays empty, and an input column ``secrets`` is replaced.
+    ``with_names``, the span of an assignment begins at the name instead of the value.
     """
     shared = share(docs.sparkSession, tagger)
     scan = per_value(
         docs.sparkSession,
-        lambda raw: secret_spans(raw.decode(errors="replace"), shared.value),
+        lambda raw: secret_spans(raw.decode(errors="replace"), shared.value, with_names),
         "array<struct<kind: string, start: long, end: long>>",
     )
     return docs.withColumn("secrets", scan(bytes_of(text)))

@@ -111,8 +111,14 @@ def test_odd_rows(spark, tagger):
 def test_spans_of_the_stored_documents(spark, sample_data):
     rows = {row.doc_id: row for row in queries.secret_spans(spark, sample_data).collect()}
     for doc in stored(sample_data, "documents"):
-        spans = [(m.span(1), "assign") for m in re.finditer(r'(?i)token = "(\w+)"', doc["text"])]
+        assignments = re.finditer(r'(?i)token = "(\w+)"', doc["text"])
+        spans = [((m.start(), m.end(1)), "assign") for m in assignments]
         spans += [(m.span(), "hex") for m in re.finditer("[0-9a-f]{24,}", doc["text"])]
         written = ",".join(f"{kind}:{start}:{end}" for (start, end), kind in sorted(spans))
         assert rows[doc["doc_id"]].base_sha256 == sha256(written.encode()).hexdigest()
         assert rows[doc["doc_id"]].spans == written
+
+
+def test_an_assignment_can_be_reported_from_its_name_on(tagger):
+    spans = secret_scan.secret_spans(f"😀 Token = '{HEX}'", tagger, with_names=True)
+    assert spans == [("assign", 2, 43), ("hex", 11, 43)]
