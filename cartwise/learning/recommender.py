@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.groups import top_per_group, union_all
-from cartwise.operators.joins import lookup
+from cartwise.operators.groups import aggregated, top_per_group, union_all
+from cartwise.operators.joins import lookup, sized
 from cartwise.operators.partners import top_partners
 from cartwise.operators.recommendation import popular_unowned, popularity_ranking
 from cartwise.session import together
@@ -66,15 +66,20 @@ class Recommender:
     def recommend(self, histories: Baskets, limit: int) -> DataFrame:
         """Each user's ``limit`` best families that they do not own, by ``score``."""
         key = ["user_id", "family_no"]
-        votes = lookup(histories.items, self.neighbours, ["item"]).select(*key, "weight")
-        fillers = popular_unowned(histories, self.popularity, limit).select(*key)
+        priors = self.popularity.selectExpr("item AS family_no", "prior")
+        neighbours = sized(lookup(self.neighbours, priors, ["family_no"]))
+        votes = lookup(histories.items, neighbours, ["item"]).select(*key, "weight", "prior")
+        fillers = sized(popular_unowned(histories, self.popularity, limit).select(*key))
         owned = histories.items.toDF(*key).withColumn("owned", F.lit(True))
-        ballots = union_all([votes, fillers, owned])
-        options = ballots.groupBy(*key).agg(
-            F.sum("weight").alias("votes"), F.count("owned").alias("owned")
+        options = aggregated(
+            union_all([votes, lookup(fillers, priors, ["family_no"]), owned]),
+            ["user_id"],
+            F.expr("nvl(sum(weight), 0) + max(prior) AS score"),
+            F.count("owned").alias("owned"),
+            within=["family_no"],
+            typical=histories.items,
+            growth=NEIGHBOURS,
         )
-        priors = self.popularity.selectExpr("item AS family_no", "prior")
-        scored = lookup(options.where("owned = 0"), priors, ["family_no"], typical=ballots)
-        scored = scored.selectExpr(*key, "nvl(votes, 0) + prior AS score")
+        scored = options.where("owned = 0").drop("owned")
         best = top_per_group(scored, ["user_id"], [F.desc("score"), "family_no"], limit)
         return best.select("user_id", "slot", "family_no", "score")

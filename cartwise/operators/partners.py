@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ratios import percent
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import match_rules
-from cartwise.operators.groups import top_per_group, union_all
+from cartwise.operators.groups import aggregated, top_per_group, union_all
 from cartwise.operators.joins import lookup, sized
 from cartwise.operators.pairs import both_ways, count_pairs, pairs_within, tiled_pairs
 from cartwise.sources.scratch import materialize
@@ -71,8 +71,9 @@ def similar_pairs(baskets: Baskets, min_support: int, min_similarity: float) ->
 
 def top_partners(baskets: Baskets, limit: int) -> DataFrame:
     """For each ``item``, the ``limit`` partners it shares the most baskets with, however few."""
-    pairs = pairs_within(baskets.short, []).groupBy("left", "right")
-    partners = both_ways(pairs.agg(F.count("*").alias("shared_baskets")), "item", "partner")
+    shared = F.count("*").alias("shared_baskets")
+    pairs = aggregated(pairs_within(baskets.short, []), ["left", "right"], shared)
+    partners = both_ways(pairs, "item", "partner")
     if baskets.long is not None:
         partners = _add_long_baskets(partners, baskets.long, baskets.keys, limit)
     best = top_per_group(partners, ["item"], [F.desc("shared_baskets"), "partner"], limit)
@@ -101,8 +102,9 @@ def _add_long_baskets(
     overlaps = materialize(union_all([both_ways(between, "cohort", "partner_cohort"), within]))
 
     members = cohorts.select("item", "cohort")
-    known = lookup(sized(partners), members, ["item"], "left")
-    known = lookup(known, members.toDF("partner", "partner_cohort"), ["partner"], "left")
+    partners = sized(partners)
+    known = lookup(partners, members, ["item"], "left")
+    known = lookup(known, members.toDF("partner", "partner_cohort"), ["partner"], "left", partners)
     known = lookup(known, overlaps, ["cohort", "partner_cohort"], "left")
     known = known.selectExpr("item", "partner", "shared_baskets + nvl(overlap, 0) AS shared")
 
@@ -111,4 +113,5 @@ def _add_long_baskets(
     listed = top_per_group(listed, ["cohort"], [F.desc("overlap"), "partner"], limit + 1)
     others = lookup(members, listed, ["cohort"]).where("item != partner")
     both = union_all([known, others.selectExpr("item", "partner", "overlap AS shared")])
-    return both.groupBy("item", "partner").agg(F.max("shared").alias("shared_baskets"))
+    shared = F.max("shared").alias("shared_baskets")
+    return aggregated(both, ["item"], shared, within=["partner"])
