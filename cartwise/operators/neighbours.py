@@ -4,7 +4,7 @@ In each tree of an LSH forest (Bawa, Condie and Ganesan, 2005) users are sorted
 and compared with the next few. That compares all pairs of a small bucket, and parts a crowded one
 by its further hashes. The more hashes it takes to part a user from the crowd, the likelier a true
 neighbour is missed, so such users get further rounds with fresh hashes. Recall therefore does not
-fall as the data grows.
+fall as the data grows. Those rounds sort only the buckets that such a user falls into.
 """
 
 import math
@@ -13,16 +13,22 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.operators.baskets import Baskets
 from cartwise.operators.groups import sorted_list, top_per_group, union_all
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import lookup, probably_among
 from cartwise.operators.pairs import both_ways
-from cartwise.sources.scratch import materialize, materialized
+from cartwise.session import shuffle_partitions
+from cartwise.sources.scratch import materialize
 
 HASHES = 64
 TREES = 32
 # Which hashes, counted from a tree's first, give the eight bytes of its sort key.
 KEY_HASHES = (0, 1, 3, 7, 12, 20, 30, 44)
 COMPARED = 6
+# So many bytes of the key make a bucket in the further rounds.
+BUCKET_BYTES = 3
+# A tree is sorted in ranges of about so many users.
+RANGE_USERS = 250_000
 # By how many standard errors a signature may understate a similarity and still be checked.
 SIGNATURE_SLACK = 2.5
 
@@ -36,37 +42,51 @@ def similar_users(
     ``miss_rate`` at most. It ends for all once those still open are at most that share of the users
     found. The reported ``similarity`` is exact; ``suggestions`` are the neighbour's other families.
     """
-    items = materialize(owned.select("user_id", "family_no").distinct())
-    sizes = items.groupBy("user_id").count().where(F.col("count") >= min_families)
-    seekers, found = materialize(sizes.withColumn("doubt", F.lit(1.0))), []
+    histories = Baskets.of(owned, "user_id")
+    sizes = histories.sizes().where(F.col("size") >= min_families)
+    seekers, found = materialize(sizes.select("user_id", F.lit(1.0).alias("doubt"))), []
     for round_no in count():
-        met = _encounters(_profiles(items, min_families, round_no), min_similarity)
-        options = _verified(met, seekers, items).where(F.col("similarity") >= min_similarity)
+        profiles = _profiles(histories, min_families, round_no)
+        met = _encounters(profiles, min_similarity, seekers if round_no else None)
+        options = _verified(met, seekers, histories, min_similarity)
         best = top_per_group(options, ["user_id"], [F.desc("similarity"), "neighbour_id"], 1)
         found.append(materialize(best.drop("slot")))
 
         missed = F.pow(1 - F.pow(F.lit(min_similarity), "depth"), TREES)
         unmatched = seekers.join(found[-1], "user_id", "left_anti").join(met, "user_id")
-        doubts = unmatched.select("user_id", "count", (F.col("doubt") * missed).alias("doubt"))
+        doubts = unmatched.select("user_id", (F.col("doubt") * missed).alias("doubt"))
         seekers = materialize(doubts.where(F.col("doubt") > miss_rate))
         if seekers.count() <= miss_rate * union_all(found).count():
-            return _with_suggestions(union_all(found), items)
+            return _with_suggestions(union_all(found), histories.items.toDF("user_id", "family_no"))
 
 
-def _profiles(items: DataFrame, min_families: int, round_no: int) -> DataFrame:
+def _profiles(histories: Baskets, min_families: int, round_no: int) -> DataFrame:
     """Each user's ``hashes``, and as ``own`` the id, size and two more bits of each hash."""
-    drawn = items.select("user_id", F.xxhash64(F.lit(str(round_no)), "family_no").alias("drawn"))
-    minima = ", ".join(f"min(hash(drawn, {seed})) & 1023" for seed in range(HASHES))
-    users = drawn.groupBy("user_id").agg(F.expr("count(*) size"), F.expr(f"array({minima}) hashes"))
+    draw = f"xxhash64('{round_no}', item)"
+    short = histories.short.where(F.size("items") >= min_families)
+    least = "array_min(transform(drawn, one -> hash(one, seed))) & 1023"
+    users = short.selectExpr("user_id", f"transform(items, item -> {draw}) AS drawn").selectExpr(
+        "user_id",
+        "bigint(size(drawn)) AS size",
+        f"transform(sequence(0, {HASHES - 1}), seed -> {least}) AS hashes",
+    )
+    if histories.long is not None:
+        drawn = histories.long.selectExpr("user_id", f"{draw} AS drawn").groupBy("user_id")
+        minima = ", ".join(f"min(hash(drawn, {seed})) & 1023" for seed in range(HASHES))
+        long = drawn.agg(F.expr("count(*) size"), F.expr(f"array({minima}) hashes"))
+        users = users.union(long.where(F.col("size") >= min_families))
     low, high = (
         f"aggregate(hashes, 0L, (s, h) -> shiftleft(s, 1) | bit_get(h, {n}))" for n in (8, 9)
     )
     own = f"struct(user_id, size, {low} AS low, {high} AS high) AS own"
-    return materialize(users.where(F.col("size") >= min_families).selectExpr(own, "hashes"))
+    return materialize(users.selectExpr(own, "hashes"))
+
 
+def _encounters(profiles: DataFrame, min_similarity: float, seekers: DataFrame | None) -> DataFrame:
+    """Each user's plausible ``partners``, and the mean ``depth`` at which few others remain.
 
-def _encounters(profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Each user's plausible ``partners``, and the mean ``depth`` at which few others remain."""
+    Given ``seekers``, only their buckets are searched.
+    """
     chance = min_similarity + (1 - min_similarity) / 4
     differing = HASHES * (1 - chance) + SIGNATURE_SLACK * math.sqrt(HASHES * chance * (1 - chance))
     order = Window.partitionBy("range", "tree").orderBy("key", "lot")
@@ -86,29 +106,67 @@ def _encounters(profiles: DataFrame, min_similarity: float) -> DataFrame:
     )
     seats = profiles.selectExpr("*", f"explode(sequence(0, {TREES - 1})) AS tree")
     seats = seats.selectExpr("own", "tree", f"{key} AS key", "hash(tree, own.user_id) AS lot")
-    ranges = seats.repartitionByRange("tree", "key", "lot")
-    with materialized(ranges.withColumn("range", F.spark_partition_id())) as stored:
-        met = stored.withColumns(following | beyond).selectExpr(
-            "own.user_id",
-            f"array_compact(array({', '.join(map(partner, following))})) AS partners",
-            f"greatest(0, {', '.join(shared_bytes)}) + 1 AS depth",
-        )
-        partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
-        return materialize(met.groupBy("user_id").agg(partners, F.avg("depth").alias("depth")))
-
-
-def _verified(met: DataFrame, seekers: DataFrame, items: DataFrame) -> DataFrame:
-    """The exact ``similarity`` of each of the ``seekers`` with the users that they met."""
-    pairs = met.selectExpr("user_id AS left", "explode(partners) AS right")
-    pairs = both_ways(pairs, "user_id", "neighbour_id").join(seekers, "user_id", "left_semi")
-    pairs = materialize(pairs.distinct())
-    theirs = lookup(pairs, items.toDF("neighbour_id", "family_no"), ["neighbour_id"])
-    marked = lookup(theirs, items.withColumn("owned", F.lit(True)), items.columns, "left")
+    least_depth = 1
+    if seekers is not None:
+        bucket = F.shiftright("key", 64 - 8 * BUCKET_BYTES).alias("bucket")
+        seats = seats.select("*", "own.user_id", bucket)
+        sought = probably_among(seats, seekers, ["user_id"]).select("tree", "bucket")
+        seats = probably_among(seats, materialize(sought), ["tree", "bucket"])
+        least_depth = BUCKET_BYTES
+
+    met = _in_ranges(seats, profiles.count()).withColumns(following | beyond).selectExpr(
+        "own.user_id",
+        f"array_compact(array({', '.join(map(partner, following))})) AS partners",
+        f"greatest({least_depth - 1}, {', '.join(shared_bytes)}) + 1 AS depth",
+    )
+    partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
+    return materialize(met.groupBy("user_id").agg(partners, F.avg("depth").alias("depth")))
+
+
+def _in_ranges(seats: DataFrame, users: int) -> DataFrame:
+    """Add each seat's ``range`` within its tree. The seats of a few drawn users are the borders."""
+    one_in = max(RANGE_USERS, users // shuffle_partitions(seats.sparkSession))
+    place = F.struct("key", "lot")
+    drawn = seats.where(F.pmod(F.xxhash64("own.user_id"), F.lit(one_in)) == 0)
+    borders = materialize(drawn.groupBy("tree").agg(F.collect_list(place).alias("borders")))
+    passed = F.size(F.filter("borders", lambda border: border <= place))
+    return seats.join(F.broadcast(borders), "tree", "left").withColumn("range", passed)
+
+
+def _verified(
+    met: DataFrame, seekers: DataFrame, histories: Baskets, min_similarity: float
+) -> DataFrame:
+    """The exact ``similarity`` of each of the ``seekers`` with the similar users that they met."""
+
+    def of_seekers(pairs: DataFrame) -> DataFrame:
+        return both_ways(pairs, "user_id", "neighbour_id").join(seekers, "user_id", "left_semi")
+
+    pairs = of_seekers(met.selectExpr("user_id AS left", "explode(partners) AS right")).selectExpr(
+        "least(user_id, neighbour_id) AS left", "greatest(user_id, neighbour_id) AS right"
+    )
+    compared = pairs = materialize(pairs.distinct())
+    for side in ("left", "right"):
+        arrays = histories.short.selectExpr(f"user_id AS {side}", f"items AS {side}_items")
+        compared = lookup(compared, arrays, [side], typical=pairs)
+    both = "left_items, right_items"
+    similarity = f"size(array_intersect({both})) / size(array_union({both})) AS similarity"
+    scored = compared.selectExpr("left", "right", similarity)
+    if histories.long is not None:
+        scored = scored.union(_long_similarities(pairs, histories))
+    return of_seekers(scored.where(F.col("similarity") >= min_similarity))
+
+
+def _long_similarities(pairs: DataFrame, histories: Baskets) -> DataFrame:
+    """The ``similarity`` of those ``pairs`` that have a long history, compared row by row."""
+    long, directed = histories.long, both_ways(pairs, "user_id", "neighbour_id")
+    involved = materialize(lookup(directed, long, ["user_id"], "left_semi"))
+    theirs = lookup(histories.items.toDF("neighbour_id", "item"), involved, ["neighbour_id"])
+    marked = lookup(theirs, long.withColumn("owned", F.lit(True)), ["user_id", "item"], "left")
     overlaps = marked.groupBy("user_id", "neighbour_id").agg(
         F.count("owned").alias("shared"), F.count_if(F.isnull("owned")).alias("others")
     )
-    return overlaps.join(seekers, "user_id").selectExpr(
-        "user_id", "neighbour_id", "shared / (count + others) AS similarity"
+    return overlaps.join(long.groupBy("user_id").count(), "user_id").selectExpr(
+        "user_id AS left", "neighbour_id AS right", "shared / (count + others) AS similarity"
     )
 
 

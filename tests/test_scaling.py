@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.learning.recommender import Recommender
-from cartwise.operators import groups, joins
+from cartwise.operators import groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
+from cartwise.sources.scratch import materialize
 from tests.comparison import assert_rows, physical_plan
 from tests.small_baskets import random_contents
 
@@ -45,3 +46,27 @@ def test_recommendations_do_not_depend_on_the_task_size(spark, tmp_path, request
     result = model.recommend(histories, 30)
     assert most_tasks(result) > 30
     assert_rows(result.drop("slot"), expected)
+
+
+def recorded_plans(module, monkeypatch) -> list[str]:
+    """The plans of the intermediate tables that ``module`` writes from now on."""
+    plans = []
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return plans
+
+
+def test_signatures_need_no_shuffle_and_twins_meet_in_any_range(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANGE_USERS", 10)
+    plans = recorded_plans(neighbours, monkeypatch)
+    owned = spark.range(600).selectExpr(
+        "string(id DIV 6) AS user_id", "id DIV 12 * 6 + id % 6 AS family_no"
+    )
+    found = neighbours.similar_users(owned, 5, 0.5)
+    assert_rows(found, [(str(n), str(n ^ 1), 1.0, []) for n in range(100)])
+    (signatures,) = (plan for plan in plans if "1023" in plan and "AS hashes" in plan)
+    assert "Exchange" not in signatures
