@@ -2,15 +2,17 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.learning import vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
 from cartwise.sources.scratch import materialize
 from tests.comparison import assert_rows, physical_plan
-from tests.small_baskets import random_contents
+from tests.small_baskets import as_baskets, random_contents
 
 
 @pytest.fixture
@@ -70,3 +72,22 @@ def test_signatures_need_no_shuffle_and_twins_meet_in_any_range(spark, monkeypat
     assert_rows(found, [(str(n), str(n ^ 1), 1.0, []) for n in range(100)])
     (signatures,) = (plan for plan in plans if "1023" in plan and "AS hashes" in plan)
     assert "Exchange" not in signatures
+
+
+def test_vectors_summed_in_blocks_equal_the_plain_sums(spark, long_baskets, monkeypatch):
+    contents = random_contents(3)
+    stored = as_baskets(spark, contents)
+    monkeypatch.setattr(vectors, "BLOCK_ITEMS", 30)
+
+    def after(passes: int) -> dict:
+        monkeypatch.setattr(vectors, "PASSES", passes)
+        learned = vectors.family_vectors(stored, min_baskets=7, dimensions=6).collect()
+        return {row.item: np.array(row.embedding) for row in learned}
+
+    start, learned = after(0), after(1)
+    assert learned.keys() == start.keys()
+    for item, vector in learned.items():
+        company = [items & start.keys() - {item} for items in contents if item in items]
+        pull = sum(np.mean([start[n] for n in others], axis=0) for others in company if others)
+        force = pull / np.linalg.norm(pull) + vectors.SELF_WEIGHT * start[item]
+        assert vector == pytest.approx(force / np.linalg.norm(force), abs=1e-12)
