@@ -9,6 +9,9 @@ from cartwise.operators.joins import few_among
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.sizing import fits_broadcast
 
+# Changes of this share of a table's rows touch nearly all its files, so no index would spare any.
+INDEXED_SHARE = 0.05
+
 
 def versions_for(
     table: BatchTable, changes: DataFrame, key: Sequence[str], before: int
@@ -16,10 +19,10 @@ def versions_for(
     """The rows that the table had, before a batch, with the keys that the batch changes.
 
     Of a large table, only the index and the files that hold those keys are read, and hardly more
-    than the wanted rows are shuffled.
+    than the wanted rows are shuffled. A large batch goes without the index.
     """
     stored = table.versions(before)
-    if not fits_broadcast(stored):
+    if not fits_broadcast(stored) and changes.count() < INDEXED_SHARE * stored.count():
         typed = (F.col(name).cast(stored.schema[name].dataType) for name in key)
         wanted = changes.select(F.xxhash64(*typed).alias("key_hash"))
         entries = few_among(table.key_index(key, before), wanted, ["key_hash"])

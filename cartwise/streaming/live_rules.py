@@ -7,13 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwise.functions.calendar import week_start
 from cartwise.functions.ratios import percent
 from cartwise.operators.containment import anchor_rules, match_rules
-from cartwise.operators.groups import union_all
+from cartwise.operators.groups import aggregated, union_all
 from cartwise.operators.preparation import in_sessions
 from cartwise.operators.rule_sets import RULE_KEY
 from cartwise.sources.batches import combined
 from cartwise.streaming.job import FamilyStreamJob
 from cartwise.streaming.state import arrival_span, grow_baskets
 
+# For how many offers per basket item a task leaves room.
+OFFERS_PER_ITEM = 5
+
 
 class SessionOffers(FamilyStreamJob):
     """Offers a family, once, as soon as a session's basket completes a rule that adds it.
@@ -59,17 +62,20 @@ class SessionOffers(FamilyStreamJob):
         )
         key = ["session_id", "family_no"]
         held = baskets.items.toDF(*key, "held_since")
-        earliest = (
-            union_all([completed, self._unsettled(batch_id), held])
-            .groupBy(*key)
-            .agg(
-                F.min("offered_at").alias("offered_at"),
-                F.min("held_since").alias("held_since"),
-                (F.count("settled") > 0).alias("was_unsettled"),
-            )
+        earliest = aggregated(
+            union_all([completed, self._unsettled(batch_id), held]),
+            ["session_id"],
+            F.min("offered_at").alias("offered_at"),
+            F.min("held_since").alias("held_since"),
+            (F.count("settled") > 0).alias("was_unsettled"),
+            within=["family_no"],
+            typical=held,
+            growth=OFFERS_PER_ITEM,
         )
         valid = earliest.where("held_since IS NULL OR held_since > offered_at")
         unwritten = valid.where(F.col("was_unsettled") | (F.col("offered_at") >= first))
+        # Side by side, a session's offers are stored in a fraction of the space.
+        unwritten = unwritten.sortWithinPartitions("session_id", "offered_at", "family_no")
         self.offers.write(batch_id, unwritten.withColumn("settled", F.col("offered_at") < last))
 
 

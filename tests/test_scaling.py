@@ -10,6 +10,8 @@ from cartwise.learning import vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.merging import stored_for
+from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
 from tests.comparison import assert_rows, physical_plan
 from tests.small_baskets import as_baskets, random_contents
@@ -91,3 +93,10 @@ def test_vectors_summed_in_blocks_equal_the_plain_sums(spark, long_baskets, monk
         pull = sum(np.mean([start[n] for n in others], axis=0) for others in company if others)
         force = pull / np.linalg.norm(pull) + vectors.SELF_WEIGHT * start[item]
         assert vector == pytest.approx(force / np.linalg.norm(force), abs=1e-12)
+
+
+def test_a_large_batch_builds_no_index(spark, tmp_path, no_broadcast):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.write(0, spark.range(100))
+    assert_rows(stored_for(table, spark.range(50, 150), ["id"], before=1), spark.range(50, 100))
+    assert not list(tmp_path.rglob("_index-*"))
