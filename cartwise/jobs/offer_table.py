@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.operators.groups import aggregated
 from cartwise.sources.batches import BatchTable, latest
 
 KEY = ["user_id", "family_no"]
@@ -19,8 +20,8 @@ class OfferTable:
         """Make the table equal ``offers``, and return the rows ``added`` and ``removed`` for it."""
         stored = self.table.read(batch_id).select(*KEY, F.lit(True).alias("deleted"))
         wanted = offers.select(*KEY, F.lit(False).alias("deleted"))
-        sides = stored.unionByName(wanted).groupBy(*KEY)
-        compared = sides.agg(F.min("deleted").alias("deleted"), F.max("deleted").alias("stored"))
+        sides = F.min("deleted").alias("deleted"), F.max("deleted").alias("stored")
+        compared = aggregated(stored.unionByName(wanted), ["user_id"], *sides, within=["family_no"])
         self.table.write(batch_id, compared.where("deleted = stored"))
         status = F.when(F.col("deleted"), "removed").otherwise("added")
         return self.table.changes([batch_id]).select(*KEY, status.alias("status"))

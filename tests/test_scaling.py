@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.jobs.offer_table import OfferTable
 from cartwise.learning import vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import groups, joins, neighbours
@@ -100,3 +101,10 @@ def test_a_large_batch_builds_no_index(spark, tmp_path, no_broadcast):
     table.write(0, spark.range(100))
     assert_rows(stored_for(table, spark.range(50, 150), ["id"], before=1), spark.range(50, 100))
     assert not list(tmp_path.rglob("_index-*"))
+
+
+def test_offers_are_compared_in_many_tasks(spark, tmp_path, small_tasks):
+    offers = spark.range(2_000).selectExpr("string(id % 500) AS user_id", "id AS family_no")
+    changes = OfferTable(spark, str(tmp_path)).publish(0, offers)
+    assert_rows(changes, offers.withColumn("status", F.lit("added")))
+    assert len(changes.inputFiles()) >= 20
