@@ -17,6 +17,8 @@ from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import has_small_input, is_regrouped, spread_if_small
 
 SHORT_BASKET = 1_000
+# Baskets are measured on a sample that holds about so many rows of the largest short one.
+SAMPLED_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -137,18 +139,22 @@ def _unfolded(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
 def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather each basket's distinct items in one shuffle. Possibly long ones get ``block`` numbers.
 
-    Unless the whole input is small, a first pass counts rows, and a basket with many is cut by item
-    into several blocks. Items that are costly to compute twice are stored first.
+    Unless the whole input is small, a first pass counts a sample of the rows, and a basket with far
+    too many is cut by item into several blocks. Items that are costly to compute twice are stored
+    first.
     """
+    uncut = f"if(size(items) > {SHORT_BASKET}, 0L, NULL)"
     if has_small_input(items):
-        arrays = as_arrays(spread_if_small(items, *keys), keys)
-        return arrays.selectExpr("*", f"if(size(items) > {SHORT_BASKET}, 0L, NULL) AS block")
+        return as_arrays(spread_if_small(items, *keys), keys).selectExpr("*", f"{uncut} AS block")
     if is_regrouped(items):
-        items = materialize(items.distinct())
-    counts = items.groupBy(*keys).agg(F.ceil(F.count("*") / SHORT_BASKET).alias("blocks"))
+        items = materialize(items)
+    per_block = min(SAMPLED_ROWS, SHORT_BASKET)
+    sample = items.sample(per_block / SHORT_BASKET, seed=0)
+    counts = sample.groupBy(*keys).agg(F.floor(F.count("*") / per_block).alias("blocks"))
     cut = lookup(items, materialize(counts.where("blocks > 1")), keys, "left")
     block = F.pmod(F.xxhash64("item"), "blocks")
-    return as_arrays(cut.withColumn("block", block), [*keys, "block"])
+    arrays = as_arrays(cut.withColumn("block", block), [*keys, "block"])
+    return arrays.withColumn("block", F.expr(f"nvl(block, {uncut})"))
 
 
 def as_arrays(items: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.learning import vectors
 from cartwise.learning.recommender import Recommender
-from cartwise.operators import groups, joins, neighbours
+from cartwise.operators import baskets, groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.merging import stored_for
 from cartwise.sources.batches import BatchTable
@@ -108,3 +108,15 @@ def test_offers_are_compared_in_many_tasks(spark, tmp_path, small_tasks):
     changes = OfferTable(spark, str(tmp_path)).publish(0, offers)
     assert_rows(changes, offers.withColumn("status", F.lit("added")))
     assert len(changes.inputFiles()) >= 20
+
+
+def test_gathering_baskets_shuffles_all_items_only_once(spark, no_broadcast, monkeypatch):
+    sizes = {0: 3, 1: 1_000, 2: 1_001, 3: 9_000}
+    rows = spark.createDataFrame(list(sizes.items()), ["basket", "size"]).distinct()
+    items = rows.selectExpr("basket", "explode(concat(sequence(1, size), array(1))) AS item")
+    plans = recorded_plans(baskets, monkeypatch)
+    blocks = baskets.as_blocks(items, ["basket"])
+    assert not any(re.search(r"hashpartitioning\(basket#\w+, item", plan) for plan in plans)
+    packed = Baskets.of_blocks(materialize(blocks), ["basket"])
+    assert dict(packed.sizes().collect()) == sizes
+    assert_rows(packed.short.select("basket"), [(0,), (1,)])
