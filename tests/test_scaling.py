@@ -11,6 +11,7 @@ from cartwise.learning import vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import baskets, groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.containment import match_rules
 from cartwise.operators.merging import stored_for
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
@@ -120,3 +121,14 @@ def test_gathering_baskets_shuffles_all_items_only_once(spark, no_broadcast, mon
     packed = Baskets.of_blocks(materialize(blocks), ["basket"])
     assert dict(packed.sizes().collect()) == sizes
     assert_rows(packed.short.select("basket"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("length", [2, 6])
+def test_only_long_rules_need_a_lambda_for_their_details(spark, length):
+    rows = spark.range(8).selectExpr("0 AS basket", "id AS family_no", "id * 10 AS since")
+    rule = (list(range(length)), [*range(length + 1), 99])
+    rules = spark.createDataFrame([rule], ["antecedent", "superset"])
+    found = match_rules(Baskets.of(rows, "basket", detail="since"), rules)
+    expected = [([99], 10 * length - 10, 10 * length)]
+    assert_rows(found.select("missing", "antecedent_detail", "rule_detail"), expected)
+    assert ("lambdafunction" in physical_plan(found)) == (length == 6)
