@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ids import is_sale, is_view
 from cartwise.functions.ratios import percent
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.groups import aggregated
 from cartwise.operators.joins import lookup
 from cartwise.operators.mining import MinSupport
 from cartwise.operators.pairs import frequent_pairs
@@ -15,11 +16,10 @@ from cartwise.sources.scratch import materialize
 
 def interactions(events: DataFrame) -> DataFrame:
     """One row per session and family that it ``viewed``, ``bought`` or both."""
-    return (
-        events.where(is_view() | is_sale())
-        .groupBy("session_id", "family_no")
-        .agg(F.bool_or(is_view()).alias("viewed"), F.bool_or(is_sale()).alias("bought"))
-    )
+    key = ["session_id", "family_no"]
+    acts = events.where(is_view() | is_sale()).select(*key, is_sale().alias("is_sale"))
+    kinds = F.expr("bool_or(NOT is_sale) AS viewed"), F.expr("bool_or(is_sale) AS bought")
+    return aggregated(acts, key, *kinds)
 
 
 def conversion(touched: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.learning import vectors
 from cartwise.learning.recommender import Recommender
-from cartwise.operators import baskets, groups, joins, neighbours
+from cartwise.operators import baskets, browsing, groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import match_rules
 from cartwise.operators.merging import stored_for
@@ -132,3 +132,21 @@ def test_only_long_rules_need_a_lambda_for_their_details(spark, length):
     expected = [([99], 10 * length - 10, 10 * length)]
     assert_rows(found.select("missing", "antecedent_detail", "rule_detail"), expected)
     assert ("lambdafunction" in physical_plan(found)) == (length == 6)
+
+
+@pytest.fixture
+def events(spark):
+    """500 sessions that each view and buy two families, all but the first under one user."""
+    return spark.range(2_000).selectExpr(
+        "string(id DIV 4) AS session_id",
+        "if(id = 0, 'u-1', 'u-0') AS user_id",
+        "if(id % 2 = 0, 'd-1', '') AS day_id",
+        "id DIV 2 AS family_no",
+        "if(id % 2 = 0, 'VIEW', 'SALE') AS event_type",
+    )
+
+
+def test_interactions_are_gathered_in_many_tasks(events, small_tasks):
+    touched = browsing.interactions(events)
+    assert most_tasks(touched) >= 20
+    assert_rows(touched, [(str(n // 2), n, True, True) for n in range(1_000)])
