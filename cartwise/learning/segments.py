@@ -44,9 +44,15 @@ def segment_users(events: DataFrame, segments: int, model_path: str) -> DataFram
     return _with_distances(users, counts, f"{model_path}/mean_profiles")
 
 
-def rules_per_segment(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Mine the sessions of each segment's ``users`` on their own, all in the same passes."""
-    labelled = lookup(events, users.select("user_id", "segment"), ["user_id"])
+def rules_per_segment(
+    events: DataFrame, users: DataFrame, typical: DataFrame | None = None
+) -> DataFrame:
+    """Mine the sessions of each segment's ``users`` on their own, all in the same passes.
+
+    ``typical`` rows, such as the log, show the busiest users without computing ``events`` twice.
+    """
+    needed = events.select("user_id", "session_id", "family_no")
+    labelled = lookup(needed, users.select("user_id", "segment"), ["user_id"], typical=typical)
     baskets = Baskets.of(labelled, "session_id", scope="segment")
     return association_rules(frequent_itemsets(baskets), baskets.scope)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.jobs.offer_table import OfferTable
-from cartwise.learning import vectors
+from cartwise.learning import segments, vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import baskets, browsing, groups, joins, neighbours
 from cartwise.operators.baskets import Baskets
@@ -150,3 +150,9 @@ def test_interactions_are_gathered_in_many_tasks(events, small_tasks):
     touched = browsing.interactions(events)
     assert most_tasks(touched) >= 20
     assert_rows(touched, [(str(n // 2), n, True, True) for n in range(1_000)])
+
+
+def test_mining_segments_reads_no_other_column(spark, events, no_broadcast):
+    users = spark.createDataFrame([("u-0", 1)], ["user_id", "segment"])
+    wide = events.withColumn("unused", F.raise_error("must not be read").cast("string"))
+    assert segments.rules_per_segment(wide, users).isEmpty()
