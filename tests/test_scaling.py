@@ -156,3 +156,10 @@ def test_mining_segments_reads_no_other_column(spark, events, no_broadcast):
     users = spark.createDataFrame([("u-0", 1)], ["user_id", "segment"])
     wide = events.withColumn("unused", F.raise_error("must not be read").cast("string"))
     assert segments.rules_per_segment(wide, users).isEmpty()
+
+
+def test_a_bloom_filter_is_smaller_than_its_keys(spark):
+    passed = joins.probably_among(spark.range(400_000), spark.range(200_000), ["id"])
+    assert spark.read.parquet(*passed.inputFiles()).count() <= 1 << 16
+    assert passed.where("id < 200000").count() == 200_000
+    assert passed.count() < 202_000
