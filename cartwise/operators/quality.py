@@ -7,7 +7,7 @@ from cartwise.functions.ids import is_sale
 from cartwise.functions.itemsets import choose
 from cartwise.functions.text import is_present, tokens, without
 from cartwise.operators.catalog import family_ids
-from cartwise.operators.groups import sorted_list
+from cartwise.operators.groups import aggregated, sorted_list
 from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import in_sessions, product_events
 from cartwise.sources.scratch import materialize
@@ -45,8 +45,11 @@ def catalog_conflicts(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def session_conflicts(log: DataFrame) -> DataFrame:
     """Sessions with more than one user, day or event type; a merged basket keeps only one."""
     counted = {"user_count": "user_id", "day_count": "day_id", "type_count": "event_type"}
-    variants = in_sessions(log).select("session_id", *counted.values()).distinct()
-    counts = [F.count_distinct(F.nullif(c, F.lit(""))).alias(name) for name, c in counted.items()]
+    fields = list(counted.values())
+    apart = ", ".join(field if field == kept else "NULL" for kept in fields for field in fields)
+    values = in_sessions(log).select("session_id", F.expr(f"stack(3, {apart})").alias(*fields))
+    variants = aggregated(values, ["session_id"], within=fields)
+    counts = [F.count_if(is_present(field)).alias(name) for name, field in counted.items()]
     sessions = variants.groupBy("session_id").agg(*counts, F.bool_or(is_sale()).alias("has_sale"))
     return sessions.where(F.greatest(*counted) > 1)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.learning import segments, vectors
 from cartwise.learning.recommender import Recommender
-from cartwise.operators import baskets, browsing, groups, joins, neighbours
+from cartwise.operators import baskets, browsing, groups, joins, neighbours, quality
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import match_rules
 from cartwise.operators.merging import stored_for
@@ -163,3 +163,9 @@ def test_a_bloom_filter_is_smaller_than_its_keys(spark):
     assert spark.read.parquet(*passed.inputFiles()).count() <= 1 << 16
     assert passed.where("id < 200000").count() == 200_000
     assert passed.count() < 202_000
+
+
+def test_session_conflicts_are_found_in_many_tasks(events, small_tasks):
+    conflicts = quality.session_conflicts(events)
+    assert most_tasks(conflicts) >= 60
+    assert_rows(conflicts, [(str(n), 1 if n else 2, 1, 2, True) for n in range(500)])
