@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ids import is_sale, is_view
 from cartwise.learning.classifier import Classifier
 from cartwise.operators.catalog import family_numbers
+from cartwise.operators.groups import aggregated
 from cartwise.operators.joins import lookup
 from cartwise.operators.preparation import dated, in_sessions, product_events
 from cartwise.sources.scratch import materialize
@@ -20,11 +21,15 @@ def purchase_propensity(
     """
     logged = product_events(dated(in_sessions(log)), keep_empty=True)
     events = lookup(logged, family_numbers(catalog), ["product_id"], "left")
+    kinds = is_view().alias("is_view"), is_sale().alias("is_sale")
     touched = materialize(
-        events.groupBy("session_id", "family_no").agg(
-            F.count_if(is_view()).alias("views"),
-            F.bool_or(is_sale()).alias("bought"),
+        aggregated(
+            events.select("session_id", "family_no", "day_no", *kinds),
+            ["session_id"],
+            F.count_if("is_view").alias("views"),
+            F.bool_or("is_sale").alias("bought"),
             F.min("day_no").alias("day_no"),
+            within=["family_no"],
         )
     )
     is_example = F.isnotnull("family_no") & (F.col("views") > 0)

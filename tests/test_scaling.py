@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwise.jobs.offer_table import OfferTable
-from cartwise.learning import segments, vectors
+from cartwise.learning import propensity, segments, vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import baskets, browsing, groups, joins, neighbours, quality
 from cartwise.operators.baskets import Baskets
@@ -169,3 +169,14 @@ def test_session_conflicts_are_found_in_many_tasks(events, small_tasks):
     conflicts = quality.session_conflicts(events)
     assert most_tasks(conflicts) >= 60
     assert_rows(conflicts, [(str(n), 1 if n else 2, 1, 2, True) for n in range(500)])
+
+
+def test_propensity_examples_are_gathered_in_many_tasks(
+    spark, events, tmp_path, small_tasks, monkeypatch
+):
+    log = events.drop("family_no").withColumn("products", F.lit("p-1,p-1"))
+    catalog = spark.createDataFrame([("p-1", "f-1")], ["product_id", "family_id"])
+    plans = recorded_plans(propensity, monkeypatch)
+    predicted = propensity.purchase_propensity(log, catalog, 0, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in plans[0]
+    assert_rows(predicted, [(str(n), 1, False, 0.5) for n in range(500)])
