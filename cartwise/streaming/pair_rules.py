@@ -58,13 +58,17 @@ class PairRules(FamilyStreamJob):
         baskets = supports.where("item IS NULL").first()
         minimum = self.min_support.among(baskets.support if baskets else 0)
         common = supports.where(F.isnotnull("item") & (F.col("support") >= minimum))
-        pairs = self._frequent_pairs(before, max(1, minimum - relief(2)))
+        pairs = self._frequent_pairs(before, common, max(1, minimum - relief(2)))
         consequents = common.select(F.col("item").alias("consequent"))
         rules = lookup(pair_rules(pairs, common), consequents, ["consequent"], "left_semi")
         return rules.select("antecedent", "consequent", "support", "confidence")
 
-    def _frequent_pairs(self, before: int, needed: int) -> DataFrame:
-        counts = self.pair_supports.read(before)
+    def _frequent_pairs(self, before: int, common: DataFrame, needed: int) -> DataFrame:
+        """Only pairs of ``common`` items can give a rule, so no others are added up."""
+        steps, items = self.pair_supports.versions(before), materialize(common.select("item"))
+        for side in ("left", "right"):
+            steps = lookup(steps, items.toDF(side), [side], "left_semi")
+        counts = self.pair_supports.fold(steps)
         if not self.long_baskets.finished(before):
             return counts.where(F.col("support") >= needed)
         sessions = self.long_baskets.read(before)

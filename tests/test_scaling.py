@@ -1,6 +1,7 @@
 """Large inputs are cut into tasks of bounded size, and shuffle no more than they must."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from cartwise.operators.containment import match_rules
 from cartwise.operators.merging import stored_for
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
+from cartwise.streaming.pair_rules import PairRules
 from tests.comparison import assert_rows, physical_plan
 from tests.small_baskets import as_baskets, random_contents
 
@@ -180,3 +182,17 @@ def test_propensity_examples_are_gathered_in_many_tasks(
     predicted = propensity.purchase_propensity(log, catalog, 0, str(tmp_path))
     assert "REPARTITION_BY_NUM" in plans[0]
     assert_rows(predicted, [(str(n), 1, False, 0.5) for n in range(500)])
+
+
+def test_pairs_of_rare_families_are_not_added_up(spark, tmp_path):
+    catalog = spark.createDataFrame([("p-1", "f-1")], ["product_id", "family_id"])
+    job = PairRules(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", catalog)
+    for table, rows in (
+        (job.family_supports, [(None, 20), (1, 20), (2, 10), (3, 6)]),
+        (job.pair_supports, [(1, 2, 10), (1, 3, 6)]),
+    ):
+        table.write(0, spark.createDataFrame(rows, table.schema))
+    fold, seen = job.pair_supports.fold, []
+    job.pair_supports = replace(table, fold=lambda rows: seen.append(rows.count()) or fold(rows))
+    assert_rows(job.result(), [(1, 2, 10, 50.0), (2, 1, 10, 100.0)])
+    assert seen == [1]
