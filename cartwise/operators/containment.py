@@ -105,21 +105,27 @@ def match_new_items(
     new_items: DataFrame, items: DataFrame, keys: Sequence[str], anchored: DataFrame
 ) -> DataFrame:
     """The matches that ``new_items``, which are among the ``items``, have just completed."""
-    met = materialize(rules_touched_by(new_items, keys, anchored))
+    members = anchored.select("rule_id", "antecedent", "added")
+    met = materialize(rules_touched_by(new_items, keys, members))
     return _checked(met, few_among(items, met, keys), keys, anchored)
 
 
 def _checked(
     met: DataFrame, items: DataFrame, keys: Sequence[str], anchored: DataFrame
 ) -> DataFrame:
-    asked = met.withColumn("item", F.explode(F.concat("antecedent", "added")))
+    """Look up each member of the ``met`` rules. Only the rule's id travels with it."""
+    members = met.selectExpr("*", "posexplode(concat(antecedent, added)) AS (_place, _member)")
+    asked = members.selectExpr(
+        *keys, "rule_id", "_member AS item", "_place < size(antecedent) AS required"
+    )
     answered = lookup(asked, items.withColumn("held", F.lit(True)), [*keys, "item"], "left")
 
-    lacking, required = F.isnull("held"), F.array_contains("antecedent", F.col("item"))
+    lacking, required = F.isnull("held"), F.col("required")
     summary = [sorted_list(F.when(lacking, F.col("item"))).alias("missing")]
     if "detail" in items.columns:
         summary.append(F.max(F.when(required, F.col("detail"))).alias("antecedent_detail"))
         summary.append(F.max("detail").alias("rule_detail"))
-    rule_columns = [name for name in anchored.columns if name not in ("anchor", "others")]
-    checked = answered.groupBy(*keys, *rule_columns).agg(*summary)
-    return checked.where(~F.arrays_overlap("antecedent", "missing"))
+    fails = F.bool_or(lacking & required).alias("fails")
+    matches = answered.groupBy(*keys, "rule_id").agg(*summary, fails).where("NOT fails")
+    rules = anchored.drop("anchor", "others")
+    return lookup(matches.drop("fails"), rules, ["rule_id"], typical=met)

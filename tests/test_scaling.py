@@ -12,7 +12,7 @@ from cartwise.learning import propensity, segments, vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import baskets, browsing, groups, joins, neighbours, quality
 from cartwise.operators.baskets import Baskets
-from cartwise.operators.containment import match_rules
+from cartwise.operators.containment import anchor_rules, match_new_items, match_rules
 from cartwise.operators.merging import stored_for
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
@@ -196,3 +196,13 @@ def test_pairs_of_rare_families_are_not_added_up(spark, tmp_path):
     job.pair_supports = replace(table, fold=lambda rows: seen.append(rows.count()) or fold(rows))
     assert_rows(job.result(), [(1, 2, 10, 50.0), (2, 1, 10, 100.0)])
     assert seen == [1]
+
+
+def test_members_are_looked_up_without_their_rules_lists(spark, no_broadcast):
+    rules = [([1, 2], [1, 2, 3, 4]), ([2, 5], [2, 5, 6])]
+    anchored = anchor_rules(spark.createDataFrame(rules, ["antecedent", "superset"]))
+    items = spark.range(4).selectExpr("'u-1' AS user_id", "id AS item")
+    found = match_new_items(items.where("item = 2"), items, ["user_id"], anchored)
+    assert_rows(found.select("user_id", "antecedent", "missing"), [("u-1", [1, 2], [4])])
+    shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(found))
+    assert shuffled and not any("user_id" in row and "antecedent" in row for row in shuffled)
