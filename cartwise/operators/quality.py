@@ -57,7 +57,8 @@ def session_conflicts(log: DataFrame) -> DataFrame:
 def basket_size_profile(events: DataFrame) -> DataFrame:
     """How many session and user baskets have each size, and the combinations they would give."""
     grains = F.expr("stack(2, 'session', session_id, 'user', user_id)").alias("grain", "basket")
-    items = events.select(grains, "family_no").where(is_present("basket")).distinct()
+    items = events.select(grains, "family_no").where(is_present("basket"))
+    items = aggregated(items, ["grain", "basket"], within=["family_no"])
     sizes = items.groupBy("grain", "basket").agg(F.count("*").alias("basket_size"))
     profile = sizes.groupBy("grain", "basket_size").agg(F.count("*").alias("baskets"))
     combinations = {"pairs": 2, "triples": 3, "quadruples": 4}

@@ -206,3 +206,10 @@ def test_members_are_looked_up_without_their_rules_lists(spark, no_broadcast):
     assert_rows(found.select("user_id", "antecedent", "missing"), [("u-1", [1, 2], [4])])
     shuffled = re.findall(r"\) Exchange\nInput.*", physical_plan(found))
     assert shuffled and not any("user_id" in row and "antecedent" in row for row in shuffled)
+
+
+def test_basket_sizes_are_measured_in_many_tasks(events, small_tasks):
+    profile = quality.basket_size_profile(events)
+    assert most_tasks(profile) >= 40
+    expected = [("session", 2, 500), ("user", 1, 1), ("user", 1_000, 1)]
+    assert_rows(profile.select("grain", "basket_size", "baskets"), expected)
