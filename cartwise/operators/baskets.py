@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.groups import sorted_list
-from cartwise.operators.joins import lookup
+from cartwise.operators.joins import lookup, tasks_for
 from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import has_small_input, is_regrouped, spread_if_small
 
@@ -141,7 +141,8 @@ def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Unless the whole input is small, a first pass counts a sample of the rows, and a basket with far
     too many is cut by item into several blocks. Items that are costly to compute twice are stored
-    first.
+    first. A task that collects arrays sorts all its rows, so these are dealt into tasks of bounded
+    size before anything is collected.
     """
     uncut = f"if(size(items) > {SHORT_BASKET}, 0L, NULL)"
     if has_small_input(items):
@@ -149,12 +150,23 @@ def as_blocks(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     if is_regrouped(items):
         items = materialize(items)
     per_block = min(SAMPLED_ROWS, SHORT_BASKET)
-    sample = items.sample(per_block / SHORT_BASKET, seed=0)
-    counts = sample.groupBy(*keys).agg(F.floor(F.count("*") / per_block).alias("blocks"))
-    cut = lookup(items, materialize(counts.where("blocks > 1")), keys, "left")
-    block = F.pmod(F.xxhash64("item"), "blocks")
-    arrays = as_arrays(cut.withColumn("block", block), [*keys, "block"])
-    return arrays.withColumn("block", F.expr(f"nvl(block, {uncut})"))
+    share = per_block / SHORT_BASKET
+    sample = items.sample(share, seed=0)
+    counts = materialize(sample.groupBy(*keys).agg(F.count("*").alias("_sampled")))
+    total, largest = (n or 0 for n in counts.select(F.sum("_sampled"), F.max("_sampled")).first())
+    widths = counts.select(*keys, F.floor(F.col("_sampled") / per_block).alias("blocks"))
+    cut = lookup(items, widths.where("blocks > 1"), keys, "left")
+    cut = cut.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    if (tasks := tasks_for(items, total / share)) > 1:
+        if largest > total / tasks and "detail" not in items.columns:
+            cut = _without_repeats_in_blocks(cut.select(*keys, "block", "item"))
+        cut = cut.repartition(tasks, *keys, "block")
+    return as_arrays(cut, [*keys, "block"]).withColumn("block", F.expr(f"nvl(block, {uncut})"))
+
+
+def _without_repeats_in_blocks(items: DataFrame) -> DataFrame:
+    """All repeats of an item share a block, so those of a huge basket could flood one task."""
+    return items.where("block IS NULL").union(items.where("block IS NOT NULL").distinct())
 
 
 def as_arrays(items: DataFrame, keys: Sequence[str]) -> DataFrame:

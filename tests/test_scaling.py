@@ -14,6 +14,7 @@ from cartwise.operators import baskets, browsing, groups, joins, neighbours, qua
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.containment import anchor_rules, match_new_items, match_rules
 from cartwise.operators.merging import stored_for
+from cartwise.plans import validation
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
 from cartwise.streaming.pair_rules import PairRules
@@ -213,3 +214,49 @@ def test_basket_sizes_are_measured_in_many_tasks(events, small_tasks):
     assert most_tasks(profile) >= 40
     expected = [("session", 2, 500), ("user", 1, 1), ("user", 1_000, 1)]
     assert_rows(profile.select("grain", "basket_size", "baskets"), expected)
+
+
+@pytest.fixture
+def gathered(monkeypatch) -> list[int]:
+    """The rows of the fullest task each time that baskets are gathered, in tasks meant for 100."""
+    fullest, as_arrays = [], baskets.as_arrays
+
+    def record(items, keys):
+        fullest.append(max(n for _, n in items.groupBy(F.spark_partition_id()).count().collect()))
+        return as_arrays(items, keys)
+
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    monkeypatch.setattr(baskets, "has_small_input", lambda rows: False)
+    monkeypatch.setattr(baskets, "as_arrays", record)
+    return fullest
+
+
+@pytest.fixture
+def shop(spark, tmp_path) -> str:
+    """500 made-up sessions over ten days, each with families 1 and 2 and one of its own."""
+    log = spark.range(10, 510, numPartitions=1).selectExpr(
+        "concat('d-', id % 10) AS day_id",
+        "string(id) AS session_id",
+        "concat('p-1,p-2,p-', id) AS products",
+    )
+    catalog = spark.range(510).selectExpr("'p-' || id AS product_id", "'f-' || id AS family_id")
+    log.write.parquet(f"{tmp_path}/shop_log.parquet")
+    catalog.write.parquet(f"{tmp_path}/product_catalog.parquet")
+    return str(tmp_path)
+
+
+def test_repeats_of_one_item_are_not_gathered_in_one_task(spark, gathered):
+    items = spark.range(6_000, numPartitions=1).selectExpr(
+        "if(id < 5990, 0, nullif(id % 2, 0)) AS basket", "greatest(id, 5989) AS item"
+    )
+    packed = Baskets.pack(items, ["basket"])
+    evens, odds = list(range(5_990, 6_000, 2)), list(range(5_991, 6_000, 2))
+    assert dict(packed.short.collect()) == {0: [5_989], 1: odds, None: evens}
+    assert packed.long is None
+    assert max(gathered) < 300
+
+
+def test_folds_are_gathered_in_bounded_tasks(spark, shop, gathered):
+    stability = validation.rule_stability_across_folds(spark, shop)
+    assert_rows(stability, [(1, 2, 5, 5, 0.0), (2, 1, 5, 5, 0.0)])
+    assert max(gathered) < 300
