@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.groups import sorted_list
+from cartwise.operators.groups import aggregated, sorted_list
 from cartwise.operators.joins import lookup, tasks_for
 from cartwise.sources.scratch import materialize
 from cartwise.sources.sizing import has_small_input, is_regrouped, spread_if_small
@@ -105,8 +105,8 @@ class Baskets:
     @cached_property
     def supports(self) -> DataFrame:
         """How many baskets (``support``) hold each ``item``, per scope."""
-        counts = self.items.groupBy(*self.scope, "item").agg(F.count("*").alias("support"))
-        return materialize(counts)
+        key = [*self.scope, "item"]
+        return materialize(aggregated(self.items.select(*key), key, F.count("*").alias("support")))
 
     def common_items(self, min_support: Column | int) -> DataFrame:
         return self.supports.where(F.col("support") >= min_support).drop("support")

@@ -260,3 +260,22 @@ def test_folds_are_gathered_in_bounded_tasks(spark, shop, gathered):
     stability = validation.rule_stability_across_folds(spark, shop)
     assert_rows(stability, [(1, 2, 5, 5, 0.0), (2, 1, 5, 5, 0.0)])
     assert max(gathered) < 300
+
+
+@pytest.mark.parametrize("huge", ["0", "NULL"])
+def test_a_huge_group_leaves_the_others_in_bounded_tasks(spark, small_tasks, huge):
+    rows = spark.range(4_000).selectExpr(f"if(id < 2000, {huge}, id) AS key")
+    counted = groups.aggregated(rows, ["key"], F.count("*"))
+    assert_rows(counted, rows.groupBy("key").count())
+    assert_rows(groups.aggregated(rows, ["key"]), rows.distinct())
+    assert max(n for _, n in counted.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
+def test_supports_of_both_splits_are_counted_in_bounded_tasks(spark, shop, gathered, monkeypatch):
+    monkeypatch.setattr(groups, "has_small_input", lambda rows: False)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    plans = recorded_plans(baskets, monkeypatch)
+    assert_rows(validation.validate_on_holdout(spark, shop), [(2, 2, 2, 0.0)])
+    assert max(gathered) < 300
+    (supports,) = (plan for plan in plans if "AS support" in plan)
+    assert re.search(r"item#\w+, \d+\), REPARTITION_BY_NUM", supports)
