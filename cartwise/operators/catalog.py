@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ids import family_number
 from cartwise.functions.text import is_present, without
+from cartwise.operators.groups import aggregated
 from cartwise.operators.joins import lookup
 
 # The kinds of catalog edit.
@@ -22,7 +23,8 @@ def family_numbers(catalog: DataFrame) -> DataFrame:
     """Distinct ``product_id`` and ``family_no``, for well-formed family ids only."""
     family_no = family_number(without("family_id", " "))
     listed = catalog.select("product_id", family_no.alias("family_no"))
-    return listed.where(is_present("product_id") & F.isnotnull("family_no")).distinct()
+    usable = listed.where(is_present("product_id") & F.isnotnull("family_no"))
+    return aggregated(usable, usable.columns)
 
 
 def categories(catalog: DataFrame) -> DataFrame:

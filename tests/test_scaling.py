@@ -12,9 +12,10 @@ from cartwise.learning import propensity, segments, vectors
 from cartwise.learning.recommender import Recommender
 from cartwise.operators import baskets, browsing, groups, joins, neighbours, quality
 from cartwise.operators.baskets import Baskets
+from cartwise.operators.catalog import family_numbers
 from cartwise.operators.containment import anchor_rules, match_new_items, match_rules
 from cartwise.operators.merging import stored_for
-from cartwise.plans import validation
+from cartwise.plans import estimates, validation
 from cartwise.sources.batches import BatchTable
 from cartwise.sources.scratch import materialize
 from cartwise.streaming.pair_rules import PairRules
@@ -279,3 +280,16 @@ def test_supports_of_both_splits_are_counted_in_bounded_tasks(spark, shop, gathe
     assert max(gathered) < 300
     (supports,) = (plan for plan in plans if "AS support" in plan)
     assert re.search(r"item#\w+, \d+\), REPARTITION_BY_NUM", supports)
+
+
+def test_heavy_pairs_read_the_catalog_in_bounded_tasks(spark, shop, gathered, monkeypatch):
+    monkeypatch.setattr(groups, "has_small_input", lambda rows: False)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    expected = [(1, 2, 500), *((staple, n, 1) for staple in (1, 2) for n in range(10, 510))]
+    assert_rows(estimates.approx_heavy_pairs(spark, shop), expected)
+    assert max(gathered) < 300
+
+    catalog = spark.read.parquet(f"{shop}/product_catalog.parquet")
+    listed = family_numbers(catalog.union(catalog))
+    assert_rows(listed, [(f"p-{n}", n) for n in range(510)])
+    assert max(n for _, n in listed.groupBy(F.spark_partition_id()).count().collect()) < 300
