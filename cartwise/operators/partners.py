@@ -29,7 +29,7 @@ def prefix_pairs(baskets: Baskets, min_support: int, share: Fraction) -> DataFra
     if baskets.long is not None:
         members = union_all([members, baskets.long.withColumn("size", F.lit(LONGEST))])
 
-    histogram = members.groupBy("item", "size").count().selectExpr(
+    histogram = aggregated(members, ["item", "size"], F.count("*").alias("count")).selectExpr(
         "*",
         "sum(count) OVER (PARTITION BY item) AS support",
         "sum(count) OVER (PARTITION BY item ORDER BY size DESC) - count AS ignored",
@@ -48,8 +48,8 @@ def prefix_pairs(baskets: Baskets, min_support: int, share: Fraction) -> DataFra
     )
     supports = "left_support, right_support"
     comparable = met.where(f"least({supports}) * {whole} >= greatest({supports}) * {part}")
-    pairs = comparable.groupBy("left", "right", "left_support", "right_support")
-    return pairs.agg(F.expr("count(*) + max(ignored) AS most"))
+    pair = ["left", "right", "left_support", "right_support"]
+    return aggregated(comparable, pair, F.expr("count(*) + max(ignored) AS most"))
 
 
 def similar_pairs(baskets: Baskets, min_support: int, min_similarity: float) -> DataFrame:

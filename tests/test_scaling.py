@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.learning import propensity, segments, vectors
 from cartwise.learning.recommender import Recommender
-from cartwise.operators import baskets, browsing, groups, joins, neighbours, quality
+from cartwise.operators import baskets, browsing, groups, joins, neighbours, partners, quality
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.catalog import family_numbers
 from cartwise.operators.containment import anchor_rules, match_new_items, match_rules
@@ -293,3 +294,12 @@ def test_heavy_pairs_read_the_catalog_in_bounded_tasks(spark, shop, gathered, mo
     listed = family_numbers(catalog.union(catalog))
     assert_rows(listed, [(f"p-{n}", n) for n in range(510)])
     assert max(n for _, n in listed.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
+def test_candidate_links_are_counted_in_many_tasks(spark, small_tasks, monkeypatch):
+    rows = spark.range(4_000).selectExpr("id DIV 2 AS basket", "id AS family_no")
+    plans = recorded_plans(partners, monkeypatch)
+    candidates = partners.prefix_pairs(Baskets.of(rows, "basket"), 1, Fraction(1, 10))
+    assert re.search(r"size#\w+, \d+\), REPARTITION_BY_NUM", plans[0])
+    assert most_tasks(candidates) >= 20
+    assert_rows(candidates, [(n, n + 1, 1, 1, 1) for n in range(0, 4_000, 2)])
