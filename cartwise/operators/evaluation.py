@@ -35,9 +35,12 @@ def holdout_deviation(training: DataFrame, holdout: DataFrame) -> DataFrame:
 def rule_trends(baskets: Baskets, min_support: MinSupport) -> DataFrame:
     """Pair rules per period (the baskets' numeric scope), next to those of the period before."""
     (period,) = baskets.scope
-    pairs = materialize(frequent_pairs(*min_support.applied_to(baskets)).supports)
+    labelled, minimum = min_support.applied_to(baskets)
+    pairs = materialize(frequent_pairs(labelled, minimum).supports)
+    # Both items of a frequent pair are frequent, and such items are few however large the period.
+    common = labelled.supports.where(F.col("support") >= minimum)
     key = [period, "antecedent", "consequent"]
-    rules = pair_rules(pairs, baskets.supports, baskets.scope).select(*key, "confidence")
+    rules = pair_rules(pairs, common, labelled.scope).select(*key, "confidence")
     previous = rules.withColumn(period, F.col(period) + 1).toDF(*key, "previous_confidence")
     previous = lookup(previous, baskets.scopes, [period], "left_semi")
     return rules.join(previous, key, "full")

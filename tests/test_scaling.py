@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from cartwise.jobs.offer_table import OfferTable
 from cartwise.learning import propensity, segments, vectors
 from cartwise.learning.recommender import Recommender
-from cartwise.operators import baskets, browsing, groups, joins, neighbours, partners, quality
+from cartwise.operators import (
+    baskets,
+    browsing,
+    evaluation,
+    groups,
+    joins,
+    neighbours,
+    partners,
+    quality,
+)
 from cartwise.operators.baskets import Baskets
 from cartwise.operators.catalog import family_numbers
 from cartwise.operators.containment import anchor_rules, match_new_items, match_rules
@@ -303,3 +312,19 @@ def test_candidate_links_are_counted_in_many_tasks(spark, small_tasks, monkeypat
     assert re.search(r"size#\w+, \d+\), REPARTITION_BY_NUM", plans[0])
     assert most_tasks(candidates) >= 20
     assert_rows(candidates, [(n, n + 1, 1, 1, 1) for n in range(0, 4_000, 2)])
+
+
+def test_trends_count_items_once_and_look_up_only_frequent_ones(spark, shop, monkeypatch):
+    pair_rules, offered = evaluation.pair_rules, []
+
+    def record(pairs, supports, scope):
+        offered.append(supports.count())
+        return pair_rules(pairs, supports, scope)
+
+    monkeypatch.setattr(evaluation, "pair_rules", record)
+    plans = recorded_plans(baskets, monkeypatch)
+    weeks = [(0, None), (1, 100.0)]
+    expected = [(week, a, 3 - a, 100.0, previous) for week, previous in weeks for a in (1, 2)]
+    assert_rows(validation.weekly_rule_trends(spark, shop), expected)
+    assert offered == [4]
+    assert sum("AS support" in plan for plan in plans) == 1
